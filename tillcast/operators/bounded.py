@@ -1,0 +1,40 @@
+"""Size checks for the two things that do not scale by themselves: broadcasting and collecting."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
+
+from tillcast.errors import TooManyRowsError
+
+MAX_BROADCAST_BYTES = 128 * 1024 * 1024
+
+
+def table_bytes(frame: DataFrame) -> Column:
+    """Aggregate: the size of all rows as JSON, which overstates their size in a broadcast."""
+    return F.coalesce(F.sum(F.octet_length(F.to_json(F.struct(*frame.columns)))), F.lit(0))
+
+
+def broadcast_if_small(frame: DataFrame, size_bytes: int | None = None) -> DataFrame:
+    """Mark a join side for broadcast if it is small enough; a larger one takes a shuffled join.
+
+    Without ``size_bytes`` the rows are measured, so they should be cheap to read again.
+    """
+    if size_bytes is None:
+        size_bytes = frame.agg(table_bytes(frame)).first()[0]
+    return F.broadcast(frame) if size_bytes <= MAX_BROADCAST_BYTES else frame
+
+
+def collect_at_most(frame: DataFrame, limit: int, what: str) -> list[Row]:
+    """Collect all rows, or fail if there are more than ``limit``. Never returns just a part."""
+    rows = frame.take(limit + 1)
+    if len(rows) > limit:
+        raise TooManyRowsError(f"expected at most {limit:,} {what}")
+    return rows
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner, left, semi or anti join in which a null key matches a null key."""
+    twins = {key: f"_right_{key}" for key in keys}
+    matches = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
+    return left.join(right.withColumnsRenamed(twins), matches, how).drop(*twins.values())

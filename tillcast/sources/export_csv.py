@@ -1,0 +1,165 @@
+"""Raw marketplace exports: CSV files that each have their own header.
+
+Column order and extra columns vary from file to file, so records are split into positional fields and
+each file's header says where its seven required fields are. The files may lie in a folder, or as
+whole texts in a table.
+"""
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from tillcast.columns import EXPORT_HEADERS, LINE_COLUMNS
+from tillcast.errors import MissingColumnsError
+from tillcast.functions.parsing import null_if_missing, parse_quantity
+from tillcast.operators.bounded import broadcast_if_small
+from tillcast.operators.ordering import number_rows
+from tillcast.sources.files import data_files
+from tillcast.sources.scratch import checkpoint
+
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+
+# Files in a folder are read with this many fields, and again with more if a header fills them all.
+USUAL_FIELDS = 32
+
+# A quote opens a quoted field only at the start of the field. No quantifier here ever backtracks.
+_FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
+_RECORD = rf"(?:\A{BYTE_ORDER_MARK})?+(?:\r?\n)*+({_FIELD}(?:,{_FIELD})*+)"
+
+
+@dataclass(frozen=True)
+class ExportFiles:
+    """A set of export files.
+
+    ``checks`` has one row per file: ``file_id``, ``file_name``, ``header_columns``, ``missing_columns``
+    and ``accepted``. ``records`` has the seven raw fields of the accepted files, by ``file_id`` and
+    ``record_no``. Missing markers are null, and nothing is trimmed.
+    """
+
+    checks: DataFrame
+    records: DataFrame
+
+    def set_aside(self) -> DataFrame:
+        """The files that fail the header check, with every column they lack."""
+        return self.checks.where(~F.col("accepted")).select("file_id", "file_name", "missing_columns")
+
+    def require_all_accepted(self) -> None:
+        """Fail, naming the missing columns, if any file would be set aside."""
+        failing = self.set_aside().orderBy("file_id").first()
+        if failing:
+            raise MissingColumnsError(failing.file_name, failing.missing_columns.split(","))
+
+
+def _missing_headers() -> Column:
+    return F.array_except(F.lit(list(EXPORT_HEADERS)), "names")
+
+
+def _check_headers(headers: DataFrame) -> DataFrame:
+    return headers.select(
+        "file_id",
+        "file_name",
+        F.size("names").alias("header_columns"),
+        F.array_join(_missing_headers(), ",").alias("missing_columns"),
+        (F.size(_missing_headers()) == 0).alias("accepted"),
+    )
+
+
+def _locate_fields(headers: DataFrame) -> DataFrame:
+    """Keep the accepted files, adding the ``positions`` of their required fields. The first one wins."""
+    positions = F.array(*(F.array_position("names", header) for header in EXPORT_HEADERS)).cast("array<int>")
+    return headers.where(F.size(_missing_headers()) == 0).withColumn("positions", positions).drop("names")
+
+
+def _pick_fields(records: DataFrame) -> DataFrame:
+    picked = (f"try_element_at(fields, positions[{index}]) AS {name}" for index, name in enumerate(LINE_COLUMNS))
+    return records.selectExpr("file_id", "record_no", *picked)
+
+
+def _read_values(records: DataFrame) -> DataFrame:
+    values = {name: null_if_missing(F.col(name)) for name in LINE_COLUMNS}
+    return records.withColumns({**values, "qty": parse_quantity(F.col("qty"))})
+
+
+def _split_fields(record: Column) -> Column:
+    careful = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    return F.when(record.contains('"'), careful).otherwise(F.split(record, ","))
+
+
+def _unquote(field: Column) -> Column:
+    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
+
+
+def parse_export_texts(files: DataFrame) -> ExportFiles:
+    """Read a table of ``file_id``, ``file_name`` and ``csv_text``, without a shuffle."""
+    header = F.col("header")
+    names = F.when(header != "", F.transform(_split_fields(header), _unquote)).otherwise(F.array())
+    headers = files.withColumn("header", F.regexp_extract("csv_text", _RECORD, 1)).withColumn("names", names)
+    texts = F.array_remove(F.regexp_extract_all("csv_text", F.lit(_RECORD), 1), "")
+    records = (
+        _locate_fields(headers)
+        .select("file_id", "positions", F.posexplode(texts).alias("record_no", "record"))
+        .where(F.col("record_no") > 0)
+        .withColumns({"record_no": F.col("record_no").cast("long"), "fields": _split_fields(F.col("record"))})
+    )
+    unquoted = _pick_fields(records).withColumns({name: _unquote(F.col(name)) for name in LINE_COLUMNS})
+    return ExportFiles(_check_headers(headers), _read_values(unquoted))
+
+
+def read_export_files(
+    spark: SparkSession, paths: str | list[str], first_file_id: int = 1, multiline: bool = True
+) -> ExportFiles:
+    """Read CSV files of any size. File ids count up from ``first_file_id`` in name order.
+
+    Quoted line breaks make a file one task's work. If there are none, turn ``multiline`` off to have
+    large files read in parallel pieces.
+    """
+    width = USUAL_FIELDS
+    while True:
+        rows = _numbered_rows(spark, paths, width, multiline)
+        header_rows = checkpoint(rows.where(F.col("record_no") == 0))
+        if header_rows.where(F.isnotnull(F.element_at("fields", -1))).isEmpty():
+            break
+        width *= 8
+
+    listing = spark.createDataFrame(
+        list(enumerate(data_files(spark, paths), first_file_id)), "file_id bigint, file_name string"
+    )
+    names = F.transform("fields", lambda name: _unquote(F.ltrim(name, F.lit(BYTE_ORDER_MARK))))
+    headers = checkpoint(
+        listing.join(header_rows, "file_name", "left").select(*listing.columns, F.coalesce(names, F.array()).alias("names"))
+    )
+    records = rows.where(F.col("record_no") > 0).join(broadcast_if_small(_locate_fields(headers)), "file_name")
+    checks = _check_headers(headers.withColumn("names", F.array_compact("names")))
+    return ExportFiles(checks, _read_values(_pick_fields(records)))
+
+
+def _numbered_rows(spark: SparkSession, paths: str | list[str], width: int, multiline: bool) -> DataFrame:
+    """The first ``width`` fields of every row, with ``record_no`` counting from 0 within its file."""
+    columns = [f"field_{number}" for number in range(width)]
+    schema = ", ".join(f"{name} string" for name in columns)
+    rows = checkpoint(
+        spark.read.csv(paths, schema, escape='"', multiLine=multiline)
+        .where(~F.col(columns[0]).eqNullSafe(BYTE_ORDER_MARK) | F.isnotnull(columns[1]))
+        .select(
+            F.input_file_name().alias("file_name"),
+            F.input_file_block_start().alias("piece"),
+            F.monotonically_increasing_id().alias("position"),
+            F.array(*columns).alias("fields"),
+        )
+    )
+    pieces = rows.groupBy("file_name", "piece").agg(F.count("*").alias("rows"), F.min("position").alias("first"))
+    earlier_rows = F.sum("rows").over(Window.partitionBy("file_name").orderBy("piece")) - F.col("rows")
+    offsets = checkpoint(pieces.select("file_name", "piece", (earlier_rows - F.col("first")).alias("offset")))
+    placed = rows.join(broadcast_if_small(offsets), ["file_name", "piece"])
+    return placed.select("file_name", (F.col("position") + F.col("offset")).alias("record_no"), "fields")
+
+
+def as_export(records: DataFrame) -> DataFrame:
+    """Turn file records into export rows, whose ``row_id`` ascends by ``file_id``, then ``record_no``."""
+    files = checkpoint(records.groupBy("file_id").agg(F.max("record_no").alias("last_record")))
+    stride = (files.agg(F.max("last_record")).first()[0] or 0) + 1
+    places = checkpoint(number_rows(files.select("file_id"), "file_id", start=0, order=()))
+    row_id = F.col("seq") * stride + F.col("record_no")
+    return records.join(broadcast_if_small(places), "file_id").select(row_id.alias("row_id"), *LINE_COLUMNS)
