@@ -1,45 +1,50 @@
 """Fitted models, kept together with the input layout they need for scoring."""
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, field
+from functools import partial
 
 from pyspark.ml import Model, regression
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillcast.functions.numeric import total_of
 from tillcast.models.layout import FeatureLayout
+from tillcast.session import run_together
 from tillcast.sources.files import Journal
 
 
 @dataclass
 class FittedModel:
-    """A stored MLlib regressor. ``fingerprint`` stands for its training rows and settings.
+    """A stored model: the mean of one or more MLlib regressors of one ``kind``, each in a folder of ``parts``.
 
-    Tree models have one importance per input, and ensembles one weight per tree; otherwise the lists are
-    empty. The regressor itself is read only when it has to score.
+    ``fingerprint`` stands for the training rows and settings. ``depth`` and ``tree_weights`` describe the
+    trees of each part, if it has any. The regressors are read only when they have to score.
     """
 
     name: str
     kind: str
-    path: str
+    parts: list[str]
     layout: FeatureLayout
     fingerprint: str
-    importances: list[float]
-    tree_weights: list[float]
-    node_count: int
     depth: int
-    loaded: Model | None = field(default=None, repr=False, compare=False)
-
-    @property
-    def regressor(self) -> Model:
-        """The MLlib model."""
-        if self.loaded is None:
-            self.loaded = getattr(regression, self.kind).load(self.path)
-        return self.loaded
+    tree_weights: list[float]
+    regressors: list[Model] = field(default_factory=list, repr=False, compare=False)
+
+    def add_prediction(self, encoded: DataFrame, column: str) -> DataFrame:
+        """Score rows that have their ``features`` vector already."""
+        if not self.regressors:
+            loads = {path: partial(getattr(regression, self.kind).load, path) for path in self.parts}
+            self.regressors = list(run_together(encoded.sparkSession, loads).values())
+        votes = [f"_vote_{number}" for number in range(len(self.regressors))]
+        for regressor, vote in zip(self.regressors, votes):
+            encoded = regressor.transform(encoded).withColumnRenamed("prediction", vote)
+        return encoded.withColumn(column, total_of(map(F.col, votes)) / len(votes)).drop(*votes)
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction``. Absent inputs and unknown labels count as 0."""
-        return self.regressor.transform(self.layout.encode(rows)).drop("features")
+        return self.add_prediction(self.layout.encode(rows), "prediction").drop("features")
 
 
 def shared_layout(models: Iterable[FittedModel]) -> FeatureLayout:
@@ -55,7 +60,7 @@ def score_with_each(rows: DataFrame, models: Iterable[FittedModel]) -> DataFrame
     models = list(models)
     scored = shared_layout(models).encode(rows)
     for model in models:
-        scored = model.regressor.transform(scored).withColumnRenamed("prediction", model.name)
+        scored = model.add_prediction(scored, model.name)
     return scored.unpivot(rows.columns, [model.name for model in models], "model_name", "prediction")
 
 
@@ -69,25 +74,24 @@ class ModelStore:
     def _versions(self, name: str) -> Journal:
         return Journal(self._spark, f"{self._path}/{name}/_versions")
 
-    def save(self, name: str, regressor: Model, layout: FeatureLayout, fingerprint: str) -> FittedModel:
+    def save(self, name: str, regressors: Sequence[Model], layout: FeatureLayout, fingerprint: str) -> FittedModel:
         """Store a model. It becomes visible only once it is complete."""
-        folder = uuid.uuid4().hex
-        regressor.save(f"{self._path}/{name}/{folder}")
-        importances = getattr(regressor, "featureImportances", None)
+        parts = {uuid.uuid4().hex: regressor for regressor in regressors}
+        saves = {part: partial(regressor.save, f"{self._path}/{name}/{part}") for part, regressor in parts.items()}
+        run_together(self._spark, saves)
+        first = regressors[0]
         self._versions(name).append(
             {
-                "kind": type(regressor).__name__,
-                "folder": folder,
+                "kind": type(first).__name__,
+                "parts": list(parts),
                 "layout": asdict(layout),
                 "fingerprint": fingerprint,
-                "importances": [] if importances is None else importances.toArray().tolist(),
-                "tree_weights": list(getattr(regressor, "treeWeights", [])),
-                "node_count": getattr(regressor, "totalNumNodes", 0),
-                "depth": regressor.getMaxDepth() if regressor.hasParam("maxDepth") else 0,
+                "depth": first.getMaxDepth() if first.hasParam("maxDepth") else 0,
+                "tree_weights": list(getattr(first, "treeWeights", [])),
             }
         )
         saved = self.load(name)
-        saved.loaded = regressor
+        saved.regressors = list(regressors)
         return saved
 
     def load(self, name: str) -> FittedModel | None:
@@ -95,5 +99,5 @@ class ModelStore:
         entry = self._versions(name).latest()
         if entry is None:
             return None
-        path, layout = f"{self._path}/{name}/{entry.pop('folder')}", FeatureLayout(**entry.pop("layout"))
-        return FittedModel(name=name, path=path, layout=layout, **entry)
+        parts = [f"{self._path}/{name}/{part}" for part in entry.pop("parts")]
+        return FittedModel(name=name, parts=parts, layout=FeatureLayout(**entry.pop("layout")), **entry)

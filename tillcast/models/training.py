@@ -8,7 +8,8 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.ml import Estimator
+import numpy as np
+from pyspark.ml import Estimator, Model
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,9 +29,11 @@ ALL_MODELS = (LINEAR, TREE, FOREST, BOOSTED)
 ENSEMBLES = (FOREST, BOOSTED)
 
 # Every task sends one histogram per tree node, so tiny tasks cost more than they save.
-MIN_ROWS_PER_TASK = 10_000
+MIN_ROWS_PER_TASK = 50_000
 MAX_ROWS_PER_TASK = 1_000_000
 
+MAX_FOREST_PARTS = 8
+
 
 @dataclass(frozen=True)
 class ModelSettings:
@@ -89,9 +92,28 @@ def design_matrix(data: Dataset) -> DataFrame:
     return data.layout.encode(arranged).select("features", F.col(data.target).alias("label"))
 
 
+def _fit_parts(estimator: Estimator, matrix: DataFrame, rows: int) -> list[Model]:
+    """Fit an estimator, as several regressors to be averaged if that is faster.
+
+    The trees of a forest are independent, so equal shares of them can grow side by side, each from its
+    own seed. That fills the pauses between MLlib's stages, but every share caches the rows for itself.
+    """
+    if not isinstance(estimator, RandomForestRegressor):
+        return [estimator.fit(matrix)]
+    spark, trees = matrix.sparkSession, estimator.getNumTrees()
+    room = min(spark.sparkContext.defaultParallelism * MAX_ROWS_PER_TASK // rows, MAX_FOREST_PARTS)
+    parts = max((count for count in range(1, room + 1) if trees % count == 0), default=1)
+    seeds = np.random.SeedSequence(estimator.getSeed()).generate_state(parts).tolist()
+    shares = [type(estimator)(**_parameters(estimator) | {"numTrees": trees // parts, "seed": seed}) for seed in seeds]
+    return list(run_together(spark, {share.uid: partial(share.fit, matrix) for share in shares}).values())
+
+
+def _parameters(estimator: Estimator) -> dict:
+    return {param.name: value for param, value in estimator.extractParamMap().items()}
+
+
 def _fingerprint(data: Dataset, estimator: Estimator) -> str:
-    parameters = {param.name: value for param, value in estimator.extractParamMap().items()}
-    facts = [data.checksum, data.train_rows, data.layout.names, parameters]
+    facts = [data.checksum, data.train_rows, data.layout.names, _parameters(estimator)]
     return hashlib.sha256(json.dumps(facts, sort_keys=True).encode()).hexdigest()
 
 
@@ -108,7 +130,7 @@ def train_models(
     def fit(name: str) -> FittedModel:
         log.info("fitting %s to %s rows", name, f"{data.train_rows:,}")
         estimator = estimators[name]
-        return store.save(name, estimator.fit(matrix), data.layout, _fingerprint(data, estimator))
+        return store.save(name, _fit_parts(estimator, matrix, data.train_rows), data.layout, _fingerprint(data, estimator))
 
     return run_together(matrix.sparkSession, {name: partial(fit, name) for name in names})
 

@@ -33,7 +33,7 @@ def _top(label: str, count: int) -> str:
     return f"""
     SELECT view_id, {label}, sum(amount) AS earned FROM selected WHERE {label} IS NOT NULL
     GROUP BY view_id, {label}
-    QUALIFY row_number() OVER (PARTITION BY view_id ORDER BY round(earned, 4) DESC, {label}) <= {count}"""
+    QUALIFY row_number() OVER (PARTITION BY view_id ORDER BY round(sum(amount), 4) DESC, {label}) <= {count}"""
 
 
 VIEW_KPIS = f"""

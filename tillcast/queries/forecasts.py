@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillcast.forecasting import daily, lines, seasonality
 from tillcast.forecasting.series import CATEGORY_AND_STATE, name_series
 from tillcast.models.dataset import Dataset
-from tillcast.models.formulas import CHAMPION, ModelTable, linear_models, tree_ensembles
+from tillcast.models.ensembles import tree_ensembles
+from tillcast.models.formulas import CHAMPION, ModelTable, linear_models
 from tillcast.models.training import ENSEMBLES, FOREST, load_or_train
 from tillcast.plans.forecast import forecast_series
 from tillcast.plans.modelling import ensemble_forecast
