@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from tests import odd_tables
 from tillcast.session import build_session
 
 
@@ -28,3 +29,15 @@ def sample_dir():
 @pytest.fixture(scope="session")
 def small_dir():
     return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory):
+    return odd_tables.write_all(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory):
+    """Views, models and requests, but no orders and no predictions."""
+    empty = ("order_export", "export_files", "order_history", "prediction_log")
+    return odd_tables.write_all(tmp_path_factory.mktemp("empty"), empty)

@@ -10,10 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillcast.models.training import ModelSettings
 from tillcast.sources.tables import ORDER_EXPORT, ORDER_HISTORY
 
 SPARK_TYPE_OF = {"VARCHAR": "string", "INTEGER": "int"}
 
+# Enough trees to exercise every step of training and scoring in a few seconds.
+SMALL_ENSEMBLES = ModelSettings(forest_trees=9, forest_depth=6, boosting_trees=5, boosting_depth=5)
+
 FIRST_DAY = date(2022, 1, 3)
 
 

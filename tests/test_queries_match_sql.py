@@ -1,8 +1,11 @@
-"""Every query whose result SQL can state is compared with that SQL, on the sample tables."""
+"""Every query whose result SQL can state is compared with that SQL, on sample, odd and empty tables."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tests.support import assert_matches_sql
+from tillcast.errors import EmptySplitError
 from tillcast.queries import (
     analysis,
     analysis_sql,
@@ -94,9 +97,27 @@ SQL_OF_QUERY = {
     incremental.upsert_history_features: incremental_sql.CHANGED_FEATURE_ROWS,
 }
 
-each_query = pytest.mark.parametrize("query", SQL_OF_QUERY, ids=lambda query: query.__name__)
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """Start all selected comparisons ahead of their tests. Each is too small to occupy Spark on its own."""
+
+    def compare(query, data_dir):
+        assert_matches_sql(query(spark, data_dir), SQL_OF_QUERY[query], data_dir)
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        (case["query"], case["tables"]): pool.submit(compare, case["query"], request.getfixturevalue(case["tables"]))
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@each_query
-def test_on_the_sample_tables(spark, sample_dir, query):
-    assert_matches_sql(query(spark, sample_dir), SQL_OF_QUERY[query], sample_dir)
+@pytest.mark.parametrize("query", SQL_OF_QUERY, ids=lambda query: query.__name__)
+@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "empty_dir"])
+def test_query_matches_its_sql(comparisons, query, tables):
+    if (query, tables) == (features.time_split, "empty_dir"):
+        assert isinstance(comparisons[query, tables].exception(), EmptySplitError)
+    else:
+        comparisons[query, tables].result()

@@ -28,6 +28,8 @@ from tillcast.operators.totals import label_totals, totals_by
 SHOWN_LINES = 60
 QUANTITY_LINES = 7
 
+NEXT_STEP_DDL = f"next_date date, {FEATURE_DDL}"
+
 _STEP_FIELDS = (
     f"step int, forecast_date date, {FEATURE_DDL}, qty double, "
     "category string, ship_state string, segment string, forecast double"

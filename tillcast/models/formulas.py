@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillcast.columns import LABEL_COLUMNS, NUMERIC_INPUTS
 from tillcast.functions.arrays import record
 from tillcast.functions.numeric import total_of
-from tillcast.operators.bounded import collect_at_most
+from tillcast.operators.movement import collect_at_most
 
 # The saved linear model that is in production use.
 CHAMPION = "champion"

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillcast.columns import LABEL_COLUMNS, NUMERIC_INPUTS
 from tillcast.functions.numeric import total_of
-from tillcast.operators.bounded import collect_at_most
+from tillcast.operators.movement import collect_at_most
 
 # A model holds a weight or split candidates for every input, so its width has to be bounded.
 MAX_INDICATORS = 100_000

@@ -1,6 +1,6 @@
 """Row-by-row cleaning of the raw export. Everything here works on streams as well as on tables."""
 
-import sys
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -33,23 +33,33 @@ class CleaningRules:
         """The raw amount as a number, or null."""
         return parse_number(F.col("amount"))
 
-    def first_failure(self) -> Column:
-        """The first of ``ROW_TESTS`` that a raw row fails, or null if it passes all three."""
+    def failed_test(self, order_date: Column, amount: Column) -> Column:
+        """The first of ``ROW_TESTS`` that a row with this parsed date and amount fails, or null."""
         passes = {
             "status": F.col("status").rlike(self.status_pattern),
-            "date": self.order_date().isNotNull(),
-            "amount": (self.amount() > 0) & (self.amount() <= sys.float_info.max),
+            "date": order_date.isNotNull(),
+            # Positive and finite in one comparison, so that the text is parsed once: only those have such a log.
+            "amount": F.log(amount) < math.inf,
         }
         return F.coalesce(*(F.when(passes[test], None).otherwise(test) for test in ROW_TESTS))
 
+    def first_failure(self) -> Column:
+        """The first of ``ROW_TESTS`` that a raw row fails, or null if it passes all three."""
+        return self.failed_test(self.order_date(), self.amount())
+
 
 DEFAULT_RULES = CleaningRules()
 
 
+def judge(export: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """Every row with its date and amount parsed, and the first test it fails as ``failure``."""
+    parsed = export.withColumns({"order_date": rules.order_date(), "amount": rules.amount()})
+    return parsed.withColumn("failure", rules.failed_test(F.col("order_date"), F.col("amount")))
+
+
 def typed_lines(export: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """Keep the fulfilled rows that have a real date and a positive amount, and give those two their types."""
-    valid = export.where(rules.first_failure().isNull())
-    return valid.withColumns({"order_date": rules.order_date(), "amount": rules.amount()})
+    """The fulfilled rows that have a real date and a positive amount, with those two parsed."""
+    return judge(export, rules).where(F.isnull("failure")).drop("failure")
 
 
 def normalize_labels(lines: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ window over the whole sequence would.
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from tillcast.columns import (
 )
 from tillcast.functions.dates import calendar_features
 from tillcast.functions.trailing import EWM_ALPHA, EWM_DECAY, MEMORY_ROWS
-from tillcast.operators.ordering import number_rows
+from tillcast.operators.ordering import closing_days, number_rows
 
 # Small enough that the powers of EWM_DECAY across a block stay between 1e-144 and 1e144.
 BLOCK_ROWS = 2048
@@ -117,6 +118,17 @@ def with_features(lines: DataFrame) -> DataFrame:
     return lines if "seq" in lines.columns else line_features(lines)
 
 
+def features_since(lines: DataFrame, first_day: date) -> DataFrame:
+    """`with_features` for the lines from a date on, reading only as many earlier dates as can matter.
+
+    ``seq`` keeps its order, but need not count from the start of the history.
+    """
+    order_date = F.col("order_date")
+    earlier_days = lines.where(order_date < first_day).groupBy(order_date).agg(F.count("*").alias("orders"))
+    lead_in_start = closing_days(earlier_days, MEMORY_ROWS, by=()).agg(F.min(order_date)).first()[0]
+    return with_features(lines.where(order_date >= (lead_in_start or first_day))).where(order_date >= first_day)
+
+
 def daily_features(daily: DataFrame, by: Sequence[str]) -> DataFrame:
     """Features of each group's daily ``revenue`` from earlier days only, as the daily forecast sees them."""
     numbered = daily.withColumn("seq", F.row_number().over(Window.partitionBy(*by).orderBy("order_date")))

@@ -1,4 +1,4 @@
-"""Size checks for the two things that do not scale by themselves: broadcasting and collecting."""
+"""Moving rows between machines: size-checked broadcasts and collects, spreading, and null-safe joins."""
 
 from collections.abc import Sequence
 
@@ -33,6 +33,11 @@ def collect_at_most(frame: DataFrame, limit: int, what: str) -> list[Row]:
     return rows
 
 
+def spread(frame: DataFrame, key: str) -> DataFrame:
+    """Shuffle by ``key`` onto every core. Spark would merge partitions that are small but costly to process."""
+    return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism, key)
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join in which a null key matches a null key."""
     twins = {key: f"_right_{key}" for key in keys}

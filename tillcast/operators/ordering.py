@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillcast.operators.bounded import broadcast_if_small, join_null_safe, table_bytes
+from tillcast.operators.movement import broadcast_if_small, join_null_safe, table_bytes
 from tillcast.sources.scratch import checkpoint
 
 # Rows are numbered in cells of at most CELL_ROWS rows. Cells grow once there would be more than

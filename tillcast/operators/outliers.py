@@ -42,7 +42,7 @@ class Fences:
 def exact_fences(
     lines: DataFrame, column: str = "amount", multiplier: float = FENCE_MULTIPLIER, weight: str | None = None
 ) -> Fences:
-    """Fences from the exact, interpolated quartiles of a column."""
+    """Fences from the exact, interpolated quartiles of a column. Rows count ``weight`` times each."""
     return Fences.around(*exact_quantiles(lines, column, QUARTILES, weight), multiplier)
 
 
@@ -62,12 +62,13 @@ def remove_outliers(lines: DataFrame, fences: Fences, column: str = "amount") ->
     return lines.where(~fences.exclude(F.col(column)))
 
 
-def fence_report(lines: DataFrame, fences: Fences, column: str = "amount") -> DataFrame:
+def fence_report(lines: DataFrame, fences: Fences, column: str = "amount", weight: str | None = None) -> DataFrame:
     """One row: the fences, and the number and value of the lines outside them."""
-    outside = F.when(fences.exclude(F.col(column)), F.col(column))
+    times = F.col(weight) if weight else F.lit(1)
+    times_outside = F.when(fences.exclude(F.col(column)), times)
     return lines.agg(
-        F.count("*").alias("orders"),
+        F.zeroifnull(F.sum(times)).alias("orders"),
         *fences.columns("q1", "q3", "lower_fence", "upper_fence"),
-        F.count(outside).alias("outliers"),
-        F.coalesce(F.sum(outside), F.lit(0.0)).alias("outlier_revenue"),
+        F.zeroifnull(F.sum(times_outside)).alias("outliers"),
+        F.zeroifnull(F.sum(times_outside * F.col(column))).alias("outlier_revenue"),
     )

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from tillcast.operators.cleaning import DEFAULT_RULES, CleaningRules
-from tillcast.operators.preparation import Preparation, profile
+from tillcast.operators.preparation import cached_preparation, profile
 from tillcast.session import run_together
 from tillcast.sources.inputs import read_export
 from tillcast.sources.prepared_csv import read_as_written, write_prepared
@@ -32,15 +32,15 @@ def prepare(
     With ``quarantine_dir``, the dropped rows are stored there together with the reason.
     """
     spark = export.sparkSession
-    preparation = Preparation(export, rules)
-    actions = {
-        "table": lambda: write_prepared(preparation.table(), output_dir),
-        "funnel": lambda: preparation.funnel().collect(),
-        "summary": lambda: profile(preparation.lines()).first(),
-    }
-    if quarantine_dir:
-        actions["quarantine"] = lambda: write_table(preparation.rejected(), quarantine_dir)
-    done = run_together(spark, actions)
+    with cached_preparation(export, rules) as preparation:
+        actions = {
+            "table": lambda: write_prepared(preparation.table(), output_dir),
+            "funnel": lambda: preparation.funnel().collect(),
+            "summary": lambda: profile(preparation.lines()).first(),
+        }
+        if quarantine_dir:
+            actions["quarantine"] = lambda: write_table(preparation.rejected(), quarantine_dir)
+        done = run_together(spark, actions)
 
     for stage in done["funnel"]:
         log.info("%-8s kept %d rows, removed %d", stage.stage, stage.rows_kept, stage.rows_removed)

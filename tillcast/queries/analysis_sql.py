@@ -83,7 +83,9 @@ _CELLS = "[" + ", ".join(f"{{name: '{name}', v: {name}::DOUBLE}}" for name in CO
 CORRELATION_MATRIX = f"""
     WITH pairs AS (
         SELECT a, unnest(cells) AS b
-        FROM (SELECT cells, unnest(cells) AS a FROM (SELECT {_CELLS} AS cells FROM ({HISTORY_FEATURES})))
+        FROM (
+            SELECT {_CELLS} AS cells, unnest(cells) AS a
+            FROM (({HISTORY_FEATURES}) UNION ALL BY NAME SELECT NULL AS amount))
     )
     SELECT a.name AS feature_a, b.name AS feature_b, nullif(corr(a.v, b.v), 'NaN'::DOUBLE) AS correlation
     FROM pairs GROUP BY ALL"""

@@ -31,6 +31,7 @@ _INPUT_VALUES = " UNION ALL ".join(
     [
         *(
             f"SELECT {block} AS block, '{name}' AS feature, {name} <> 0 AS used, order_date FROM model_rows"
+            f" UNION ALL SELECT {block}, '{name}', false, NULL"
             for block, name in enumerate(NUMERIC_INPUTS)
         ),
         *(

@@ -52,7 +52,7 @@ def featured(lines: str, key: str, skip: int = 0) -> str:
     return f"""
     SELECT {key}, row_number() OVER w AS seq, order_date, status, category, qty, amount, ship_state, segment,
         {calendar("order_date")}, {window_features("amount", skip)}
-    FROM {lines} WINDOW w AS (ORDER BY order_date, {key}) QUALIFY seq > 30"""
+    FROM {lines} WINDOW w AS (ORDER BY order_date, {key}) QUALIFY row_number() OVER w > 30"""
 
 
 def fences(lines: str) -> str:

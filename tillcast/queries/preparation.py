@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.operators import cleaning, outliers
-from tillcast.operators.preparation import Preparation, profile
+from tillcast.operators.preparation import Preparation, cached_preparation, profile
 from tillcast.operators.revenue import monthly_totals
 from tillcast.plans import ingest, prepare
 from tillcast.plans.refresh import Refresh
@@ -39,8 +39,7 @@ def label_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outlier_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact quartiles and fences of the clean amounts, and what the fences remove."""
-    lines = cleaning.typed_lines(ORDER_EXPORT.load(spark, data_dir))
-    return outliers.fence_report(lines, outliers.exact_fences(lines))
+    return Preparation(ORDER_EXPORT.load(spark, data_dir)).fence_report()
 
 
 def approx_outlier_fences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +72,8 @@ def prepare_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def reload_prepared_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prepared table as a later job sees it, after storing it as CSV and loading it again."""
     folder = new_folder(spark, "prepared")
-    write_prepared(Preparation(ORDER_EXPORT.load(spark, data_dir)).table(), folder)
+    with cached_preparation(ORDER_EXPORT.load(spark, data_dir)) as preparation:
+        write_prepared(preparation.table(), folder)
     return read_prepared(spark, folder)
 
 

@@ -5,6 +5,7 @@ each file's header says where its seven required fields are. The files may lie i
 whole texts in a table.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -13,15 +14,14 @@ from pyspark.sql import functions as F
 from tillcast.columns import EXPORT_HEADERS, LINE_COLUMNS
 from tillcast.errors import MissingColumnsError
 from tillcast.functions.parsing import null_if_missing, parse_quantity
-from tillcast.operators.bounded import broadcast_if_small
+from tillcast.operators.movement import broadcast_if_small
 from tillcast.operators.ordering import number_rows
 from tillcast.sources.files import data_files
 from tillcast.sources.scratch import checkpoint
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
-# Files in a folder are read with this many fields, and again with more if a header fills them all.
-USUAL_FIELDS = 32
+_EMPTY_LINES = ["", "\r", BYTE_ORDER_MARK, f"{BYTE_ORDER_MARK}\r"]
 
 # A quote opens a quoted field only at the start of the field. No quantifier here ever backtracks.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
@@ -71,14 +71,15 @@ def _locate_fields(headers: DataFrame) -> DataFrame:
     return headers.where(F.size(_missing_headers()) == 0).withColumn("positions", positions).drop("names")
 
 
-def _pick_fields(records: DataFrame) -> DataFrame:
+def _read_values(records: DataFrame, text_of: Callable[[Column], Column]) -> DataFrame:
+    """Pick the required ``fields`` by their ``positions``, and read the text that each stands for."""
     picked = (f"try_element_at(fields, positions[{index}]) AS {name}" for index, name in enumerate(LINE_COLUMNS))
-    return records.selectExpr("file_id", "record_no", *picked)
-
-
-def _read_values(records: DataFrame) -> DataFrame:
-    values = {name: null_if_missing(F.col(name)) for name in LINE_COLUMNS}
-    return records.withColumns({**values, "qty": parse_quantity(F.col("qty"))})
+    return (
+        records.selectExpr("file_id", "record_no", *picked)
+        .withColumns({name: text_of(F.col(name)) for name in LINE_COLUMNS})
+        .withColumns({name: null_if_missing(F.col(name)) for name in LINE_COLUMNS})
+        .withColumn("qty", parse_quantity(F.col("qty")))
+    )
 
 
 def _split_fields(record: Column) -> Column:
@@ -103,8 +104,7 @@ def parse_export_texts(files: DataFrame) -> ExportFiles:
         .where(F.col("record_no") > 0)
         .withColumns({"record_no": F.col("record_no").cast("long"), "fields": _split_fields(F.col("record"))})
     )
-    unquoted = _pick_fields(records).withColumns({name: _unquote(F.col(name)) for name in LINE_COLUMNS})
-    return ExportFiles(_check_headers(headers), _read_values(unquoted))
+    return ExportFiles(_check_headers(headers), _read_values(records, _unquote))
 
 
 def read_export_files(
@@ -115,39 +115,48 @@ def read_export_files(
     Quoted line breaks make a file one task's work. If there are none, turn ``multiline`` off to have
     large files read in parallel pieces.
     """
-    width = USUAL_FIELDS
-    while True:
-        rows = _numbered_rows(spark, paths, width, multiline)
-        header_rows = checkpoint(rows.where(F.col("record_no") == 0))
-        if header_rows.where(F.isnotnull(F.element_at("fields", -1))).isEmpty():
-            break
-        width *= 8
-
+    rows = _numbered_rows(spark, paths, multiline)
     listing = spark.createDataFrame(
         list(enumerate(data_files(spark, paths), first_file_id)), "file_id bigint, file_name string"
     )
-    names = F.transform("fields", lambda name: _unquote(F.ltrim(name, F.lit(BYTE_ORDER_MARK))))
-    headers = checkpoint(
-        listing.join(header_rows, "file_name", "left").select(*listing.columns, F.coalesce(names, F.array()).alias("names"))
-    )
+    names = F.transform("fields", lambda name: _unquote(F.ltrim(_drop_line_end(name), F.lit(BYTE_ORDER_MARK))))
+    header_rows = listing.join(rows.where(F.col("record_no") == 0), "file_name", "left")
+    headers = checkpoint(header_rows.select(*listing.columns, F.coalesce(names, F.array()).alias("names")))
+
     records = rows.where(F.col("record_no") > 0).join(broadcast_if_small(_locate_fields(headers)), "file_name")
     checks = _check_headers(headers.withColumn("names", F.array_compact("names")))
-    return ExportFiles(checks, _read_values(_pick_fields(records)))
+    return ExportFiles(checks, _read_values(records, _drop_line_end))
+
+
+def _drop_line_end(field: Column) -> Column:
+    """Rows are split at LF only, so that one file may mix line ends. A CR then clings to the last field."""
+    return F.when(field.endswith("\r"), F.left(field, F.length(field) - 1)).otherwise(field)
+
+
+def _widest_header(spark: SparkSession, paths: str | list[str]) -> int:
+    """At least as many fields as any file's first non-empty line has."""
+    lines = spark.read.text(paths).where(~F.col("value").isin(_EMPTY_LINES))
+    placed = lines.select(*_place_in_file(), F.size(F.split("value", ",")).alias("width"))
+    first_lines = placed.where(F.col("piece") == 0).groupBy("file_name").agg(F.min_by("width", "position").alias("width"))
+    return first_lines.agg(F.greatest(F.max("width"), F.lit(len(EXPORT_HEADERS)))).first()[0]
+
+
+def _place_in_file() -> list[Column]:
+    return [
+        F.input_file_name().alias("file_name"),
+        F.input_file_block_start().alias("piece"),
+        F.monotonically_increasing_id().alias("position"),
+    ]
 
 
-def _numbered_rows(spark: SparkSession, paths: str | list[str], width: int, multiline: bool) -> DataFrame:
-    """The first ``width`` fields of every row, with ``record_no`` counting from 0 within its file."""
-    columns = [f"field_{number}" for number in range(width)]
+def _numbered_rows(spark: SparkSession, paths: str | list[str], multiline: bool) -> DataFrame:
+    """The ``fields`` of every row, with ``record_no`` counting from 0 within its file."""
+    columns = [f"field_{number}" for number in range(_widest_header(spark, paths))]
     schema = ", ".join(f"{name} string" for name in columns)
     rows = checkpoint(
-        spark.read.csv(paths, schema, escape='"', multiLine=multiline)
-        .where(~F.col(columns[0]).eqNullSafe(BYTE_ORDER_MARK) | F.isnotnull(columns[1]))
-        .select(
-            F.input_file_name().alias("file_name"),
-            F.input_file_block_start().alias("piece"),
-            F.monotonically_increasing_id().alias("position"),
-            F.array(*columns).alias("fields"),
-        )
+        spark.read.csv(paths, schema, escape='"', lineSep="\n", multiLine=multiline)
+        .where(F.isnull(columns[0]) | F.isnotnull(columns[1]) | ~F.col(columns[0]).isin(_EMPTY_LINES[1:]))
+        .select(*_place_in_file(), F.array(*columns).alias("fields"))
     )
     pieces = rows.groupBy("file_name", "piece").agg(F.count("*").alias("rows"), F.min("position").alias("first"))
     earlier_rows = F.sum("rows").over(Window.partitionBy("file_name").orderBy("piece")) - F.col("rows")

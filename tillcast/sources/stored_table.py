@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from tillcast.columns import OVERALL
 from tillcast.functions.dates import year_month
-from tillcast.operators.bounded import join_null_safe
+from tillcast.operators.movement import join_null_safe
 from tillcast.sources.files import Folder, Journal
 from tillcast.sources.scratch import checkpoint
 

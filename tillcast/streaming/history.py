@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from tillcast.columns import FEATURE_DDL
-from tillcast.forecasting.lines import next_step_features, recent_lines
+from tillcast.forecasting.lines import NEXT_STEP_DDL, next_step_features, recent_lines
 from tillcast.functions.trailing import MEMORY_ROWS
 from tillcast.operators import views
 from tillcast.sources.stored_table import StoredTable
@@ -34,7 +33,7 @@ def default_inputs(lines: DataFrame, output: StreamOutput, dimension: str = "shi
     them, or is too old to matter.
     """
     tails = StoredTable(lines.sparkSession, output.path("latest_lines"), lines.schema)
-    inputs = StoredTable(lines.sparkSession, output.path("next_step_features"), f"series string, next_date date, {FEATURE_DDL}")
+    inputs = StoredTable(lines.sparkSession, output.path("next_step_features"), f"series string, {NEXT_STEP_DDL}")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if not has_batch(tails.notes, batch_id):
