@@ -98,7 +98,8 @@ def test_approximate_fences_count_their_own_outliers_exactly(spark, data_dir):
     assert_within_rank_error(fences.q1, values, 0.25)
     assert_within_rank_error(fences.q3, values, 0.75)
     assert fences.upper_fence == fences.q3 + 3 * (fences.q3 - fences.q1)
-    assert (fences.orders, fences.outliers) == (len(values), sum(~values.between(fences.lower_fence, fences.upper_fence)))
+    assert fences.orders == len(values)
+    assert fences.outliers == sum(~values.between(fences.lower_fence, fences.upper_fence))
 
 
 def test_approximate_quantiles_cover_every_category_month_and_total(spark, data_dir):

@@ -30,7 +30,11 @@ JOBS = {
     preparation.prepare_sales: (EXPORT, [], preparation_sql.PREPARE_SALES),
     history.view_kpis: (HISTORY, [tables.SAVED_VIEWS], dashboard_sql.VIEW_KPIS),
     history.default_inputs: (HISTORY, [], forecasts_sql.NEXT_STEP_FEATURES),
-    predictions.answer_requests: (tables.WHATIF_REQUESTS, [tables.MODEL_WEIGHTS, HISTORY], dashboard_sql.SCORE_WHATIF_REQUESTS),
+    predictions.answer_requests: (
+        tables.WHATIF_REQUESTS,
+        [tables.MODEL_WEIGHTS, HISTORY],
+        dashboard_sql.SCORE_WHATIF_REQUESTS,
+    ),
     predictions.model_metrics: (PREDICTIONS, [], incremental_sql.DAILY_MODEL_METRICS),
 }
 

@@ -64,7 +64,8 @@ def test_a_streaming_command_works_through_what_has_arrived(spark, odd_dir, tmp_
 def test_a_refresh_stops_at_a_failure_and_resumes_there(spark, odd_dir, csv_dir, tmp_path, monkeypatch):
     def refresh():
         views = SAVED_VIEWS.load(spark, odd_dir)
-        return Refresh(spark, lambda: read_export_files(spark, csv_dir), views, str(tmp_path), settings=SMALL_ENSEMBLES).run()
+        job = Refresh(spark, lambda: read_export_files(spark, csv_dir), views, str(tmp_path), settings=SMALL_ENSEMBLES)
+        return job.run()
 
     def fail(*_):
         raise RuntimeError("stopped")

@@ -16,6 +16,7 @@ from tillcast.forecasting.lines import default_inputs
 from tillcast.models import evaluation, scenarios
 from tillcast.models.dataset import SPLIT_DATE, Dataset, time_split
 from tillcast.models.ensembles import feature_importance, tree_ensembles
+from tillcast.models.formulas import linear_models, weights_of
 from tillcast.models.layout import FeatureLayout
 from tillcast.models.leakage import VARIANTS, compare_leakage
 from tillcast.models.store import ModelStore, score_with_each
@@ -125,6 +126,12 @@ def test_the_linear_model_is_least_squares_despite_collinear_inputs(data, predic
     np.testing.assert_allclose(fitted, exact.prediction, atol=0.01)
 
 
+def test_exported_weights_score_as_the_fitted_model_does(spark, data, models):
+    saved = linear_models(weights_of(spark, models[LINEAR]))
+    by_weights = saved.attach_each(data.test, [LINEAR]).select("line_id", saved.predict())
+    assert_same_rows(by_weights, models[LINEAR].score(data.test).select("line_id", "prediction"))
+
+
 def test_leakage_errors_are_those_of_exact_fits(lines):
     for row in compare_leakage(lines).collect():
         exact = least_squares(line_features(lines, include_current=VARIANTS[row.variant]))

@@ -5,7 +5,6 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import day
 from tillcast.operators import movement
 from tillcast.operators.features import add_sequence_features
 from tillcast.operators.ordering import number_rows
@@ -39,7 +38,9 @@ def test_joins_have_keys_and_rows_stay_in_the_jvm(spark, small_dir, plan_of, que
     assert not re.findall("Cartesian|NestedLoop|EvalPython|InPandas|InArrow", plan_of(query(spark, small_dir)))
 
 
-@pytest.mark.parametrize("query", [preparation.clean_order_lines, preparation.check_export_headers, analysis.capped_amounts])
+@pytest.mark.parametrize(
+    "query", [preparation.clean_order_lines, preparation.check_export_headers, analysis.capped_amounts]
+)
 def test_row_by_row_queries_do_not_shuffle(spark, small_dir, plan_of, query):
     assert "Exchange" not in plan_of(query(spark, small_dir))
 
@@ -62,8 +63,9 @@ def test_a_side_is_broadcast_only_below_the_size_limit(spark, plan_of, monkeypat
 def test_one_huge_day_is_shared_among_the_tasks(spark):
     session, count = spark.newSession(), 100_000
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    lines = session.range(count).select(F.col("id").alias("line_id"), F.lit(day(0)).alias("order_date"), F.lit(1.0).alias("amount"))
+    lines = session.range(count).selectExpr("id AS line_id", "DATE '2021-10-16' AS order_date", "1D AS amount")
     numbered = number_rows(lines, "line_id", cell_rows=4000)
     for stage, column in ((numbered, "seq"), (add_sequence_features(numbered), "ewm_7")):
-        task_rows = [rows for _, rows, _ in stage.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max(column)).collect()]
+        tasks = stage.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), F.max(column))
+        task_rows = [task.rows for task in tasks.collect()]
         assert sum(task_rows) == count and max(task_rows) < count / 3

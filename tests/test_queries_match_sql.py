@@ -63,11 +63,13 @@ SQL_OF_QUERY = {
     dashboard.slice_sales: dashboard_sql.SLICE_SALES,
     dashboard.view_kpis: dashboard_sql.VIEW_KPIS,
     dashboard.view_daily_trend: dashboard_sql.VIEW_DAILY_TREND,
+    dashboard.view_segment_share: dashboard_sql.VIEW_SEGMENT_SHARE,
     dashboard.view_category_month_matrix: dashboard_sql.VIEW_CATEGORY_MONTH_MATRIX,
     dashboard.dashboard_refresh: dashboard_sql.DASHBOARD_REFRESH,
     dashboard.view_next_day_prediction: dashboard_sql.VIEW_NEXT_DAY_PREDICTION,
     dashboard.score_whatif_requests: dashboard_sql.SCORE_WHATIF_REQUESTS,
     modelling.saved_model_predictions: modelling_sql.SAVED_MODEL_PREDICTIONS,
+    modelling.saved_model_leaderboard: modelling_sql.SAVED_MODEL_LEADERBOARD,
     modelling.regression_metrics: modelling_sql.REGRESSION_METRICS,
     modelling.best_model_per_metric: modelling_sql.BEST_MODEL_PER_METRIC,
     modelling.residual_histogram: modelling_sql.RESIDUAL_HISTOGRAM,
@@ -80,6 +82,7 @@ SQL_OF_QUERY = {
     forecasts.next_step_features: forecasts_sql.NEXT_STEP_FEATURES,
     forecasts.recent_order_lines: forecasts_sql.RECENT_ORDER_LINES,
     forecasts.recursive_forecast_by_state: forecasts_sql.RECURSIVE_FORECAST_BY_STATE,
+    forecasts.order_lines_with_forecast: forecasts_sql.ORDER_LINES_WITH_FORECAST,
     forecasts.blended_forecast_by_series: forecasts_sql.BLENDED_FORECAST_BY_SERIES,
     forecasts.history_with_forecast: forecasts_sql.HISTORY_WITH_FORECAST,
     forecasts.forecast_backtest: forecasts_sql.FORECAST_BACKTEST,

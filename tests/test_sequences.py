@@ -45,7 +45,8 @@ def test_groups_are_numbered_apart_even_when_nothing_may_be_broadcast(spark, mon
     numbered = number_rows(history(spark, lines), "line_id", ["category"], start=0, cell_rows=30).collect()
     for category in ("A", "B", None):
         expected = in_time_order(line for line in lines if line["category"] == category)
-        assert sorted((row.seq, row.line_id) for row in numbered if row.category == category) == list(enumerate(expected))
+        actual = sorted((row.seq, row.line_id) for row in numbered if row.category == category)
+        assert actual == list(enumerate(expected))
 
 
 def test_latest_rows_reach_back_over_as_many_dates_as_needed(spark):

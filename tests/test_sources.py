@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests import odd_tables
 from tests.support import assert_same_rows, column, frame
 from tillcast.columns import EXPORT_HEADERS, PREPARED_DDL
-from tillcast.errors import MissingColumnsError, TooManyRowsError
+from tillcast.errors import InputError, MissingColumnsError, TooManyRowsError
 from tillcast.operators.movement import collect_at_most
 from tillcast.sources import export_csv, prepared_csv
 from tillcast.sources.files import Journal
@@ -51,11 +51,12 @@ def test_required_columns_are_found_however_wide_the_file_is(spark, tmp_path):
 
 
 def test_row_ids_follow_the_files_even_when_they_are_read_in_pieces(spark, tmp_path):
-    for name, quantities in (("a.csv", range(500)), ("b.csv", range(500, 600))):
-        (tmp_path / name).write_text("\n".join([HEADER, *(f"4-3-22,Shipped,socks,{n},5,north,0" for n in quantities)]))
+    for name, status, quantities in (("a.csv", '"a,b"', range(500)), ("b.csv", '"a\nb"', range(500, 700))):
+        records = (f'4-3-22,{status},16" cushion,{qty},5,north,0' for qty in quantities)
+        (tmp_path / name).write_text("\n".join([HEADER, *records]))
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
-    assert column(read_export(session, str(tmp_path), multiline=False), "qty", "row_id") == list(range(600))
+    assert column(read_export(session, str(tmp_path)), "qty", "row_id") == list(range(700))
 
 
 def test_a_csv_export_must_have_every_column(spark, tmp_path):
@@ -65,7 +66,8 @@ def test_a_csv_export_must_have_every_column(spark, tmp_path):
 
 
 def test_the_prepared_table_survives_csv(spark, tmp_path):
-    texts = [' padded, "quoted" ', "two\nlines", "crlf\r\nand\rcr", "back\\slash\\", "#hash", "खिलौने", "Nan", "", "NA", None]
+    kept = [' padded, "quoted" ', "two\nlines", "crlf\r\nand\rcr", "back\\slash\\", "#hash", "खिलौने", "Nan"]
+    texts = [*kept, "", "NA", None]
     rows = [
         {"row_id": n, "order_date": date(1969, 1, 1), "status": text, "category": text, "amount": 0.1 + 0.2}
         for n, text in enumerate(texts)
@@ -74,7 +76,15 @@ def test_the_prepared_table_survives_csv(spark, tmp_path):
     for _ in range(2):
         prepared_csv.write_prepared(prepared, folder)
     assert sorted(prepared_csv.read_as_written(spark, folder).collect()) == sorted(prepared.collect())
-    assert column(prepared_csv.read_prepared(spark, folder), "category", "row_id") == texts[:7] + [None] * 3
+    assert column(prepared_csv.read_prepared(spark, folder), "category", "row_id") == kept + [None] * 3
+
+
+def test_a_folder_with_other_files_is_not_replaced(spark, tmp_path):
+    (tmp_path / "export.csv").write_text(HEADER)
+    for path in (tmp_path, tmp_path / "export.csv"):
+        with pytest.raises(InputError, match="will not replace"):
+            prepared_csv.write_prepared(frame(spark, PREPARED_DDL, []), str(path))
+    assert (tmp_path / "export.csv").read_text() == HEADER
 
 
 def test_an_upsert_matches_null_keys_and_leaves_other_months_alone(spark, tmp_path):

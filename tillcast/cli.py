@@ -40,11 +40,6 @@ ARGUMENTS = {
     "output": {"help": "folder that the job writes to"},
     "load_id": {"help": "name of this load; a name is applied only once"},
     "--quarantine": {"help": "folder for the dropped rows and their reasons"},
-    "--single-line": {
-        "dest": "multiline",
-        "action": "store_false",
-        "help": "promise that no CSV field holds a line break, so that large files are read in parallel",
-    },
     "--split-date": {
         "type": date.fromisoformat,
         "default": SPLIT_DATE,
@@ -66,12 +61,12 @@ ARGUMENTS = {
 
 def _ingest(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load CSV exports into one raw table, setting aside files that lack columns."""
-    return ingest.run(spark, args.csv_files, args.output, args.multiline)
+    return ingest.run(spark, args.csv_files, args.output)
 
 
 def _prepare(spark: SparkSession, args: Namespace) -> DataFrame:
     """Clean a Parquet or CSV export, add features, and store the prepared table."""
-    return prepare.run(spark, args.export, args.output, args.quarantine, args.multiline).table
+    return prepare.run(spark, args.export, args.output, args.quarantine).table
 
 
 def _analyze(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -170,7 +165,8 @@ def _stream_inputs(spark: SparkSession, args: Namespace) -> RunningJob:
 
 def _stream_answers(spark: SparkSession, args: Namespace) -> RunningJob:
     """Answer what-if requests as they arrive."""
-    requests, weights = tables.WHATIF_REQUESTS.stream(spark, args.requests), tables.MODEL_WEIGHTS.read(spark, args.weights)
+    requests = tables.WHATIF_REQUESTS.stream(spark, args.requests)
+    weights = tables.MODEL_WEIGHTS.read(spark, args.weights)
     return predictions.answer_requests(requests, weights, read_history(spark, args.history), _output(args))
 
 
@@ -181,8 +177,8 @@ def _stream_metrics(spark: SparkSession, args: Namespace) -> RunningJob:
 
 
 COMMANDS: dict[str, tuple[Handler, str]] = {
-    "ingest": (_ingest, "csv_files output --single-line"),
-    "prepare": (_prepare, "export output --quarantine --single-line"),
+    "ingest": (_ingest, "csv_files output"),
+    "prepare": (_prepare, "export output --quarantine"),
     "analyze": (_analyze, "history output"),
     "train": (_train, "history output --split-date"),
     "dashboard": (_dashboard, "history views output"),

@@ -19,6 +19,7 @@ WHITE_SPACE = (
 )
 
 _CASED_LETTER = r"[\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]"
+_ASCII_TITLE = r"\A(?:[A-Z][a-z]*+(?:[ -@]++|\z))++\z"
 
 
 def strip(text: Column) -> Column:
@@ -29,10 +30,12 @@ def strip(text: Column) -> Column:
 def title_case(text: Column) -> Column:
     """Capitalise every run of letters: ``T-Shirt``, ``Men'S Wear``, ``3D Set``.
 
-    ``initcap`` starts a word only after a space, so each run borrows one for the call.
+    ``initcap`` starts a word only after a space, so each run borrows one for the call. Most labels are
+    in title case already, and one cheap test lets them skip that.
     """
     spaced = F.regexp_replace(text, f"{_CASED_LETTER}++", " $0")
-    return F.regexp_replace(F.initcap(spaced), f" (?={_CASED_LETTER})", "")
+    titled = F.regexp_replace(F.initcap(spaced), f" (?={_CASED_LETTER})", "")
+    return F.when(text.rlike(_ASCII_TITLE), text).otherwise(titled)
 
 
 def normalize_category(text: Column) -> Column:

@@ -7,13 +7,15 @@ different model for every row.
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.columns import LABEL_COLUMNS, NUMERIC_INPUTS
 from tillcast.functions.arrays import record
 from tillcast.functions.numeric import total_of
+from tillcast.models.store import FittedModel
 from tillcast.operators.movement import collect_at_most
+from tillcast.sources.tables import MODEL_WEIGHTS
 
 # The saved linear model that is in production use.
 CHAMPION = "champion"
@@ -65,6 +67,14 @@ def linear_models(weights: DataFrame) -> ModelTable:
     return ModelTable(weights.groupBy("model_name").agg(model.alias("model")), _linear_score)
 
 
+def weights_of(spark: SparkSession, model: FittedModel) -> DataFrame:
+    """A fitted linear regression as rows for `linear_models`, so that it can serve as a saved model."""
+    (regressor,) = model.load_regressors(spark)
+    weights = {"intercept": regressor.intercept, **dict(zip(model.layout.names, regressor.coefficients))}
+    rows = [(model.name, feature, float(weight)) for feature, weight in weights.items()]
+    return spark.createDataFrame(rows, MODEL_WEIGHTS.ddl)
+
+
 def _linear_score(model: Column, inputs: Column) -> Column:
     terms = [
         model["intercept"],

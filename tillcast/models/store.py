@@ -4,6 +4,7 @@ import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import partial
+from threading import Lock
 
 from pyspark.ml import Model, regression
 from pyspark.sql import DataFrame, SparkSession
@@ -31,14 +32,20 @@ class FittedModel:
     depth: int
     tree_weights: list[float]
     regressors: list[Model] = field(default_factory=list, repr=False, compare=False)
+    _loading: Lock = field(default_factory=Lock, repr=False, compare=False)
+
+    def load_regressors(self, spark: SparkSession) -> list[Model]:
+        """The MLlib models, read on first use."""
+        with self._loading:
+            if not self.regressors:
+                loads = {path: partial(getattr(regression, self.kind).load, path) for path in self.parts}
+                self.regressors = list(run_together(spark, loads).values())
+        return self.regressors
 
     def add_prediction(self, encoded: DataFrame, column: str) -> DataFrame:
         """Score rows that have their ``features`` vector already."""
-        if not self.regressors:
-            loads = {path: partial(getattr(regression, self.kind).load, path) for path in self.parts}
-            self.regressors = list(run_together(encoded.sparkSession, loads).values())
-        votes = [f"_vote_{number}" for number in range(len(self.regressors))]
-        for regressor, vote in zip(self.regressors, votes):
+        votes = [f"_vote_{number}" for number in range(len(self.parts))]
+        for regressor, vote in zip(self.load_regressors(encoded.sparkSession), votes):
             encoded = regressor.transform(encoded).withColumnRenamed("prediction", vote)
         return encoded.withColumn(column, total_of(map(F.col, votes)) / len(votes)).drop(*votes)
 

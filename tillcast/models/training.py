@@ -130,7 +130,8 @@ def train_models(
     def fit(name: str) -> FittedModel:
         log.info("fitting %s to %s rows", name, f"{data.train_rows:,}")
         estimator = estimators[name]
-        return store.save(name, _fit_parts(estimator, matrix, data.train_rows), data.layout, _fingerprint(data, estimator))
+        regressors = _fit_parts(estimator, matrix, data.train_rows)
+        return store.save(name, regressors, data.layout, _fingerprint(data, estimator))
 
     return run_together(matrix.sparkSession, {name: partial(fit, name) for name in names})
 

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.operators.quantiles import RANK_ERROR, exact_quantiles, sketch_quantiles
+from tillcast.operators.quantiles import RANK_ERROR, approx_quantiles, exact_quantiles
 
 QUARTILES = (0.25, 0.75)
 FENCE_MULTIPLIER = 3.0
@@ -53,8 +53,7 @@ def approx_fences(
     rank_error: float = RANK_ERROR,
 ) -> Fences:
     """Fences from approximate quartiles, in a single scan."""
-    quartiles = lines.agg(sketch_quantiles(column, QUARTILES, rank_error)).first()[0]
-    return Fences.around(*quartiles, multiplier) if quartiles else Fences()
+    return Fences.around(*approx_quantiles(lines, column, QUARTILES, rank_error), multiplier)
 
 
 def remove_outliers(lines: DataFrame, fences: Fences, column: str = "amount") -> DataFrame:

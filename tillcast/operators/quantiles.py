@@ -35,11 +35,24 @@ class _Bin:
         return self.start <= rank < self.start + self.rows
 
 
-def sketch_quantiles(column: str, probabilities: Sequence[float], rank_error: float) -> Column:
-    """Aggregate: an array of approximate quantiles, each within ``rank_error`` of its true rank."""
+def _sketch_error(rank_error: float) -> float:
+    """What to ask of a sketch: half the error allowed, which leaves room for merging many sketches."""
     if not 0 < rank_error < 1:
         raise ValueError(f"rank_error must lie between 0 and 1, not {rank_error}")
-    return F.percentile_approx(column, list(probabilities), math.ceil(2 / rank_error))
+    return rank_error / 2
+
+
+def sketch_quantiles(column: str, probabilities: Sequence[float], rank_error: float = RANK_ERROR) -> Column:
+    """Aggregate: an array of approximate quantiles, each within ``rank_error`` of its true rank."""
+    return F.percentile_approx(column, list(probabilities), math.ceil(1 / _sketch_error(rank_error)))
+
+
+def approx_quantiles(
+    frame: DataFrame, column: str, probabilities: Sequence[float], rank_error: float = RANK_ERROR
+) -> list[float | None]:
+    """Quantiles of a whole column from one scan. Those at 0 and 1 are exact; without values, all are None."""
+    estimates = frame.approxQuantile(column, list(map(float, probabilities)), _sketch_error(rank_error))
+    return estimates or [None] * len(probabilities)
 
 
 def exact_quantiles(

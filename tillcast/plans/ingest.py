@@ -22,6 +22,6 @@ def ingest(files: ExportFiles, output_dir: str) -> DataFrame:
     return stored["records"]
 
 
-def run(spark: SparkSession, input_path: str, output_dir: str, multiline: bool = True) -> DataFrame:
+def run(spark: SparkSession, input_path: str, output_dir: str) -> DataFrame:
     """`ingest` a folder of CSV files, each by its own header."""
-    return ingest(read_export_files(spark, input_path, multiline=multiline), output_dir)
+    return ingest(read_export_files(spark, input_path), output_dir)

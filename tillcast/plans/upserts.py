@@ -29,7 +29,9 @@ def loads_by_arrival(lines: DataFrame, starts: Sequence[datetime]) -> dict[str,
 class DailyTotalsTable:
     """Revenue and orders per date, category, state and segment. A load rewrites only the months it touches."""
 
-    DDL = "order_date date, category string, ship_state string, segment string, revenue double, orders bigint, loads int"
+    DDL = (
+        "order_date date, category string, ship_state string, segment string, revenue double, orders bigint, loads int"
+    )
 
     def __init__(self, spark: SparkSession, path: str):
         self._stored = StoredTable(spark, path, self.DDL, "order_date")

@@ -52,6 +52,11 @@ VIEW_DAILY_TREND = f"""
     FROM (SELECT view_id, order_date, sum(amount) AS revenue FROM selected GROUP BY ALL)
     WINDOW w AS (PARTITION BY view_id ORDER BY order_date ROWS 6 PRECEDING)"""
 
+VIEW_SEGMENT_SHARE = f"""
+    {_WITH_SELECTED}
+    SELECT *, 100 * revenue / sum(revenue) OVER (PARTITION BY view_id) AS share_pct
+    FROM (SELECT view_id, segment, sum(amount) AS revenue FROM selected GROUP BY ALL)"""
+
 VIEW_CATEGORY_MONTH_MATRIX = f"""
     {_WITH_SELECTED}, cells AS (
         SELECT view_id, category, year_month, sum(amount) AS revenue

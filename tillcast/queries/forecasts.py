@@ -9,7 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.forecasting import daily, lines, seasonality
-from tillcast.forecasting.series import CATEGORY_AND_STATE, name_series
+from tillcast.forecasting.series import CATEGORY_AND_STATE, name_series, timeline
 from tillcast.models.dataset import Dataset
 from tillcast.models.ensembles import tree_ensembles
 from tillcast.models.formulas import CHAMPION, ModelTable, linear_models
@@ -90,6 +90,11 @@ def recursive_forecast_by_state(spark: SparkSession, data_dir: str) -> DataFrame
     return steps.select("series", "step", "forecast_date", "qty", "category", "ship_state", "forecast")
 
 
+def order_lines_with_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each series' last 60 line amounts and its 30 forecast amounts on one timeline."""
+    return timeline(recent_order_lines(spark, data_dir), recursive_forecast_by_state(spark, data_dir), "amount")
+
+
 def blended_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total daily revenue 30 days ahead with each trained ensemble, including the seeded jitter."""
     history = ORDER_HISTORY.load(spark, data_dir)

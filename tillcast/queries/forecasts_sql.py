@@ -158,3 +158,10 @@ RECURSIVE_FORECAST_BY_STATE = f"""
     )
     SELECT series, step, last_date AS forecast_date, qty, category, ship_state, amounts[-1] AS forecast
     FROM walk WHERE step > 0"""
+
+ORDER_LINES_WITH_FORECAST = f"""
+    SELECT series, order_date AS timeline_date, 'history' AS kind, amount,
+        max(order_date) OVER (PARTITION BY series) AS cutover_date
+    FROM ({RECENT_ORDER_LINES})
+    UNION ALL
+    SELECT series, forecast_date, 'forecast', forecast, forecast_date - step FROM ({RECURSIVE_FORECAST_BY_STATE})"""

@@ -14,14 +14,20 @@ SAVED_MODEL_PREDICTIONS = f"""
 
 REGRESSION_METRICS = metrics("prediction_log", "run_id, model_name")
 
-BEST_MODEL_PER_METRIC = f"""
+
+def _leaderboard(measured: str, keys: str, contest: str) -> str:
+    return f"""
     SELECT *, rmse = min(rmse) OVER run AS best_rmse, mae = min(mae) OVER run AS best_mae,
         coalesce(r2 = max(r2) OVER run, false) AS best_r2, mape_pct = min(mape_pct) OVER run AS best_mape
     FROM (
-        SELECT run_id, model_name, round_even(rmse, 2) AS rmse, round_even(mae, 2) AS mae,
+        SELECT {keys}, round_even(rmse, 2) AS rmse, round_even(mae, 2) AS mae,
             round_even(r2, 4) AS r2, round_even(mape_pct, 2) AS mape_pct
-        FROM ({REGRESSION_METRICS}))
-    WINDOW run AS (PARTITION BY run_id)"""
+        FROM ({measured}))
+    WINDOW run AS ({contest})"""
+
+
+BEST_MODEL_PER_METRIC = _leaderboard(REGRESSION_METRICS, "run_id, model_name", "PARTITION BY run_id")
+SAVED_MODEL_LEADERBOARD = _leaderboard(metrics(f"({SAVED_MODEL_PREDICTIONS})", "model_name"), "model_name", "")
 
 RESIDUAL_HISTOGRAM = histogram(
     "(SELECT *, actual - prediction AS v FROM prediction_log WHERE v IS NOT NULL)", 40, "run_id, model_name"

@@ -7,8 +7,9 @@ whole texts in a table.
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillcast.columns import EXPORT_HEADERS, LINE_COLUMNS
@@ -16,7 +17,7 @@ from tillcast.errors import MissingColumnsError
 from tillcast.functions.parsing import null_if_missing, parse_quantity
 from tillcast.operators.movement import broadcast_if_small
 from tillcast.operators.ordering import number_rows
-from tillcast.sources.files import data_files
+from tillcast.sources.files import data_files, literal_glob
 from tillcast.sources.scratch import checkpoint
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
@@ -26,6 +27,7 @@ _EMPTY_LINES = ["", "\r", BYTE_ORDER_MARK, f"{BYTE_ORDER_MARK}\r"]
 # A quote opens a quoted field only at the start of the field. No quantifier here ever backtracks.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?:\A{BYTE_ORDER_MARK})?+(?:\r?\n)*+({_FIELD}(?:,{_FIELD})*+)"
+_OPEN_QUOTE = r'(?:\A\ufeff?|,)"(?:[^"]++|"")*+\z'
 
 
 @dataclass(frozen=True)
@@ -107,15 +109,12 @@ def parse_export_texts(files: DataFrame) -> ExportFiles:
     return ExportFiles(_check_headers(headers), _read_values(records, _unquote))
 
 
-def read_export_files(
-    spark: SparkSession, paths: str | list[str], first_file_id: int = 1, multiline: bool = True
-) -> ExportFiles:
+def read_export_files(spark: SparkSession, paths: str | list[str], first_file_id: int = 1) -> ExportFiles:
     """Read CSV files of any size. File ids count up from ``first_file_id`` in name order.
 
-    Quoted line breaks make a file one task's work. If there are none, turn ``multiline`` off to have
-    large files read in parallel pieces.
+    Large files are read in parallel pieces, except those with line breaks inside quoted fields.
     """
-    rows = _numbered_rows(spark, paths, multiline)
+    rows = _numbered_rows(spark, paths)
     listing = spark.createDataFrame(
         list(enumerate(data_files(spark, paths), first_file_id)), "file_id bigint, file_name string"
     )
@@ -133,14 +132,6 @@ def _drop_line_end(field: Column) -> Column:
     return F.when(field.endswith("\r"), F.left(field, F.length(field) - 1)).otherwise(field)
 
 
-def _widest_header(spark: SparkSession, paths: str | list[str]) -> int:
-    """At least as many fields as any file's first non-empty line has."""
-    lines = spark.read.text(paths).where(~F.col("value").isin(_EMPTY_LINES))
-    placed = lines.select(*_place_in_file(), F.size(F.split("value", ",")).alias("width"))
-    first_lines = placed.where(F.col("piece") == 0).groupBy("file_name").agg(F.min_by("width", "position").alias("width"))
-    return first_lines.agg(F.greatest(F.max("width"), F.lit(len(EXPORT_HEADERS)))).first()[0]
-
-
 def _place_in_file() -> list[Column]:
     return [
         F.input_file_name().alias("file_name"),
@@ -149,15 +140,39 @@ def _place_in_file() -> list[Column]:
     ]
 
 
-def _numbered_rows(spark: SparkSession, paths: str | list[str], multiline: bool) -> DataFrame:
-    """The ``fields`` of every row, with ``record_no`` counting from 0 within its file."""
-    columns = [f"field_{number}" for number in range(_widest_header(spark, paths))]
-    schema = ", ".join(f"{name} string" for name in columns)
-    rows = checkpoint(
-        spark.read.csv(paths, schema, escape='"', lineSep="\n", multiLine=multiline)
-        .where(F.isnull(columns[0]) | F.isnotnull(columns[1]) | ~F.col(columns[0]).isin(_EMPTY_LINES[1:]))
-        .select(*_place_in_file(), F.array(*columns).alias("fields"))
+def _file_shapes(spark: SparkSession, paths: str | list[str]) -> list[Row]:
+    """For each file that is not blank: a bound on its header's ``width``, and whether it is ``multiline``.
+
+    There is one row per file, as in the listing that Spark keeps for any read.
+    """
+    line = F.col("value")
+    lines = spark.read.text(paths, lineSep="\n").where(~line.isin(_EMPTY_LINES))
+    measured = lines.select(
+        *_place_in_file(),
+        (F.octet_length(line) - F.octet_length(F.replace(line, F.lit(","))) + 1).alias("width"),
+        (line.contains('"') & line.rlike(_OPEN_QUOTE)).alias("open_quote"),
     )
+    header_width = F.min_by("width", F.when(F.col("piece") == 0, F.col("position")))
+    shapes = measured.groupBy("file_name").agg(header_width.alias("width"), F.max("open_quote").alias("multiline"))
+    return shapes.collect()
+
+
+def _numbered_rows(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """The ``fields`` of every row, with ``record_no`` counting from 0 within its file."""
+    shapes = _file_shapes(spark, paths)
+    width = max([len(EXPORT_HEADERS), *(shape.width for shape in shapes)])
+    columns = [f"field_{number}" for number in range(width)]
+
+    def read(multiline: bool) -> DataFrame:
+        files = [literal_glob(unquote(shape.file_name)) for shape in shapes if shape.multiline == multiline]
+        reader = spark.read.schema(", ".join(f"{name} string" for name in columns))
+        return (
+            reader.csv(files, escape='"', lineSep="\n", multiLine=multiline)
+            .where(F.isnull(columns[0]) | F.isnotnull(columns[1]) | ~F.col(columns[0]).isin(_EMPTY_LINES))
+            .select(*_place_in_file(), F.array(*columns).alias("fields"))
+        )
+
+    rows = checkpoint(read(multiline=False).union(read(multiline=True)))
     pieces = rows.groupBy("file_name", "piece").agg(F.count("*").alias("rows"), F.min("position").alias("first"))
     earlier_rows = F.sum("rows").over(Window.partitionBy("file_name").orderBy("piece")) - F.col("rows")
     offsets = checkpoint(pieces.select("file_name", "piece", (earlier_rows - F.col("first")).alias("offset")))

@@ -7,6 +7,8 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+from tillcast.errors import InputError
+
 
 def data_files(spark: SparkSession, paths: str | list[str]) -> list[str]:
     """The files that Spark would read under the given files, folders or globs, sorted by name."""
@@ -43,6 +45,15 @@ class Folder:
         """The names of the entries of a subfolder."""
         return [status.getPath().getName() for status in self._file_system.listStatus(self._child(subfolder))]
 
+    def require_replaceable(self, extension: str) -> None:
+        """Fail unless the folder is absent, empty, or holds just a table that Spark wrote in this format."""
+        visible, parts = (
+            len(self._file_system.globStatus(self._path_class(f"{literal_glob(self._path)}/{pattern}")))
+            for pattern in ("[^_.]*", f"part-*.{extension}")
+        )
+        if visible > parts or self._file_system.isFile(self._root):
+            raise InputError(f"will not replace {self._path}: it holds something other than a {extension} table")
+
     def read_json(self, name: str) -> Any:
         """The content of a JSON file, or None if there is no such file."""
         if not self.has(name):

@@ -89,7 +89,8 @@ class StoredTable:
 
     def accumulate(self, changes: DataFrame, keys: Sequence[str], **notes) -> None:
         """Add ``changes`` to the rows with the same keys, column by column, and insert the new ones."""
-        sums = [F.sum(field.name).cast(field.dataType).alias(field.name) for field in self._schema if field.name not in keys]
+        measures = [field for field in self._schema if field.name not in keys]
+        sums = [F.sum(field.name).cast(field.dataType).alias(field.name) for field in measures]
 
         def add_up(stored: DataFrame, new: DataFrame) -> DataFrame:
             return stored.unionByName(new).groupBy(*keys).agg(*sums)

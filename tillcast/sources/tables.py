@@ -79,7 +79,8 @@ PREDICTION_LOG = Table(
 
 
 def write_table(frame: DataFrame, path: str) -> DataFrame:
-    """Store a DataFrame as Parquet in place of any earlier content, and return the stored rows."""
+    """Store a DataFrame as Parquet in place of any earlier table, and return the stored rows."""
+    Folder(frame.sparkSession, path).require_replaceable("parquet")
     frame.write.mode("overwrite").parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 

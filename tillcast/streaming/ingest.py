@@ -21,7 +21,9 @@ _FILE_LISTING = "path string, modificationTime timestamp, length bigint, content
 _TABLES = {
     "set_aside": "file_id bigint, file_name string, missing_columns string",
     "clean_lines": f"file_id bigint, record_no bigint, {LINE_DDL}",
-    "load_log": "file_id bigint, file_name string, accepted boolean, records bigint, clean_records bigint, revenue double",
+    "load_log": (
+        "file_id bigint, file_name string, accepted boolean, records bigint, clean_records bigint, revenue double"
+    ),
 }
 
 

@@ -1,29 +1,12 @@
 """Jobs on the streams of what-if requests and of logged predictions."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.forecasting.lines import default_inputs
 from tillcast.models import evaluation, scenarios
 from tillcast.models.formulas import linear_models
-from tillcast.streaming.sinks import RunningJob, StreamOutput
-
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Have the queries that start in this block keep their state in RocksDB instead of on the heap."""
-    before = spark.conf.get(_STATE_STORE)
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.set(_STATE_STORE, before)
+from tillcast.streaming.sinks import LARGE_STATE, RunningJob, StreamOutput, query_settings
 
 
 def answer_requests(requests: DataFrame, weights: DataFrame, history: DataFrame, output: StreamOutput) -> RunningJob:
@@ -32,7 +15,7 @@ def answer_requests(requests: DataFrame, weights: DataFrame, history: DataFrame,
     A retry may come at any later time, so every request id is remembered for good.
     """
     answers = scenarios.answer_requests(requests, linear_models(weights), default_inputs(history))
-    with _state_on_disk(requests.sparkSession):
+    with query_settings(requests.sparkSession, LARGE_STATE):
         return output.append(answers, "answers")
 
 

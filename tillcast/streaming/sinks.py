@@ -1,7 +1,9 @@
 """Where a streaming job keeps its tables and its progress, and the ways it can write to them."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -10,6 +12,36 @@ from tillcast.sources.files import Folder
 from tillcast.sources.stored_table import StoredTable
 from tillcast.sources.tables import write_table
 
+# State that the calendar bounds needs few partitions, however many the cluster uses for its shuffles.
+SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
+
+# State that grows with the input belongs on disk instead of on the heap.
+LARGE_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    )
+}
+
+_settings_lock = Lock()
+
+
+@contextmanager
+def query_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Give settings to the streaming queries that start in this block. Each keeps its own copy.
+
+    Other threads see the settings while the block runs, so a stream that starts alongside batch work
+    should be read through a session of its own (``spark.newSession()``).
+    """
+    with _settings_lock:
+        before = {key: spark.conf.get(key) for key in settings}
+        try:
+            for key, value in settings.items():
+                spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in before.items():
+                spark.conf.set(key, value)
+
 
 @dataclass(frozen=True)
 class RunningJob:
@@ -65,7 +97,9 @@ class StreamOutput:
         """
         table = StoredTable(aggregate.sparkSession, self.path(name), aggregate.schema, date_column)
         writer = self._writer(aggregate, name).outputMode("update")
-        return RunningJob([writer.foreachBatch(lambda changed, _: table.upsert(changed, keys)).start()], table.read)
+        with query_settings(aggregate.sparkSession, SMALL_STATE):
+            query = writer.foreachBatch(lambda changed, _: table.upsert(changed, keys)).start()
+        return RunningJob([query], table.read)
 
     def for_each_batch(
         self, stream: DataFrame, apply: Callable[[DataFrame, int], None], read: Callable[[], DataFrame]
