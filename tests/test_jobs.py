@@ -8,7 +8,7 @@ from tillcast import cli
 from tillcast.plans import analysis, ingest
 from tillcast.plans.refresh import Refresh
 from tillcast.queries import dashboard_sql, incremental_sql, preparation_sql
-from tillcast.sources.export_csv import read_export_files
+from tillcast.sources.export_folder import read_export_files
 from tillcast.sources.prepared_csv import read_prepared
 from tillcast.sources.tables import MODEL_WEIGHTS, ORDER_EXPORT, ORDER_HISTORY, SAVED_VIEWS
 

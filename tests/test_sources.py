@@ -11,7 +11,7 @@ from tests.support import assert_same_rows, column, frame
 from tillcast.columns import EXPORT_HEADERS, PREPARED_DDL
 from tillcast.errors import InputError, MissingColumnsError, TooManyRowsError
 from tillcast.operators.movement import collect_at_most
-from tillcast.sources import export_csv, prepared_csv
+from tillcast.sources import export_folder, export_texts, prepared_csv
 from tillcast.sources.files import Journal
 from tillcast.sources.inputs import read_export
 from tillcast.sources.scratch import scratch_root
@@ -23,12 +23,16 @@ JANUARY, MARCH = date(2022, 1, 5), date(2022, 3, 5)
 TOTALS = "order_date date, label string, total bigint"
 
 
-def test_files_in_a_folder_are_read_like_their_texts(spark, tmp_path):
+@pytest.mark.parametrize("treated_as_long", [False, True])
+def test_files_in_a_folder_are_read_like_their_texts(spark, tmp_path, monkeypatch, treated_as_long):
+    if treated_as_long:
+        monkeypatch.setattr(export_texts, "LONG_TEXT_BYTES", 1000)
+        monkeypatch.setattr(export_folder, "LONG_FILE_LINES", 10)
     files = odd_tables.csv_files()
     for file in files:
         (tmp_path / f"export [{file['file_id']:02}].csv").write_bytes((file["csv_text"] or "").encode())
-    from_folder = export_csv.read_export_files(spark, str(tmp_path))
-    from_texts = export_csv.parse_export_texts(frame(spark, EXPORT_FILES.ddl, files))
+    from_folder = export_folder.read_export_files(spark, str(tmp_path))
+    from_texts = export_texts.parse_export_texts(frame(spark, EXPORT_FILES.ddl, files))
     assert_same_rows(from_folder.checks.drop("file_name"), from_texts.checks.drop("file_name"))
     assert_same_rows(from_folder.records, from_texts.records)
 
@@ -37,7 +41,7 @@ def test_fields_keep_their_text_and_lose_only_the_quoting(spark):
     long_text = 'say "hi",\r\n' * 20_000
     quoted = long_text.replace('"', '""')
     text = f'\ufeff\r\n{HEADER},Qty\r\n 4-3-22 ,"{quoted}",Cushion 16",2.0,"NA",na,,9\r\n\r\nshort'
-    records = export_csv.parse_export_texts(frame(spark, EXPORT_FILES.ddl, [(1, "a.csv", text)])).records
+    records = export_texts.parse_export_texts(frame(spark, EXPORT_FILES.ddl, [(1, "a.csv", text)])).records
     assert sorted(records.collect()) == [
         (1, 1, " 4-3-22 ", long_text, 'Cushion 16"', 2, None, "na", None),
         (1, 2, "short", None, None, None, None, None, None),

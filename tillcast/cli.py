@@ -19,7 +19,7 @@ from tillcast.plans.refresh import Refresh
 from tillcast.plans.upserts import DailyTotalsTable, FeatureTable
 from tillcast.session import build_session
 from tillcast.sources import tables
-from tillcast.sources.export_csv import read_export_files
+from tillcast.sources.export_folder import read_export_files
 from tillcast.sources.inputs import read_history
 from tillcast.streaming import history, orders, predictions, preparation
 from tillcast.streaming.ingest import ingest_folder

@@ -4,7 +4,8 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillcast.sources.export_csv import ExportFiles, read_export_files
+from tillcast.sources.export_files import ExportFiles
+from tillcast.sources.export_folder import read_export_files
 from tillcast.sources.tables import write_tables
 
 log = logging.getLogger(__name__)

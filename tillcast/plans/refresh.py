@@ -13,7 +13,7 @@ from tillcast.models.store import ModelStore
 from tillcast.models.training import DEFAULT_SETTINGS, ModelSettings
 from tillcast.plans import analysis, dashboard, ingest, modelling, prepare
 from tillcast.plans.summary import control_totals
-from tillcast.sources.export_csv import ExportFiles, as_export
+from tillcast.sources.export_files import ExportFiles, as_export
 from tillcast.sources.files import Journal
 from tillcast.sources.inputs import read_history
 from tillcast.sources.scratch import checkpoint

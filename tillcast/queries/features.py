@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillcast.columns import LABEL_COLUMNS, NUMERIC_INPUTS, PREPARED_COLUMNS, SEQUENCE_FEATURES
 from tillcast.models import dataset
-from tillcast.models.scenarios import distinct_requests
+from tillcast.models.scenarios import with_default_qty
 from tillcast.operators import features
 from tillcast.operators.ordering import number_rows
 from tillcast.sources.tables import ORDER_HISTORY, WHATIF_REQUESTS
@@ -58,7 +58,7 @@ def encode_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def align_whatif_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """What-if requests in the training layout, where unseen labels and absent inputs are 0."""
     layout = dataset.line_layout(ORDER_HISTORY.load(spark, data_dir))
-    described = layout.describe(distinct_requests(WHATIF_REQUESTS.load(spark, data_dir)))
+    described = layout.describe(with_default_qty(WHATIF_REQUESTS.load(spark, data_dir).distinct()))
     return described.select("request_id", F.col("qty").alias("qty_input"), *_SLOTS, "nonzero_inputs", "width")
 
 

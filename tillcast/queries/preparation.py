@@ -7,7 +7,8 @@ from tillcast.operators.preparation import Preparation, cached_preparation, prof
 from tillcast.operators.revenue import monthly_totals
 from tillcast.plans import ingest, prepare
 from tillcast.plans.refresh import Refresh
-from tillcast.sources.export_csv import ExportFiles, parse_export_texts
+from tillcast.sources.export_files import ExportFiles
+from tillcast.sources.export_texts import parse_export_texts
 from tillcast.sources.prepared_csv import read_prepared, write_prepared
 from tillcast.sources.scratch import new_folder
 from tillcast.sources.tables import EXPORT_FILES, ORDER_EXPORT, SAVED_VIEWS, write_table

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from tillcast.columns import LINE_DDL
 from tillcast.operators.cleaning import DEFAULT_RULES, CleaningRules, clean_lines
 from tillcast.session import run_together
-from tillcast.sources.export_csv import ExportFiles, parse_export_texts, read_export_files
+from tillcast.sources.export_files import ExportFiles
+from tillcast.sources.export_folder import read_export_files
+from tillcast.sources.export_texts import parse_export_texts
 from tillcast.sources.files import literal_glob
 from tillcast.sources.scratch import checkpoint
 from tillcast.streaming.sinks import BatchLog, RunningJob, StreamOutput

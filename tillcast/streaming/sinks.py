@@ -96,16 +96,14 @@ class StreamOutput:
         same, at one entry per date and label.
         """
         table = StoredTable(aggregate.sparkSession, self.path(name), aggregate.schema, date_column)
-        writer = self._writer(aggregate, name).outputMode("update")
         with query_settings(aggregate.sparkSession, SMALL_STATE):
-            query = writer.foreachBatch(lambda changed, _: table.upsert(changed, keys)).start()
-        return RunningJob([query], table.read)
+            return self.for_each_batch(aggregate, lambda changed, _: table.upsert(changed, keys), table.read)
 
     def for_each_batch(
         self, stream: DataFrame, apply: Callable[[DataFrame, int], None], read: Callable[[], DataFrame]
     ) -> RunningJob:
-        """Hand each batch and its id to ``apply``. After a stop, the last batch may come again."""
-        return RunningJob([self._writer(stream, "batches").foreachBatch(apply).start()], read)
+        """Hand each batch's new or changed rows and its id to ``apply``. After a stop, a batch may come again."""
+        return RunningJob([self._writer(stream, "batches").outputMode("update").foreachBatch(apply).start()], read)
 
 
 def has_batch(notes: dict, batch_id: int) -> bool:
