@@ -9,6 +9,7 @@ import pytest
 from tests.support import amounts, column, frame
 from tillcast.operators import distributions
 from tillcast.operators.correlation import correlation_matrix
+from tillcast.operators.features import line_features
 from tillcast.operators.quantiles import RANK_ERROR, exact_quantiles, sketch_quantiles
 from tillcast.queries import analysis, preparation
 from tillcast.sources.tables import ORDER_HISTORY
@@ -134,3 +135,8 @@ def test_correlations_skip_nulls_pair_by_pair(spark):
     rows = spark.createDataFrame(table).replace(math.nan, None)
     actual = correlation_matrix(rows).toPandas().pivot(index="feature_a", columns="feature_b", values="correlation")
     np.testing.assert_allclose(actual.loc[table.columns, table.columns], table.corr(), rtol=1e-7)
+
+
+def test_features_of_equal_amounts_count_as_constant(spark):
+    matrix = correlation_matrix(line_features(amounts(spark, [19.99] * 200)), ["week", "rolling_mean_7", "ewm_7"])
+    assert matrix.dropna().collect() == [("week", "week", 1)]

@@ -90,9 +90,11 @@ def rmse(actual, prediction):
     return np.sqrt(np.mean((actual - prediction) ** 2))
 
 
-def test_encoding_keeps_the_layout_for_unseen_labels_and_absent_columns(spark):
+def test_encoding_keeps_the_layout_for_unseen_labels_and_absent_columns(spark, tmp_path):
     ddl = "qty int, lag_1 double, category string, ship_state string, segment string"
-    layout = FeatureLayout.fit(frame(spark, ddl, [(1, 1.0, "b", None, "B2C"), (1, 1.0, "a", None, "B2C")]))
+    training = frame(spark, ddl, [(1, 1.0, "b", None, "B2C"), (1, 1.0, "a", None, "B2C")])
+    FeatureLayout.fit(training).save(spark, str(tmp_path))
+    layout = FeatureLayout.load(spark, str(tmp_path))
     assert layout.names == ["qty", "lag_1", "category_a", "category_b", "segment_B2C"]
     new = frame(spark, "id int, qty int, category string", [(1, 2, "a"), (2, None, "b"), (3, 3, "z"), (4, 0, None)])
     encoded = layout.encode(new).withColumn("features", vector_to_array("features"))

@@ -55,9 +55,9 @@ def unroll(horizon: int, fields: str, next_step: Callable[[Column, Column], Colu
 def timeline(history: DataFrame, forecast: DataFrame, value: str, by: Sequence[str] = SERIES) -> DataFrame:
     """Recent ``history`` followed by its ``forecast``, told apart by ``kind``.
 
-    ``cutover_date`` is each series' last real date.
+    ``position`` is 0 on each series' last real row, whose date is the ``cutover_date``.
     """
-    real = history.select(*by, F.col("order_date").alias("timeline_date"), F.lit("history").alias("kind"), value)
-    future = forecast.select(*by, "forecast_date", F.lit("forecast"), "forecast")
-    last_real_date = F.max(F.when(F.col("kind") == "history", F.col("timeline_date")))
+    real = history.selectExpr(*by, "1 - recency AS position", "order_date AS timeline_date", "'history' AS kind", value)
+    future = forecast.selectExpr(*by, "step", "forecast_date", "'forecast'", "forecast")
+    last_real_date = F.max(F.when(F.col("position") == 0, F.col("timeline_date")))
     return real.union(future).withColumn("cutover_date", last_real_date.over(Window.partitionBy(*by)))

@@ -1,15 +1,16 @@
 """The order and names of a model's inputs, and the encoding of rows in that order."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.columns import LABEL_COLUMNS, NUMERIC_INPUTS
 from tillcast.functions.numeric import total_of
 from tillcast.operators.movement import collect_at_most
+from tillcast.sources.files import Journal
 
 # A model holds a weight or split candidates for every input, so its width has to be bounded.
 MAX_INDICATORS = 100_000
@@ -44,6 +45,18 @@ class FeatureLayout:
             {name: [row.indicator for row in found if row.column == name] for name in columns},
         )
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Keep the layout, so that another job can encode its rows alike."""
+        Journal(spark, path).append(asdict(self))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "FeatureLayout":
+        """The layout that was last saved at a path."""
+        saved = Journal(spark, path).latest()
+        if saved is None:
+            raise FileNotFoundError(f"no layout was saved at {path}")
+        return cls(**saved)
+
     @property
     def names(self) -> list[str]:
         """The name of the input in each slot."""

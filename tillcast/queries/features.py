@@ -8,6 +8,7 @@ from tillcast.models import dataset
 from tillcast.models.scenarios import with_default_qty
 from tillcast.operators import features
 from tillcast.operators.ordering import number_rows
+from tillcast.sources.scratch import new_folder
 from tillcast.sources.tables import ORDER_HISTORY, WHATIF_REQUESTS
 
 _SLOTS = [f"{label}_slot" for label in LABEL_COLUMNS]
@@ -43,9 +44,11 @@ def daily_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_layout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The model inputs in order, and in how many training and test rows each is not 0."""
+    """Fix and keep the order of the model inputs; report in how many training and test rows each is not 0."""
     lines = ORDER_HISTORY.load(spark, data_dir)
-    return dataset.input_usage(dataset.model_rows(lines), dataset.line_layout(lines))
+    layout = dataset.line_layout(lines)
+    layout.save(spark, new_folder(spark, "layout"))
+    return dataset.input_usage(dataset.model_rows(lines), layout)
 
 
 def encode_features(spark: SparkSession, data_dir: str) -> DataFrame:

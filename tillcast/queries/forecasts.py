@@ -121,7 +121,8 @@ def history_with_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' last 60 daily totals and its 30 forecasts on one timeline."""
     days = checkpoint(_pair_days(spark, data_dir))
     forecast = daily.blended_forecast(days, _saved_models(spark, data_dir), [CHAMPION], daily.WITHOUT_JITTER)
-    return name_series(daily.history_with_forecast(days, forecast, [CHAMPION]).drop("model_name"), CATEGORY_AND_STATE)
+    joined = daily.history_with_forecast(days, forecast, [CHAMPION])
+    return name_series(joined.drop("model_name", "position"), CATEGORY_AND_STATE)
 
 
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

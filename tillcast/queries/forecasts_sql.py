@@ -160,8 +160,8 @@ RECURSIVE_FORECAST_BY_STATE = f"""
     FROM walk WHERE step > 0"""
 
 ORDER_LINES_WITH_FORECAST = f"""
-    SELECT series, order_date AS timeline_date, 'history' AS kind, amount,
+    SELECT series, 1 - recency AS position, order_date AS timeline_date, 'history' AS kind, amount,
         max(order_date) OVER (PARTITION BY series) AS cutover_date
     FROM ({RECENT_ORDER_LINES})
     UNION ALL
-    SELECT series, forecast_date, 'forecast', forecast, forecast_date - step FROM ({RECURSIVE_FORECAST_BY_STATE})"""
+    SELECT series, step, forecast_date, 'forecast', forecast, forecast_date - step FROM ({RECURSIVE_FORECAST_BY_STATE})"""
