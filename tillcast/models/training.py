@@ -85,11 +85,16 @@ DEFAULT_SETTINGS = ModelSettings()
 
 
 def design_matrix(data: Dataset) -> DataFrame:
-    """The training rows as ``features`` and ``label``, in an order that makes seeded draws repeatable."""
+    """The training rows as their keys, ``features`` and ``label``."""
+    return data.layout.encode(data.train).select(*data.keys, "features", F.col(data.target).alias("label"))
+
+
+def _arrange_for_trees(data: Dataset) -> DataFrame:
+    """The design matrix, stored in evenly sized tasks and in an order that makes seeded draws repeatable."""
     cores = data.rows.sparkSession.sparkContext.defaultParallelism
     fewest, most = (math.ceil(data.train_rows / rows) for rows in (MAX_ROWS_PER_TASK, MIN_ROWS_PER_TASK))
-    arranged = data.train.repartition(max(fewest, min(cores, most)), *data.keys).sortWithinPartitions(*data.keys)
-    return data.layout.encode(arranged).select("features", F.col(data.target).alias("label"))
+    tasks = design_matrix(data).repartition(max(fewest, min(cores, most)), *data.keys)
+    return checkpoint(tasks.sortWithinPartitions(*data.keys).drop(*data.keys))
 
 
 def _fit_parts(estimator: Estimator, matrix: DataFrame, rows: int) -> list[Model]:
@@ -125,7 +130,7 @@ def train_models(
 ) -> dict[str, FittedModel]:
     """Fit the named models side by side on the training rows, and keep them in the store."""
     estimators = {name: settings.estimator(name) for name in names}
-    matrix = checkpoint(design_matrix(data))
+    matrix = design_matrix(data) if set(names) == {LINEAR} else _arrange_for_trees(data)
 
     def fit(name: str) -> FittedModel:
         log.info("fitting %s to %s rows", name, f"{data.train_rows:,}")

@@ -137,7 +137,7 @@ def sales_kpis(sales: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def daily_profile(sales: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per date: revenue, mean quantity, and the category and the state on most lines."""
-    keys = [*by, "order_date"]
+    keys = ["order_date", *by]
     days = daily_totals(sales).repartition(*keys)
     for label in LEADERS:
         lines = F.sum("orders").over(Window.partitionBy(*keys, label))

@@ -164,4 +164,5 @@ ORDER_LINES_WITH_FORECAST = f"""
         max(order_date) OVER (PARTITION BY series) AS cutover_date
     FROM ({RECENT_ORDER_LINES})
     UNION ALL
-    SELECT series, step, forecast_date, 'forecast', forecast, forecast_date - step FROM ({RECURSIVE_FORECAST_BY_STATE})"""
+    SELECT series, step, forecast_date, 'forecast', forecast, forecast_date - step
+    FROM ({RECURSIVE_FORECAST_BY_STATE})"""
