@@ -5,6 +5,8 @@ import os
 import pytest
 
 from tests import odd_tables
+from tests.support import SMALL_ENSEMBLES
+from tillcast.models.training import ModelSettings
 from tillcast.session import build_session
 
 
@@ -41,3 +43,9 @@ def empty_dir(spark, tmp_path_factory):
     """Views, models and requests, but no orders and no predictions."""
     empty = ("order_export", "export_files", "order_history", "prediction_log")
     return odd_tables.write_all(tmp_path_factory.mktemp("empty"), empty)
+
+
+@pytest.fixture
+def small_ensembles(monkeypatch):
+    """Shrink the ensembles of code that takes no settings."""
+    monkeypatch.setattr(ModelSettings, "estimator", staticmethod(SMALL_ENSEMBLES.estimator))

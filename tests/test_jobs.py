@@ -1,16 +1,31 @@
 """The batch jobs from end to end, through the command line where they have one."""
 
+import json
+
 import pytest
 
 from tests import odd_tables
-from tests.support import SMALL_ENSEMBLES, assert_matches_sql, run_sql
+from tests.support import assert_matches_sql, assert_same_rows, frame, run_sql
 from tillcast import cli
+from tillcast.forecasting.lines import default_inputs
+from tillcast.models.dataset import Dataset
+from tillcast.models.scenarios import with_defaults
+from tillcast.models.store import ModelStore
+from tillcast.models.training import LINEAR, TREE, train_models
 from tillcast.plans import analysis, ingest
 from tillcast.plans.refresh import Refresh
 from tillcast.queries import dashboard_sql, incremental_sql, preparation_sql
-from tillcast.sources.export_folder import read_export_files
 from tillcast.sources.prepared_csv import read_prepared
-from tillcast.sources.tables import MODEL_WEIGHTS, ORDER_EXPORT, ORDER_HISTORY, SAVED_VIEWS
+from tillcast.sources.tables import (
+    MODEL_WEIGHTS,
+    ORDER_EXPORT,
+    ORDER_HISTORY,
+    PREDICTION_LOG,
+    SAVED_VIEWS,
+    WHATIF_REQUESTS,
+)
+
+HAVE_THEIR_OWN_TEST = {"ingest", "prepare", "forecast", "dashboard", "slice", "what-if", "stream-outliers", "refresh"}
 
 
 @pytest.fixture(scope="module")
@@ -56,27 +71,68 @@ def test_the_dashboard_job_publishes_every_table(spark, odd_dir, tmp_path):
     assert sorted(spark.read.parquet(f"{tmp_path}/empty_views").collect()) == [(4,), (5,), (8,)]
 
 
+def test_a_slice_takes_its_filters_from_the_command_line(spark, odd_dir, tmp_path):
+    labels = ["--categories", "T-Shirt", "Sandals", "Home Décor", "--segments", "B2C"]
+    assert tillcast("slice", ORDER_HISTORY.path(odd_dir), tmp_path, *labels, "--dates", "2021-10-16", "2022-06-01") == 0
+    assert_matches_sql(spark.read.parquet(str(tmp_path)), dashboard_sql.SLICE_SALES, odd_dir)
+
+
+def test_hand_written_requests_are_answered_by_the_trained_model_they_name(spark, odd_dir, tmp_path):
+    lines, store = ORDER_HISTORY.load(spark, odd_dir), ModelStore(spark, f"{tmp_path}/models")
+    asked = [(1, LINEAR, None), (1, LINEAR, None), (2, TREE, 2), (3, TREE, 0), (4, "unknown", 1)]
+    requests = tmp_path / "requests.json"
+    requests.write_text("\n".join(json.dumps(dict(zip(("request_id", "model_name", "qty"), row))) for row in asked))
+    command = ("what-if", requests, ORDER_HISTORY.path(odd_dir), tmp_path / "models", tmp_path / "answers")
+    assert tillcast(*command) == 1
+
+    models, defaults = train_models(Dataset.of_lines(lines), store, [LINEAR, TREE]), default_inputs(lines)
+
+    def prediction(name, qty):
+        return models[name].score(with_defaults(frame(spark, "qty int", [(qty,)]), defaults)).first().prediction
+
+    assert tillcast(*command) == 0
+    expected = [(1, 5.0, prediction(LINEAR, 5)), (2, 2.0, prediction(TREE, 2)), (3, 0.0, None), (4, 1.0, None)]
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/answers"), expected)
+
+
+@pytest.mark.parametrize("command", [name for name in cli.COMMANDS if name not in HAVE_THEIR_OWN_TEST])
+def test_every_other_command_runs_and_writes_its_output(spark, odd_dir, csv_dir, tmp_path, small_ensembles, command):
+    values = {
+        "csv_files": csv_dir,
+        "export": ORDER_EXPORT.path(odd_dir),
+        "history": ORDER_HISTORY.path(odd_dir),
+        "views": SAVED_VIEWS.path(odd_dir),
+        "weights": MODEL_WEIGHTS.path(odd_dir),
+        "requests": WHATIF_REQUESTS.path(odd_dir),
+        "predictions": PREDICTION_LOG.path(odd_dir),
+        "output": tmp_path / "output",
+        "load_id": "first",
+    }
+    _, arguments = cli.COMMANDS[command]
+    assert tillcast(command, *(values[name] for name in arguments.split() if not name.startswith("--"))) == 0
+    assert list(tmp_path.glob("output/**/part-*"))
+
+
 def test_a_streaming_command_works_through_what_has_arrived(spark, odd_dir, tmp_path):
     assert tillcast("stream-outliers", ORDER_EXPORT.path(odd_dir), ORDER_HISTORY.path(odd_dir), tmp_path) == 0
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/outlier_lines"), incremental_sql.OUTLIER_LINES, odd_dir)
 
 
-def test_a_refresh_stops_at_a_failure_and_resumes_there(spark, odd_dir, csv_dir, tmp_path, monkeypatch):
-    def refresh():
-        views = SAVED_VIEWS.load(spark, odd_dir)
-        job = Refresh(spark, lambda: read_export_files(spark, csv_dir), views, str(tmp_path), settings=SMALL_ENSEMBLES)
-        return job.run()
+def test_a_refresh_stops_at_a_failure_and_resumes(spark, odd_dir, csv_dir, tmp_path, monkeypatch, small_ensembles):
+    command = ("refresh", csv_dir, SAVED_VIEWS.path(odd_dir), tmp_path)
 
     def fail(*_):
         raise RuntimeError("stopped")
 
     with monkeypatch.context() as broken, pytest.raises(RuntimeError, match="stopped"):
         broken.setattr(analysis, "analyze", fail)
-        refresh()
+        tillcast(*command)
     assert {path.name for path in tmp_path.iterdir()} == {"_progress", "raw", "prepared"}
 
     monkeypatch.setattr(ingest, "ingest", fail)
-    totals = {row.output_name: (row.row_count, row.total) for row in refresh().collect()}
+    assert tillcast(*command) == 0
+    finished = Refresh(spark, fail, SAVED_VIEWS.load(spark, odd_dir), str(tmp_path))
+    totals = {row.output_name: (row.row_count, row.total) for row in finished.run().collect()}
 
     ingested, prepared, revenue, tested, tested_revenue = run_sql(
         f"""

@@ -9,8 +9,8 @@ import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from tests.support import SMALL_ENSEMBLES, assert_same_rows, column, day, frame, history
-from tillcast.columns import LABEL_COLUMNS, NUMERIC_INPUTS, SEQUENCE_FEATURES
+from tests.support import SMALL_ENSEMBLES, assert_same_rows, column, day, frame, history, least_squares, rmse
+from tillcast.columns import LABEL_COLUMNS, SEQUENCE_FEATURES
 from tillcast.errors import EmptySplitError
 from tillcast.forecasting.lines import default_inputs
 from tillcast.models import evaluation, scenarios
@@ -77,19 +77,6 @@ def predictions(data, models):
     return evaluation.holdout_predictions(data, models.values()).toPandas().sort_values("test_index")
 
 
-def least_squares(featured):
-    """The model rows with the prediction of an exact least-squares fit to the training rows."""
-    rows = featured.where("qty IS NOT NULL").orderBy("seq").toPandas()
-    inputs = np.column_stack([np.ones(len(rows)), pd.get_dummies(rows[[*NUMERIC_INPUTS, *LABEL_COLUMNS]], dtype=float)])
-    training = (rows.order_date < SPLIT_DATE).to_numpy()
-    weights = np.linalg.lstsq(inputs[training], rows.amount[training], rcond=None)[0]
-    return rows.assign(training=training, prediction=inputs @ weights)
-
-
-def rmse(actual, prediction):
-    return np.sqrt(np.mean((actual - prediction) ** 2))
-
-
 def test_encoding_keeps_the_layout_for_unseen_labels_and_absent_columns(spark, tmp_path):
     ddl = "qty int, lag_1 double, category string, ship_state string, segment string"
     training = frame(spark, ddl, [(1, 1.0, "b", None, "B2C"), (1, 1.0, "a", None, "B2C")])

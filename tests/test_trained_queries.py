@@ -1,6 +1,7 @@
-"""The registered queries that train, at their full settings. Allow about ten minutes per folder of tables.
+"""The queries that train a model, judged by held-out accuracy and by the rules their results must obey.
 
-TRAINED_TABLES names the folders, separated by commas.
+They run with small ensembles on the smallest sample. To run them at full size, which takes about ten minutes,
+set FULL_TRAINING_ON to the name of a sample folder, such as sf0.01.
 """
 
 import os
@@ -8,21 +9,32 @@ import os
 import numpy as np
 import pytest
 
-import __spark_entry__ as entry
-from tests.support import run_sql
-from tests.test_models import least_squares, rmse
-from tillcast.queries import dashboard_sql, features_sql, forecasts_sql, preparation_sql
+from tests.support import least_squares, rmse, run_sql
+from tillcast.queries import (
+    dashboard,
+    dashboard_sql,
+    features,
+    features_sql,
+    forecasts,
+    forecasts_sql,
+    modelling,
+    preparation,
+    preparation_sql,
+)
 from tillcast.queries.fragments_sql import SPLIT
 
 
-@pytest.fixture(scope="module", params=os.environ.get("TRAINED_TABLES", "sf0.001").split(","))
-def data_dir(request):
-    return f"{os.environ['TEST_DATA_DIR']}/{request.param}"
+@pytest.fixture
+def data_dir(request, small_dir):
+    if folder := os.environ.get("FULL_TRAINING_ON"):
+        return f"{os.environ['TEST_DATA_DIR']}/{folder}"
+    request.getfixturevalue("small_ensembles")
+    return small_dir
 
 
 @pytest.fixture
 def run(spark, data_dir):
-    return lambda name: entry.queries()[name](spark, data_dir).toPandas()
+    return lambda query: query(spark, data_dir).toPandas()
 
 
 @pytest.fixture
@@ -36,7 +48,7 @@ def train(sql):
 
 
 @pytest.fixture
-def test(sql):
+def held_out(sql):
     return sql(f"{features_sql.MODEL_ROWS} AND order_date >= {SPLIT} ORDER BY seq").amount
 
 
@@ -45,35 +57,46 @@ def assert_blended(steps, level, jitter=0):
     np.testing.assert_allclose(steps.forecast, blend.clip(0.2 * level, 2.5 * level))
 
 
-def test_train_and_compare_models(run, train, test):
-    metrics = run("train_and_compare_models")
-    assert list(zip(metrics.train_rows, metrics.test_rows)) == [(len(train), len(test))] * 4
-    assert (metrics.mae <= metrics.rmse).all() and (metrics.rmse <= 0.8 * rmse(test, train.mean())).all()
+def test_train_and_compare_models(run, train, held_out):
+    metrics = run(modelling.train_and_compare_models)
+    assert list(zip(metrics.train_rows, metrics.test_rows)) == [(len(train), len(held_out))] * 4
+    assert (metrics.mae <= metrics.rmse).all() and (metrics.rmse <= 0.8 * rmse(held_out, train.mean())).all()
 
 
-@pytest.mark.parametrize("name", ["decision_tree", "random_forest", "boosted_trees"])
-def test_tree_models(run, train, test, name):
-    predicted = run(name).sort_values("test_index")
-    assert list(predicted.test_index) == list(range(len(test))) and list(predicted.actual) == list(test)
-    assert rmse(predicted.actual, predicted.prediction) <= 0.8 * rmse(test, train.mean())
-    assert name == "boosted_trees" or predicted.prediction.between(train.min(), train.max()).all()
+@pytest.mark.parametrize("query", [modelling.decision_tree, modelling.random_forest, modelling.boosted_trees])
+def test_tree_models(run, train, held_out, query):
+    predicted = run(query).sort_values("test_index")
+    assert list(predicted.test_index) == list(range(len(held_out))) and list(predicted.actual) == list(held_out)
+    assert rmse(predicted.actual, predicted.prediction) <= 0.8 * rmse(held_out, train.mean())
+    assert query is modelling.boosted_trees or predicted.prediction.between(train.min(), train.max()).all()
 
 
 def test_linear_regression(spark, data_dir, run, train):
-    exact = least_squares(entry.queries()["history_features"](spark, data_dir))
+    exact = least_squares(features.history_features(spark, data_dir))
     seen = exact[exact.training]
     settled = exact[~exact.training & exact.category.isin(seen.category) & exact.ship_state.isin(seen.ship_state)]
-    fitted = run("linear_regression").set_index("line_id").prediction[settled.line_id]
+    fitted = run(modelling.linear_regression).set_index("line_id").prediction[settled.line_id]
     np.testing.assert_allclose(fitted, settled.prediction, atol=1e-4 * train.mean())
 
 
+def test_fitted_linear_weights(run, sql):
+    weights = run(modelling.fitted_linear_weights)
+    assert sorted(weights.feature) == sorted(["intercept", *sql(features_sql.FEATURE_LAYOUT).feature])
+
+
+def test_leakage_comparison(run, train):
+    errors = run(modelling.leakage_comparison).set_index("variant")
+    assert list(errors.train_rows) == [len(train)] * 2 and errors.test_rows.nunique() == 1
+    assert errors.test_rmse["with_current"] < errors.test_rmse["leak_free"]
+
+
 def test_feature_importance(run):
-    for _, ranking in run("feature_importance").sort_values("importance_rank").groupby("model_name"):
+    for _, ranking in run(modelling.feature_importance).sort_values("importance_rank").groupby("model_name"):
         assert len(ranking) == 15 and ranking.importance.sum() <= 1 and "qty" in list(ranking.feature[:5])
 
 
 def test_whatif_grid(run, sql):
-    grid = run("whatif_grid")
+    grid = run(dashboard.whatif_grid)
     pairs = sql("SELECT count(DISTINCT category) * count(DISTINCT ship_state) FROM order_history").iat[0, 0]
     assert len(grid) == 4 * 2 * pairs
     means = grid.groupby(["model_name", "category"]).prediction.mean()
@@ -82,20 +105,20 @@ def test_whatif_grid(run, sql):
 
 def test_dashboard_model_panels(run, sql):
     expected = sql(dashboard_sql.VIEW_NEXT_DAY_PREDICTION).sort_values("view_id")
-    for _, panel in run("dashboard_model_panels").sort_values("view_id").groupby("model_name"):
+    for _, panel in run(dashboard.dashboard_model_panels).sort_values("view_id").groupby("model_name"):
         assert all(list(panel[name]) == list(expected[name]) for name in ("view_id", "top_category", "top_state"))
         np.testing.assert_allclose(panel.qty, expected.qty)
         assert np.isfinite(panel.prediction).all()
 
 
 def test_recursive_forecast(run, train):
-    steps = run("recursive_forecast").sort_values("step")
+    steps = run(forecasts.recursive_forecast).sort_values("step")
     assert list(steps.step) == list(range(1, 31)) and list(steps.lag_1[1:]) == list(steps.forest_forecast[:-1])
     assert steps.forest_forecast.between(train.min(), train.max()).all()
 
 
 def test_blended_forecast(run, sql):
-    steps = run("blended_forecast")
+    steps = run(forecasts.blended_forecast)
     level = sql(f"{forecasts_sql.RECENT_LEVEL} WHERE category = 'all'").recent_mean[0]
     assert len(steps) == 60 and steps.jitter.nunique() == 30
     assert_blended(steps, level, steps.jitter)
@@ -103,19 +126,19 @@ def test_blended_forecast(run, sql):
 
 def test_daily_models(run, sql):
     train = sql(f"SELECT revenue FROM ({features_sql.DAILY_FEATURES}) WHERE order_date < {SPLIT}").revenue
-    days = run("daily_revenue_model")
+    days = run(modelling.daily_revenue_model)
     assert days.prediction.between(train.min(), train.max()).all()
     assert len(train) < 3000 or (days.actual - days.prediction).abs().mean() < (days.actual - train.mean()).abs().mean()
 
     daily = sql("SELECT category, order_date, sum(amount) AS revenue FROM order_history GROUP BY ALL ORDER BY ALL")
     levels = daily.groupby("category").revenue.agg(lambda totals: totals.tail(60).mean())
-    steps = run("daily_model_forecast")
+    steps = run(forecasts.daily_model_forecast)
     assert len(steps) == 30 * len(levels) and steps.signal.between(train.min(), train.max()).all()
     assert_blended(steps, steps.category.map(levels))
 
 
 def test_full_refresh(run, sql):
-    totals = run("full_refresh").set_index("output_name")
+    totals = run(preparation.full_refresh).set_index("output_name")
     assert totals.row_count["ingested"] == len(sql(preparation_sql.INGEST_EXPORT_FILES))
     assert totals.total["monthly_revenue"] == pytest.approx(totals.total["prepared"])
     assert list(totals.row_count[["model_metrics", "recursive_forecast", "blended_forecast"]]) == [4, 30, 60]

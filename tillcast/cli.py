@@ -14,7 +14,7 @@ from tillcast.forecasting.series import CATEGORY_AND_STATE, DEFAULT_HORIZON
 from tillcast.models.dataset import SPLIT_DATE
 from tillcast.models.formulas import CHAMPION
 from tillcast.models.store import ModelStore
-from tillcast.plans import analysis, dashboard, forecast, ingest, modelling, prepare
+from tillcast.plans import analysis, dashboard, explore, forecast, ingest, modelling, prepare
 from tillcast.plans.refresh import Refresh
 from tillcast.plans.upserts import DailyTotalsTable, FeatureTable
 from tillcast.session import build_session
@@ -33,13 +33,18 @@ ARGUMENTS = {
     "csv_files": {"help": "folder of raw CSV exports"},
     "export": {"help": "raw order lines"},
     "history": {"help": "typed order lines"},
-    "views": {"help": "Parquet table of saved views"},
+    "views": {"help": "saved views, as Parquet or a .json file"},
     "weights": {"help": "Parquet table of saved linear models"},
-    "requests": {"help": "Parquet files of what-if requests"},
+    "requests": {"help": "what-if requests"},
     "predictions": {"help": "Parquet files of logged predictions"},
+    "models": {"help": "the folder of models that train wrote"},
     "output": {"help": "folder that the job writes to"},
     "load_id": {"help": "name of this load; a name is applied only once"},
     "--quarantine": {"help": "folder for the dropped rows and their reasons"},
+    "--categories": {"nargs": "+", "help": "keep only these categories"},
+    "--ship-states": {"nargs": "+", "help": "keep only these states"},
+    "--segments": {"nargs": "+", "help": "keep only these segments"},
+    "--dates": {"nargs": 2, "type": date.fromisoformat, "default": (None, None), "metavar": ("FIRST", "LAST")},
     "--split-date": {
         "type": date.fromisoformat,
         "default": SPLIT_DATE,
@@ -74,11 +79,30 @@ def _analyze(spark: SparkSession, args: Namespace) -> DataFrame:
     return analysis.run(spark, args.history, args.output)
 
 
+def _slice(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Extract the lines that a filter selects, and show their KPIs."""
+    return explore.extract_slice(
+        read_history(spark, args.history),
+        args.output,
+        categories=args.categories,
+        ship_states=args.ship_states,
+        segments=args.segments,
+        start_date=args.dates[0],
+        end_date=args.dates[1],
+    )
+
+
 def _train(spark: SparkSession, args: Namespace) -> DataFrame:
     """Train and compare the four models."""
     return modelling.run(spark, args.history, args.output, args.split_date)
 
 
+def _what_if(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Answer what-if requests with the trained models."""
+    requests, lines = tables.WHATIF_REQUESTS.read(spark, args.requests), read_history(spark, args.history)
+    return explore.answer_what_if(requests, lines, ModelStore(spark, args.models), args.output)
+
+
 def _dashboard(spark: SparkSession, args: Namespace) -> DataFrame:
     """Publish the revenue panels of every saved view."""
     views = tables.SAVED_VIEWS.read(spark, args.views)
@@ -180,7 +204,9 @@ COMMANDS: dict[str, tuple[Handler, str]] = {
     "ingest": (_ingest, "csv_files output"),
     "prepare": (_prepare, "export output --quarantine"),
     "analyze": (_analyze, "history output"),
+    "slice": (_slice, "history output --categories --ship-states --segments --dates"),
     "train": (_train, "history output --split-date"),
+    "what-if": (_what_if, "requests history models output"),
     "dashboard": (_dashboard, "history views output"),
     "model-panels": (_model_panels, "history views output --horizon --jitter --split-date"),
     "forecast": (_forecast, "history weights output --by --model --horizon"),

@@ -39,7 +39,12 @@ class Table:
         return f"{data_dir}/{self.name}.parquet"
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
-        """Read a Parquet file or folder, checking for the required columns and ignoring all others."""
+        """Read a Parquet file or folder, checking for the required columns and ignoring all others.
+
+        A hand-written table may instead be a ``.json`` file with one object per line. Absent fields are null.
+        """
+        if path.endswith(".json"):
+            return spark.read.json(path, self.ddl, mode="FAILFAST")
         return require_columns(spark.read.parquet(path), StructType.fromDDL(self.ddl).names, path)
 
     def load(self, spark: SparkSession, data_dir: str) -> DataFrame:
