@@ -1,3 +1,5 @@
+"""Tests of the library. Assertions in the shared helpers report their values as those in tests do."""
+
 import pytest
 
 pytest.register_assert_rewrite("tests.support")

@@ -13,6 +13,7 @@ from tillcast.operators.preparation import Preparation
 from tillcast.plans.upserts import DailyTotalsTable, FeatureTable
 from tillcast.queries import dashboard_sql, features_sql, forecasts_sql, incremental_sql, preparation_sql
 from tillcast.sources import tables
+from tillcast.sources.stored_table import StoredTable
 from tillcast.streaming import history, ingest, orders, predictions, preparation
 from tillcast.streaming.sinks import StreamOutput
 
@@ -51,7 +52,10 @@ def output(tmp_path):
 
 
 def deliver(inbox, table, rows):
-    pq.write_table(arrow_table(table.ddl, rows), inbox / f"{len(list(inbox.iterdir()))}.parquet")
+    """Add a file in one step, as a running stream must never see half of it."""
+    draft = inbox / "_draft"
+    pq.write_table(arrow_table(table.ddl, rows), draft)
+    draft.rename(inbox / f"{len(list(inbox.iterdir()))}.parquet")
 
 
 def forget_commit(tmp_path, batch_id):
@@ -97,6 +101,20 @@ def test_old_lines_enter_and_leave_the_prepared_table_as_the_fences_move(spark,
     assert_same_rows(job.prepared.read(), Preparation(export(spark, all_rows)).table())
 
 
+def test_a_job_with_an_interval_keeps_its_table_current_for_other_readers(spark, inbox, output):
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    job = orders.daily_revenue(EXPORT.stream(spark, str(inbox)), StreamOutput(output.folder, "200 milliseconds"))
+    try:
+        assert spark.conf.get("spark.sql.shuffle.partitions") == partitions
+        for count in (1, 2):
+            deliver(inbox, EXPORT, export_rows([{"row_id": count}]))
+            job.queries[0].processAllAvailable()
+            stored = StoredTable.open(spark, output.path("daily_revenue")).read()
+            assert stored.collect() == [(date(2022, 4, 30), "B2C", 100 * count, count, 100)]
+    finally:
+        job.stop()
+
+
 def test_dropped_rows_are_quarantined_with_their_reason(spark, inbox, output):
     deliver(inbox, EXPORT, export_rows([{}, {"status": None, "amount": "0"}]))
     deliver(inbox, EXPORT, export_rows([{"row_id": 3, "amount": "0"}]))

@@ -105,7 +105,7 @@ def test_a_failed_update_leaves_the_table_as_it_was(spark, tmp_path):
     table.replace(rows, batch_id=0)
     with pytest.raises(PySparkException, match="stopped"):
         table.replace(table.read().withColumn("total", F.raise_error("stopped").cast("long")), batch_id=1)
-    reopened = StoredTable(spark, str(tmp_path), TOTALS)
+    reopened = StoredTable.open(spark, str(tmp_path))
     assert (reopened.read().collect(), reopened.notes) == (rows.collect(), {"batch_id": 0})
 
 

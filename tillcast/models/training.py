@@ -154,4 +154,8 @@ def load_or_train(
         for name, model in models.items()
         if model is None or model.fingerprint != _fingerprint(data, settings.estimator(name))
     ]
-    return models | train_models(data, store, stale, settings) if stale else models
+    for name in sorted(models.keys() - stale):
+        log.info("reusing the stored %s", name)
+    if stale:
+        models |= train_models(data, store, stale, settings)
+    return models

@@ -17,6 +17,7 @@ from tillcast.operators.movement import join_null_safe
 from tillcast.sources.files import Folder, Journal
 from tillcast.sources.scratch import checkpoint
 
+_JOURNAL = "_journal"
 _PARTITION = "stored_month"
 
 
@@ -29,7 +30,15 @@ class StoredTable:
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._date_column = date_column
         self._folder = Folder(spark, path)
-        self._journal = Journal(spark, f"{path}/_journal")
+        self._journal = Journal(spark, f"{path}/{_JOURNAL}")
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "StoredTable":
+        """An existing table, for a reader that does not know its schema."""
+        state = Journal(spark, f"{path}/{_JOURNAL}").latest()
+        if state is None:
+            raise FileNotFoundError(f"there is no stored table at {path}")
+        return cls(spark, path, state["schema"], state["date_column"])
 
     def _state(self) -> dict:
         return self._journal.latest() or {"folders": {}, "notes": {}}
@@ -66,7 +75,8 @@ class StoredTable:
         entries = (name.partition("=") for name in self._folder.names_in(folder))
         written = {month: folder for key, _, month in entries if key == _PARTITION}
         kept = {month: home for month, home in before.items() if months is not None and month not in months}
-        self._journal.append({"folders": kept | written, "notes": notes})
+        layout = {"schema": self._schema.toDDL(), "date_column": self._date_column}
+        self._journal.append({**layout, "folders": kept | written, "notes": notes})
         # The previous version stays for readers that have already started on it.
         self._folder.discard_own_subfolders(keep={folder, *before.values()})
 

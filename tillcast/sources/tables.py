@@ -13,6 +13,9 @@ from tillcast.errors import MissingColumnsError
 from tillcast.session import run_together
 from tillcast.sources.files import Folder, data_files, literal_glob
 
+# A stream works through a backlog in batches of at most this many files.
+FILES_PER_BATCH = 10_000
+
 
 def require_columns(frame: DataFrame, required: Sequence[str], source: str = "the input") -> DataFrame:
     """Keep the required columns in the given order, or fail naming every one that is missing."""
@@ -51,7 +54,7 @@ class Table:
         """Read the table from a folder of tables."""
         return self.read(spark, self.path(data_dir))
 
-    def stream(self, spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """Read Parquet files as they arrive. Any that are there already must have the required columns."""
         if data_files(spark, path):
             self.read(spark, path)
@@ -59,10 +62,7 @@ class Table:
         if name and Folder(spark, parent or ".").has_file(name):
             # A stream takes a folder or a glob, but not the path of a single file.
             path = posixpath.join(literal_glob(parent), f"{{{literal_glob(name)}}}")
-        reader = spark.readStream.schema(self.ddl)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return reader.parquet(path)
+        return spark.readStream.schema(self.ddl).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
 ORDER_EXPORT = Table("order_export", f"row_id bigint, {RAW_DDL}", "received_at")

@@ -14,11 +14,9 @@ from tillcast.sources.export_folder import read_export_files
 from tillcast.sources.export_texts import parse_export_texts
 from tillcast.sources.files import literal_glob
 from tillcast.sources.scratch import checkpoint
+from tillcast.sources.tables import FILES_PER_BATCH
 from tillcast.streaming.sinks import BatchLog, RunningJob, StreamOutput
 
-# A batch from a folder has at most this many files, which gives each batch its own range of file ids.
-FILES_PER_BATCH = 10_000
-
 _FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 _TABLES = {
     "set_aside": "file_id bigint, file_name string, missing_columns string",
@@ -67,7 +65,10 @@ def ingest_texts(files: DataFrame, output: StreamOutput, rules: CleaningRules =
 def ingest_folder(
     spark: SparkSession, folder: str, output: StreamOutput, rules: CleaningRules = DEFAULT_RULES
 ) -> RunningJob:
-    """Load the CSV files that appear in a folder. Spark passes over files of zero bytes."""
+    """Load the CSV files that appear in a folder.
+
+    Each batch has its own range of file ids. Spark passes over files of zero bytes, so they are not logged.
+    """
 
     def open_batch(batch: DataFrame, batch_id: int) -> ExportFiles:
         paths = [literal_glob(path) for (path,) in batch.collect()]
