@@ -28,8 +28,8 @@ BOOSTED = "boosted_trees"
 ALL_MODELS = (LINEAR, TREE, FOREST, BOOSTED)
 ENSEMBLES = (FOREST, BOOSTED)
 
-# Every task sends one histogram per tree node, so tiny tasks cost more than they save.
-MIN_ROWS_PER_TASK = 50_000
+# Every task sends one histogram per tree node, which costs about as much as reading this many rows.
+TASK_OVERHEAD_ROWS = 12_000
 MAX_ROWS_PER_TASK = 1_000_000
 
 MAX_FOREST_PARTS = 8
@@ -92,8 +92,9 @@ def design_matrix(data: Dataset) -> DataFrame:
 def _arrange_for_trees(data: Dataset) -> DataFrame:
     """The design matrix, stored in evenly sized tasks and in an order that makes seeded draws repeatable."""
     cores = data.rows.sparkSession.sparkContext.defaultParallelism
-    fewest, most = (math.ceil(data.train_rows / rows) for rows in (MAX_ROWS_PER_TASK, MIN_ROWS_PER_TASK))
-    tasks = design_matrix(data).repartition(max(fewest, min(cores, most)), *data.keys)
+    needed = math.ceil(data.train_rows / MAX_ROWS_PER_TASK)
+    worthwhile = math.ceil(math.sqrt(data.train_rows / TASK_OVERHEAD_ROWS))
+    tasks = design_matrix(data).repartition(max(needed, min(worthwhile, cores)), *data.keys)
     return checkpoint(tasks.sortWithinPartitions(*data.keys).drop(*data.keys))
 
 
