@@ -13,6 +13,7 @@ from tillcast.operators.preparation import Preparation
 from tillcast.plans.upserts import DailyTotalsTable, FeatureTable
 from tillcast.queries import dashboard_sql, features_sql, forecasts_sql, incremental_sql, preparation_sql
 from tillcast.sources import tables
+from tillcast.sources.files import Journal
 from tillcast.sources.stored_table import StoredTable
 from tillcast.streaming import history, ingest, orders, predictions, preparation
 from tillcast.streaming.sinks import StreamOutput
@@ -137,6 +138,12 @@ def test_a_stream_checks_the_required_columns(spark, inbox):
         EXPORT.stream(spark, str(inbox))
 
 
+def test_a_single_file_can_be_streamed_whatever_its_name(spark, inbox, output):
+    for name in ("sales, 2022.parquet", "other.parquet"):
+        pq.write_table(arrow_table(EXPORT.ddl, export_rows([{}])), inbox / name)
+    assert orders.clean_lines(EXPORT.stream(spark, f"{inbox}/sales, 2022.parquet"), output).wait().count() == 1
+
+
 def test_csv_files_in_a_folder_are_loaded_once_each(spark, odd_dir, tmp_path, inbox, output):
     files = [file for file in odd_tables.csv_files() if file["csv_text"]]
     for batch_id, arrivals in enumerate((files[::2], files[1::2])):
@@ -158,6 +165,23 @@ def test_applying_a_load_again_changes_nothing(spark, odd_dir, tmp_path):
     assert totals.selectExpr("sum(orders)", "min(loads)", "max(loads)").first() == (2 * lines.count(), 2, 2)
 
 
+def test_a_merge_that_stopped_before_its_commit_is_completed_by_a_rerun(spark, odd_dir, tmp_path, monkeypatch):
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    lines = HISTORY.load(spark, odd_dir)
+    FeatureTable(spark, str(tmp_path)).merge(lines.where("line_id < 0"))
+    before = FeatureTable(spark, str(tmp_path)).read().collect()
+    with monkeypatch.context() as broken, pytest.raises(RuntimeError, match="stopped"):
+        broken.setattr(Journal, "append", stop)
+        FeatureTable(spark, str(tmp_path)).merge(lines.where("line_id >= 0"))
+
+    table = FeatureTable(spark, str(tmp_path))
+    assert_same_rows(table.read(), before)
+    table.merge(lines.where("line_id >= 0"))
+    assert_matches_sql(table.read(), features_sql.HISTORY_FEATURES, odd_dir)
+
+
 def test_merging_lines_keeps_earlier_months_and_is_repeatable(spark, odd_dir, tmp_path):
     lines, table = HISTORY.load(spark, odd_dir), FeatureTable(spark, str(tmp_path))
     late = (lines.order_date >= date(2022, 5, 20)) & (lines.line_id > 0)

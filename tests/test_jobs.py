@@ -131,6 +131,7 @@ def test_a_refresh_stops_at_a_failure_and_resumes(spark, odd_dir, csv_dir, tmp_p
 
     monkeypatch.setattr(ingest, "ingest", fail)
     assert tillcast(*command) == 0
+    assert tillcast(*command, "--split-date", "2022-05-01") == 1
     finished = Refresh(spark, fail, SAVED_VIEWS.load(spark, odd_dir), str(tmp_path))
     totals = {row.output_name: (row.row_count, row.total) for row in finished.run().collect()}
 

@@ -7,13 +7,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests import odd_tables
-from tests.support import assert_same_rows, column, frame
+from tests.support import assert_same_rows, column, frame, history
 from tillcast.columns import EXPORT_HEADERS, PREPARED_DDL
 from tillcast.errors import InputError, MissingColumnsError, TooManyRowsError
 from tillcast.operators.movement import collect_at_most
 from tillcast.sources import export_folder, export_texts, prepared_csv
 from tillcast.sources.files import Journal
-from tillcast.sources.inputs import read_export
+from tillcast.sources.inputs import read_export, read_history
 from tillcast.sources.scratch import scratch_root
 from tillcast.sources.stored_table import StoredTable
 from tillcast.sources.tables import EXPORT_FILES
@@ -30,7 +30,7 @@ def test_files_in_a_folder_are_read_like_their_texts(spark, tmp_path, monkeypatc
         monkeypatch.setattr(export_folder, "LONG_FILE_LINES", 10)
     files = odd_tables.csv_files()
     for file in files:
-        (tmp_path / f"export [{file['file_id']:02}].csv").write_bytes((file["csv_text"] or "").encode())
+        (tmp_path / f"export, 100% [{file['file_id']:02}].csv").write_bytes((file["csv_text"] or "").encode())
     from_folder = export_folder.read_export_files(spark, str(tmp_path))
     from_texts = export_texts.parse_export_texts(frame(spark, EXPORT_FILES.ddl, files))
     assert_same_rows(from_folder.checks.drop("file_name"), from_texts.checks.drop("file_name"))
@@ -69,6 +69,12 @@ def test_a_csv_export_must_have_every_column(spark, tmp_path):
         read_export(spark, str(tmp_path / "export.csv"))
 
 
+def test_a_history_loses_the_rows_whose_date_cannot_be_read(spark, tmp_path):
+    dates = F.element_at(F.lit(["2022-04-30", "junk", None]), F.col("line_id").cast("int"))
+    history(spark, [{}] * 3).withColumn("order_date", dates).write.parquet(f"{tmp_path}/history")
+    assert column(read_history(spark, f"{tmp_path}/history"), "order_date", "line_id") == [date(2022, 4, 30)]
+
+
 def test_the_prepared_table_survives_csv(spark, tmp_path):
     kept = [' padded, "quoted" ', "two\nlines", "crlf\r\nand\rcr", "back\\slash\\", "#hash", "खिलौने", "Nan"]
     texts = [*kept, "", "NA", None]

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.columns import NUMERIC_INPUTS, WARMUP_ROWS
+from tillcast.columns import LABEL_COLUMNS, NUMERIC_INPUTS, WARMUP_ROWS
 from tillcast.errors import EmptySplitError
 from tillcast.functions.arrays import record
 from tillcast.models.layout import FeatureLayout, indicator_name
@@ -112,13 +112,12 @@ class Dataset:
     def build(cls, rows: DataFrame, target: str, keys: Sequence[str], split_date: date) -> "Dataset":
         """Split rows that are unique by ``keys``. Fails if either side is empty."""
         rows = checkpoint(rows)
-        layout = FeatureLayout.fit(rows)
-        content = F.xxhash64(*keys, target, *layout.numeric, *layout.indicators)
-        train_rows, test_rows, checksum = rows.agg(
-            *_side_sizes(split_date), F.bit_xor(F.when(is_training(split_date), content))
-        ).first()
+        inputs = [name for name in (*NUMERIC_INPUTS, *LABEL_COLUMNS) if name in rows.columns]
+        # The hash passes over nulls, so it is told where they are.
+        content = F.when(is_training(split_date), F.xxhash64(*keys, target, *inputs, *map(F.isnull, inputs)))
+        train_rows, test_rows, checksum = rows.agg(*_side_sizes(split_date), F.bit_xor(content)).first()
         _require_both_sides(train_rows, test_rows, split_date)
-        return cls(rows, layout, target, keys, split_date, train_rows, test_rows, checksum)
+        return cls(rows, FeatureLayout.fit(rows), target, keys, split_date, train_rows, test_rows, checksum)
 
     @classmethod
     def of_lines(cls, lines: DataFrame, split_date: date = SPLIT_DATE) -> "Dataset":

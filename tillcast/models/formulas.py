@@ -35,7 +35,10 @@ class ModelTable:
         return sorted(name for (name,) in collect_at_most(self.rows.select("model_name"), MAX_MODELS, "models"))
 
     def attach(self, frame: DataFrame) -> DataFrame:
-        """Add the ``model`` that each row's ``model_name`` names; it is null if there is none."""
+        """Add the ``model`` that each row's ``model_name`` names; it is null if there is none.
+
+        Spark broadcasts the models if they are below its size threshold, and otherwise shuffles.
+        """
         return frame.join(self.rows, "model_name", "left")
 
     def attach_each(self, frame: DataFrame, names: Sequence[str]) -> DataFrame:

@@ -2,12 +2,13 @@
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillcast.errors import InputError
 from tillcast.models.dataset import SPLIT_DATE
 from tillcast.models.store import ModelStore
 from tillcast.models.training import DEFAULT_SETTINGS, ModelSettings
@@ -61,7 +62,11 @@ class Refresh:
             "publish": self._publish,
         }
         progress = Journal(self.spark, self._path("_progress"))
-        finished = (progress.latest() or {}).get("finished", [])
+        choices = {"split_date": self.split_date.isoformat(), **asdict(self.settings)}
+        so_far = progress.latest() or {"choices": choices, "finished": []}
+        if so_far["choices"] != choices and "train" in so_far["finished"]:
+            raise InputError(f"{self.output_dir} holds a run with another split date or other model settings")
+        finished = so_far["finished"]
         for name, stage in stages.items():
             if name in finished:
                 log.info("keeping finished stage %s", name)
@@ -69,7 +74,7 @@ class Refresh:
             log.info("running stage %s", name)
             stage()
             finished.append(name)
-            progress.append({"finished": finished})
+            progress.append({"choices": choices, "finished": finished})
         return self._control_totals()
 
     def _path(self, name: str) -> str:

@@ -17,7 +17,7 @@ def data_files(spark: SparkSession, paths: str | list[str]) -> list[str]:
 
 def literal_glob(path: str) -> str:
     """A glob that matches exactly this path, whatever characters it contains."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+    return re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", path)
 
 
 class Folder:

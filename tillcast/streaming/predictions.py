@@ -32,7 +32,7 @@ def answer_requests(requests: DataFrame, weights: DataFrame, history: DataFrame,
     answers = BatchLog(requests.sparkSession, output.path("answers"), _ANSWERS)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        answers.write(scenarios.answer_requests(batch, models, defaults), batch_id)
+        answers.write(scenarios.score_requests(batch, models, defaults), batch_id)
 
     with query_settings(requests.sparkSession, LARGE_STATE):
         return output.for_each_batch(_first_arrivals(requests), apply, answers.read)
