@@ -1,4 +1,4 @@
-"""Moving rows between machines: size-checked broadcasts and collects, spreading, and null-safe joins."""
+"""Moving rows between machines: size-checked broadcasts and collects, spreading, and careful joins."""
 
 from collections.abc import Sequence
 
@@ -9,6 +9,9 @@ from tillcast.errors import TooManyRowsError
 
 MAX_BROADCAST_BYTES = 128 * 1024 * 1024
 
+# A lookup broadcasts this many of its most used keys. Any other key serves less than 1 / HOT_KEYS of the rows.
+HOT_KEYS = 20_000
+
 
 def table_bytes(frame: DataFrame) -> Column:
     """Aggregate: the size of all rows as JSON, which overstates their size in a broadcast."""
@@ -43,3 +46,17 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     twins = {key: f"_right_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
     return left.join(right.withColumnsRenamed(twins), matches, how).drop(*twins.values())
+
+
+def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], uses: str, table_rows: int) -> DataFrame:
+    """Left-join rows to a narrow table with one row per key, however unevenly the rows use the keys.
+
+    The table's column ``uses`` says how many rows have each key, and ``table_rows`` is an upper bound
+    on its length. Rows with a hot key stay where they are and get it by broadcast; only the others are
+    shuffled. Both inputs may be read twice, so they should be cheap to read.
+    """
+    keys = list(keys)
+    if table_rows <= HOT_KEYS:
+        return rows.join(F.broadcast(table), keys, "left")
+    hot = F.broadcast(table.orderBy(F.desc(uses), *keys).limit(HOT_KEYS))
+    return rows.join(hot, keys).unionByName(rows.join(hot, keys, "anti").join(table, keys, "left"))

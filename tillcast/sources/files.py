@@ -33,6 +33,10 @@ class Folder:
     def _child(self, name: str):
         return self._path_class(self._root, name)
 
+    def uri(self) -> str:
+        """The folder's full address, with the scheme of its file system."""
+        return self._file_system.makeQualified(self._root).toUri().toASCIIString()
+
     def has(self, name: str) -> bool:
         """Whether the folder has an entry of this name."""
         return self._file_system.exists(self._child(name))
@@ -82,6 +86,12 @@ class Folder:
         self._made_here.add(name)
         return name
 
+    def make_temporary_subfolder(self, prefix: str) -> str:
+        """Like `make_subfolder`, but the new folder is removed when the application ends."""
+        name = self.make_subfolder(prefix)
+        self._file_system.deleteOnExit(self._child(name))
+        return name
+
     def discard_own_subfolders(self, keep: set[str]) -> None:
         """Remove the folders that `make_subfolder` of this very object made, except those in ``keep``."""
         for name in self._made_here - keep:

@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillcast.sources.files import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -34,3 +36,15 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute a DataFrame once into the shared folder, where losing an executor cannot harm it."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+def store(frame: DataFrame, purpose: str) -> DataFrame:
+    """Like `checkpoint`, but as a Parquet table: smaller, and later steps read only the columns they use.
+
+    The table is removed when the application ends.
+    """
+    spark = frame.sparkSession
+    root = shared_folder(spark)
+    path = f"{root}/{Folder(spark, root).make_temporary_subfolder(purpose)}"
+    frame.write.parquet(path, mode="append", compression="zstd")
+    return spark.read.schema(frame.schema).parquet(path)
