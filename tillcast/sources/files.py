@@ -70,10 +70,14 @@ class Folder:
 
     def create_json(self, name: str, content: Any) -> None:
         """Create a JSON file that readers see either whole or not at all."""
+        self.create_file(name, json.dumps(content, indent=1).encode())
+
+    def create_file(self, name: str, content: bytes) -> None:
+        """Create a small file in one step. Fails if there is one of that name already."""
         draft = self._child(f".draft-{uuid.uuid4().hex}")
         stream = self._file_system.create(draft)
         try:
-            stream.write(json.dumps(content, indent=1).encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.has(name) or not self._file_system.rename(draft, self._child(name)):

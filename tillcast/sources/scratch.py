@@ -1,13 +1,20 @@
 """Intermediate results, kept in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
+import io
 import tempfile
+import threading
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.sources.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+PACKAGE_ARCHIVE = "tillcast-sources.zip"
+
+_shipping = threading.Lock()
 
 
 def scratch_root(configured: str | None, master: str) -> str:
@@ -48,3 +55,19 @@ def store(frame: DataFrame, purpose: str) -> DataFrame:
     path = f"{root}/{Folder(spark, root).make_temporary_subfolder(purpose)}"
     frame.write.parquet(path, mode="append", compression="zstd")
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Let the executors' Python workers import this package, which need not be installed there."""
+    package = Path(__file__).resolve().parents[1]
+    with _shipping:
+        # A package that is no folder came as an archive with the job, so the executors have it.
+        if not package.is_dir() or any(path.endswith(PACKAGE_ARCHIVE) for path in spark.sparkContext.listFiles):
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
+            for source in package.rglob("*.py"):
+                archive.write(source, source.relative_to(package.parent))
+        folder = new_folder(spark, "code")
+        Folder(spark, folder).create_file(PACKAGE_ARCHIVE, content.getvalue())
+        spark.sparkContext.addPyFile(f"{folder}/{PACKAGE_ARCHIVE}")
