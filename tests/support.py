@@ -20,10 +20,17 @@ from tillcast.sources.tables import ORDER_EXPORT, ORDER_HISTORY
 SPARK_TYPE_OF = {"VARCHAR": "string", "INTEGER": "int"}
 
 # Enough trees to exercise every step of training and scoring in a few seconds.
-SMALL_ENSEMBLES = ModelSettings(forest_trees=9, forest_depth=6, boosting_trees=5, boosting_depth=5)
+SMALL_ENSEMBLES = ModelSettings(forest_trees=9, forest_depth=6, boosting_rounds=4, boosting_depth=5)
 
 FIRST_DAY = date(2022, 1, 3)
 
+# Sequences whose last smoothed mean is decided by an amount hundreds or thousands of lines earlier.
+EXTREME_SEQUENCES = {
+    "1e40": [1e40] + [100.0] * 256,
+    "1e200": [100.0] * 2000 + [1e200] + [100.0] * 1300,
+    "whole range": [1.7e308] * 40 + [1e-300] * 4700,
+}
+
 
 def day(number):
     """A date counted from Monday, 3 January 2022."""

@@ -3,11 +3,25 @@
 import random
 from datetime import date
 
+import numpy as np
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests import odd_tables
-from tests.support import arrow_table, assert_matches_sql, assert_same_rows, export, export_rows, frame
+from tests.support import (
+    EXTREME_SEQUENCES,
+    amounts,
+    arrow_table,
+    assert_matches_sql,
+    assert_same_rows,
+    column,
+    export,
+    export_rows,
+    frame,
+    history_rows,
+)
 from tillcast.errors import MissingColumnsError
 from tillcast.operators.preparation import Preparation
 from tillcast.plans.upserts import DailyTotalsTable, FeatureTable
@@ -102,6 +116,50 @@ def test_old_lines_enter_and_leave_the_prepared_table_as_the_fences_move(spark,
     assert_same_rows(job.prepared.read(), Preparation(export(spark, all_rows)).table())
 
 
+def test_a_placeholder_date_does_not_rewrite_the_months_in_between(spark, output):
+    def month_files():
+        return {(path.split("stored_month=")[1][:7], path) for path in job.prepared.read().inputFiles()}
+
+    usual = [{"order_date": f"{1 + n % 5}-{1 + n % 28}-22", "amount": str(100 + n % 37)} for n in range(1500)]
+    rows = export_rows([*usual, {"order_date": "01-01-70"}, {"order_date": "5-20-22"}, {"order_date": "6-1-22"}])
+    job = preparation.IncrementalPreparation(spark, output)
+    job.apply(export(spark, rows[:1500]), 0)
+    before = month_files()
+    job.apply(export(spark, rows[1500:]), 1)
+    assert {month for month, _ in month_files() ^ before} == {"1970-01", "2022-01", "2022-05", "2022-06"}
+    assert_same_rows(job.prepared.read(), Preparation(export(spark, rows)).table())
+
+
+def test_a_huge_line_that_comes_late_reaches_lines_far_after_it(spark, tmp_path, inbox, output):
+    values = pd.Series(EXTREME_SEQUENCES["1e200"])
+    lines, table = amounts(spark, values), FeatureTable(spark, f"{tmp_path}/features")
+    lines = lines.withColumn("order_date", F.expr("make_date(2022, 1 + line_id div 400, 1)"))
+    for is_huge in (False, True):
+        table.merge(lines.where((lines.amount > 100) == is_huge))
+        rows = history_rows({"amount": value} for value in values)
+        deliver(inbox, HISTORY, [row for row in rows if (row["amount"] > 100) == is_huge])
+        inputs = history.default_inputs(HISTORY.stream(spark, str(inbox)), output).wait()
+    expected = values.ewm(alpha=0.25, adjust=False).mean()[30:]
+    np.testing.assert_allclose(column(table.read(), "ewm_7", "seq"), expected, rtol=1e-12)
+    np.testing.assert_allclose(inputs.first().ewm_7, values.ewm(alpha=0.25).mean().iloc[-1], rtol=1e-12)
+
+
+def test_starting_a_stream_never_changes_the_callers_session(spark, tmp_path, inbox, output, monkeypatch):
+    session, changes = spark.newSession(), []
+    monkeypatch.setattr(session.conf, "set", lambda *setting: changes.append(setting))
+    deliver(inbox, EXPORT, export_rows([{}]))
+    orders.daily_revenue(EXPORT.stream(session, str(inbox)), StreamOutput(output.folder, state_partitions=3)).wait()
+    assert not changes and len(list(tmp_path.glob("output/_progress/*/state/0/[0-9]*"))) == 3
+
+
+def test_retries_are_recognised_without_a_clock(spark, odd_dir, inbox, output):
+    deliver(inbox, tables.WHATIF_REQUESTS, [{"request_id": 1, "model_name": "champion"}] * 2)
+    fixed = [table.load(spark, odd_dir) for table in (tables.MODEL_WEIGHTS, HISTORY)]
+    job = predictions.answer_requests(tables.WHATIF_REQUESTS.stream(spark, str(inbox)), *fixed, output)
+    assert job.wait().count() == 1
+    assert [state.operatorName for state in job.queries[0].lastProgress.stateOperators] == ["dedupe"]
+
+
 def test_a_job_with_an_interval_keeps_its_table_current_for_other_readers(spark, inbox, output):
     partitions = spark.conf.get("spark.sql.shuffle.partitions")
     job = orders.daily_revenue(EXPORT.stream(spark, str(inbox)), StreamOutput(output.folder, "200 milliseconds"))
@@ -145,13 +203,13 @@ def test_a_single_file_can_be_streamed_whatever_its_name(spark, inbox, output):
 
 
 def test_csv_files_in_a_folder_are_loaded_once_each(spark, odd_dir, tmp_path, inbox, output):
-    files = [file for file in odd_tables.csv_files() if file["csv_text"]]
-    for batch_id, arrivals in enumerate((files[::2], files[1::2])):
+    files = odd_tables.csv_files()
+    for batch_id, arrivals in enumerate((files[1::2], files[:1], files[2::2])):
         for file in arrivals:
-            (inbox / f"export {file['file_id']}.csv").write_bytes(file["csv_text"].encode())
+            (inbox / f"export {file['file_id']}.csv").write_bytes((file["csv_text"] or "").encode())
         load_log = ingest.ingest_folder(spark, str(inbox), output).wait()
         forget_commit(tmp_path, batch_id)
-    expected = f"SELECT * EXCLUDE (file_id) FROM ({incremental_sql.LOAD_LOG}) WHERE file_id > 2"
+    expected = f"SELECT * EXCLUDE (file_id) FROM ({incremental_sql.LOAD_LOG})"
     assert_matches_sql(load_log.drop("file_id", "file_name"), expected, odd_dir)
     assert load_log.select("file_id").distinct().count() == len(files)
     assert spark.read.parquet(output.path("set_aside")).count() == load_log.where("NOT accepted").count()

@@ -5,17 +5,18 @@ import json
 import pytest
 
 from tests import odd_tables
-from tests.support import assert_matches_sql, assert_same_rows, frame, run_sql
+from tests.support import assert_matches_sql, assert_same_rows, export, frame, run_sql
 from tillcast import cli
 from tillcast.forecasting.lines import default_inputs
 from tillcast.models.dataset import Dataset
 from tillcast.models.scenarios import with_defaults
 from tillcast.models.store import ModelStore
-from tillcast.models.training import LINEAR, TREE, train_models
+from tillcast.models.training import FOREST, LINEAR, TREE, train_models
+from tillcast.operators.preparation import Preparation
 from tillcast.plans import analysis, ingest
 from tillcast.plans.refresh import Refresh
 from tillcast.queries import dashboard_sql, incremental_sql, preparation_sql
-from tillcast.sources.prepared_csv import read_prepared
+from tillcast.sources.prepared_csv import read_prepared, write_prepared
 from tillcast.sources.tables import (
     MODEL_WEIGHTS,
     ORDER_EXPORT,
@@ -25,7 +26,9 @@ from tillcast.sources.tables import (
     WHATIF_REQUESTS,
 )
 
-HAVE_THEIR_OWN_TEST = {"ingest", "prepare", "forecast", "dashboard", "slice", "what-if", "stream-outliers", "refresh"}
+HAVE_THEIR_OWN_TEST = (
+    "ingest prepare analyze train forecast dashboard slice what-if compare-answers stream-outliers refresh".split()
+)
 
 
 @pytest.fixture(scope="module")
@@ -46,6 +49,8 @@ def test_ingesting_twice_adds_nothing_and_names_missing_columns(spark, odd_dir,
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/records"), preparation_sql.INGEST_EXPORT_FILES, odd_dir)
     set_aside = {row.file_id: row.missing_columns for row in spark.read.parquet(f"{tmp_path}/set_aside").collect()}
     assert sorted(set_aside) == [1, 2, 3, 5, 6] and set_aside[6] == "Category,Qty,ship-state,B2B"
+    logged = spark.read.parquet(f"{tmp_path}/load_log").select("file_id", "accepted", "records")
+    assert_matches_sql(logged, f"SELECT file_id, accepted, records FROM ({incremental_sql.LOAD_LOG})", odd_dir)
 
 
 def test_preparing_reports_each_stage_and_hands_over_to_the_forecast(spark, odd_dir, tmp_path, caplog):
@@ -59,11 +64,58 @@ def test_preparing_reports_each_stage_and_hands_over_to_the_forecast(spark, odd_
     assert dict(spark.read.parquet(forecast).groupBy("segment").count().collect()) == {"B2B": 7, "B2C": 7, "all": 7}
 
 
+@pytest.mark.parametrize(
+    ("options", "kept"),
+    [
+        ([], 50),
+        (["--fence-multiplier", 100], 51),
+        (["--fence-multiplier", 0], 10),
+        (["--fence-multiplier", 0, "--approximate-fences"], 12),
+        (["--status-pattern", ".", "--date-formats", "yyyy-MM-dd"], 51),
+    ],
+)
+def test_cleaning_rules_come_from_the_command_line(spark, tmp_path, options, kept):
+    odd_ones = [{"amount": "1000"}, {"amount": "1e9"}, {"status": "Packed", "order_date": "2022-04-30"}]
+    export(spark, [{"amount": str(100 + n)} for n in range(80)] + odd_ones).write.parquet(f"{tmp_path}/export")
+    assert tillcast("prepare", tmp_path / "export", tmp_path / "prepared", *options) == 0
+    assert read_prepared(spark, f"{tmp_path}/prepared").count() == kept
+
+
+def test_analysis_and_training_skip_an_absent_feature(spark, odd_dir, tmp_path):
+    prepared = f"{tmp_path}/prepared"
+    write_prepared(Preparation(ORDER_EXPORT.load(spark, odd_dir)).table().drop("lag_7"), prepared)
+    assert tillcast("analyze", prepared, tmp_path / "analysis") == 0
+    assert spark.read.parquet(f"{tmp_path}/analysis/correlation_matrix").count() == 81
+
+    assert tillcast("train", prepared, tmp_path, "--forest-trees", 3, "--boosting-rounds", 2, "--seed", 7) == 0
+    forest = ModelStore(spark, f"{tmp_path}/models").load(FOREST)
+    assert len(forest.layout.numeric) == 13 and "lag_7" not in forest.layout.numeric
+    assert (forest.regressor.getNumTrees, forest.regressor.getSeed()) == (3, 7)
+    assert spark.read.parquet(f"{tmp_path}/boosting_curve").count() == 2
+
+
+def test_answers_are_compared_across_the_chosen_models_which_are_trained_once(spark, odd_dir, tmp_path, caplog):
+    command = ("compare-answers", WHATIF_REQUESTS.path(odd_dir), ORDER_HISTORY.path(odd_dir), tmp_path, "--models")
+    assert tillcast(*command, "oracle") == 1 and "unknown model 'oracle'" in caplog.text
+    for _ in range(2):
+        assert tillcast(*command, LINEAR, TREE) == 0
+    assert caplog.text.count(f"fitting {TREE}") == 1
+    requests = WHATIF_REQUESTS.load(spark, odd_dir).distinct().count()
+    answers = spark.read.parquet(f"{tmp_path}/answers").groupBy("model_name").count()
+    assert dict(answers.collect()) == {LINEAR: requests, TREE: requests}
+
+
 def test_unfit_input_ends_with_a_message_and_no_output(spark, csv_dir, tmp_path, caplog):
     assert tillcast("prepare", f"{csv_dir}/06.csv", tmp_path / "prepared") == 1
     assert "Category, Qty, ship-state, B2B" in caplog.text and not (tmp_path / "prepared").exists()
 
 
+def test_an_unknown_saved_model_is_refused_by_name(spark, odd_dir, tmp_path, caplog):
+    tables = (ORDER_HISTORY.path(odd_dir), MODEL_WEIGHTS.path(odd_dir))
+    assert tillcast("forecast", *tables, tmp_path / "forecast", "--model", "champoin") == 1
+    assert "no saved model 'champoin'" in caplog.text and not (tmp_path / "forecast").exists()
+
+
 def test_the_dashboard_job_publishes_every_table(spark, odd_dir, tmp_path):
     assert tillcast("dashboard", ORDER_HISTORY.path(odd_dir), SAVED_VIEWS.path(odd_dir), tmp_path) == 0
     for name in ("filter_options", "view_kpis", "view_daily_trend", "view_category_month_matrix"):
@@ -154,7 +206,7 @@ def test_a_refresh_stops_at_a_failure_and_resumes(spark, odd_dir, csv_dir, tmp_p
     sizes = {
         "modelling/residual_histogram": 4 * 40,
         "modelling/feature_importance": 2 * 15,
-        "modelling/forecast_timeline": 60 + 30,
+        "modelling/forecast_timeline": 60 + 2 * 30,
         "dashboard/leaderboard": 4,
         "dashboard/default_inputs": 1,
         "dashboard/forecast_timeline": 2 * (60 + 30),

@@ -6,16 +6,19 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import SparkContext
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from tests.support import SMALL_ENSEMBLES, assert_same_rows, column, day, frame, history, least_squares, rmse
 from tillcast.columns import LABEL_COLUMNS, SEQUENCE_FEATURES
-from tillcast.errors import EmptySplitError
-from tillcast.forecasting.lines import default_inputs
-from tillcast.models import evaluation, scenarios
+from tillcast.errors import EmptySplitError, InputError
+from tillcast.forecasting.daily import ForecastOptions, blended_forecast
+from tillcast.forecasting.lines import default_inputs, recursive_forecast
+from tillcast.forecasting.seasonality import series_days
+from tillcast.models import evaluation, scenarios, training
 from tillcast.models.dataset import SPLIT_DATE, Dataset, time_split
-from tillcast.models.ensembles import feature_importance, tree_ensembles
+from tillcast.models.ensembles import feature_importance, holdout_curve
 from tillcast.models.formulas import linear_models, weights_of
 from tillcast.models.layout import FeatureLayout
 from tillcast.models.leakage import VARIANTS, compare_leakage
@@ -27,6 +30,7 @@ from tillcast.models.training import (
     ENSEMBLES,
     FOREST,
     LINEAR,
+    MAX_LINEAR_INPUTS,
     TREE,
     load_or_train,
     train_models,
@@ -63,13 +67,13 @@ def data(lines):
 
 
 @pytest.fixture(scope="module")
-def store(spark, tmp_path_factory):
-    return ModelStore(spark, str(tmp_path_factory.mktemp("models")))
+def store_dir(tmp_path_factory):
+    return str(tmp_path_factory.mktemp("models"))
 
 
 @pytest.fixture(scope="module")
-def models(data, store):
-    return train_models(data, store, settings=SMALL_ENSEMBLES)
+def models(spark, data, store_dir):
+    return train_models(data, ModelStore(spark, store_dir), settings=SMALL_ENSEMBLES)
 
 
 @pytest.fixture(scope="module")
@@ -94,11 +98,32 @@ def test_an_empty_side_fails_naming_the_split_date(lines, split, split_date):
         split(lines, split_date)
 
 
-def test_default_settings():
-    tree, forest, boosted = map(DEFAULT_SETTINGS.estimator, (TREE, FOREST, BOOSTED))
-    assert (tree.getMaxDepth(), tree.getMinInstancesPerNode(), tree.getSeed()) == (8, 10, 42)
+def test_default_settings(spark):
+    linear, tree, forest, boosted = map(DEFAULT_SETTINGS.estimator, ALL_MODELS)
+    assert (linear.getSolver(), linear.getFitIntercept()) == ("normal", True)
+    assert (tree.getMaxDepth(), tree.getMinInstancesPerNode()) == (8, 10)
     assert (forest.getNumTrees(), forest.getMaxDepth(), forest.getMinInstancesPerNode()) == (200, 12, 5)
-    assert (boosted.getMaxIter(), boosted.getMaxDepth(), boosted.getSubsamplingRate()) == (300, 6, 0.8)
+    assert (forest.getFeatureSubsetStrategy(), forest.getBootstrap(), forest.getSubsamplingRate()) == ("all", True, 1)
+    assert (boosted.getMaxIter(), boosted.getMaxDepth(), 2 * boosted.getStepSize()) == (1 + 300, 6, 0.05)
+    assert (boosted.getSubsamplingRate(), boosted.getFeatureSubsetStrategy()) == (0.8, "0.8")
+    assert {model.getSeed() for model in (tree, forest, boosted)} == {42}
+
+
+def test_the_ensembles_do_not_depend_on_the_number_of_cores(spark, tmp_path, monkeypatch, data):
+    monkeypatch.setattr(training, "TASK_OVERHEAD_ROWS", 100)
+    scores = []
+    for cores in (1, 64):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        fitted = train_models(data, ModelStore(spark, f"{tmp_path}/{cores}"), ENSEMBLES, SMALL_ENSEMBLES)
+        scores.append(score_with_each(data.test, fitted.values()).select("model_name", "line_id", "prediction"))
+    assert_same_rows(*scores)
+    assert fitted[FOREST].regressor.getNumTrees == SMALL_ENSEMBLES.forest_trees
+
+
+def test_too_wide_a_layout_for_least_squares_is_refused(spark, tmp_path, data):
+    wide = FeatureLayout(data.layout.numeric, {"category": [f"category_{n}" for n in range(MAX_LINEAR_INPUTS)]})
+    with pytest.raises(InputError, match="at most 4,096 inputs"):
+        train_models(replace(data, layout=wide), ModelStore(spark, str(tmp_path)), [LINEAR])
 
 
 @pytest.mark.parametrize("name", ALL_MODELS)
@@ -136,9 +161,9 @@ def test_held_out_amounts_and_row_order_do_not_steer_a_fit(spark, tmp_path, data
     assert_same_rows(refitted.score(data.test), models[FOREST].score(data.test))
 
 
-def test_stored_models_are_reused_and_score_alike(data, store, models, predictions):
-    reloaded = load_or_train(data, store, settings=SMALL_ENSEMBLES)
-    assert reloaded == models and not any(model.regressors for model in reloaded.values())
+def test_stored_models_are_reused_and_score_alike(spark, data, store_dir, models, predictions):
+    reloaded = load_or_train(data, ModelStore(spark, store_dir), settings=SMALL_ENSEMBLES)
+    assert reloaded == models and not any(model.loaded for model in reloaded.values())
     assert_same_rows(evaluation.holdout_predictions(data, reloaded.values()), predictions.itertuples(index=False))
 
 
@@ -146,15 +171,21 @@ def test_other_rows_or_settings_lead_to_a_new_fit(spark, tmp_path, data):
     store, shallow = ModelStore(spark, str(tmp_path)), replace(SMALL_ENSEMBLES, tree_depth=2)
     changed = Dataset.of_lines(data.rows.withColumn("qty", F.col("qty") + 1))
     cases = [(data, SMALL_ENSEMBLES), (data, shallow), (changed, shallow), (changed, shallow)]
-    folders = [load_or_train(rows, store, [TREE], settings)[TREE].parts[0] for rows, settings in cases]
+    folders = [load_or_train(rows, store, [TREE], settings)[TREE].path for rows, settings in cases]
     assert len(set(folders)) == 3 and folders[2] == folders[3]
 
 
-def test_the_node_table_scores_as_mllib_does(spark, data, models):
-    ensembles = [models[name] for name in ENSEMBLES]
-    table = tree_ensembles(spark, ensembles)
-    by_formula = table.attach_each(data.test, ENSEMBLES).select("model_name", "line_id", table.predict())
-    assert_same_rows(by_formula, score_with_each(data.test, ensembles).select("model_name", "line_id", "prediction"))
+def test_stepping_with_a_trained_model_equals_the_fold_over_its_weights(spark, lines, models):
+    saved, days = linear_models(weights_of(spark, models[LINEAR])), series_days(lines, ["segment"])
+    assert_same_rows(*(recursive_forecast(lines, own, LINEAR, ["ship_state"], horizon=8) for own in (models, saved)))
+    assert_same_rows(*(blended_forecast(days, own, [LINEAR], ForecastOptions(horizon=7)) for own in (models, saved)))
+
+
+def test_the_holdout_curve_ends_at_the_error_of_the_whole_model(data, models, predictions):
+    curve = holdout_curve(data, models[BOOSTED]).orderBy("round_no").toPandas()
+    boosted = predictions[predictions.model_name == BOOSTED]
+    assert list(curve.round_no) == [1, 2, 3, 4] and curve.train_rmse.is_monotonic_decreasing
+    assert curve.test_rmse.iloc[-1] == pytest.approx(rmse(boosted.actual, boosted.prediction))
 
 
 def test_importances_add_up_to_one_and_find_the_planted_inputs(spark, data, models):
@@ -203,6 +234,13 @@ def test_metrics_of_a_worked_example(spark):
     assert metrics.first() == pytest.approx((4, 25.980762, 22.5, 0.946, 8.75))
 
 
+def test_residuals_fall_into_equal_bins_of_which_the_last_is_closed(spark):
+    rows = [(None, 10.0 + miss, 10.0) for miss in (-4, -1, 0, 3.9, 4)] + [(1, 5.0, 5.0), (1, None, 5.0)]
+    logged = frame(spark, "run_id int, actual double, prediction double", rows)
+    expected = [(None, 0, -4.0, 0.0, 2), (None, 1, 0.0, 4.0, 3), (1, 0, -0.5, 0.0, 0), (1, 1, 0.0, 0.5, 1)]
+    assert_same_rows(evaluation.residual_histogram(logged, ["run_id"], bins=2), expected)
+
+
 def test_the_leaderboard_compares_rounded_values(spark):
     ddl = "model_name string, rmse double, mae double, r2 double, mape_pct double"
     metrics = frame(spark, ddl, [("a", 1.001, 0.125, None, 2.0), ("b", 1.004, 0.375, -3.0, 1.0)])

@@ -60,6 +60,28 @@ def test_a_side_is_broadcast_only_below_the_size_limit(spark, plan_of, monkeypat
         assert ("BroadcastHashJoin" in plan_of(joined)) == broadcast
 
 
+@pytest.mark.parametrize(
+    "query", [dashboard.score_whatif_requests, modelling.saved_model_predictions, forecasts.recursive_forecast_by_state]
+)
+def test_rows_are_never_shuffled_to_their_model(spark, small_dir, plan_of, query):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    joins = re.findall(r"(\w+Join).*\nLeft keys \[1\]: \[model_name", plan_of(query(session, small_dir)))
+    assert joins == ["BroadcastHashJoin"]
+
+
+def test_a_lookup_keeps_the_rows_of_a_hot_key_spread_out(spark, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    monkeypatch.setattr(movement, "HOT_KEYS", 2)
+    rows = session.range(9000, numPartitions=8).selectExpr("IF(id % 2 = 0, 0, id) AS key")
+    table = rows.where("key < 8000").groupBy("key").count()
+    found = movement.look_up(rows, table, ["key"], "count", 4001).withColumn("task", F.spark_partition_id()).toPandas()
+    assert found["count"].fillna(0).value_counts().to_dict() == {4500: 4500, 1: 4000, 0: 500}
+    assert found.task.value_counts().max() < 1000
+
+
 def test_one_huge_day_is_shared_among_the_tasks(spark):
     session, count = spark.newSession(), 100_000
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")

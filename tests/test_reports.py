@@ -36,6 +36,19 @@ def test_a_tie_goes_to_the_smaller_label_despite_rounding_noise(spark):
     assert revenue.sales_kpis(lines).first() == pytest.approx((9.85, 5, 1.97, "A", "NORTH"))
 
 
+def test_a_small_lead_counts_however_large_the_totals_are(spark):
+    sold = [("A", 1e13), ("A", 1.0), ("B", 1e13), ("B", 4.0), ("C", 1e300)]
+    lines = history(spark, [{"category": category, "amount": amount} for category, amount in sold])
+    assert column(revenue.top_labels(lines, "category"), "category", "revenue_rank") == ["C", "B", "A"]
+
+
+def test_a_days_profile_has_its_commonest_labels_and_its_mean_known_quantity(spark):
+    sold = [("B", None, 1, 10.0), ("B", None, 4, 20.0), ("A", "SOUTH", None, 500.0), (None, "EAST", 1, 5.0)]
+    names = ("category", "ship_state", "qty", "amount")
+    lines = history(spark, [{"order_date": day(5), **dict(zip(names, line))} for line in sold])
+    assert revenue.daily_profile(lines).collect() == [(day(5), 535, 2, "B", "EAST", 5, 1)]
+
+
 def test_an_empty_slice_has_zero_kpis(spark):
     nothing = views.slice_sales(history(spark, [{}]), categories=["socks"])
     assert revenue.sales_kpis(nothing).collect() == [(0, 0, 0, None, None)]

@@ -7,8 +7,9 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.support import amounts, column, day, history
+from tests.support import EXTREME_SEQUENCES, amounts, column, day, history
 from tillcast.columns import CALENDAR_FEATURES, SEQUENCE_FEATURES
+from tillcast.forecasting.lines import default_inputs
 from tillcast.operators import features, movement
 from tillcast.operators.ordering import latest_rows, number_rows
 
@@ -94,3 +95,16 @@ def test_both_smoothed_means_follow_the_full_recurrence(spark, long_series):
     actual = features.add_smoothed_values(number_rows(amounts(spark, long_series), "line_id")).orderBy("seq").toPandas()
     np.testing.assert_allclose(actual.ewm_unadjusted, long_series.ewm(alpha=0.25, adjust=False).mean(), rtol=1e-12)
     np.testing.assert_allclose(actual.ewm_adjusted, long_series.ewm(alpha=0.25).mean(), rtol=1e-12)
+
+
+@pytest.mark.parametrize("spike", EXTREME_SEQUENCES)
+def test_smoothing_follows_the_full_recurrence_for_any_finite_amounts(spark, spike):
+    values = pd.Series(EXTREME_SEQUENCES[spike])
+    lines = amounts(spark, values)
+    actual = features.add_smoothed_values(number_rows(lines, "line_id")).orderBy("seq").toPandas()
+    unadjusted, adjusted = (values.div(4).ewm(alpha=0.25, adjust=adjust).mean() * 4 for adjust in (False, True))
+    np.testing.assert_allclose(actual.ewm_unadjusted, unadjusted, rtol=1e-12)
+    np.testing.assert_allclose(actual.ewm_adjusted, adjusted, rtol=1e-12)
+    np.testing.assert_allclose(default_inputs(lines)["ewm_7"], adjusted.iloc[-1], rtol=1e-12)
+    last = features.features_since(lines, day(len(values) - 1)).first()
+    np.testing.assert_allclose(last.ewm_7, unadjusted.iloc[-1], rtol=1e-12)

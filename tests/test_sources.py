@@ -1,6 +1,7 @@
 """CSV files, stored tables and the scratch folder. The file contents are made up for these tests."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
@@ -10,6 +11,7 @@ from tests import odd_tables
 from tests.support import assert_same_rows, column, frame, history
 from tillcast.columns import EXPORT_HEADERS, PREPARED_DDL
 from tillcast.errors import InputError, MissingColumnsError, TooManyRowsError
+from tillcast.operators import movement
 from tillcast.operators.movement import collect_at_most
 from tillcast.sources import export_folder, export_texts, prepared_csv
 from tillcast.sources.files import Journal
@@ -22,13 +24,22 @@ HEADER = ",".join(EXPORT_HEADERS)
 JANUARY, MARCH = date(2022, 1, 5), date(2022, 3, 5)
 TOTALS = "order_date date, label string, total bigint"
 
+AWKWARD_TEXTS = [
+    f'{HEADER}\n  \n4-3-22,"Shipped\r",socks\r,1,5,north,"0\r"\r\n\t\r\n\r\nlast,,,,,,0\r',
+    f'\ufeff"Re\nmarks",{HEADER}\r\n"\n\n\r\n",a,"\n","x,""\n"",y","\n",16" wide,"b\r\n"\n\ufeffc,"",d\n',
+    f'{HEADER}\n1,"' + 'a long, ""quoted""\n\nremark,\n' * 60 + '",socks\n' + '2,"\n","\n"\n' * 50,
+]
 
-@pytest.mark.parametrize("treated_as_long", [False, True])
-def test_files_in_a_folder_are_read_like_their_texts(spark, tmp_path, monkeypatch, treated_as_long):
-    if treated_as_long:
-        monkeypatch.setattr(export_texts, "LONG_TEXT_BYTES", 1000)
-        monkeypatch.setattr(export_folder, "LONG_FILE_LINES", 10)
+
+@pytest.mark.parametrize(("piece_bytes", "broadcast_bytes"), [(10**8, 10**8), (200, 10**8), (200, 0)])
+def test_files_in_a_folder_are_read_like_their_texts(spark, tmp_path, monkeypatch, piece_bytes, broadcast_bytes):
+    monkeypatch.setattr(export_texts, "LONG_TEXT_BYTES", piece_bytes)
+    monkeypatch.setattr(movement, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.files.maxPartitionBytes", piece_bytes)
+    spark.conf.set("spark.sql.files.maxPartitionNum", 8)
     files = odd_tables.csv_files()
+    files += [{"file_id": len(files) + n, "csv_text": text} for n, text in enumerate(AWKWARD_TEXTS, 1)]
     for file in files:
         (tmp_path / f"export, 100% [{file['file_id']:02}].csv").write_bytes((file["csv_text"] or "").encode())
     from_folder = export_folder.read_export_files(spark, str(tmp_path))
@@ -89,6 +100,16 @@ def test_the_prepared_table_survives_csv(spark, tmp_path):
     assert column(prepared_csv.read_prepared(spark, folder), "category", "row_id") == kept + [None] * 3
 
 
+def test_a_prepared_table_is_read_by_its_header(spark, tmp_path):
+    header = "amount,note,seq,row_id,lag_1,order_date,status,category,qty,ship_state"
+    (tmp_path / "full.csv").write_text(f"{header},segment\n2.5,x,31,7,1.5,2022-01-05,Shipped,Socks,1,NORTH,B2C\n")
+    stored = prepared_csv.read_prepared(spark, f"{tmp_path}/full.csv")
+    assert stored.collect() == [(7, 31, JANUARY, "Shipped", "Socks", 1, 2.5, "NORTH", "B2C", 1.5)]
+    (tmp_path / "short.csv").write_text(header)
+    with pytest.raises(MissingColumnsError, match="segment"):
+        prepared_csv.read_prepared(spark, f"{tmp_path}/short.csv")
+
+
 def test_a_folder_with_other_files_is_not_replaced(spark, tmp_path):
     (tmp_path / "export.csv").write_text(HEADER)
     for path in (tmp_path, tmp_path / "export.csv"):
@@ -124,6 +145,9 @@ def test_a_table_discards_only_superseded_folders_of_its_own_making(spark, tmp_p
         table.replace(rows)
     remaining = set(tmp_path.glob("rows-*"))
     assert from_earlier_run < remaining and len(remaining) == 3
+    superseded = {Path(path).parent for path in table.superseded_paths()}
+    (current,) = remaining - superseded
+    assert from_earlier_run < superseded and all(current.name in path for path in table.read().inputFiles())
 
 
 def test_a_journal_finds_its_last_entry(spark, tmp_path):

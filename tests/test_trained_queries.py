@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 
 from tests.support import least_squares, rmse, run_sql
+from tillcast.columns import LABEL_COLUMNS
 from tillcast.queries import (
     dashboard,
     dashboard_sql,
@@ -25,9 +26,9 @@ from tillcast.queries.fragments_sql import SPLIT
 
 
 @pytest.fixture
-def data_dir(request, small_dir):
+def data_dir(request, samples, small_dir):
     if folder := os.environ.get("FULL_TRAINING_ON"):
-        return f"{os.environ['TEST_DATA_DIR']}/{folder}"
+        return f"{samples}/{folder}"
     request.getfixturevalue("small_ensembles")
     return small_dir
 
@@ -103,6 +104,23 @@ def test_whatif_grid(run, sql):
     assert all(means[name, "Rain Jacket"] > means[name, "Socks"] for name in ("linear_regression", "boosted_trees"))
 
 
+def test_answer_whatif_requests(run, sql, train):
+    requests = sql("SELECT DISTINCT * EXCLUDE (model_name, qty) FROM whatif_requests")
+    answers = run(dashboard.answer_whatif_requests).merge(requests)
+    assert len(answers) == 4 * len(requests) and (answers.prediction.isna() == (answers.qty < 1)).all()
+    assert answers.query("model_name == 'random_forest'").prediction.dropna().between(train.min(), train.max()).all()
+    usual = answers.query("qty == 5").merge(run(dashboard.whatif_grid), on=["model_name", *LABEL_COLUMNS])
+    assert len(usual) > 0
+    np.testing.assert_allclose(usual.prediction_x, usual.prediction_y)
+
+
+def test_boosting_holdout_curve(run, train, held_out):
+    curve = run(modelling.boosting_holdout_curve).sort_values("round_no")
+    assert list(curve.round_no) == list(range(1, len(curve) + 1)) and set(curve.train_rows) == {len(train)}
+    assert curve.train_rmse.iloc[-1] < curve.train_rmse.iloc[0]
+    assert curve.test_rmse.iloc[-1] <= 0.8 * rmse(held_out, train.mean())
+
+
 def test_dashboard_model_panels(run, sql):
     expected = sql(dashboard_sql.VIEW_NEXT_DAY_PREDICTION).sort_values("view_id")
     for _, panel in run(dashboard.dashboard_model_panels).sort_values("view_id").groupby("model_name"):
@@ -111,11 +129,18 @@ def test_dashboard_model_panels(run, sql):
         assert np.isfinite(panel.prediction).all()
 
 
-def test_recursive_forecast(run, train):
+def test_recursive_forecast(run, sql, train):
     steps = run(forecasts.recursive_forecast).sort_values("step")
     assert list(steps.step) == list(range(1, 31)) and list(steps.lag_1[1:]) == list(steps.forest_forecast[:-1])
     assert steps.forest_forecast.between(train.min(), train.max()).all()
 
+    timeline = run(forecasts.ensemble_forecast_timeline).sort_values("position")
+    assert timeline.groupby("kind").amount.agg(list).to_dict() == {
+        "history": list(sql("SELECT amount FROM order_history ORDER BY order_date, line_id").amount[-60:]),
+        "random_forest": list(steps.forest_forecast),
+        "boosted_trees": list(steps.boosted_forecast),
+    }
+
 
 def test_blended_forecast(run, sql):
     steps = run(forecasts.blended_forecast)
@@ -128,7 +153,6 @@ def test_daily_models(run, sql):
     train = sql(f"SELECT revenue FROM ({features_sql.DAILY_FEATURES}) WHERE order_date < {SPLIT}").revenue
     days = run(modelling.daily_revenue_model)
     assert days.prediction.between(train.min(), train.max()).all()
-    assert len(train) < 3000 or (days.actual - days.prediction).abs().mean() < (days.actual - train.mean()).abs().mean()
 
     daily = sql("SELECT category, order_date, sum(amount) AS revenue FROM order_history GROUP BY ALL ORDER BY ALL")
     levels = daily.groupby("category").revenue.agg(lambda totals: totals.tail(60).mean())
@@ -137,6 +161,14 @@ def test_daily_models(run, sql):
     assert_blended(steps, steps.category.map(levels))
 
 
+def test_the_daily_model_beats_the_training_mean_given_enough_days(spark, sample_dir, small_ensembles):
+    before_split = f"SELECT revenue FROM ({features_sql.DAILY_FEATURES}) WHERE order_date < {SPLIT}"
+    train = run_sql(before_split, sample_dir).df().revenue
+    days = modelling.daily_revenue_model(spark, sample_dir).toPandas()
+    assert len(train) >= 3000
+    assert (days.actual - days.prediction).abs().mean() < (days.actual - train.mean()).abs().mean()
+
+
 def test_full_refresh(run, sql):
     totals = run(preparation.full_refresh).set_index("output_name")
     assert totals.row_count["ingested"] == len(sql(preparation_sql.INGEST_EXPORT_FILES))

@@ -3,6 +3,7 @@
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,8 @@ from tillcast.forecasting.series import CATEGORY_AND_STATE, DEFAULT_HORIZON
 from tillcast.models.dataset import SPLIT_DATE
 from tillcast.models.formulas import CHAMPION
 from tillcast.models.store import ModelStore
+from tillcast.models.training import ALL_MODELS, ModelSettings
+from tillcast.operators.cleaning import DEFAULT_RULES, CleaningRules
 from tillcast.plans import analysis, dashboard, explore, forecast, ingest, modelling, prepare
 from tillcast.plans.refresh import Refresh
 from tillcast.plans.upserts import DailyTotalsTable, FeatureTable
@@ -61,8 +64,40 @@ ARGUMENTS = {
     "--by": {"nargs": "*", "choices": LABEL_COLUMNS, "default": CATEGORY_AND_STATE, "help": "series columns"},
     "--model": {"default": CHAMPION, "help": "saved model to use (default: %(default)s)"},
     "--interval": {"help": "keep running and look for input this often, like '1 minute'; else end when done"},
+    "--state-partitions": {
+        "type": int,
+        "default": StreamOutput.state_partitions,
+        "help": "parts of the job's state, fixed at its first start (default: %(default)s)",
+    },
+    "--models": {"nargs": "+", "default": ALL_MODELS, "help": f"default: {' '.join(ALL_MODELS)}"},
 }
 
+RULE_OPTIONS = {
+    "--status-pattern": {"default": DEFAULT_RULES.status_pattern, "help": "fulfilled lines (default: %(default)s)"},
+    "--date-formats": {"nargs": "+", "default": (), "help": "further date patterns to try, like yyyy-MM-dd"},
+    "--fence-multiplier": {
+        "type": float,
+        "default": DEFAULT_RULES.fence_multiplier,
+        "help": "interquartile ranges from the quartiles to the outlier fences (default: %(default)s)",
+    },
+}
+FENCE_OPTIONS = {"--approximate-fences": {"action": "store_true", "help": "estimate the quartiles in one scan"}}
+MODEL_OPTIONS = {
+    f"--{field.name.replace('_', '-')}": {"type": field.type, "default": field.default, "help": "default: %(default)s"}
+    for field in fields(ModelSettings)
+}
+ARGUMENTS |= RULE_OPTIONS | FENCE_OPTIONS | MODEL_OPTIONS
+RULES, FENCES, SETTINGS = map(" ".join, (RULE_OPTIONS, FENCE_OPTIONS, ["--split-date", *MODEL_OPTIONS]))
+
+
+def _rules(args: Namespace) -> CleaningRules:
+    approximate = getattr(args, "approximate_fences", False)
+    return CleaningRules(args.status_pattern, tuple(args.date_formats), args.fence_multiplier, approximate)
+
+
+def _settings(args: Namespace) -> ModelSettings:
+    return ModelSettings(**{field.name: getattr(args, field.name) for field in fields(ModelSettings)})
+
 
 def _ingest(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load CSV exports into one raw table, setting aside files that lack columns."""
@@ -71,7 +106,7 @@ def _ingest(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _prepare(spark: SparkSession, args: Namespace) -> DataFrame:
     """Clean a Parquet or CSV export, add features, and store the prepared table."""
-    return prepare.run(spark, args.export, args.output, args.quarantine).table
+    return prepare.run(spark, args.export, args.output, _rules(args), args.quarantine).table
 
 
 def _analyze(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -94,7 +129,7 @@ def _slice(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _train(spark: SparkSession, args: Namespace) -> DataFrame:
     """Train and compare the four models."""
-    return modelling.run(spark, args.history, args.output, args.split_date)
+    return modelling.run(spark, args.history, args.output, args.split_date, _settings(args))
 
 
 def _what_if(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -103,6 +138,13 @@ def _what_if(spark: SparkSession, args: Namespace) -> DataFrame:
     return explore.answer_what_if(requests, lines, ModelStore(spark, args.models), args.output)
 
 
+def _compare_answers(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Answer what-if requests with each of several models, training those that are not stored yet."""
+    requests, lines = tables.WHATIF_REQUESTS.read(spark, args.requests), read_history(spark, args.history)
+    store = ModelStore(spark, f"{args.output}/models")
+    return explore.compare_answers(requests, lines, args.output, store, args.models, args.split_date, _settings(args))
+
+
 def _dashboard(spark: SparkSession, args: Namespace) -> DataFrame:
     """Publish the revenue panels of every saved view."""
     views = tables.SAVED_VIEWS.read(spark, args.views)
@@ -113,7 +155,7 @@ def _model_panels(spark: SparkSession, args: Namespace) -> DataFrame:
     """Publish the next-day predictions, the forecast and the leaderboard."""
     lines, views = read_history(spark, args.history), tables.SAVED_VIEWS.read(spark, args.views)
     store, options = ModelStore(spark, f"{args.output}/models"), ForecastOptions(args.horizon, args.jitter)
-    return dashboard.refresh_model_panels(lines, views, args.output, store, options, args.split_date)
+    return dashboard.refresh_model_panels(lines, views, args.output, store, options, args.split_date, _settings(args))
 
 
 def _forecast(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -126,7 +168,8 @@ def _forecast(spark: SparkSession, args: Namespace) -> DataFrame:
 def _refresh(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run everything from CSV exports to the dashboard, or resume such a run."""
     views = tables.SAVED_VIEWS.read(spark, args.views)
-    return Refresh(spark, lambda: read_export_files(spark, args.csv_files), views, args.output, args.split_date).run()
+    choices = (args.split_date, _settings(args), _rules(args))
+    return Refresh(spark, lambda: read_export_files(spark, args.csv_files), views, args.output, *choices).run()
 
 
 def _merge_totals(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -142,38 +185,39 @@ def _merge_features(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _output(args: Namespace) -> StreamOutput:
-    return StreamOutput(args.output, args.interval)
+    return StreamOutput(args.output, args.interval, getattr(args, "state_partitions", StreamOutput.state_partitions))
 
 
 def _stream_ingest(spark: SparkSession, args: Namespace) -> RunningJob:
     """Check, clean and log CSV exports as they arrive."""
-    return ingest_folder(spark, args.csv_files, _output(args))
+    return ingest_folder(spark, args.csv_files, _output(args), _rules(args))
 
 
 def _stream_clean(spark: SparkSession, args: Namespace) -> RunningJob:
     """Clean raw lines as they arrive."""
-    return orders.clean_lines(tables.ORDER_EXPORT.stream(spark, args.export), _output(args))
+    return orders.clean_lines(tables.ORDER_EXPORT.stream(spark, args.export), _output(args), _rules(args))
 
 
 def _stream_prepare(spark: SparkSession, args: Namespace) -> RunningJob:
     """Keep the prepared table current."""
-    return preparation.prepare_sales(tables.ORDER_EXPORT.stream(spark, args.export), _output(args))
+    return preparation.prepare_sales(tables.ORDER_EXPORT.stream(spark, args.export), _output(args), _rules(args))
 
 
 def _stream_revenue(spark: SparkSession, args: Namespace) -> RunningJob:
     """Keep daily revenue per segment current."""
-    return orders.daily_revenue(tables.ORDER_EXPORT.stream(spark, args.export), _output(args))
+    return orders.daily_revenue(tables.ORDER_EXPORT.stream(spark, args.export), _output(args), _rules(args))
 
 
 def _stream_quality(spark: SparkSession, args: Namespace) -> RunningJob:
     """Count the rows that each cleaning test removes, per arrival day."""
-    return orders.feed_quality(tables.ORDER_EXPORT.with_arrival().stream(spark, args.export), _output(args))
+    export = tables.ORDER_EXPORT.with_arrival().stream(spark, args.export)
+    return orders.feed_quality(export, _output(args), _rules(args))
 
 
 def _stream_outliers(spark: SparkSession, args: Namespace) -> RunningJob:
     """Flag extreme amounts as they arrive."""
     export = tables.ORDER_EXPORT.stream(spark, args.export)
-    return orders.flag_outliers(export, read_history(spark, args.history), _output(args))
+    return orders.flag_outliers(export, read_history(spark, args.history), _output(args), _rules(args))
 
 
 def _stream_kpis(spark: SparkSession, args: Namespace) -> RunningJob:
@@ -202,27 +246,28 @@ def _stream_metrics(spark: SparkSession, args: Namespace) -> RunningJob:
 
 COMMANDS: dict[str, tuple[Handler, str]] = {
     "ingest": (_ingest, "csv_files output"),
-    "prepare": (_prepare, "export output --quarantine"),
+    "prepare": (_prepare, f"export output --quarantine {RULES} {FENCES}"),
     "analyze": (_analyze, "history output"),
     "slice": (_slice, "history output --categories --ship-states --segments --dates"),
-    "train": (_train, "history output --split-date"),
+    "train": (_train, f"history output {SETTINGS}"),
     "what-if": (_what_if, "requests history models output"),
+    "compare-answers": (_compare_answers, f"requests history output --models {SETTINGS}"),
     "dashboard": (_dashboard, "history views output"),
-    "model-panels": (_model_panels, "history views output --horizon --jitter --split-date"),
+    "model-panels": (_model_panels, f"history views output --horizon --jitter {SETTINGS}"),
     "forecast": (_forecast, "history weights output --by --model --horizon"),
-    "refresh": (_refresh, "csv_files views output --split-date"),
+    "refresh": (_refresh, f"csv_files views output {RULES} {FENCES} {SETTINGS}"),
     "merge-totals": (_merge_totals, "history output load_id"),
     "merge-features": (_merge_features, "history output"),
-    "stream-ingest": (_stream_ingest, "csv_files output --interval"),
-    "stream-clean": (_stream_clean, "export output --interval"),
-    "stream-prepare": (_stream_prepare, "export output --interval"),
-    "stream-revenue": (_stream_revenue, "export output --interval"),
-    "stream-quality": (_stream_quality, "export output --interval"),
-    "stream-outliers": (_stream_outliers, "export history output --interval"),
+    "stream-ingest": (_stream_ingest, f"csv_files output --interval {RULES}"),
+    "stream-clean": (_stream_clean, f"export output --interval {RULES}"),
+    "stream-prepare": (_stream_prepare, f"export output --interval {RULES}"),
+    "stream-revenue": (_stream_revenue, f"export output --interval --state-partitions {RULES}"),
+    "stream-quality": (_stream_quality, f"export output --interval --state-partitions {RULES}"),
+    "stream-outliers": (_stream_outliers, f"export history output --interval {RULES}"),
     "stream-kpis": (_stream_kpis, "history views output --interval"),
     "stream-inputs": (_stream_inputs, "history output --interval"),
     "stream-answers": (_stream_answers, "requests weights history output --interval"),
-    "stream-metrics": (_stream_metrics, "predictions output --interval"),
+    "stream-metrics": (_stream_metrics, "predictions output --interval --state-partitions"),
 }
 
 

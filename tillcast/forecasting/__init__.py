@@ -1,5 +1,5 @@
 """Forecasts for any number of series at once.
 
 Each forecast first reduces the history to one small row per series. The steps of the horizon depend on
-each other, so they then run as one fold over that row: no job, shuffle or Python call per step.
+each other, so they then run one after another over those rows.
 """

@@ -7,19 +7,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.columns import CALENDAR_FEATURES, FEATURE_DDL, LABEL_COLUMNS, SEQUENCE_FEATURES, WARMUP_ROWS
-from tillcast.forecasting.series import DEFAULT_HORIZON, SERIES, unroll, with_series
+from tillcast.forecasting.series import DEFAULT_HORIZON, SERIES, with_series
+from tillcast.forecasting.stepping import Models, Recursion
 from tillcast.functions.arrays import array_mean, array_sum, bind, last_n, record
 from tillcast.functions.dates import calendar_features
 from tillcast.functions.labels import CONSUMER
 from tillcast.functions.numeric import leading_order
-from tillcast.functions.trailing import (
-    MEMORY_ROWS,
-    decayed_sum,
-    extend_decayed_sum,
-    last_values,
-    trailing_features,
-)
-from tillcast.models.formulas import ModelTable
+from tillcast.functions.trailing import decayed_sum, extend_decayed_sum, last_values, trailing_features
+from tillcast.operators.features import sequence_memory
 from tillcast.operators.ordering import latest_rows
 from tillcast.operators.revenue import LEADERS
 from tillcast.operators.totals import label_totals, totals_by
@@ -41,19 +36,20 @@ def recent_lines(lines: DataFrame, dimensions: Sequence[str] = (), count: int =
     return latest_rows(with_series(lines, dimensions), count, "line_id", SERIES)
 
 
-def _series_ends(lines: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+def series_tails(lines: DataFrame, dimensions: Sequence[str] = ()) -> DataFrame:
+    """The `recent_lines` that are shown or that can affect a series' next inputs."""
+    return recent_lines(lines, dimensions, max(sequence_memory(lines), SHOWN_LINES))
+
+
+def _series_ends(tails: DataFrame) -> DataFrame:
     """One row per series with all that its next inputs need to know about its last lines."""
-    return (
-        recent_lines(lines, dimensions, MEMORY_ROWS)
-        .groupBy(*SERIES)
-        .agg(
-            F.max("order_date").alias("last_date"),
-            last_values(F.col("amount"), WARMUP_ROWS).alias("amounts"),
-            last_values(F.col("qty"), QUANTITY_LINES).alias("quantities"),
-            decayed_sum(F.col("amount")).alias("decayed_amount"),
-            decayed_sum(F.lit(1.0)).alias("decayed_count"),
-            *(F.min_by(label, "recency").alias(f"last_{label}") for label in LEADERS),
-        )
+    return tails.groupBy(*SERIES).agg(
+        F.max("order_date").alias("last_date"),
+        last_values(F.col("amount"), WARMUP_ROWS).alias("amounts"),
+        last_values(F.col("qty"), QUANTITY_LINES).alias("quantities"),
+        decayed_sum(F.col("amount")).alias("decayed_amount"),
+        decayed_sum(F.lit(1.0)).alias("decayed_count"),
+        *(F.min_by(label, "recency").alias(f"last_{label}") for label in LEADERS),
     )
 
 
@@ -72,7 +68,7 @@ def next_step_features(lines: DataFrame, dimensions: Sequence[str] = ()) -> Data
     """Each series' calendar and sequence features for the day after its last line."""
     next_date = F.date_add("last_date", 1)
     features = _features(next_date, F.array().cast("array<double>"))
-    return _series_ends(lines, dimensions).select(
+    return _series_ends(series_tails(lines, dimensions)).select(
         *SERIES, next_date.alias("next_date"), *(value.alias(name) for name, value in features.items())
     )
 
@@ -105,21 +101,23 @@ def _leader(name: str, forecasts: Column) -> Column:
 
 def recursive_forecast(
     lines: DataFrame,
-    models: ModelTable,
+    models: Models,
     model_name: str,
     dimensions: Sequence[str] = (),
     horizon: int = DEFAULT_HORIZON,
+    tails: DataFrame | None = None,
 ) -> DataFrame:
     """Forecast one line per day for every series. Each row also shows the inputs that the model saw.
 
     A step's quantity is the mean over the last seven lines, and its labels are those of largest revenue.
-    The series then gains a copy of its last line with the forecast as its amount.
+    The series then gains a copy of its last line with the forecast as its amount. Ready `series_tails`
+    save finding them again.
     """
 
-    def next_step(step: Column, forecasts: Column) -> Column:
+    def inputs(step: Column, forecasts: Column) -> Column:
         day = F.date_add("last_date", step)
         quantities = F.concat("quantities", F.array_repeat(F.element_at("quantities", -1), step - 1))
-        inputs = record(
+        return record(
             step=step,
             forecast_date=day,
             **_features(day, forecasts),
@@ -127,7 +125,7 @@ def recursive_forecast(
             **{name: _leader(name, forecasts) for name in LEADERS},
             segment=F.lit(CONSUMER),
         )
-        return bind(inputs, lambda known: known.withField("forecast", models.predict(known)))
 
-    states = _with_standings(_series_ends(lines, dimensions), lines, dimensions)
-    return models.attach_each(states, [model_name]).select(*SERIES, unroll(horizon, _STEP_FIELDS, next_step))
+    recursion = Recursion(horizon, _STEP_FIELDS, inputs, lambda known, amount: known.withField("forecast", amount))
+    ends = _series_ends(series_tails(lines, dimensions) if tails is None else tails)
+    return recursion.run(_with_standings(ends, lines, dimensions), models, [model_name]).drop("model_name")

@@ -1,6 +1,6 @@
-"""Assigning rows to series, and stepping every series through a horizon."""
+"""Assigning rows to series, and putting a series' past and future on one timeline."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,19 +14,21 @@ CATEGORY_AND_STATE = ("category", "ship_state")
 DEFAULT_HORIZON = 30
 
 
+def overall_series(dimensions: Sequence[str]) -> Column:
+    """The value of ``series`` that stands for all rows."""
+    return record(**dict.fromkeys(dimensions, F.lit(OVERALL))) if dimensions[1:] else F.lit(OVERALL)
+
+
 def with_series(rows: DataFrame, dimensions: Sequence[str] = (), overall: bool = True) -> DataFrame:
     """Add ``series``: a row belongs to the series of its own labels and, with ``overall``, to ``all``.
 
     A row with a null label has no series of its own. ``series`` is a struct if there are several
     dimensions, and otherwise a plain label.
     """
+    whole = overall_series(dimensions)
     if not dimensions:
-        return rows.withColumn("series", F.lit(OVERALL))
-    if len(dimensions) == 1:
-        own, whole = F.col(dimensions[0]), F.lit(OVERALL)
-    else:
-        own = F.when(F.isnotnull(F.concat(*dimensions)), F.struct(*dimensions))
-        whole = record(**dict.fromkeys(dimensions, F.lit(OVERALL)))
+        return rows.withColumn("series", whole)
+    own = F.when(F.isnotnull(F.concat(*dimensions)), F.struct(*dimensions) if dimensions[1:] else F.col(dimensions[0]))
     return rows.withColumn("series", F.explode(F.array(own, whole)) if overall else own).dropna(subset="series")
 
 
@@ -36,28 +38,13 @@ def name_series(rows: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     return rows.select(*labels, *(name for name in rows.columns if name != "series"))
 
 
-def unroll(horizon: int, fields: str, next_step: Callable[[Column, Column], Column]) -> Column:
-    """A generator of one row per step, each of which may use the forecasts before it.
-
-    ``next_step(step, earlier_forecasts)`` returns a struct laid out as ``fields``, a DDL string that
-    includes ``forecast``.
-    """
-    step_type = f"struct<{fields}>"
-    return F.inline(
-        F.aggregate(
-            F.lit(list(range(1, horizon + 1))),
-            F.array().cast(f"array<{step_type}>"),
-            lambda steps, step: F.array_append(steps, next_step(step, steps["forecast"]).cast(step_type)),
-        )
-    )
-
-
 def timeline(history: DataFrame, forecast: DataFrame, value: str, by: Sequence[str] = SERIES) -> DataFrame:
-    """Recent ``history`` followed by its ``forecast``, told apart by ``kind``.
+    """Recent ``history`` followed by its ``forecast``, told apart by ``kind``. The forecast may bring its own.
 
     ``position`` is 0 on each series' last real row, whose date is the ``cutover_date``.
     """
     real = history.selectExpr(*by, "1 - recency AS position", "order_date AS timeline_date", "'history' AS kind", value)
-    future = forecast.selectExpr(*by, "step", "forecast_date", "'forecast'", "forecast")
+    kind = "kind" if "kind" in forecast.columns else "'forecast'"
+    future = forecast.selectExpr(*by, "step", "forecast_date", kind, "forecast")
     last_real_date = F.max(F.when(F.col("position") == 0, F.col("timeline_date")))
     return real.union(future).withColumn("cutover_date", last_real_date.over(Window.partitionBy(*by)))

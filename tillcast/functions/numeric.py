@@ -4,9 +4,12 @@ from collections.abc import Iterable
 from functools import reduce
 from operator import add
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
+# Doubles hold every whole number up to this one.
+EXACT_CENTS = 2**53
+
 
 def total_of(terms: Iterable[Column]) -> Column:
     """Add columns from left to right."""
@@ -18,14 +21,20 @@ def clip(value: Column, lower: Column, upper: Column) -> Column:
     return F.least(F.greatest(value, lower), upper)
 
 
-def leading_order(label: Column, total: Column) -> Column:
-    """A sort key that puts the largest total first and, among equal totals, the smallest label.
+def money_sum(amount: Column, window: WindowSpec | None = None) -> Column:
+    """Aggregate: a sum whose value does not depend on the order of its terms, so that a tie stays a tie.
 
-    The last bits of a floating-point sum depend on the order of its terms. Comparing 13 significant
-    digits keeps a tie a tie however the rows were partitioned.
+    Whole cents are added up as whole numbers, which doubles do exactly. Only fractions of a cent, and
+    amounts or totals too large for a double to tell their cents, are subject to rounding.
     """
-    settled = F.format_string("%.12e", total).cast("double")
-    return F.struct((-settled).alias("descending_total"), label.alias("label"))
+    cents = F.when(F.abs(amount) < EXACT_CENTS / 100, F.rint(amount * 100)).otherwise(0.0)
+    whole, rest = F.sum(cents), F.sum(amount - cents / 100)
+    return whole / 100 + rest if window is None else whole.over(window) / 100 + rest.over(window)
+
+
+def leading_order(label: Column, total: Column) -> Column:
+    """A sort key that puts the largest `money_sum` first and, among equal ones, the smallest label."""
+    return F.struct((-total).alias("descending_total"), label.alias("label"))
 
 
 def leader(label: Column, total: Column) -> Column:

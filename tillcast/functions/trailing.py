@@ -3,19 +3,43 @@
 The aggregates expect a ``recency`` column that is 1 on the last row of each group and counts backwards.
 """
 
+import math
+import sys
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillcast.columns import LAGS, ROLLING_MEANS, ROLLING_STD_ROWS
+from tillcast.columns import LAGS, ROLLING_MEANS, ROLLING_STD_ROWS, WARMUP_ROWS
 from tillcast.functions.arrays import array_mean, array_std, bind, last_n, record
 
 EWM_SPAN = 7
 EWM_ALPHA = 2 / (EWM_SPAN + 1)
 EWM_DECAY = 1 - EWM_ALPHA
 
-# All rows further back than this weigh 0.75 ** 256 = 1e-32 together in an exponentially weighted mean,
-# sixteen digits below what a double resolves. No feature looks back further.
-MEMORY_ROWS = 256
+# The precision of a double, and a margin for rounding.
+SIGNIFICANT_BITS = 53 + 11
+
+
+def memory_rows(smallest: float | None, largest: float | None) -> int:
+    """How far back a value can still change any bit of a feature, if all values lie between these two.
+
+    A smoothed mean is at least the smallest value, and all values more than n rows back together add at
+    most ``largest * EWM_DECAY ** n`` to it. For ordinary amounts that comes to about 200 rows.
+    """
+    if not largest:
+        return WARMUP_ROWS
+    spread_bits = math.log2(min(largest, sys.float_info.max)) - math.log2(smallest or math.ulp(0.0))
+    return math.ceil((spread_bits + SIGNIFICANT_BITS) / -math.log2(EWM_DECAY))
+
+
+# The memory that suffices whatever values are yet to come: about 5,200 rows.
+LONGEST_MEMORY = memory_rows(0.0, math.inf)
+
+
+def decayed(value: Column, rows: Column) -> Column:
+    """A value shrunk by ``EWM_DECAY`` for each of ``rows`` rows. One factor alone could underflow too early."""
+    quarter = F.pow(F.lit(EWM_DECAY), rows / 4)
+    return value * quarter * quarter * quarter * quarter
 
 
 def last_values(value: Column, count: int) -> Column:
@@ -26,13 +50,13 @@ def last_values(value: Column, count: int) -> Column:
 
 
 def decayed_sum(value: Column) -> Column:
-    """Aggregate: the sum of the values, each shrunk by ``EWM_DECAY`` for every row that follows it."""
-    return F.sum(value * F.pow(F.lit(EWM_DECAY), F.col("recency") - 1))
+    """Aggregate: the values' share of a smoothed mean. Each weighs ``EWM_ALPHA``, decayed by the rows after it."""
+    return F.sum(decayed(value * EWM_ALPHA, F.col("recency") - 1))
 
 
 def extend_decayed_sum(total: Column, values: Column) -> Column:
     """What a `decayed_sum` becomes when an array of further values follows."""
-    return F.aggregate(values, total, lambda so_far, value: so_far * EWM_DECAY + value)
+    return F.aggregate(values, total, lambda so_far, value: so_far * EWM_DECAY + value * EWM_ALPHA)
 
 
 def trailing_features(values: Column, missing_lag: Column, population_std: bool) -> dict[str, Column]:

@@ -1,9 +1,10 @@
 """The rows that models learn from, and their chronological split into training and test rows."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,11 +12,11 @@ from pyspark.sql import functions as F
 from tillcast.columns import LABEL_COLUMNS, NUMERIC_INPUTS, WARMUP_ROWS
 from tillcast.errors import EmptySplitError
 from tillcast.functions.arrays import record
-from tillcast.models.layout import FeatureLayout, indicator_name
+from tillcast.models.layout import FeatureLayout, indicator_name, measure_labels
 from tillcast.operators.features import daily_features, with_features
 from tillcast.operators.ordering import first_ids, number_rows
 from tillcast.operators.revenue import daily_revenue
-from tillcast.sources.scratch import checkpoint
+from tillcast.sources.scratch import store
 
 log = logging.getLogger(__name__)
 
@@ -23,21 +24,30 @@ log = logging.getLogger(__name__)
 SPLIT_DATE = date(2022, 6, 1)
 
 
-def model_rows(lines: DataFrame) -> DataFrame:
+def model_rows(lines: DataFrame, include_current: bool = True) -> DataFrame:
     """The lines that have every model input: those past the warm-up whose quantity is known."""
-    return with_features(lines).where(F.isnotnull("qty"))
+    return with_features(lines, include_current).where(F.isnotnull("qty"))
+
+
+def _is_model_line(lines: DataFrame) -> Column:
+    """Whether a line is among the `model_rows`, without computing any feature."""
+    if "seq" in lines.columns:
+        return F.isnotnull("qty")
+    return F.isnotnull("qty") & ~F.col("line_id").isin(first_ids(lines, WARMUP_ROWS, "line_id"))
 
 
 def _model_lines(lines: DataFrame) -> DataFrame:
-    """The same lines as `model_rows`, without computing their features."""
-    if "seq" not in lines.columns:
-        lines = lines.where(~F.col("line_id").isin(first_ids(lines, WARMUP_ROWS, "line_id")))
-    return lines.where(F.isnotnull("qty"))
+    return lines.where(_is_model_line(lines))
+
+
+def _numeric_inputs(rows: DataFrame) -> list[str]:
+    """The numeric inputs that a prepared table has, or that a plain history will get."""
+    return [name for name in NUMERIC_INPUTS if name in rows.columns or "seq" not in rows.columns]
 
 
 def line_layout(lines: DataFrame) -> FeatureLayout:
     """The input layout of the `model_rows`. Labels that occur only in test rows get a slot too."""
-    return FeatureLayout.fit(_model_lines(lines), None if "seq" in lines.columns else NUMERIC_INPUTS)
+    return FeatureLayout.fit(_model_lines(lines), _numeric_inputs(lines))
 
 
 def is_training(split_date: date) -> Column:
@@ -94,12 +104,13 @@ def input_usage(rows: DataFrame, layout: FeatureLayout, split_date: date = SPLIT
 
 @dataclass(frozen=True)
 class Dataset:
-    """Model rows that are computed, split and checked, ready for any number of fits.
+    """Model rows that are split and checked, ready for any number of fits.
 
-    ``checksum`` stands for the content of the training rows, whatever their order.
+    ``checksum`` stands for all that the training rows are made from, whatever its order. The features are
+    computed and stored on first use, so finding that a stored model still fits takes just a scan.
     """
 
-    rows: DataFrame
+    stored_rows: Callable[[], DataFrame]
     layout: FeatureLayout
     target: str
     keys: Sequence[str]
@@ -109,25 +120,24 @@ class Dataset:
     checksum: int
 
     @classmethod
-    def build(cls, rows: DataFrame, target: str, keys: Sequence[str], split_date: date) -> "Dataset":
-        """Split rows that are unique by ``keys``. Fails if either side is empty."""
-        rows = checkpoint(rows)
-        inputs = [name for name in (*NUMERIC_INPUTS, *LABEL_COLUMNS) if name in rows.columns]
-        # The hash passes over nulls, so it is told where they are.
-        content = F.when(is_training(split_date), F.xxhash64(*keys, target, *inputs, *map(F.isnull, inputs)))
-        train_rows, test_rows, checksum = rows.agg(*_side_sizes(split_date), F.bit_xor(content)).first()
-        _require_both_sides(train_rows, test_rows, split_date)
-        return cls(rows, FeatureLayout.fit(rows), target, keys, split_date, train_rows, test_rows, checksum)
-
-    @classmethod
-    def of_lines(cls, lines: DataFrame, split_date: date = SPLIT_DATE) -> "Dataset":
-        """For predicting the amount of an order line."""
-        return cls.build(model_rows(lines).drop("status"), "amount", ["line_id"], split_date)
+    def of_lines(cls, lines: DataFrame, split_date: date = SPLIT_DATE, include_current: bool = True) -> "Dataset":
+        """For predicting the amount of an order line from its `line_features`. Fails if either side is empty."""
+        facts = _survey(lines, _is_model_line(lines), _numeric_inputs(lines), "amount", ["line_id"], split_date)
+        facts["checksum"] += include_current
+        return cls(cache(lambda: store(model_rows(lines, include_current).drop("status"), "model-rows")), **facts)
 
     @classmethod
     def of_category_days(cls, sales: DataFrame, split_date: date = SPLIT_DATE) -> "Dataset":
-        """For predicting a category's revenue on a day."""
-        return cls.build(category_day_rows(sales), "revenue", ["category", "order_date"], split_date)
+        """For predicting a category's revenue on a day. Fails if either side is empty."""
+        days = store(category_day_rows(sales), "model-rows")
+        numeric = [name for name in NUMERIC_INPUTS if name in days.columns]
+        facts = _survey(days, F.lit(True), numeric, "revenue", ["category", "order_date"], split_date)
+        return cls(lambda: days, **facts)
+
+    @property
+    def rows(self) -> DataFrame:
+        """The rows of both sides with all their features."""
+        return self.stored_rows()
 
     @property
     def train(self) -> DataFrame:
@@ -140,6 +150,24 @@ class Dataset:
         return self.rows.where(~is_training(self.split_date))
 
 
+def _survey(
+    source: DataFrame, usable: Column, numeric: Sequence[str], target: str, keys: Sequence[str], split_date: date
+) -> dict:
+    """All fields of a `Dataset` but its rows, from one pass over the rows that these are made from."""
+    inputs = [name for name in (*NUMERIC_INPUTS, *LABEL_COLUMNS) if name in source.columns]
+    # The hash passes over nulls, so it is told where they are.
+    content = F.xxhash64(*keys, "order_date", target, *inputs, *map(F.isnull, inputs))
+    training = is_training(split_date)
+    terms = {
+        "train_rows": (usable & training).cast("long"),
+        "test_rows": (usable & ~training).cast("long"),
+        "checksum": F.when(training, content.cast("decimal(20)")),
+    }
+    indicators, totals = measure_labels(source, usable, terms)
+    _require_both_sides(totals["train_rows"], totals["test_rows"], split_date)
+    return dict(layout=FeatureLayout(numeric, indicators), target=target, keys=keys, split_date=split_date, **totals)
+
+
 def category_day_rows(sales: DataFrame) -> DataFrame:
     """Each category's daily revenue, with the features that were known the day before."""
     return daily_features(daily_revenue(sales.where(F.isnotnull("category")), ["category"]), ["category"])

@@ -1,20 +1,21 @@
-"""Models held as rows of a table and scored by a column expression.
+"""Saved linear models, held as rows of a table and scored by a column expression.
 
 An expression can run where ``Model.transform`` cannot: inside the fold of a forecast, and with a
 different model for every row.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.columns import LABEL_COLUMNS, NUMERIC_INPUTS
+from tillcast.errors import InputError
 from tillcast.functions.arrays import record
 from tillcast.functions.numeric import total_of
 from tillcast.models.store import FittedModel
-from tillcast.operators.movement import collect_at_most
+from tillcast.operators.movement import broadcast_if_small, collect_at_most, table_bytes
 from tillcast.sources.tables import MODEL_WEIGHTS
 
 # The saved linear model that is in production use.
@@ -25,20 +26,18 @@ MAX_MODELS = 10_000
 
 @dataclass(frozen=True)
 class ModelTable:
-    """One row per ``model_name`` with its parameters in ``model``, and the formula that applies them."""
+    """The ``names`` of some models, and one row per ``model_name`` with its weights in ``model``."""
 
     rows: DataFrame
-    formula: Callable[[Column, Column], Column]
+    names: Sequence[str]
 
-    def names(self) -> list[str]:
-        """The names of all models."""
-        return sorted(name for (name,) in collect_at_most(self.rows.select("model_name"), MAX_MODELS, "models"))
+    def require(self, name: str) -> None:
+        """Fail unless there is a model of this name. An unknown one would score 0 everywhere."""
+        if name not in self.names:
+            raise InputError(f"there is no saved model {name!r}; choose from {', '.join(self.names)}")
 
     def attach(self, frame: DataFrame) -> DataFrame:
-        """Add the ``model`` that each row's ``model_name`` names; it is null if there is none.
-
-        Spark broadcasts the models if they are below its size threshold, and otherwise shuffles.
-        """
+        """Add the ``model`` that each row's ``model_name`` names; it is null if there is none."""
         return frame.join(self.rows, "model_name", "left")
 
     def attach_each(self, frame: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -47,7 +46,7 @@ class ModelTable:
 
     def predict(self, inputs: Column | None = None) -> Column:
         """The attached model's value for a struct of inputs, by default the row's own columns."""
-        return self.formula(F.col("model"), F.struct(*NUMERIC_INPUTS, *LABEL_COLUMNS) if inputs is None else inputs)
+        return _linear_score(F.col("model"), F.struct(*NUMERIC_INPUTS, *LABEL_COLUMNS) if inputs is None else inputs)
 
 
 def linear_models(weights: DataFrame) -> ModelTable:
@@ -67,12 +66,14 @@ def linear_models(weights: DataFrame) -> ModelTable:
         **{name: F.max(F.when(feature == name, weight)) for name in ("intercept", *NUMERIC_INPUTS)},
         **{column: weights_by_label(column) for column in LABEL_COLUMNS},
     )
-    return ModelTable(weights.groupBy("model_name").agg(model.alias("model")), _linear_score)
+    by_model = weights.where(F.isnotnull("model_name")).groupBy("model_name")
+    sizes = dict(collect_at_most(by_model.agg(table_bytes(weights)), MAX_MODELS, "models"))
+    return ModelTable(broadcast_if_small(by_model.agg(model.alias("model")), sum(sizes.values())), sorted(sizes))
 
 
 def weights_of(spark: SparkSession, model: FittedModel) -> DataFrame:
     """A fitted linear regression as rows for `linear_models`, so that it can serve as a saved model."""
-    (regressor,) = model.load_regressors(spark)
+    regressor = model.regressor
     weights = {"intercept": regressor.intercept, **dict(zip(model.layout.names, regressor.coefficients))}
     rows = [(model.name, feature, float(weight)) for feature, weight in weights.items()]
     return spark.createDataFrame(rows, MODEL_WEIGHTS.ddl)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.columns import LABEL_COLUMNS, NUMERIC_INPUTS
+from tillcast.functions.arrays import record
 from tillcast.functions.numeric import total_of
 from tillcast.operators.movement import collect_at_most
 from tillcast.sources.files import Journal
@@ -21,6 +22,24 @@ def indicator_name(column: str, label: Column | str) -> Column:
     return F.concat(F.lit(f"{column}_"), label)
 
 
+def measure_labels(
+    rows: DataFrame, usable: Column, terms: Mapping[str, Column]
+) -> tuple[dict[str, list[str]], dict[str, int]]:
+    """In one pass: the sorted indicators of each label column in the ``usable`` rows, and each term's sum over all."""
+    columns = [name for name in LABEL_COLUMNS if name in rows.columns]
+    combinations = rows.groupBy(*(F.when(usable, F.col(name)).alias(name) for name in columns)).agg(
+        *(F.sum(term).alias(name) for name, term in terms.items())
+    )
+    # Every combination also counts towards an entry without a column, which therefore holds the totals.
+    entries = [record(column=F.lit(name), indicator=indicator_name(name, name)) for name in columns]
+    overall = record(column=F.lit(None), indicator=F.lit(""))
+    per_label = combinations.select(F.inline(F.array(overall, *entries)), *terms).dropna(subset="indicator")
+    sums = per_label.groupBy("column", "indicator").agg(*(F.sum(name).alias(name) for name in terms))
+    found = collect_at_most(sums, MAX_INDICATORS, "distinct labels in a model's inputs")
+    indicators = {name: sorted(row.indicator for row in found if row.column == name) for name in columns}
+    return indicators, {name: sum(int(row[name] or 0) for row in found if row.column is None) for name in terms}
+
+
 @dataclass(frozen=True)
 class FeatureLayout:
     """Numeric inputs first, then for each label column a sorted block of 0/1 indicators.
@@ -35,15 +54,8 @@ class FeatureLayout:
     @classmethod
     def fit(cls, rows: DataFrame, numeric: Sequence[str] | None = None) -> "FeatureLayout":
         """Give every label in ``rows`` an indicator. ``numeric`` defaults to the inputs that the rows have."""
-        columns = [name for name in LABEL_COLUMNS if name in rows.columns]
-        combinations = rows.select(*columns).distinct()
-        named = combinations.select(*(indicator_name(name, name).alias(name) for name in columns))
-        distinct = named.unpivot([], columns, "column", "indicator").dropna().distinct()
-        found = sorted(collect_at_most(distinct, MAX_INDICATORS, "distinct labels in a model's inputs"))
-        return cls(
-            list(numeric or (name for name in NUMERIC_INPUTS if name in rows.columns)),
-            {name: [row.indicator for row in found if row.column == name] for name in columns},
-        )
+        indicators, _ = measure_labels(rows, F.lit(True), {"rows": F.lit(1)})
+        return cls(list(numeric or (name for name in NUMERIC_INPUTS if name in rows.columns)), indicators)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Keep the layout, so that another job can encode its rows alike."""
@@ -96,12 +108,3 @@ class FeatureLayout:
         nonzero = [*(value != 0 for value in self._numbers(rows)), *(F.isnotnull(name) for name in slots)]
         counts = {"nonzero_inputs": total_of(flag.cast("int") for flag in nonzero), "width": F.lit(start)}
         return indexed.withColumns(slots).withColumns(counts).drop(*places.values())
-
-    def as_array(self, inputs: Column) -> Column:
-        """The values of `encode` as a plain array, from a struct that has a field for every input column."""
-        active = F.array(*(indicator_name(column, inputs[column]) for column in self.indicators))
-        indicators = F.lit(self.names[len(self.numeric) :]).cast("array<string>")
-        return F.concat(
-            F.array(*(F.coalesce(inputs[name], F.lit(0.0)) for name in self.numeric)),
-            F.transform(indicators, lambda name: F.when(F.array_contains(active, name), 1.0).otherwise(0.0)),
-        )

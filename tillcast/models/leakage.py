@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from tillcast.columns import LABEL_COLUMNS
 from tillcast.models.dataset import SPLIT_DATE, Dataset, is_training
-from tillcast.models.training import DEFAULT_SETTINGS, LINEAR, design_matrix
-from tillcast.operators.features import line_features
+from tillcast.models.training import fit_least_squares
 from tillcast.session import run_together
 
 # Whether each variant's rolling and smoothed features include the line's own amount.
@@ -18,13 +17,13 @@ VARIANTS = {"with_current": True, "leak_free": False}
 
 def compare_leakage(lines: DataFrame, split_date: date = SPLIT_DATE) -> DataFrame:
     """Training and test error of the linear model under each variant of the sequence features."""
-    fits = {variant: partial(_errors, lines, variant, split_date) for variant in VARIANTS}
+    fits = {variant: partial(_errors, lines.drop("seq"), variant, split_date) for variant in VARIANTS}
     return reduce(DataFrame.unionByName, run_together(lines.sparkSession, fits).values())
 
 
 def _errors(lines: DataFrame, variant: str, split_date: date) -> DataFrame:
-    data = Dataset.of_lines(line_features(lines, include_current=VARIANTS[variant]), split_date)
-    model = DEFAULT_SETTINGS.estimator(LINEAR).fit(design_matrix(data))
+    data = Dataset.of_lines(lines, split_date, include_current=VARIANTS[variant])
+    model = fit_least_squares(data)
     scored = model.transform(data.layout.encode(data.rows.where(_labels_occur_in_training(data))))
     squared_error = F.pow(F.col("amount") - F.col("prediction"), 2)
     sides = {"train": is_training(split_date), "test": ~is_training(split_date)}

@@ -1,53 +1,40 @@
 """Fitted models, kept together with the input layout they need for scoring."""
 
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from dataclasses import asdict, dataclass, field
-from functools import partial
 from threading import Lock
 
 from pyspark.ml import Model, regression
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillcast.functions.numeric import total_of
 from tillcast.models.layout import FeatureLayout
-from tillcast.session import run_together
 from tillcast.sources.files import Journal
 
 
 @dataclass
 class FittedModel:
-    """A stored model: the mean of one or more MLlib regressors of one ``kind``, each in a folder of ``parts``.
-
-    ``fingerprint`` stands for the training rows and settings. ``depth`` and ``tree_weights`` describe the
-    trees of each part, if it has any. The regressors are read only when they have to score.
-    """
+    """A stored MLlib regressor of some ``kind``. ``fingerprint`` stands for its training rows and settings."""
 
     name: str
     kind: str
-    parts: list[str]
+    path: str
     layout: FeatureLayout
     fingerprint: str
-    depth: int
-    tree_weights: list[float]
-    regressors: list[Model] = field(default_factory=list, repr=False, compare=False)
+    loaded: Model | None = field(default=None, repr=False, compare=False)
     _loading: Lock = field(default_factory=Lock, repr=False, compare=False)
 
-    def load_regressors(self, spark: SparkSession) -> list[Model]:
-        """The MLlib models, read on first use."""
+    @property
+    def regressor(self) -> Model:
+        """The MLlib model, read on first use."""
         with self._loading:
-            if not self.regressors:
-                loads = {path: partial(getattr(regression, self.kind).load, path) for path in self.parts}
-                self.regressors = list(run_together(spark, loads).values())
-        return self.regressors
+            if self.loaded is None:
+                self.loaded = getattr(regression, self.kind).load(self.path)
+        return self.loaded
 
     def add_prediction(self, encoded: DataFrame, column: str) -> DataFrame:
         """Score rows that have their ``features`` vector already."""
-        votes = [f"_vote_{number}" for number in range(len(self.parts))]
-        for regressor, vote in zip(self.load_regressors(encoded.sparkSession), votes):
-            encoded = regressor.transform(encoded).withColumnRenamed("prediction", vote)
-        return encoded.withColumn(column, total_of(map(F.col, votes)) / len(votes)).drop(*votes)
+        return self.regressor.transform(encoded).withColumnRenamed("prediction", column)
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction``. Absent inputs and unknown labels count as 0."""
@@ -77,34 +64,29 @@ class ModelStore:
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._path = path
+        self._newest: dict[str, FittedModel] = {}
 
     def _versions(self, name: str) -> Journal:
         return Journal(self._spark, f"{self._path}/{name}/_versions")
 
-    def save(self, name: str, regressors: Sequence[Model], layout: FeatureLayout, fingerprint: str) -> FittedModel:
+    def save(self, name: str, regressor: Model, layout: FeatureLayout, fingerprint: str) -> FittedModel:
         """Store a model. It becomes visible only once it is complete."""
-        parts = {uuid.uuid4().hex: regressor for regressor in regressors}
-        saves = {part: partial(regressor.save, f"{self._path}/{name}/{part}") for part, regressor in parts.items()}
-        run_together(self._spark, saves)
-        first = regressors[0]
+        folder = uuid.uuid4().hex
+        regressor.save(f"{self._path}/{name}/{folder}")
         self._versions(name).append(
-            {
-                "kind": type(first).__name__,
-                "parts": list(parts),
-                "layout": asdict(layout),
-                "fingerprint": fingerprint,
-                "depth": first.getMaxDepth() if first.hasParam("maxDepth") else 0,
-                "tree_weights": list(getattr(first, "treeWeights", [])),
-            }
+            {"kind": type(regressor).__name__, "folder": folder, "layout": asdict(layout), "fingerprint": fingerprint}
         )
         saved = self.load(name)
-        saved.regressors = list(regressors)
+        saved.loaded = regressor
         return saved
 
     def load(self, name: str) -> FittedModel | None:
-        """The newest model of this name, or None."""
+        """The newest model of this name, or None. A store reads each version only once."""
         entry = self._versions(name).latest()
         if entry is None:
             return None
-        parts = [f"{self._path}/{name}/{part}" for part in entry.pop("parts")]
-        return FittedModel(name=name, parts=parts, layout=FeatureLayout(**entry.pop("layout")), **entry)
+        path = f"{self._path}/{name}/{entry['folder']}"
+        model = FittedModel(name, entry["kind"], path, FeatureLayout(**entry["layout"]), entry["fingerprint"])
+        if self._newest.get(name) != model:
+            self._newest[name] = model
+        return self._newest[name]

@@ -8,12 +8,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
-import numpy as np
 from pyspark.ml import Estimator, Model
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.errors import InputError
 from tillcast.models.dataset import Dataset
 from tillcast.models.store import FittedModel, ModelStore
 from tillcast.session import run_together
@@ -32,7 +32,8 @@ ENSEMBLES = (FOREST, BOOSTED)
 TASK_OVERHEAD_ROWS = 12_000
 MAX_ROWS_PER_TASK = 1_000_000
 
-MAX_FOREST_PARTS = 8
+# MLlib solves the normal equations for at most this many inputs.
+MAX_LINEAR_INPUTS = 4096
 
 
 @dataclass(frozen=True)
@@ -45,7 +46,7 @@ class ModelSettings:
     forest_trees: int = 200
     forest_depth: int = 12
     forest_leaf_rows: int = 5
-    boosting_trees: int = 300
+    boosting_rounds: int = 300
     boosting_depth: int = 6
     learning_rate: float = 0.05
     boosting_row_share: float = 0.8
@@ -55,7 +56,7 @@ class ModelSettings:
         """The MLlib estimator of one of ``ALL_MODELS``."""
         if name == LINEAR:
             # Full blocks of indicators are collinear. A trace of ridge picks one of the equal fits.
-            return LinearRegression(regParam=1e-6)
+            return LinearRegression(solver="normal", regParam=1e-6)
         if name == TREE:
             return DecisionTreeRegressor(
                 maxDepth=self.tree_depth, minInstancesPerNode=self.tree_leaf_rows, seed=self.seed
@@ -69,16 +70,17 @@ class ModelSettings:
                 seed=self.seed,
             )
         if name == BOOSTED:
-            # MLlib fits each tree to twice the residual, so half the step gives the stated rate.
+            # MLlib's first tree is the starting estimate and has full weight, so it does not count as a round.
+            # Later trees are fitted to twice the residual, so half the step gives the stated rate.
             return GBTRegressor(
-                maxIter=self.boosting_trees,
+                maxIter=self.boosting_rounds + 1,
                 maxDepth=self.boosting_depth,
                 stepSize=self.learning_rate / 2,
                 subsamplingRate=self.boosting_row_share,
                 featureSubsetStrategy=str(float(self.boosting_input_share)),
                 seed=self.seed,
             )
-        raise ValueError(f"unknown model {name!r}; choose from {', '.join(ALL_MODELS)}")
+        raise InputError(f"unknown model {name!r}; choose from {', '.join(ALL_MODELS)}")
 
 
 DEFAULT_SETTINGS = ModelSettings()
@@ -90,28 +92,27 @@ def design_matrix(data: Dataset) -> DataFrame:
 
 
 def _arrange_for_trees(data: Dataset) -> DataFrame:
-    """The design matrix, stored in evenly sized tasks and in an order that makes seeded draws repeatable."""
-    cores = data.rows.sparkSession.sparkContext.defaultParallelism
+    """The design matrix, stored in evenly sized tasks.
+
+    Seeded draws are made per task and in row order. Both follow from the rows alone, so the same rows
+    give the same trees on any cluster.
+    """
     needed = math.ceil(data.train_rows / MAX_ROWS_PER_TASK)
     worthwhile = math.ceil(math.sqrt(data.train_rows / TASK_OVERHEAD_ROWS))
-    tasks = design_matrix(data).repartition(max(needed, min(worthwhile, cores)), *data.keys)
+    tasks = design_matrix(data).repartition(max(needed, worthwhile), *data.keys)
     return checkpoint(tasks.sortWithinPartitions(*data.keys).drop(*data.keys))
 
 
-def _fit_parts(estimator: Estimator, matrix: DataFrame, rows: int) -> list[Model]:
-    """Fit an estimator, as several regressors to be averaged if that is faster.
-
-    The trees of a forest are independent, so equal shares of them can grow side by side, each from its
-    own seed. That fills the pauses between MLlib's stages, but every share caches the rows for itself.
-    """
-    if not isinstance(estimator, RandomForestRegressor):
-        return [estimator.fit(matrix)]
-    spark, trees = matrix.sparkSession, estimator.getNumTrees()
-    room = min(spark.sparkContext.defaultParallelism * MAX_ROWS_PER_TASK // rows, MAX_FOREST_PARTS)
-    parts = max((count for count in range(1, room + 1) if trees % count == 0), default=1)
-    seeds = np.random.SeedSequence(estimator.getSeed()).generate_state(parts).tolist()
-    shares = [type(estimator)(**_parameters(estimator) | {"numTrees": trees // parts, "seed": seed}) for seed in seeds]
-    return list(run_together(spark, {share.uid: partial(share.fit, matrix) for share in shares}).values())
+def fit_least_squares(data: Dataset, settings: ModelSettings = DEFAULT_SETTINGS) -> Model:
+    """The linear model. Fails rather than return anything but the least-squares solution."""
+    inputs = len(data.layout.names)
+    if inputs > MAX_LINEAR_INPUTS:
+        raise InputError(f"{LINEAR} takes at most {MAX_LINEAR_INPUTS:,} inputs, not {inputs:,}; merge rare labels")
+    regressor = settings.estimator(LINEAR).fit(design_matrix(data))
+    # MLlib iterates only if rounding has made the normal equations singular.
+    if regressor.summary.totalIterations >= regressor.getMaxIter():
+        raise InputError(f"{LINEAR} found no least-squares solution; the inputs are too ill-conditioned")
+    return regressor
 
 
 def _parameters(estimator: Estimator) -> dict:
@@ -131,15 +132,15 @@ def train_models(
 ) -> dict[str, FittedModel]:
     """Fit the named models side by side on the training rows, and keep them in the store."""
     estimators = {name: settings.estimator(name) for name in names}
-    matrix = design_matrix(data) if set(names) == {LINEAR} else _arrange_for_trees(data)
+    matrix = None if set(names) == {LINEAR} else _arrange_for_trees(data)
 
     def fit(name: str) -> FittedModel:
         log.info("fitting %s to %s rows", name, f"{data.train_rows:,}")
         estimator = estimators[name]
-        regressors = _fit_parts(estimator, matrix, data.train_rows)
-        return store.save(name, regressors, data.layout, _fingerprint(data, estimator))
+        regressor = fit_least_squares(data, settings) if name == LINEAR else estimator.fit(matrix)
+        return store.save(name, regressor, data.layout, _fingerprint(data, estimator))
 
-    return run_together(matrix.sparkSession, {name: partial(fit, name) for name in names})
+    return run_together(data.rows.sparkSession, {name: partial(fit, name) for name in names})
 
 
 def load_or_train(
@@ -149,12 +150,9 @@ def load_or_train(
     settings: ModelSettings = DEFAULT_SETTINGS,
 ) -> dict[str, FittedModel]:
     """Reuse each stored model that was fitted to the same rows with the same settings; fit the others."""
+    wanted = {name: _fingerprint(data, settings.estimator(name)) for name in names}
     models = {name: store.load(name) for name in names}
-    stale = [
-        name
-        for name, model in models.items()
-        if model is None or model.fingerprint != _fingerprint(data, settings.estimator(name))
-    ]
+    stale = [name for name, model in models.items() if model is None or model.fingerprint != wanted[name]]
     for name in sorted(models.keys() - stale):
         log.info("reusing the stored %s", name)
     if stale:

@@ -19,11 +19,13 @@ class CleaningRules:
     """What makes a raw row a usable order line.
 
     The status pattern may match anywhere in the text, so by default ``Unshipped`` passes as well.
+    With ``approximate_fences``, a batch preparation estimates the quartiles in a single scan.
     """
 
     status_pattern: str = "(?i)shipped|delivered"
     fallback_date_formats: tuple[str, ...] = ()
     fence_multiplier: float = FENCE_MULTIPLIER
+    approximate_fences: bool = False
 
     def order_date(self) -> Column:
         """The raw date as a date, or null."""

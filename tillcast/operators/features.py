@@ -1,8 +1,8 @@
 """Calendar, lag, rolling and exponentially weighted features. Frames count rows, never days.
 
-A numbered sequence is cut into blocks of equal size. Each block gets a copy of the last
-``MEMORY_ROWS`` rows of the block before it, so ordinary windows per block give the same values as one
-window over the whole sequence would.
+A numbered sequence is cut into blocks of equal size. Each block gets a copy of all earlier rows that
+can still affect it, which the range of the values decides. So ordinary windows per block give the same
+values as one window over the whole sequence would.
 """
 
 from collections.abc import Sequence
@@ -20,25 +20,38 @@ from tillcast.columns import (
     WARMUP_ROWS,
 )
 from tillcast.functions.dates import calendar_features
-from tillcast.functions.trailing import EWM_ALPHA, EWM_DECAY, MEMORY_ROWS
+from tillcast.functions.trailing import EWM_ALPHA, EWM_DECAY, LONGEST_MEMORY, decayed, memory_rows
 from tillcast.operators.ordering import closing_days, number_rows
 
-# Small enough that the powers of EWM_DECAY across a block stay between 1e-144 and 1e144.
-BLOCK_ROWS = 2048
+# The powers of EWM_DECAY across a block stay between 1e-65 and 1e65. Amounts from 1 up are divided by
+# BAND_SCALE and smaller ones multiplied by it, so that no double overflows or underflows beside them.
+BLOCK_ROWS = 1024
+BAND_SCALE = 2.0**512
 
 _HOME_BLOCK = f"(seq - 1) div {BLOCK_ROWS}"
 
 
-def _into_blocks(numbered: DataFrame, by: Sequence[str]) -> tuple[DataFrame, WindowSpec]:
-    """Put rows into their blocks, each with the ``_decay`` between the middle of the block and itself."""
-    blocks = F.expr(f"sequence({_HOME_BLOCK}, (seq - 1 + {MEMORY_ROWS}) div {BLOCK_ROWS})")
-    from_middle = F.expr(f"seq - _block * {BLOCK_ROWS} - {(BLOCK_ROWS - MEMORY_ROWS) // 2}")
-    blocked = numbered.withColumn("_block", F.explode(blocks)).withColumn("_decay", F.pow(EWM_DECAY, from_middle))
+def sequence_memory(rows: DataFrame, value: str = "amount") -> int:
+    """The `memory_rows` of a column, from one scan of it."""
+    return memory_rows(*rows.agg(F.min(F.abs(value)), F.max(F.abs(value))).first())
+
+
+def _into_blocks(numbered: DataFrame, by: Sequence[str], memory: int) -> tuple[DataFrame, WindowSpec]:
+    """Put rows into their blocks. A copy counts as standing just before the block, and ``_early`` rows before that.
+
+    ``_decay`` is the decay between the middle of the block and where the row stands.
+    """
+    blocks = F.expr(f"sequence({_HOME_BLOCK}, (seq - 1 + {memory}) div {BLOCK_ROWS})")
+    place = F.expr(f"seq - _block * {BLOCK_ROWS}")
+    from_middle = F.greatest(place, F.lit(0)) - BLOCK_ROWS // 2
+    blocked = numbered.withColumn("_block", F.explode(blocks)).withColumns(
+        {"_early": F.greatest(-place, F.lit(0)), "_decay": F.pow(EWM_DECAY, from_middle)}
+    )
     return blocked, Window.partitionBy("_block", *by).orderBy("seq")
 
 
 def _drop_copies(blocked: DataFrame) -> DataFrame:
-    return blocked.where(f"_block = {_HOME_BLOCK}").drop("_block", "_decay")
+    return blocked.where(f"_block = {_HOME_BLOCK}").drop("_block", "_early", "_decay")
 
 
 def _decayed_sum(term: Column, window: WindowSpec, skip: int = 0) -> Column:
@@ -46,8 +59,15 @@ def _decayed_sum(term: Column, window: WindowSpec, skip: int = 0) -> Column:
 
     Dividing each term by its row's decay turns the recurrence into a plain running sum.
     """
-    running = F.sum(term / F.col("_decay")).over(window.rowsBetween(Window.unboundedPreceding, -skip))
-    return running * (F.col("_decay") / EWM_DECAY**skip)
+    early, decay = F.col("_early"), F.col("_decay")
+    term = F.when(early > 0, decayed(term, early)).otherwise(term)
+
+    def band(holds: Column, scale: float) -> Column:
+        scaled = F.when(holds, term * scale / decay).otherwise(0.0)
+        running = F.sum(scaled).over(window.rowsBetween(Window.unboundedPreceding, -skip))
+        return running * (decay / EWM_DECAY**skip) / scale
+
+    return band(F.abs(term) >= 1, 1 / BAND_SCALE) + band(F.abs(term) < 1, BAND_SCALE)
 
 
 def _smoothed(value: str, window: WindowSpec, skip: int = 0) -> Column:
@@ -66,14 +86,16 @@ def add_sequence_features(
     value: str = "amount",
     include_current: bool = True,
     population_std: bool = False,
+    memory: int | None = None,
 ) -> DataFrame:
     """Add the seven sequence features to rows that ``seq`` numbers without gaps within ``by``.
 
     A feature is null until it has all its rows. With ``include_current``, the rolling and smoothed
     features contain the row's own value, which flatters any model that predicts that value.
+    ``memory`` is the `sequence_memory` of the values, which is measured if it is not given.
     """
     skip = 0 if include_current else 1
-    blocked, window = _into_blocks(numbered, by)
+    blocked, window = _into_blocks(numbered, by, memory or sequence_memory(numbered, value))
 
     def rolling(statistic: Column, rows: int) -> Column:
         return F.when(F.col("seq") >= rows + skip, statistic.over(window.rowsBetween(1 - rows - skip, -skip)))
@@ -96,9 +118,8 @@ def add_smoothed_values(numbered: DataFrame, by: Sequence[str] = (), value: str
     ``ewm_unadjusted`` is the recurrence that starts at the first value. ``ewm_adjusted`` divides by the
     weights seen so far, so the first value gets no extra weight.
     """
-    blocked, window = _into_blocks(numbered, by)
-    weights = (1 - F.pow(EWM_DECAY, "seq")) / EWM_ALPHA
-    adjusted = _decayed_sum(F.col(value), window) / weights
+    blocked, window = _into_blocks(numbered, by, sequence_memory(numbered, value))
+    adjusted = _decayed_sum(F.col(value) * EWM_ALPHA, window) / (1 - F.pow(EWM_DECAY, "seq"))
     return _drop_copies(blocked.withColumns({"ewm_unadjusted": _smoothed(value, window), "ewm_adjusted": adjusted}))
 
 
@@ -107,15 +128,18 @@ def drop_warmup(numbered: DataFrame) -> DataFrame:
     return numbered.where(F.col("seq") > WARMUP_ROWS)
 
 
-def line_features(lines: DataFrame, tie_break: str = "line_id", include_current: bool = True) -> DataFrame:
+def line_features(
+    lines: DataFrame, tie_break: str = "line_id", include_current: bool = True, memory: int | None = None
+) -> DataFrame:
     """Order lines as one sequence, with ``seq`` and all thirteen features, less the warm-up rows."""
-    featured = add_sequence_features(number_rows(lines, tie_break), include_current=include_current)
+    memory = memory or sequence_memory(lines)
+    featured = add_sequence_features(number_rows(lines, tie_break), include_current=include_current, memory=memory)
     return add_calendar_features(drop_warmup(featured))
 
 
-def with_features(lines: DataFrame) -> DataFrame:
+def with_features(lines: DataFrame, include_current: bool = True) -> DataFrame:
     """A prepared table as it is, or the `line_features` of a plain order history."""
-    return lines if "seq" in lines.columns else line_features(lines)
+    return lines if "seq" in lines.columns else line_features(lines, include_current=include_current)
 
 
 def features_since(lines: DataFrame, first_day: date) -> DataFrame:
@@ -125,13 +149,16 @@ def features_since(lines: DataFrame, first_day: date) -> DataFrame:
     """
     order_date = F.col("order_date")
     earlier_days = lines.where(order_date < first_day).groupBy(order_date).agg(F.count("*").alias("orders"))
-    lead_in_start = closing_days(earlier_days, MEMORY_ROWS, by=()).agg(F.min(order_date)).first()[0]
+    lead_in_start = closing_days(earlier_days, sequence_memory(lines), by=()).agg(F.min(order_date)).first()[0]
     return with_features(lines.where(order_date >= (lead_in_start or first_day))).where(order_date >= first_day)
 
 
 def daily_features(daily: DataFrame, by: Sequence[str]) -> DataFrame:
     """Features of each group's daily ``revenue`` from earlier days only, as the daily forecast sees them."""
     numbered = daily.withColumn("seq", F.row_number().over(Window.partitionBy(*by).orderBy("order_date")))
-    featured = add_sequence_features(numbered, by, "revenue", include_current=False, population_std=True)
+    # The calendar keeps these sequences short, so measuring their memory would save nothing.
+    featured = add_sequence_features(
+        numbered, by, "revenue", include_current=False, population_std=True, memory=LONGEST_MEMORY
+    )
     complete = add_calendar_features(drop_warmup(featured))
     return complete.select(*by, "order_date", "revenue", *CALENDAR_FEATURES, *SEQUENCE_FEATURES)

@@ -18,6 +18,11 @@ def table_bytes(frame: DataFrame) -> Column:
     return F.coalesce(F.sum(F.octet_length(F.to_json(F.struct(*frame.columns)))), F.lit(0))
 
 
+def is_small(size_bytes: int) -> bool:
+    """Whether a table of this size may be broadcast."""
+    return size_bytes <= MAX_BROADCAST_BYTES
+
+
 def broadcast_if_small(frame: DataFrame, size_bytes: int | None = None) -> DataFrame:
     """Mark a join side for broadcast if it is small enough; a larger one takes a shuffled join.
 
@@ -25,7 +30,7 @@ def broadcast_if_small(frame: DataFrame, size_bytes: int | None = None) -> DataF
     """
     if size_bytes is None:
         size_bytes = frame.agg(table_bytes(frame)).first()[0]
-    return F.broadcast(frame) if size_bytes <= MAX_BROADCAST_BYTES else frame
+    return F.broadcast(frame) if is_small(size_bytes) else frame
 
 
 def collect_at_most(frame: DataFrame, limit: int, what: str) -> list[Row]:

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions.dates import is_weekend, year_month, year_quarter
-from tillcast.functions.numeric import leader, leading_order
-from tillcast.operators.totals import daily_totals, label_totals, totals_by
+from tillcast.functions.numeric import leader, leading_order, money_sum
+from tillcast.operators.totals import label_totals, totals_by
 
 DAY_NAMES = ["Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun"]
 MOVING_AVERAGE_DAYS = 7
@@ -89,7 +89,7 @@ def category_month_matrix(
         monthly_revenue(sales, [*by, "category"])
         .groupBy(*by, "category")
         .agg(
-            F.sum("revenue").alias("revenue"),
+            money_sum(F.col("revenue")).alias("revenue"),
             F.map_from_entries(F.collect_list(F.struct("year_month", "revenue"))).alias("by_month"),
         )
     )
@@ -137,15 +137,17 @@ def sales_kpis(sales: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def daily_profile(sales: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per date: revenue, mean quantity, and the category and the state on most lines."""
-    keys = ["order_date", *by]
-    days = daily_totals(sales).repartition(*keys)
-    for label in LEADERS:
+    keys, contested = ["order_date", *by], [label for label in LEADERS if label not in by]
+    days = totals_by(sales, [*keys, *contested])
+    if contested:
+        days = days.repartition(*keys)
+    for label in contested:
         lines = F.sum("orders").over(Window.partitionBy(*keys, label))
         days = days.withColumn(f"_{label}", F.when(F.isnotnull(label), F.struct(-lines, label)))
     return days.groupBy(*keys).agg(
-        F.sum("revenue").alias("revenue"),
+        money_sum(F.col("revenue")).alias("revenue"),
         F.try_divide(F.sum("units"), F.sum("orders_with_qty")).alias("qty"),
-        *(F.min(f"_{label}")[label].alias(label) for label in LEADERS),
+        *(F.min(f"_{label}")[label].alias(label) for label in contested),
         F.weekday("order_date").alias("day_of_week"),
         F.month("order_date").alias("month"),
     )

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.columns import LABEL_COLUMNS
+from tillcast.functions.numeric import money_sum
 
 DAILY_KEYS = ("order_date", *LABEL_COLUMNS)
 MEASURES = ("revenue", "orders", "units", "orders_with_qty")
@@ -32,7 +33,8 @@ def _measures_in(totals: DataFrame) -> list[str]:
 def totals_by(sales: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add up every measure per key. Null is a key like any other."""
     totals = as_totals(sales)
-    return totals.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in _measures_in(totals)))
+    counts = (F.sum(name).alias(name) for name in _measures_in(totals) if name != "revenue")
+    return totals.groupBy(*keys).agg(money_sum(F.col("revenue")).alias("revenue"), *counts)
 
 
 def daily_totals(sales: DataFrame) -> DataFrame:

@@ -20,6 +20,8 @@ def forecast_series(
     options: ForecastOptions = WITHOUT_JITTER,
 ) -> DataFrame:
     """Write the forecast for each combination of ``dimensions``, and overall, in place of any earlier one."""
-    forecast = blended_forecast(series_days(sales, dimensions), linear_models(weights), [model_name], options)
+    models = linear_models(weights)
+    models.require(model_name)
+    forecast = blended_forecast(series_days(sales, dimensions), models, [model_name], options)
     published = forecast.select("series", "step", "forecast_date", "base", "signal", "forecast")
     return write_table(name_series(published, dimensions), output_path)

@@ -3,24 +3,28 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillcast.sources.export_files import ExportFiles
 from tillcast.sources.export_folder import read_export_files
-from tillcast.sources.tables import write_tables
+from tillcast.sources.tables import write_table, write_tables
 
 log = logging.getLogger(__name__)
 
 
 def ingest(files: ExportFiles, output_dir: str) -> DataFrame:
-    """Write the tables ``records`` and ``set_aside``, and return the stored records.
+    """Write the tables ``records``, ``set_aside`` and ``load_log``, and return the stored records.
 
-    Both tables are replaced, so running the job again adds nothing twice.
+    The log has one row per file, empty ones included. All tables are replaced, so running the job again
+    adds nothing twice.
     """
-    tables = {"records": files.records, "set_aside": files.set_aside()}
-    stored = write_tables(files.records.sparkSession, tables, output_dir)
+    records = write_table(files.records, f"{output_dir}/records")
+    counts = records.groupBy("file_id").agg(F.count("*").alias("records"))
+    tables = {"load_log": files.checks.join(counts, "file_id", "left").fillna(0), "set_aside": files.set_aside()}
+    stored = write_tables(records.sparkSession, tables, output_dir)
     if failing := stored["set_aside"].count():
         log.warning("%d files lack required columns; they are listed in %s/set_aside", failing, output_dir)
-    return stored["records"]
+    return records
 
 
 def run(spark: SparkSession, input_path: str, output_dir: str) -> DataFrame:

@@ -48,6 +48,12 @@ def prepare(
     return Prepared(read_as_written(spark, output_dir), done["funnel"], done["summary"])
 
 
-def run(spark: SparkSession, input_path: str, output_dir: str, quarantine_dir: str | None = None) -> Prepared:
+def run(
+    spark: SparkSession,
+    input_path: str,
+    output_dir: str,
+    rules: CleaningRules = DEFAULT_RULES,
+    quarantine_dir: str | None = None,
+) -> Prepared:
     """`prepare` an export that is stored as a Parquet table or as CSV with a header."""
-    return prepare(read_export(spark, input_path), output_dir, quarantine_dir=quarantine_dir)
+    return prepare(read_export(spark, input_path), output_dir, rules, quarantine_dir)

@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Callable
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
 
@@ -12,6 +12,7 @@ from tillcast.errors import InputError
 from tillcast.models.dataset import SPLIT_DATE
 from tillcast.models.store import ModelStore
 from tillcast.models.training import DEFAULT_SETTINGS, ModelSettings
+from tillcast.operators.cleaning import DEFAULT_RULES, CleaningRules
 from tillcast.plans import analysis, dashboard, ingest, modelling, prepare
 from tillcast.plans.summary import control_totals
 from tillcast.sources.export_files import ExportFiles, as_export
@@ -50,6 +51,7 @@ class Refresh:
     output_dir: str
     split_date: date = SPLIT_DATE
     settings: ModelSettings = DEFAULT_SETTINGS
+    rules: CleaningRules = DEFAULT_RULES
 
     def run(self) -> DataFrame:
         """Run the unfinished stages, stopping at the first failure, and return the control totals."""
@@ -62,11 +64,12 @@ class Refresh:
             "publish": self._publish,
         }
         progress = Journal(self.spark, self._path("_progress"))
-        choices = {"split_date": self.split_date.isoformat(), **asdict(self.settings)}
+        choices = {"prepare": repr(self.rules), "train": f"{self.split_date}, {self.settings}"}
         so_far = progress.latest() or {"choices": choices, "finished": []}
-        if so_far["choices"] != choices and "train" in so_far["finished"]:
-            raise InputError(f"{self.output_dir} holds a run with another split date or other model settings")
         finished = so_far["finished"]
+        for name, chosen in choices.items():
+            if name in finished and so_far["choices"][name] != chosen:
+                raise InputError(f"{self.output_dir} holds a run whose stage {name} used {so_far['choices'][name]}")
         for name, stage in stages.items():
             if name in finished:
                 log.info("keeping finished stage %s", name)
@@ -88,7 +91,7 @@ class Refresh:
         """The stored prepared table, parsed once for all later stages."""
         return checkpoint(read_history(self.spark, self._path("prepared")))
 
-    @property
+    @cached_property
     def _store(self) -> ModelStore:
         return ModelStore(self.spark, self._path("models"))
 
@@ -96,7 +99,7 @@ class Refresh:
         ingest.ingest(self.read_files(), self._path("raw"))
 
     def _prepare(self) -> None:
-        prepare.prepare(as_export(self._read("raw/records")), self._path("prepared"))
+        prepare.prepare(as_export(self._read("raw/records")), self._path("prepared"), self.rules)
 
     def _analyze(self) -> None:
         analysis.analyze(self._lines, self._path("analysis"))

@@ -1,13 +1,15 @@
 """Stored tables that absorb new and late order lines without being rebuilt from scratch."""
 
-from collections.abc import Sequence
-from datetime import date, datetime
+from collections.abc import Collection, Mapping, Sequence
+from datetime import datetime
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.columns import FEATURE_DDL, LINE_COLUMNS, LINE_DDL, SEQUENCE_FEATURES, WARMUP_ROWS
-from tillcast.functions.trailing import MEMORY_ROWS
+from tillcast.columns import FEATURE_DDL, LINE_COLUMNS, LINE_DDL, PREPARED_COLUMNS, SEQUENCE_FEATURES, WARMUP_ROWS
+from tillcast.functions.dates import year_month
+from tillcast.functions.trailing import memory_rows
 from tillcast.operators.features import add_calendar_features, add_sequence_features, drop_warmup
 from tillcast.operators.ordering import number_rows
 from tillcast.operators.totals import DAILY_KEYS, daily_totals
@@ -49,66 +51,102 @@ class DailyTotalsTable:
 
 
 class FeatureTable:
-    """Order lines with ``seq`` and features, unique by ``key``.
+    """Order lines with ``seq`` and features. A line is known by its ``key`` within its month.
 
-    A late line shifts every line after it and none before, so an update keeps the earlier months and
-    recomputes the rest. The warm-up rows are stored as well, as a late line can push them into view.
+    A late line shifts ``seq`` of every line after it, but the features of only a few hundred. So lines
+    are stored with their position in their month, and the journal has each month's size. An update
+    rewrites the months that gain or lose lines and those that start within reach of one, and no other.
+    The warm-up rows are stored as well, as a late line can push them into view.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: str = "line_id"):
-        ddl = f"{key} bigint, seq bigint, {LINE_DDL}, {FEATURE_DDL}, previous_seq bigint"
+        ddl = f"{key} bigint, position bigint, {LINE_DDL}, {FEATURE_DDL}, previous_position bigint"
         self._stored = StoredTable(spark, path, ddl, "order_date")
         self._key = key
 
     @property
     def notes(self) -> dict:
-        """What the last `rebuild` recorded."""
+        """What the last `replace_months` recorded."""
         return self._stored.notes
 
     def read(self) -> DataFrame:
         """The current table, without the warm-up rows."""
-        return drop_warmup(self._stored.read()).drop("previous_seq")
+        rows, notes = self._stored.snapshot()
+        return drop_warmup(rows.select(self._key, _seq("position", notes.get("sizes", {})), *PREPARED_COLUMNS))
 
-    def _months_from(self, day: date) -> list[str]:
-        return [month for month in self._stored.months if month >= day.isoformat()[:7]]
-
-    def _stored_lines(self, months: Sequence[str]) -> DataFrame:
-        return self._stored.read(months).select(self._key, *LINE_COLUMNS, F.col("seq").alias("previous_seq"))
+    def _stored_lines(self, months: Collection[str]) -> DataFrame:
+        return self._stored.read(months).select(self._key, *LINE_COLUMNS, F.col("position").alias("previous_position"))
 
     def merge(self, lines: DataFrame) -> DataFrame:
         """Put lines in their places, and return the rows that this brought into the table or moved.
 
-        Lines whose key is stored already change nothing.
+        Lines that are stored already change nothing.
         """
+        sizes_before = self.notes.get("sizes", {})
         fresh = lines.select(self._key, *LINE_COLUMNS)
-        first_day = _first_day(fresh)
-        if first_day and (months := self._months_from(first_day)):
+        months = self._stored.months_of(fresh)
+        if months & sizes_before.keys():
             fresh = checkpoint(fresh.join(self._stored_lines(months), self._key, "left_anti"))
-            first_day = _first_day(fresh)
-        if first_day:
-            shifted = self._stored_lines(self._months_from(first_day))
-            self.rebuild(first_day, shifted.unionByName(fresh, allowMissingColumns=True))
-        return self._changes(self._months_from(first_day) if first_day else [])
-
-    def rebuild(self, first_day: date, lines: DataFrame, **notes) -> None:
-        """Recompute the month of ``first_day`` and all later ones from their ``lines``, in one atomic step."""
-        since = first_day.replace(day=1)
-        stale = self._months_from(since)
-        earlier = [month for month in self._stored.months if month not in stale]
-        settled = self._stored.read(earlier[-1:]).agg(F.max("seq")).first()[0] if earlier else 0
-
-        start = max(settled - MEMORY_ROWS, 0) + 1
-        lead_in = self._stored_lines(earlier).where(F.col("previous_seq") >= start)
-        rows = lead_in.unionByName(lines.where(F.col("order_date") >= since), allowMissingColumns=True)
-        featured = add_calendar_features(add_sequence_features(number_rows(rows, self._key, start=start)))
-        self._stored.replace(featured.where(F.col("seq") > settled), stale, **notes)
-
-    def _changes(self, months: Sequence[str]) -> DataFrame:
-        seq, previous = F.col("seq"), F.zeroifnull("previous_seq")
+            months = self._stored.months_of(fresh)
+        if months:
+            self.replace_months(months, self._stored_lines(months).unionByName(fresh, allowMissingColumns=True))
+        return self._changes(months, sizes_before)
+
+    def replace_months(self, months: Collection[str], lines: DataFrame, **notes) -> None:
+        """Make ``lines`` the whole content of the given months, in one atomic step."""
+        before = self.notes
+        lines = lines.withColumn("_month", F.trunc("order_date", "month"))
+        measured = lines.groupBy("_month").agg(F.count("*"), F.min("amount"), F.max("amount"))
+        measured = measured.withColumn("_month", year_month("_month")).collect()
+        sizes = before.get("sizes", {}) | dict.fromkeys(months, 0) | {month: rows for month, rows, *_ in measured}
+        amounts = [*before.get("amount_range", []), *(amount for row in measured for amount in row[2:])]
+        amount_range = [min(amounts), max(amounts)] if amounts else []
+        memory = memory_rows(*amount_range or (None, None))
+        rewritten, lead_ins = _affected_months(sizes, months, memory)
+
+        changed = number_rows(lines, self._key, ["_month"]).drop("_month").withColumnRenamed("seq", "position")
+        position = F.col("previous_position")
+        unchanged = self._stored_lines({*rewritten, *lead_ins} - {*months}).withColumn("position", position)
+        rows = unchanged.where(position > _by_month(lead_ins)).unionByName(changed, allowMissingColumns=True)
+        featured = add_sequence_features(rows.select("*", _seq("position", sizes)), memory=memory)
+        own = add_calendar_features(featured.where(year_month("order_date").isin(rewritten)))
+        self._stored.replace(own, rewritten, sizes=sizes, amount_range=amount_range, **notes)
+
+    def _changes(self, merged: Collection[str], sizes_before: Mapping[str, int]) -> DataFrame:
+        later = [month for month in self._stored.months if merged and month > min(merged) and month not in merged]
+        shifted = self._stored.read(later).withColumn("previous_position", F.col("position"))
+        previous = F.zeroifnull(_seq("previous_position", sizes_before))
+        rows = self._stored.read(merged).union(shifted).select("*", _seq("position", self.notes.get("sizes", {})))
         kind = F.when(previous <= WARMUP_ROWS, "inserted").otherwise("updated")
-        changed = drop_warmup(self._stored.read(months)).where(seq != previous)
-        return changed.select(self._key, kind.alias("change_kind"), seq, "order_date", *SEQUENCE_FEATURES)
-
-
-def _first_day(lines: DataFrame) -> date | None:
-    return lines.agg(F.min("order_date")).first()[0]
+        changed = drop_warmup(rows).where(F.col("seq") != previous)
+        return changed.select(self._key, kind.alias("change_kind"), "seq", "order_date", *SEQUENCE_FEATURES)
+
+
+def _by_month(numbers: Mapping[str, int]) -> Column:
+    """The number that belongs to each row's month, or 0. The calendar bounds the size of this literal."""
+    entries = ", ".join(f"DATE '{month}-01', {number}L" for month, number in numbers.items())
+    return F.zeroifnull(F.expr(f"try_element_at(map({entries}), trunc(order_date, 'month'))")) if entries else F.lit(0)
+
+
+def _seq(position: str, sizes: Mapping[str, int]) -> Column:
+    """A position within a month as ``seq``, given the size of every month."""
+    months = sorted(sizes)
+    offsets = dict(zip(months, accumulate((sizes[month] for month in months), initial=0)))
+    return (_by_month(offsets) + F.col(position)).alias("seq")
+
+
+def _affected_months(
+    sizes: Mapping[str, int], changed: Collection[str], memory: int
+) -> tuple[list[str], dict[str, int]]:
+    """The months to rewrite, and the others whose last rows lead into these, with the rows to skip in each."""
+    rewritten, reach = [], 0
+    for month in sorted(sizes):
+        if month in changed or reach > 0:
+            rewritten.append(month)
+        reach = memory if month in changed else reach - sizes[month]
+    lead_ins, needed = {}, 0
+    for month in sorted(sizes, reverse=True):
+        if month not in rewritten and needed > 0:
+            lead_ins[month] = sizes[month] - needed
+        needed = memory if month in rewritten else needed - sizes[month]
+    return rewritten, lead_ins

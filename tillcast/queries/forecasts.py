@@ -11,11 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tillcast.forecasting import daily, lines, seasonality
 from tillcast.forecasting.series import CATEGORY_AND_STATE, name_series, timeline
 from tillcast.models.dataset import Dataset
-from tillcast.models.ensembles import tree_ensembles
 from tillcast.models.formulas import CHAMPION, ModelTable, linear_models
 from tillcast.models.training import ENSEMBLES, FOREST, load_or_train
 from tillcast.plans.forecast import forecast_series
-from tillcast.plans.modelling import ensemble_forecast
+from tillcast.plans.modelling import ensemble_forecast, forecast_timeline
 from tillcast.queries.trained import daily_model_store, line_models
 from tillcast.sources.scratch import checkpoint, new_folder
 from tillcast.sources.tables import MODEL_WEIGHTS, ORDER_HISTORY
@@ -83,6 +82,11 @@ def recursive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return ensemble_forecast(history, line_models(history, ENSEMBLES))
 
 
+def ensemble_forecast_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last 60 order lines and both ensembles' 30 forecast steps on one timeline."""
+    return forecast_timeline(ORDER_HISTORY.load(spark, data_dir), recursive_forecast(spark, data_dir))
+
+
 def recursive_forecast_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line amounts 30 days ahead for each series, from the champion model."""
     history = ORDER_HISTORY.load(spark, data_dir)
@@ -92,13 +96,16 @@ def recursive_forecast_by_state(spark: SparkSession, data_dir: str) -> DataFrame
 
 def order_lines_with_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' last 60 line amounts and its 30 forecast amounts on one timeline."""
-    return timeline(recent_order_lines(spark, data_dir), recursive_forecast_by_state(spark, data_dir), "amount")
+    history = ORDER_HISTORY.load(spark, data_dir)
+    tails = checkpoint(lines.series_tails(history, _STATE))
+    steps = lines.recursive_forecast(history, _saved_models(spark, data_dir), CHAMPION, _STATE, tails=tails)
+    return timeline(tails.where(tails.recency <= lines.SHOWN_LINES), steps, "amount")
 
 
 def blended_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total daily revenue 30 days ahead with each trained ensemble, including the seeded jitter."""
     history = ORDER_HISTORY.load(spark, data_dir)
-    models = tree_ensembles(spark, line_models(history, ENSEMBLES).values())
+    models = line_models(history, ENSEMBLES)
     return daily.blended_forecast(seasonality.series_days(history), models, ENSEMBLES).drop("series", "lag_1")
 
 
@@ -111,9 +118,9 @@ def blended_forecast_by_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_model_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's daily revenue 30 days ahead, with a forest that was trained on daily totals."""
     history = ORDER_HISTORY.load(spark, data_dir)
-    forest = load_or_train(Dataset.of_category_days(history), daily_model_store(spark), [FOREST]).values()
+    forest = load_or_train(Dataset.of_category_days(history), daily_model_store(spark), [FOREST])
     days = seasonality.series_days(history, ["category"], overall=False)
-    forecast = daily.blended_forecast(days, tree_ensembles(spark, forest), [FOREST], daily.WITHOUT_JITTER)
+    forecast = daily.blended_forecast(days, forest, [FOREST], daily.WITHOUT_JITTER)
     return name_series(forecast.drop("model_name", "jitter"), ["category"])
 
 

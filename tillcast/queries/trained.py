@@ -5,6 +5,7 @@ model takes it from here if it was fitted to the same rows with the same setting
 """
 
 from collections.abc import Sequence
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,14 +15,20 @@ from tillcast.models.training import load_or_train
 from tillcast.sources.scratch import shared_folder
 
 
+@lru_cache(maxsize=2)
+def _store_at(spark: SparkSession, path: str) -> ModelStore:
+    """Keeping the store keeps its models in memory, as a large forest is slow to read again."""
+    return ModelStore(spark, path)
+
+
 def line_model_store(spark: SparkSession) -> ModelStore:
     """The store for models of an order line's amount."""
-    return ModelStore(spark, f"{shared_folder(spark)}/line-models")
+    return _store_at(spark, f"{shared_folder(spark)}/line-models")
 
 
 def daily_model_store(spark: SparkSession) -> ModelStore:
     """The store for models of a category's daily revenue."""
-    return ModelStore(spark, f"{shared_folder(spark)}/daily-models")
+    return _store_at(spark, f"{shared_folder(spark)}/daily-models")
 
 
 def line_models(lines: DataFrame, names: Sequence[str]) -> dict[str, FittedModel]:

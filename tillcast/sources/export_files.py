@@ -5,7 +5,6 @@ each file's header says where its seven required ones are. `export_folder` reads
 and `export_texts` from a table that holds them as text.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -18,7 +17,10 @@ from tillcast.operators.movement import broadcast_if_small
 from tillcast.operators.ordering import number_rows
 from tillcast.sources.scratch import checkpoint
 
-BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+# A quote opens a quoted field only at the start of the field. No quantifier here ever backtracks.
+QUOTED_TEXT = r'(?:[^"]++|"")*+'
+UNQUOTED_TEXT = r"(?:[^,\r\n]++|\r(?!\n))*+"
+FIELD = rf'(?:"{QUOTED_TEXT}")?+{UNQUOTED_TEXT}'
 
 
 @dataclass(frozen=True)
@@ -44,6 +46,16 @@ class ExportFiles:
             raise MissingColumnsError(failing.file_name, failing.missing_columns.split(","))
 
 
+def _split_fields(record: Column) -> Column:
+    around_quotes = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({FIELD}),"), 1)
+    return F.when(record.contains('"'), around_quotes).otherwise(F.split(record, ","))
+
+
+def header_names(header: Column) -> Column:
+    """The names in a header without its line end. A null or empty header has none."""
+    return F.when(header != "", F.transform(_split_fields(header), _unquote)).otherwise(F.array())
+
+
 def _missing_headers() -> Column:
     return F.array_except(F.lit(list(EXPORT_HEADERS)), "names")
 
@@ -65,18 +77,20 @@ def locate_fields(headers: DataFrame) -> DataFrame:
     return headers.where(F.size(_missing_headers()) == 0).withColumn("positions", positions).drop("names")
 
 
-def read_values(records: DataFrame, text_of: Callable[[Column], Column]) -> DataFrame:
-    """Pick the required ``fields`` by their ``positions``, and read the text that each stands for."""
-    picked = (f"try_element_at(fields, positions[{index}]) AS {name}" for index, name in enumerate(LINE_COLUMNS))
+def read_values(records: DataFrame) -> DataFrame:
+    """Replace each ``record`` and its file's ``positions`` by the values of the seven required fields."""
+    picked = {name: F.try_element_at("fields", F.col("positions")[index]) for index, name in enumerate(LINE_COLUMNS)}
     return (
-        records.selectExpr("file_id", "record_no", *picked)
-        .withColumns({name: text_of(F.col(name)) for name in LINE_COLUMNS})
+        records.withColumn("fields", _split_fields(F.col("record")))
+        .withColumns(picked)
+        .drop("record", "positions", "fields")
+        .withColumns({name: _unquote(F.col(name)) for name in LINE_COLUMNS})
         .withColumns({name: null_if_missing(F.col(name)) for name in LINE_COLUMNS})
         .withColumn("qty", parse_quantity(F.col("qty")))
     )
 
 
-def unquote(field: Column) -> Column:
+def _unquote(field: Column) -> Column:
     """The text of a field that may be in quotes."""
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)

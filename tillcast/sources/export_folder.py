@@ -1,109 +1,39 @@
-"""Export files in a folder, read by Spark's CSV reader so that their size does not matter."""
+"""Export files in a folder. They are read by the same rules as their texts, and their size does not matter."""
 
-import urllib.parse
-
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillcast.columns import EXPORT_HEADERS
-from tillcast.operators.movement import broadcast_if_small
-from tillcast.sources.export_files import (
-    BYTE_ORDER_MARK,
-    ExportFiles,
-    check_headers,
-    locate_fields,
-    read_values,
-    unquote,
-)
-from tillcast.sources.files import literal_glob
-from tillcast.sources.scratch import checkpoint
-
-# If a file that cannot be read in pieces has more lines than this, its rows are shuffled right after reading.
-LONG_FILE_LINES = 1_000_000
-
-_EMPTY_LINES = ["", "\r", BYTE_ORDER_MARK, f"{BYTE_ORDER_MARK}\r"]
-_OPEN_QUOTE = rf'(?:\A{BYTE_ORDER_MARK}?|,)"(?:[^"]++|"")*+\z'
+from tillcast.sources.csv_records import glue_records, survey_files
+from tillcast.sources.export_files import ExportFiles, check_headers, header_names, locate_fields, read_values
+from tillcast.sources.files import file_listing
+from tillcast.sources.scratch import checkpoint, store
 
 
 def read_export_files(spark: SparkSession, paths: str | list[str], first_file_id: int = 1) -> ExportFiles:
     """Read CSV files, folders or globs. File ids count up from ``first_file_id`` in name order.
 
-    Large files are read in parallel pieces, except those with line breaks inside quoted fields.
+    Headers are read first, so the records of rejected files are never parsed. Only the seven required
+    fields are stored.
     """
     lines = spark.read.text(paths, lineSep="\n")
-    rows = _number_within_files(checkpoint(_read_rows(spark, _file_shapes(lines))))
-    listing = spark.createDataFrame(
-        list(enumerate(sorted(lines.inputFiles()), first_file_id)), "file_id bigint, file_name string"
-    )
-    names = F.coalesce(F.transform("fields", _header_name), F.array()).alias("names")
-    header_rows = listing.join(rows.where(F.col("record_no") == 0), "file_name", "left")
-    headers = checkpoint(header_rows.select(*listing.columns, names))
-
-    records = rows.where(F.col("record_no") > 0).join(broadcast_if_small(locate_fields(headers)), "file_name")
-    checks = check_headers(headers.withColumn("names", F.array_compact("names")))
-    return ExportFiles(checks, read_values(records, _drop_line_end))
-
-
-def _drop_line_end(field: Column) -> Column:
-    """Rows are split at LF only, so that one file may mix line ends. A CR then clings to the last field."""
-    return F.when(field.endswith("\r"), F.left(field, F.length(field) - 1)).otherwise(field)
-
-
-def _header_name(field: Column) -> Column:
-    return unquote(F.regexp_replace(_drop_line_end(field), f"^{BYTE_ORDER_MARK}", ""))
-
-
-def _place_in_file() -> list[Column]:
-    return [
-        F.input_file_name().alias("file_name"),
-        F.input_file_block_start().alias("piece"),
-        F.monotonically_increasing_id().alias("position"),
-    ]
-
-
-def _file_shapes(lines: DataFrame) -> list[Row]:
-    """For each file that is not blank: its ``lines``, a bound on its header's ``width``, and ``multiline``.
-
-    That is one small row per file, like the listing that Spark holds for any read.
-    """
-    line = F.col("value")
-    measured = lines.where(~line.isin(_EMPTY_LINES)).select(
-        *_place_in_file(),
-        (F.octet_length(line) - F.octet_length(F.replace(line, F.lit(","))) + 1).alias("width"),
-        (line.contains('"') & line.rlike(_OPEN_QUOTE)).alias("open_quote"),
-    )
-    shapes = measured.groupBy("file_name").agg(
-        F.count("*").alias("lines"),
-        F.min_by("width", F.when(F.col("piece") == 0, F.col("position"))).alias("width"),
-        F.max("open_quote").alias("multiline"),
+    # The listing has one row per file, as Spark itself holds for any read, so one task can number it.
+    file_id = F.row_number().over(Window.orderBy("file_name")).cast("long") + (first_file_id - 1)
+    files = file_listing(lines).withColumn("file_id", file_id).join(survey_files(lines), "file_name", "left")
+    files = checkpoint(files.withColumn("names", header_names(F.col("header"))).drop("header"))
+    records = glue_records(lines, locate_fields(files)).where(F.col("record_no") > 0)
+    return ExportFiles(check_headers(files), _parse(records))
+
+
+def _parse(records: DataFrame) -> DataFrame:
+    """The values of all records. The few that cross from one piece into the next are put together first."""
+    whole = F.col("whole")
+    fragment = F.when(~whole, F.struct("piece", "record", "positions"))
+    sorted_out = records.withColumns({"fragment": fragment, "record": F.when(whole, F.col("record"))})
+    stored = store(read_values(sorted_out.drop("piece", "whole")), "records")
+    parts = F.sort_array(F.collect_list("fragment"))
+    mended = (
+        stored.where(F.isnotnull("fragment"))
+        .groupBy("file_id", "record_no")
+        .agg(parts[0]["positions"].alias("positions"), F.array_join(parts["record"], "\n").alias("record"))
     )
-    return shapes.collect()
-
-
-def _read_rows(spark: SparkSession, shapes: list[Row]) -> DataFrame:
-    """The ``fields`` of every row, headers included, and its place in its file."""
-    width = max([len(EXPORT_HEADERS), *(shape.width for shape in shapes)])
-    columns = [f"field_{number}" for number in range(width)]
-
-    def read(multiline: bool) -> DataFrame:
-        names = (urllib.parse.unquote(shape.file_name) for shape in shapes if shape.multiline == multiline)
-        return (
-            spark.read.schema(", ".join(f"{name} string" for name in columns))
-            .csv(list(map(literal_glob, names)), escape='"', lineSep="\n", multiLine=multiline)
-            .where(F.isnull(columns[0]) | F.isnotnull(columns[1]) | ~F.col(columns[0]).isin(_EMPTY_LINES))
-            .select(*_place_in_file(), F.array(*columns).alias("fields"))
-        )
-
-    whole_files = read(multiline=True)
-    if any(shape.multiline and shape.lines > LONG_FILE_LINES for shape in shapes):
-        whole_files = whole_files.hint("rebalance", "position")
-    return read(multiline=False).union(whole_files)
-
-
-def _number_within_files(rows: DataFrame) -> DataFrame:
-    """Turn each row's place into ``record_no``, which is 0 for the header."""
-    pieces = rows.groupBy("file_name", "piece").agg(F.count("*").alias("rows"), F.min("position").alias("first"))
-    earlier_rows = F.sum("rows").over(Window.partitionBy("file_name").orderBy("piece")) - F.col("rows")
-    offsets = checkpoint(pieces.select("file_name", "piece", (earlier_rows - F.col("first")).alias("offset")))
-    placed = rows.join(broadcast_if_small(offsets), ["file_name", "piece"])
-    return placed.select("file_name", (F.col("position") + F.col("offset")).alias("record_no"), "fields")
+    return stored.where(F.isnull("fragment")).drop("fragment").unionByName(read_values(mended))

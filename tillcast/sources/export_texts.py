@@ -1,38 +1,29 @@
 """Export files that a table holds as whole texts."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.operators.movement import spread
-from tillcast.sources.export_files import (
-    BYTE_ORDER_MARK,
-    ExportFiles,
-    check_headers,
-    locate_fields,
-    read_values,
-    unquote,
-)
+from tillcast.sources.export_files import FIELD, ExportFiles, check_headers, header_names, locate_fields, read_values
 
 # The records of a longer text are shared among all tasks. Shorter texts are parsed where they lie.
 LONG_TEXT_BYTES = 1024 * 1024
 
-# A quote opens a quoted field only at the start of the field. No quantifier here ever backtracks.
-_FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"(?:\A{BYTE_ORDER_MARK})?+(?:\r?\n)*+({_FIELD}(?:,{_FIELD})*+)"
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+
+_RECORD = rf"(?:\A{BYTE_ORDER_MARK})?+(?:\r?\n)*+({FIELD}(?:,{FIELD})*+)"
 
 
 def parse_export_texts(files: DataFrame) -> ExportFiles:
     """Read a table of ``file_id``, ``file_name`` and ``csv_text``."""
     is_long = F.octet_length("csv_text") > LONG_TEXT_BYTES
     records = _split_records(files.where(~is_long)).union(spread(_split_records(files.where(is_long)), "record_no"))
-    fields = records.withColumn("fields", _split_fields(F.col("record")))
-    return ExportFiles(check_headers(_with_names(files)), read_values(fields, unquote))
+    return ExportFiles(check_headers(_with_names(files)), read_values(records))
 
 
 def _with_names(files: DataFrame) -> DataFrame:
-    header = F.col("header")
-    names = F.when(header != "", F.transform(_split_fields(header), unquote)).otherwise(F.array())
-    return files.withColumn("header", F.regexp_extract("csv_text", _RECORD, 1)).withColumn("names", names)
+    headers = files.withColumn("header", F.regexp_extract("csv_text", _RECORD, 1))
+    return headers.withColumn("names", header_names(F.col("header")))
 
 
 def _split_records(files: DataFrame) -> DataFrame:
@@ -43,8 +34,3 @@ def _split_records(files: DataFrame) -> DataFrame:
         .where(F.col("record_no") > 0)
         .withColumn("record_no", F.col("record_no").cast("long"))
     )
-
-
-def _split_fields(record: Column) -> Column:
-    around_quotes = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(record.contains('"'), around_quotes).otherwise(F.split(record, ","))

@@ -3,16 +3,32 @@
 import json
 import re
 import uuid
+from collections.abc import Iterator
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillcast.errors import InputError
 
 
-def data_files(spark: SparkSession, paths: str | list[str]) -> list[str]:
-    """The files that Spark would read under the given files, folders or globs, sorted by name."""
-    return sorted(spark.read.format("binaryFile").load(paths).inputFiles())
+def file_listing(source: DataFrame) -> DataFrame:
+    """The ``file_name`` of every file behind a DataFrame, empty ones included. The names stay in the JVM."""
+    spark = source.sparkSession
+    names = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(source._jdf.inputFiles())
+    listing = spark._jsparkSession.createDataset(names, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listing.toDF(), spark).toDF("file_name")
+
+
+def data_files(spark: SparkSession, path: str) -> DataFrame:
+    """The `file_listing` of what Spark would read under a file, folder or glob."""
+    return file_listing(spark.read.format("binaryFile").load(path))
+
+
+def empty_files(spark: SparkSession, path: str) -> DataFrame:
+    """The `data_files` of zero bytes, which no scan ever visits."""
+    files = spark.read.format("binaryFile").load(path)
+    return file_listing(files).subtract(files.select("length").select(F.input_file_name()))
 
 
 def literal_glob(path: str) -> str:
@@ -129,6 +145,10 @@ class Journal:
         """The last entry, or None if there is none."""
         return self._folder.read_json(self._name(self._catch_up()))
 
+    def entries(self) -> Iterator[dict]:
+        """All entries, oldest first."""
+        return (self._folder.read_json(self._name(number)) for number in range(1, self._catch_up() + 1))
+
     def append(self, entry: dict) -> None:
         """Add an entry in one atomic step."""
         self._folder.create_json(self._name(self._catch_up() + 1), entry)

@@ -56,14 +56,33 @@ class StoredTable:
         """What the last update recorded together with its rows, such as the batch that it applied."""
         return self._state()["notes"]
 
+    def months_of(self, rows: DataFrame) -> set[str]:
+        """The months that some rows would belong to."""
+        return {month for (month,) in rows.select(self._date_column).distinct().select(self._month()).collect()}
+
     def read(self, months: Collection[str] | None = None) -> DataFrame:
         """The current rows, of all months or of the given ones."""
+        return self.snapshot(months)[0]
+
+    def snapshot(self, months: Collection[str] | None = None) -> tuple[DataFrame, dict]:
+        """The rows of `read` and the `notes` of the very same version, even while another job updates the table."""
+        state = self._state()
         paths = [
             f"{self._path}/{folder}/{_PARTITION}={month}"
-            for month, folder in self._state()["folders"].items()
+            for month, folder in state["folders"].items()
             if months is None or month in months
         ]
-        return self._spark.read.schema(self._schema).parquet(*paths)
+        return self._spark.read.schema(self._schema).parquet(*paths), state["notes"]
+
+    def superseded_paths(self) -> list[str]:
+        """The month folders that earlier versions used and the current one does not.
+
+        A job removes only what it wrote itself, so each restart leaves some behind. They can be deleted
+        once no reader is still working on an old version.
+        """
+        used = {place for entry in self._journal.entries() for place in entry["folders"].items()}
+        old = (f"{folder}/{_PARTITION}={month}" for month, folder in used - self._state()["folders"].items())
+        return [f"{self._path}/{name}" for name in sorted(old) if self._folder.has(name)]
 
     def replace(self, rows: DataFrame, months: Collection[str] | None = None, **notes) -> None:
         """Put ``rows`` in place of the whole table, or of the given months, in one atomic step."""
@@ -85,10 +104,14 @@ class StoredTable:
             self.replace(combine(self.read(), changes), **notes)
             return
         changes = checkpoint(changes)
-        months = {month for (month,) in changes.select(self._month()).distinct().collect()}
+        months = self.months_of(changes)
         merged = combine(self.read(months), changes).withColumn(_PARTITION, self._month())
         self.replace(merged.hint("rebalance", _PARTITION), months, **notes)
 
+    def append(self, rows: DataFrame, **notes) -> None:
+        """Add rows to their months."""
+        self._merge(rows.select(*self._schema.names), DataFrame.unionByName, notes)
+
     def upsert(self, changes: DataFrame, keys: Sequence[str], **notes) -> None:
         """Replace the rows that have the keys of ``changes``, and insert the new ones."""
 

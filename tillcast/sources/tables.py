@@ -56,7 +56,7 @@ class Table:
 
     def stream(self, spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """Read Parquet files as they arrive. Any that are there already must have the required columns."""
-        if data_files(spark, path):
+        if not data_files(spark, path).isEmpty():
             self.read(spark, path)
         parent, name = posixpath.split(path)
         if name and Folder(spark, parent or ".").has_file(name):

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tillcast.forecasting.lines import NEXT_STEP_DDL, next_step_features, recent_lines
-from tillcast.functions.trailing import MEMORY_ROWS
+from tillcast.functions.trailing import LONGEST_MEMORY
 from tillcast.operators import views
 from tillcast.sources.stored_table import StoredTable
 from tillcast.streaming.sinks import RunningJob, StreamOutput, has_batch
@@ -30,14 +30,14 @@ def default_inputs(lines: DataFrame, output: StreamOutput, dimension: str = "shi
     """Keep the next day's model inputs current, overall and for each label of one dimension.
 
     Only the last lines of each series are kept. A line that arrives out of order takes its place among
-    them, or is too old to matter.
+    them, or is too old to change a single bit, whatever its amount.
     """
     tails = StoredTable(lines.sparkSession, output.path("latest_lines"), lines.schema)
     inputs = StoredTable(lines.sparkSession, output.path("next_step_features"), f"series string, {NEXT_STEP_DDL}")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if not has_batch(tails.notes, batch_id):
-            latest = recent_lines(tails.read().unionByName(batch), [dimension], MEMORY_ROWS)
+            latest = recent_lines(tails.read().unionByName(batch), [dimension], LONGEST_MEMORY)
             tails.replace(latest.select(*lines.columns).distinct(), batch_id=batch_id)
         inputs.replace(next_step_features(tails.read(), [dimension]))
 

@@ -1,5 +1,6 @@
 """Load export files as they arrive. A file that fails the header check is set aside, and the job goes on."""
 
+import urllib.parse
 from collections.abc import Callable
 from functools import partial
 
@@ -8,15 +9,19 @@ from pyspark.sql import functions as F
 
 from tillcast.columns import LINE_DDL
 from tillcast.operators.cleaning import DEFAULT_RULES, CleaningRules, clean_lines
+from tillcast.operators.movement import collect_at_most
 from tillcast.session import run_together
 from tillcast.sources.export_files import ExportFiles
 from tillcast.sources.export_folder import read_export_files
 from tillcast.sources.export_texts import parse_export_texts
-from tillcast.sources.files import literal_glob
+from tillcast.sources.files import empty_files, literal_glob
 from tillcast.sources.scratch import checkpoint
 from tillcast.sources.tables import FILES_PER_BATCH
 from tillcast.streaming.sinks import BatchLog, RunningJob, StreamOutput
 
+IDS_PER_BATCH = 1_000_000
+MAX_EMPTY_FILES = IDS_PER_BATCH - FILES_PER_BATCH
+
 _FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 _TABLES = {
     "set_aside": "file_id bigint, file_name string, missing_columns string",
@@ -45,8 +50,7 @@ def _load(
     tables = {name: BatchLog(spark, output.path(name), ddl) for name, ddl in _TABLES.items()}
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        opened = open_batch(batch, batch_id)
-        files = ExportFiles(opened.checks, checkpoint(opened.records))
+        files = open_batch(batch, batch_id)
         rows = {
             "set_aside": files.set_aside(),
             "clean_lines": clean_lines(files.records, rules),
@@ -59,7 +63,12 @@ def _load(
 
 def ingest_texts(files: DataFrame, output: StreamOutput, rules: CleaningRules = DEFAULT_RULES) -> RunningJob:
     """Load a stream of rows that each hold a whole file. The job's main table is the load log."""
-    return _load(files, lambda batch, _: parse_export_texts(batch), output, rules)
+
+    def open_batch(batch: DataFrame, _: int) -> ExportFiles:
+        parsed = parse_export_texts(batch)
+        return ExportFiles(parsed.checks, checkpoint(parsed.records))
+
+    return _load(files, open_batch, output, rules)
 
 
 def ingest_folder(
@@ -67,12 +76,16 @@ def ingest_folder(
 ) -> RunningJob:
     """Load the CSV files that appear in a folder.
 
-    Each batch has its own range of file ids. Spark passes over files of zero bytes, so they are not logged.
+    Each batch has its own range of file ids. A batch leaves out files of zero bytes, so these are found by
+    comparing the folder with the files that earlier batches set aside.
     """
+    set_aside = BatchLog(spark, output.path("set_aside"), _TABLES["set_aside"])
 
     def open_batch(batch: DataFrame, batch_id: int) -> ExportFiles:
-        paths = [literal_glob(path) for (path,) in batch.collect()]
-        return read_export_files(spark, paths, first_file_id=batch_id * FILES_PER_BATCH + 1)
+        unlogged = empty_files(spark, folder).subtract(set_aside.read(before=batch_id).select("file_name"))
+        empty = collect_at_most(unlogged, MAX_EMPTY_FILES, "new empty files")
+        paths = [*(path for (path,) in batch.collect()), *(urllib.parse.unquote(name) for (name,) in empty)]
+        return read_export_files(spark, list(map(literal_glob, paths)), first_file_id=batch_id * IDS_PER_BATCH + 1)
 
     listing = spark.readStream.load(folder, "binaryFile", _FILE_LISTING, maxFilesPerTrigger=FILES_PER_BATCH)
     return _load(listing.select("path"), open_batch, output, rules)

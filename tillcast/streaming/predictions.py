@@ -6,23 +6,11 @@ from pyspark.sql import functions as F
 from tillcast.forecasting.lines import default_inputs
 from tillcast.models import evaluation, scenarios
 from tillcast.models.formulas import linear_models
-from tillcast.streaming.sinks import LARGE_STATE, BatchLog, RunningJob, StreamOutput, query_settings
+from tillcast.streaming.sinks import LARGE_STATE, BatchLog, RunningJob, StreamOutput, in_own_session
 
 _ANSWERS = "request_id bigint, qty double, prediction double"
 
 
-def _first_arrivals(requests: DataFrame) -> DataFrame:
-    """Each request in the batch that first brings it.
-
-    Unlike a streaming ``dropDuplicates``, an aggregate merges copies before the shuffle, so a storm of retries
-    does not land on one task.
-    """
-    batch_time = F.current_timestamp()
-    stamped = requests.withColumn("batch_time", batch_time)
-    seen = stamped.groupBy(*requests.columns).agg(F.min("batch_time").alias("first_seen"))
-    return seen.where(F.col("first_seen") == batch_time).drop("first_seen")
-
-
 def answer_requests(requests: DataFrame, weights: DataFrame, history: DataFrame, output: StreamOutput) -> RunningJob:
     """Append one answer per request, scored with the saved model that it names.
 
@@ -34,8 +22,8 @@ def answer_requests(requests: DataFrame, weights: DataFrame, history: DataFrame,
     def apply(batch: DataFrame, batch_id: int) -> None:
         answers.write(scenarios.score_requests(batch, models, defaults), batch_id)
 
-    with query_settings(requests.sparkSession, LARGE_STATE):
-        return output.for_each_batch(_first_arrivals(requests), apply, answers.read)
+    first_arrivals = in_own_session(requests, LARGE_STATE).dropDuplicates(["request_id"])
+    return output.for_each_batch(first_arrivals, apply, answers.read)
 
 
 def model_metrics(predictions: DataFrame, output: StreamOutput) -> RunningJob:

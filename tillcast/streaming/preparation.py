@@ -2,12 +2,12 @@
 
 Two things reach into the past: a late line shifts the sequence, and any line can move the outlier
 fences, so that old lines leave or enter the table. A tally of each amount per month gives both the exact
-quartiles and the first month they affect without reading old lines. Only the months from there on are
-rebuilt.
+quartiles and the months they affect without reading old lines. Only the months that gain or lose a line
+are read and rebuilt.
 """
 
 from dataclasses import asdict
-from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,38 +16,46 @@ from tillcast.columns import LINE_DDL
 from tillcast.operators.cleaning import DEFAULT_RULES, CleaningRules, clean_lines
 from tillcast.operators.outliers import Fences, exact_fences, remove_outliers
 from tillcast.plans.upserts import FeatureTable
+from tillcast.session import run_together
+from tillcast.sources.scratch import checkpoint
 from tillcast.sources.stored_table import StoredTable
-from tillcast.streaming.sinks import BatchLog, RunningJob, StreamOutput, has_batch
+from tillcast.streaming.sinks import RunningJob, StreamOutput, has_batch
+
+_TALLY_DDL = "month_start date, amount double, count bigint"
 
 
 class IncrementalPreparation:
-    """The tables ``clean_lines``, ``amount_tally`` and ``prepared``, updated in that order."""
+    """The tables ``clean_lines`` and ``amount_tally``, and ``prepared``, which is updated after them."""
 
     def __init__(self, spark: SparkSession, output: StreamOutput, rules: CleaningRules = DEFAULT_RULES):
         self._rules = rules
-        self._lines = BatchLog(spark, output.path("clean_lines"), f"row_id bigint, {LINE_DDL}")
-        self._tally = StoredTable(spark, output.path("amount_tally"), "month_start date, amount double, count bigint")
+        self._lines = StoredTable(spark, output.path("clean_lines"), f"row_id bigint, {LINE_DDL}", "order_date")
+        self._tally = StoredTable(spark, output.path("amount_tally"), _TALLY_DDL, "month_start")
         self.prepared = FeatureTable(spark, output.path("prepared"), key="row_id")
 
     def apply(self, export: DataFrame, batch_id: int) -> None:
         """Absorb a batch of raw lines. Repeating a batch finishes whatever it had left undone."""
         if has_batch(self.prepared.notes, batch_id):
             return
-        arrived = self._lines.write(clean_lines(export, self._rules), batch_id)
+        arrived = checkpoint(clean_lines(export, self._rules))
         new_tally = arrived.groupBy(F.trunc("order_date", "month").alias("month_start"), "amount").count()
+        updates = {}
+        if not has_batch(self._lines.notes, batch_id):
+            updates["lines"] = partial(self._lines.append, arrived, batch_id=batch_id)
         if not has_batch(self._tally.notes, batch_id):
-            self._tally.accumulate(new_tally, ["month_start", "amount"], batch_id=batch_id)
+            updates["tally"] = partial(self._tally.accumulate, new_tally, ["month_start", "amount"], batch_id=batch_id)
+        run_together(export.sparkSession, updates)
 
         fences = exact_fences(self._tally.read(), multiplier=self._rules.fence_multiplier, weight="count")
-        if first_month := self._first_affected_month(new_tally, fences):
-            inside = remove_outliers(self._lines.read(), fences)
-            self.prepared.rebuild(first_month, inside, batch_id=batch_id, fences=asdict(fences))
+        if months := self._changed_months(new_tally, fences):
+            inside = remove_outliers(self._lines.read(months), fences)
+            self.prepared.replace_months(months, inside, batch_id=batch_id, fences=asdict(fences))
 
-    def _first_affected_month(self, new_tally: DataFrame, fences: Fences) -> date | None:
+    def _changed_months(self, new_tally: DataFrame, fences: Fences) -> set[str]:
         amount = F.col("amount")
         applied = Fences(**self.prepared.notes.get("fences", {}))
         crossed = self._tally.read().where(fences.exclude(amount) != applied.exclude(amount))
-        return crossed.unionByName(remove_outliers(new_tally, fences)).agg(F.min("month_start")).first()[0]
+        return self._tally.months_of(crossed.unionByName(remove_outliers(new_tally, fences)))
 
 
 def prepare_sales(export: DataFrame, output: StreamOutput, rules: CleaningRules = DEFAULT_RULES) -> RunningJob:

@@ -1,20 +1,17 @@
 """Where a streaming job keeps its tables and its progress, and the ways it can write to them."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+import uuid
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillcast.sources.files import Folder
 from tillcast.sources.stored_table import StoredTable
 from tillcast.sources.tables import write_table
 
-# State that the calendar bounds needs few partitions, however many the cluster uses for its shuffles.
-SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
-
 # State that grows with the input belongs on disk instead of on the heap.
 LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -22,25 +19,20 @@ LARGE_STATE = {
     )
 }
 
-_settings_lock = Lock()
-
-
-@contextmanager
-def query_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Give settings to the streaming queries that start in this block. Each keeps its own copy.
 
-    Other threads see the settings while the block runs, so a stream that starts alongside batch work
-    should be read through a session of its own (``spark.newSession()``).
-    """
-    with _settings_lock:
-        before = {key: spark.conf.get(key) for key in settings}
-        try:
-            for key, value in settings.items():
-                spark.conf.set(key, value)
-            yield
-        finally:
-            for key, value in before.items():
-                spark.conf.set(key, value)
+def in_own_session(stream: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The same stream in a new session with further settings, so that the caller's session stays as it is."""
+    spark = stream.sparkSession
+    session = spark.newSession()
+    inherited = {key: value for key, value in spark.conf.getAll.items() if session.conf.get(key, None) != value}
+    for key, value in {**inherited, **settings}.items():
+        session.conf.set(key, value)
+    name = f"stream_{uuid.uuid4().hex}"
+    stream.createGlobalTempView(name)
+    try:
+        return session.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        spark.catalog.dropGlobalTempView(name)
 
 
 @dataclass(frozen=True)
@@ -70,11 +62,13 @@ class StreamOutput:
     """The folder that belongs to one job.
 
     With an ``interval`` such as ``"1 minute"`` the job keeps looking for new input. Without one it works
-    through what has arrived and ends.
+    through what has arrived and ends. An aggregate per date and label keeps its state in
+    ``state_partitions`` parts, which is fixed at the job's first start.
     """
 
     folder: str
     interval: str | None = None
+    state_partitions: int = 4
 
     def path(self, name: str) -> str:
         """The path of one of the job's tables."""
@@ -96,8 +90,8 @@ class StreamOutput:
         same, at one entry per date and label.
         """
         table = StoredTable(aggregate.sparkSession, self.path(name), aggregate.schema, date_column)
-        with query_settings(aggregate.sparkSession, SMALL_STATE):
-            return self.for_each_batch(aggregate, lambda changed, _: table.upsert(changed, keys), table.read)
+        own = in_own_session(aggregate, {"spark.sql.shuffle.partitions": str(self.state_partitions)})
+        return self.for_each_batch(own, lambda changed, _: table.upsert(changed, keys), table.read)
 
     def for_each_batch(
         self, stream: DataFrame, apply: Callable[[DataFrame, int], None], read: Callable[[], DataFrame]
@@ -115,7 +109,7 @@ class BatchLog:
     """An append-only Parquet table with one folder per batch. Writing a batch again replaces its rows."""
 
     def __init__(self, spark: SparkSession, path: str, ddl: str):
-        self._reader = spark.read.schema(ddl)
+        self._reader = spark.read.schema(f"{ddl}, batch_id bigint")
         self._folder = Folder(spark, path)
         self._path = path
 
@@ -123,7 +117,7 @@ class BatchLog:
         """Store a batch and return its stored rows."""
         return write_table(rows, f"{self._path}/batch_id={batch_id}")
 
-    def read(self) -> DataFrame:
-        """The rows of all batches so far."""
-        paths = [self._path] if self._folder.has("batch_id=0") else []
-        return self._reader.parquet(*paths).drop("batch_id")
+    def read(self, before: int | None = None) -> DataFrame:
+        """The rows of all batches so far, or of those before the given one."""
+        rows = self._reader.parquet(*([self._path] if self._folder.has("batch_id=0") else []))
+        return (rows if before is None else rows.where(F.col("batch_id") < before)).drop("batch_id")
