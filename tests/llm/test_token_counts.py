@@ -1,15 +1,16 @@
 """Unigram token counts, against trying every segmentation and against the tokenizers library."""
 
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, models
 
-from tests.llm.support import bag, documents, odd_rows, plan_of
+from tests.llm.support import ODD_TEXTS, bag, documents, odd_rows, plan_of
 from tillcast.llm import queries
 from tillcast.llm.corpus import DOCUMENTS
-from tillcast.llm.token_counts import WORD_START, ScoredTrie, UnigramModel, count_tokens, token_totals
+from tillcast.llm.token_counts import WORD_START, ScoredTrie, TokenCounter, UnigramModel, count_tokens, token_totals
 from tillcast.llm.tokenizing import PIECE_MODEL, tokenizer_file
 
 PIECES = st.dictionaries(st.text("abé", min_size=1, max_size=4), st.integers(-9, -1).map(float), min_size=1)
@@ -58,6 +59,11 @@ def test_odd_documents_are_counted_as_the_library_counts_them(odd_docs, model):
     assert "Exchange" not in plan_of(counted)
 
 
+def test_a_later_chunk_of_a_batch_is_counted_like_a_first_one(model):
+    texts = pa.array(ODD_TEXTS[1:-1])
+    assert TokenCounter(model).count(texts[4:]) == [column[4:] for column in TokenCounter(model).count(texts)]
+
+
 def test_totals_add_up_per_group(spark):
     docs = documents(spark, [(1, "a aa", "en", "web"), (2, "a", "en", "web"), (3, None, None, "web")])
     counted = count_tokens(docs, UnigramModel({f"{WORD_START}a": -1.0, "a": -2.0}))

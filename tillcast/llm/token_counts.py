@@ -2,12 +2,14 @@
 
 The best segmentation of a prefix does not depend on what follows it. So the distinct pre-tokens of a
 chunk of documents go into a trie, and the forward score of each node is computed once for all
-pre-tokens that pass through it.
+pre-tokens that pass through it. A worker keeps the counts of the terminal nodes, and inserts only
+pre-tokens that it has not met before.
 """
 
 import math
 from array import array
 from collections.abc import Mapping, Sequence
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +20,7 @@ from sentencepiece import SentencePieceProcessor
 
 from tillcast.llm.batches import Ragged, with_computed
 from tillcast.llm.corpus import whole_text
+from tillcast.llm.word_cache import WordCache
 
 WORD_START = "\N{LOWER ONE EIGHTH BLOCK}"
 
@@ -26,6 +29,11 @@ UNKNOWN_PENALTY = 10.0
 
 CODE_POINT_BITS = 21
 
+# Longer prefixes are hardly ever shared, so the edges below them are not worth remembering.
+SHARED_DEPTH = 64
+
+TERMINAL = pa.struct({"tokens": pa.int64(), "score": pa.float64()})
+
 
 class UnigramModel:
     """Pieces with their log-probabilities. An unknown character is one token, or with byte fallback one per byte."""
@@ -73,7 +81,9 @@ class ScoredTrie:
             edge = node << CODE_POINT_BITS | ord(character)
             node = children.get(edge)
             if node is None:
-                node = children[edge] = self._extend(word, path)
+                node = self._extend(word, path)
+                if len(path) <= SHARED_DEPTH:
+                    children[edge] = node
             path.append(node)
         return node
 
@@ -97,6 +107,32 @@ class ScoredTrie:
         return len(scores) - 1
 
 
+class TokenCounter:
+    """Counts whole texts. Broadcast it, so that each Python worker keeps its terminal counts between tasks."""
+
+    def __init__(self, model: UnigramModel):
+        self._model = model
+
+    @cached_property
+    def _terminals(self) -> WordCache:
+        return WordCache(self._score, TERMINAL)
+
+    def _score(self, words: pa.Array) -> list[pa.Array]:
+        trie = ScoredTrie(self._model)
+        nodes = np.fromiter((trie.insert(WORD_START + word) for word in words.to_pylist()), np.int64)
+        stored = [np.asarray(by_node)[nodes] for by_node in (trie.tokens, trie.scores)]
+        return [pa.StructArray.from_arrays(stored, type=TERMINAL)]
+
+    def count(self, texts: pa.Array) -> list[pa.Array]:
+        """The pre-tokens, tokens and log-probability of each text."""
+        by_text = pc.split_pattern(texts, " ")
+        offsets = by_text.offsets.to_numpy().astype(np.int64)
+        terminals = self._terminals.values_of(by_text.values)
+        totals = [np.diff(offsets), *(Ragged(field.to_numpy(), offsets).sums() for field in terminals.flatten())]
+        is_empty = pc.binary_length(texts).to_numpy() == 0
+        return [pa.array(np.where(is_empty, 0, total)) for total in totals]
+
+
 def count_tokens(docs: DataFrame, model: UnigramModel) -> DataFrame:
     """Add ``n_pretokens``, and the ``n_tokens`` and ``log_prob`` of each text's most probable segmentation.
 
@@ -104,19 +140,9 @@ def count_tokens(docs: DataFrame, model: UnigramModel) -> DataFrame:
     is not normalised. A null or empty text has no tokens and a log-probability of 0. Texts of any length
     are counted whole, each row on its own, and nothing is shuffled. Other columns pass through.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def count(texts: pa.Array) -> list[pa.Array]:
-        by_text = pc.split_pattern(pc.if_else(pc.equal(texts, ""), None, texts), " ")
-        offsets = by_text.offsets.to_numpy().astype(np.int64)
-        coded = by_text.values.dictionary_encode()
-        trie = ScoredTrie(shared.value)
-        terminals = np.fromiter((trie.insert(WORD_START + word) for word in coded.dictionary.to_pylist()), np.int64)
-        nodes = terminals[coded.indices.to_numpy()]
-        totals = [Ragged(np.asarray(stored)[nodes], offsets).sums() for stored in (trie.tokens, trie.scores)]
-        return [pa.array(values) for values in (np.diff(offsets), *totals)]
-
-    return with_computed(docs, whole_text(), "n_pretokens bigint, n_tokens bigint, log_prob double", count)
+    counter = docs.sparkSession.sparkContext.broadcast(TokenCounter(model))
+    added = "n_pretokens bigint, n_tokens bigint, log_prob double"
+    return with_computed(docs, whole_text(), added, lambda texts: counter.value.count(texts))
 
 
 def token_totals(counted: DataFrame, by: Sequence[str] = ("lang", "source")) -> DataFrame:
