@@ -1,3 +1,3 @@
 """Sales analytics and revenue forecasting for retail order lines, on Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
