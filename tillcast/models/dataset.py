@@ -122,7 +122,7 @@ class Dataset:
     @classmethod
     def of_lines(cls, lines: DataFrame, split_date: date = SPLIT_DATE, include_current: bool = True) -> "Dataset":
         """For predicting the amount of an order line from its `line_features`. Fails if either side is empty."""
-        facts = _survey(lines, _is_model_line(lines), _numeric_inputs(lines), "amount", ["line_id"], split_date)
+        facts = _measure(lines, _is_model_line(lines), _numeric_inputs(lines), "amount", ["line_id"], split_date)
         facts["checksum"] += include_current
         return cls(cache(lambda: store(model_rows(lines, include_current).drop("status"), "model-rows")), **facts)
 
@@ -131,7 +131,7 @@ class Dataset:
         """For predicting a category's revenue on a day. Fails if either side is empty."""
         days = store(category_day_rows(sales), "model-rows")
         numeric = [name for name in NUMERIC_INPUTS if name in days.columns]
-        facts = _survey(days, F.lit(True), numeric, "revenue", ["category", "order_date"], split_date)
+        facts = _measure(days, F.lit(True), numeric, "revenue", ["category", "order_date"], split_date)
         return cls(lambda: days, **facts)
 
     @property
@@ -150,7 +150,7 @@ class Dataset:
         return self.rows.where(~is_training(self.split_date))
 
 
-def _survey(
+def _measure(
     source: DataFrame, usable: Column, numeric: Sequence[str], target: str, keys: Sequence[str], split_date: date
 ) -> dict:
     """All fields of a `Dataset` but its rows, from one pass over the rows that these are made from."""

@@ -27,23 +27,23 @@ _STAYS_QUOTED = rf'\A{QUOTED_TEXT}(?:"{UNQUOTED_TEXT},{_OPENING_FIELD})?\z'
 _MARK_BYTES = 3
 _PIECE_ROW_BYTES = 128
 
-_SURVEY_DDL = (
+_PIECE_DDL = (
     "file_name string, piece bigint, bytes bigint, size bigint, first_record string, "
     "ends_quoted array<boolean>, records array<bigint>"
 )
 _RECORD_DDL = "file_id bigint, positions array<int>, piece bigint, record_no bigint, record string, whole boolean"
 
 
-def survey_files(lines: DataFrame) -> DataFrame:
+def describe_files(lines: DataFrame) -> DataFrame:
     """The first pass: each non-empty file's ``file_name``, its ``header`` text, and how its ``pieces`` start.
 
     A header with quoted line breaks has to end within the piece in which it starts.
     """
     ship_package(lines.sparkSession)
-    surveyed = _mark_lines(lines).mapInArrow(_survey_pieces, _SURVEY_DDL)
+    by_piece = _mark_lines(lines).mapInArrow(_describe_pieces, _PIECE_DDL)
     described = F.struct("piece", "ends_quoted", "records")
     leading = F.when(F.col("records")[0] > 0, F.col("piece"))
-    files = surveyed.groupBy("file_name").agg(
+    files = by_piece.groupBy("file_name").agg(
         F.min_by("first_record", leading).alias("header"),
         F.sort_array(F.collect_list(described)).alias("pieces"),
         (F.sum("bytes") - F.max("size")).isin(1, 1 - _MARK_BYTES).alias("lacks_line_feed"),
@@ -65,7 +65,7 @@ def survey_files(lines: DataFrame) -> DataFrame:
 
 
 def glue_records(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """The second pass, over those surveyed ``files`` that were given a ``file_id`` and ``positions``.
+    """The second pass, over those described ``files`` that were given a ``file_id`` and ``positions``.
 
     Returns each ``record`` without its line end, and its ``record_no``, which is 0 for the header. A
     record that crosses into another piece is not ``whole``; its parts join up in the order of ``piece``.
@@ -128,7 +128,7 @@ def _join_lines(piece: pa.Table, filled: np.ndarray, starts: np.ndarray) -> pa.A
     return pc.binary_join(pa.LargeListArray.from_arrays(bounds, lines), pa.scalar(b"\n", pa.large_binary()))
 
 
-def _survey_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _describe_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for piece in _pieces(batches, "file_name"):
         (filled, starts, ends_quoted), (_, other_starts, other_end) = (_record_bounds(piece, q) for q in (False, True))
         stop = np.append(np.flatnonzero(starts), [len(piece)] * 2)[1]

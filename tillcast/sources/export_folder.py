@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillcast.sources.csv_records import glue_records, survey_files
+from tillcast.sources.csv_records import describe_files, glue_records
 from tillcast.sources.export_files import ExportFiles, check_headers, header_names, locate_fields, read_values
 from tillcast.sources.files import file_listing
 from tillcast.sources.scratch import checkpoint, store
@@ -18,7 +18,7 @@ def read_export_files(spark: SparkSession, paths: str | list[str], first_file_id
     lines = spark.read.text(paths, lineSep="\n")
     # The listing has one row per file, as Spark itself holds for any read, so one task can number it.
     file_id = F.row_number().over(Window.orderBy("file_name")).cast("long") + (first_file_id - 1)
-    files = file_listing(lines).withColumn("file_id", file_id).join(survey_files(lines), "file_name", "left")
+    files = file_listing(lines).withColumn("file_id", file_id).join(describe_files(lines), "file_name", "left")
     files = checkpoint(files.withColumn("names", header_names(F.col("header"))).drop("header"))
     records = glue_records(lines, locate_fields(files)).where(F.col("record_no") > 0)
     return ExportFiles(check_headers(files), _parse(records))
