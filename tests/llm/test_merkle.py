@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import bag, documents, odd_rows, plan_of
 from tests.support import frame
-from tillcast.llm.merkle import fingerprint_documents, likeness, locate_edits, merkle_tree
+from tillcast.llm.merkle import fingerprint_documents, first_edit, likeness, locate_edits, merkle_tree
 
 LINES = [f"paragraph number {n}" for n in range(60)]
 
@@ -60,6 +60,13 @@ def test_an_insertion_changes_only_its_own_section(spark):
     assert len(old) > 8 and len(old - new) == 1
 
 
+def test_the_first_edit_is_found_wherever_a_text_is_changed_or_cut(spark):
+    changed = [(LINES, [*LINES[:n], "changed", *LINES[n + 1 :]]) for n in range(60)]
+    cut = [(LINES[:n], LINES) for n in range(1, 61)]
+    found = versions(spark, changed + cut).orderBy("doc_id").select(first_edit(F.col("old_tree"), F.col("new_tree")))
+    assert [row[0] for row in found.collect()] == [*range(60), *range(1, 60), None]
+
+
 def test_edits_are_located(spark):
     pairs = [
         (LINES, LINES),

@@ -90,6 +90,22 @@ def likeness(first: Column, second: Column) -> Column:
     )
 
 
+def first_edit(old: Column, new: Column) -> Column:
+    """The number of the first paragraph in which two trees differ, or null if they are equal.
+
+    Only the first differing section is opened.
+    """
+
+    def first_difference(these: Column, those: Column) -> Column:
+        return F.array_position(F.zip_with(these["digest"], those["digest"], F.equal_null), False).cast("int") - 1
+
+    def descend(section: Column) -> Column:
+        these, those = (F.get(tree["sections"], section)["paragraphs"] for tree in (old, new))
+        return F.coalesce(these, those)[0]["number"] + F.zeroifnull(first_difference(these, those))
+
+    return F.when(old["root"] != new["root"], bind(first_difference(old["sections"], new["sections"]), descend))
+
+
 def locate_edits(versions: DataFrame, old: str = "old_tree", new: str = "new_tree") -> DataFrame:
     """The paragraphs that differ between two trees of each ``doc_id``, found without the texts.
 
