@@ -117,9 +117,8 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
 
     ``distance`` is the Mahalanobis distance from the MCD estimate of the document's ``lang`` and
     ``source``, in which null is a label like any other. It is null if a fixed rule failed, as for null
-    and empty texts, or if the whole corpus is too small to estimate anything; then only the fixed rules
-    decide. Copies count once in an estimate, so they cannot make themselves the norm, and each gets its
-    own row. Long texts count in full, other columns are left out, and an empty table gives no rows.
+    and empty texts. Copies count once in an estimate, so they cannot make themselves the norm, and each
+    gets its own row. Long texts count in full, other columns are left out, and an empty table gives no rows.
     """
     return _verdicts(docs, rules).select("key.doc_id", *BASE_COLUMNS, "base_failed", "kept", "distance")
 
@@ -141,12 +140,12 @@ def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
 
     mcd = Mcd([WORD_LENGTH_SPREAD, *(spread for _, _, spread in SHARES)], rules.support)
     norms, cell_count = _norms(measured, mcd, rules.min_group)
-    judged = ~F.col("base_failed") & F.col("center").isNotNull()
+    judged = ~F.col("base_failed")
     limit = chi_square_quantile(1 - rules.false_alarm_rate, mcd.width) ** 0.5
     return (
         look_up(measured, norms, ["cell"], "documents", cell_count)
         .withColumn("distance", F.when(judged, F.sqrt(mcd.squared_distance)))
-        .withColumn("kept", ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= limit))
+        .withColumn("kept", judged & (F.col("distance") <= limit))
     )
 
 
@@ -174,7 +173,7 @@ def _norms(measured: DataFrame, mcd: Mcd, min_group: int) -> tuple[DataFrame, in
     )
     cells = look_up(cells, languages, ["language"], "cells", cell_count)
     cells = checkpoint(cells.select("cell", "documents", F.inline(F.array(narrowest))))
-    groups = cells.where(F.col("members") >= min_group).groupBy("group", "members").agg(F.count("*").alias("cells"))
+    groups = cells.groupBy("group", "members").agg(F.count("*").alias("cells"))
 
     points = vectors.dropna(subset="x").select("x", F.explode(F.array("cell", "language", _group())).alias("group"))
     points = look_up(points, groups, ["group"], "members", cell_count).dropna(subset="members")
