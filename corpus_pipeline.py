@@ -25,9 +25,10 @@ def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     """Drop texts without letters, and those that are not clearly in one of the corpus's labelled languages.
 
     A document with a null label is judged like any other. If no document has a label, there is nothing
-    to tell languages by, and all of them go.
+    to judge by, and all of them stay.
     """
-    return keep_identified(docs, fit_languages(docs))
+    model = fit_languages(docs)
+    return keep_identified(docs, model) if model.dictionaries else docs
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
