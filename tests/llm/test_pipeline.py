@@ -40,6 +40,11 @@ def test_odd_documents_pass_through_all_stages(spark, odd_docs, tmp_path):
     assert (first_pieces[None,], first_pieces[300,], first_pieces[-5,], first_pieces[100,]) == (1, 2, 1, 0)
 
 
+def test_a_corpus_without_labels_keeps_its_documents(spark, tmp_path):
+    docs = documents(spark, [(1, prose(1), None, None)])
+    assert bag(corpus_pipeline.filter_language(spark, docs, str(tmp_path))) == bag(docs)
+
+
 def test_no_documents_give_no_pieces(spark, no_docs, tmp_path):
     no_docs.write.parquet(DOCUMENTS.path(str(tmp_path)))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
