@@ -1,6 +1,7 @@
 """Encoding word by word must give the ids of encoding whole texts."""
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -11,9 +12,10 @@ from tests.llm.support import ODD_TEXTS, library_ids
 from tillcast.errors import InputError
 from tillcast.llm.batches import chunk_slices
 from tillcast.llm.corpus import whole_text
-from tillcast.llm.tokenizing import BYTE_BPE, WORD_BPE, LibraryEncoder, WordCache, cut_words, tokenizer_file
+from tillcast.llm.tokenizing import BYTE_BPE, WORD_BPE, LibraryEncoder, cut_words, tokenizer_file
+from tillcast.llm.word_cache import WordCache
 
-FRAGMENTS = [*" \n\t\r.,!'  \x85aZé1Σ́日", "'s", "'ll", "  ", "\n\n", "the", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r.,!#-'  \x85aZé1Σ́日", "'s", "'ll", "  ", "\n\n", "the", "<|endoftext|>"]
 TRICKY_TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=20).map("".join) | st.text(), min_size=1)
 
 
@@ -40,17 +42,17 @@ def test_a_tokenizer_that_looks_across_words_gets_whole_texts(byte_bpe, tmp_path
     assert encoder.encode(pa.array(texts)).as_lists().to_pylist() == list(map(library_ids(path), texts))
 
 
-def test_a_word_is_encoded_once_and_a_full_cache_stays_right():
+def test_a_word_is_worked_out_once_and_a_full_cache_stays_right():
     asked = []
 
-    def encode(words):
-        asked.extend(words)
-        return [[len(word)] * 2 for word in words]
+    def measure(words):
+        asked.extend(words.to_pylist())
+        return [pc.utf8_length(words)]
 
-    cache = WordCache(encode, max_bytes=200)
+    cache = WordCache(measure, pa.int32(), max_bytes=200)
     for n in range(30):
-        ids = cache.encode(*cut_words(pa.array([f"the cat {'w' * (n + 1)}", ""])))
-        assert ids.as_lists().to_pylist() == [[3, 3, 4, 4, n + 2, n + 2], []]
+        words, _ = cut_words(pa.array([f"the cat {'w' * (n + 1)}", "", "the"]))
+        assert cache.values_of(words).to_pylist() == [3, 4, n + 2, 3]
     assert asked.count(" cat") == 1
 
 

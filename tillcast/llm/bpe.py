@@ -17,7 +17,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 from tillcast.errors import InputError
 from tillcast.llm.batches import Ragged, offsets_of, with_computed
 from tillcast.llm.corpus import whole_text
-from tillcast.llm.tokenizing import BREAKS, PUNCTUATION, WordCache, cut_words
+from tillcast.llm.tokenizing import BREAKS, ID_LIST, PUNCTUATION, WordEncoder, cut_words
 
 Ranks = dict[tuple[str, str], int]
 
@@ -102,7 +102,7 @@ class ByteBpe:
         return {"_definition": self._definition, "_special": self._special}
 
     @cached_property
-    def _cache(self) -> WordCache:
+    def _encoder(self) -> WordEncoder:
         model = json.loads(self._definition)["model"]
         ids, special = model["vocab"], self._special
         ranks = {tuple(pair.split(" ") if isinstance(pair, str) else pair): n for n, pair in enumerate(model["merges"])}
@@ -122,7 +122,7 @@ class ByteBpe:
                     encoded += [ids[token] for token in merge(pretoken, ranks)]
             return encoded
 
-        return WordCache(lambda words: [encode_word(word) for word in words])
+        return WordEncoder(lambda words: pa.array([encode_word(word) for word in words], ID_LIST))
 
     @cached_property
     def _token_bytes(self) -> pa.Array:
@@ -135,7 +135,7 @@ class ByteBpe:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The list of ids of each text."""
-        return self._cache.encode(*cut_words(texts)).as_lists()
+        return self._encoder.encode(*cut_words(texts)).as_lists()
 
     def decode(self, id_lists: pa.Array) -> pa.Array:
         """The text of each list of ids."""

@@ -5,7 +5,7 @@ cut into words, Arrow finds the distinct ones, and only those that a worker has
 """
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import cached_property
 from itertools import product
 from pathlib import Path
@@ -16,6 +16,7 @@ from tokenizers import Tokenizer
 
 from tillcast.errors import InputError
 from tillcast.llm.batches import Ragged, chunk_slices
+from tillcast.llm.word_cache import WordCache
 
 BYTE_BPE = "byte_bpe_50k.json"
 WORD_BPE = "word_bpe_49k.json"
@@ -25,12 +26,13 @@ END_ID = 2
 
 # In a binary column, token ids are little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
+ID_LIST = pa.list_(pa.int32())
 
-CACHE_BYTES = 32 * 1024 * 1024
 ENCODE_AT_ONCE_BYTES = 32 * 1024
 
 BREAKS = " \n"
-PUNCTUATION = ".,;:!?"
+# ASCII punctuation, but for the apostrophe of contractions and the marks that special tokens are made of.
+PUNCTUATION = '!"#$%&()*+,-.:;=?@^`{}~'
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -65,32 +67,18 @@ def cut_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return Ragged(data, starts).as_binary().view(pa.string()), np.searchsorted(starts, text.offsets)
 
 
-class WordCache:
-    """Remembers the ids of words. When it is full, the words that were met first stay: they are the common ones."""
+class WordEncoder:
+    """Encodes texts, given a function from words to their lists of ids."""
 
-    def __init__(self, encode_words: Callable[[list[str]], list[list[int]]], max_bytes: int = CACHE_BYTES):
-        self._encode_words = encode_words
-        self._max_bytes = max_bytes
-        self._words = pa.array([], pa.string())
-        self._ids = pa.array([], pa.list_(pa.int32()))
+    def __init__(self, encode_words: Callable[[list[str]], pa.Array]):
+        def in_small_lots(words: pa.Array) -> Iterator[pa.Array]:
+            return (encode_words(words[rows].to_pylist()) for rows in chunk_slices(words, ENCODE_AT_ONCE_BYTES))
+
+        self._cache = WordCache(in_small_lots, ID_LIST)
 
     def encode(self, words: pa.Array, first_words: np.ndarray) -> Ragged:
-        """The ids of each text, given the words of all texts as `cut_words` returns them."""
-        known = len(self._words)
-        # Dictionary entries come in order of appearance, so known words keep their places.
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        fresh = coded.dictionary[known:]
-        fresh_ids = [
-            pa.array(self._encode_words(fresh[rows].to_pylist()), self._ids.type)
-            for rows in chunk_slices(fresh, ENCODE_AT_ONCE_BYTES)
-        ]
-        self._words, self._ids = coded.dictionary, pa.concat_arrays([self._ids, *fresh_ids])
-        by_word = self._ids.take(coded.indices[known:])
-
-        size = self._words.nbytes + self._ids.nbytes
-        if size > self._max_bytes:
-            keep = len(self._words) * self._max_bytes * 3 // (size * 4)
-            self._words, self._ids = self._words[:keep], self._ids[:keep]
+        """The ids of each text, from the words of all texts as `cut_words` returns them."""
+        by_word = self._cache.values_of(words)
         return Ragged(by_word.values.to_numpy(), by_word.offsets.to_numpy()[first_words].astype(np.int64))
 
 
@@ -107,18 +95,22 @@ class LibraryEncoder:
         self.by_words = splits_at_words(tokenizer)
 
     @cached_property
-    def _cache(self) -> WordCache:
+    def _encoder(self) -> WordEncoder:
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        # Spark already runs one task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        return WordCache(lambda words: [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)])
+
+        def encode_words(words: list[str]) -> pa.Array:
+            encoded = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+            first_ids = np.searchsorted(encoded.word_ids, np.arange(len(words) + 1))
+            return Ragged(np.array(encoded.ids, np.int32), first_ids).as_lists()
+
+        return WordEncoder(encode_words)
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text. A tokenizer that looks across word ends gets the texts uncut."""
         words = cut_words(texts) if self.by_words else (texts.cast(pa.string()), np.arange(len(texts) + 1))
-        ids = self._cache.encode(*words)
+        ids = self._encoder.encode(*words)
         return Ragged(ids.values.astype(ID_TYPE), ids.offsets)
 
 
