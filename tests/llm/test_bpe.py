@@ -13,7 +13,7 @@ from tests.llm.test_tokenizing import TRICKY_TEXTS
 from tests.support import frame
 from tillcast.errors import InputError
 from tillcast.llm import queries
-from tillcast.llm.bpe import ByteBpe, decode_documents, encode_documents, merge_long, merge_short
+from tillcast.llm.bpe import ByteBpe, decode_documents, encode_documents, merge_long, merge_short, round_trip_documents
 from tillcast.llm.corpus import DOCUMENTS
 
 PARTS = st.text("ab", min_size=1, max_size=3)
@@ -59,7 +59,7 @@ def test_odd_documents_survive_the_round_trip(odd_docs, vocabulary, byte_bpe):
     encode, both = library_ids(byte_bpe), decode_documents(encode_documents(odd_docs, vocabulary), vocabulary)
     expected = ((doc_id, tuple(encode(text)), text or "", "extra") for doc_id, text, *_ in odd_rows())
     assert bag((row.doc_id, tuple(row.ids), row.decoded, row.key) for row in both.collect()) == bag(expected)
-    assert "Exchange" not in plan_of(both)
+    assert "Exchange" not in plan_of(both) and round_trip_documents(odd_docs, vocabulary).collect() == both.collect()
 
 
 def test_null_and_unknown_ids_decode_to_nothing(spark, vocabulary):

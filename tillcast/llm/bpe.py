@@ -167,3 +167,14 @@ def decode_documents(encoded: DataFrame, vocabulary: ByteBpe) -> DataFrame:
     shared = encoded.sparkSession.sparkContext.broadcast(vocabulary)
     ids = F.coalesce(F.col("ids"), F.array()).cast("array<int>")
     return with_computed(encoded, ids, "decoded string", lambda id_lists: [shared.value.decode(id_lists)])
+
+
+def round_trip_documents(docs: DataFrame, vocabulary: ByteBpe) -> DataFrame:
+    """`encode_documents` and then `decode_documents`, in one Python worker instead of two."""
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def there_and_back(texts: pa.Array) -> list[pa.Array]:
+        ids = shared.value.encode(texts)
+        return [ids, shared.value.decode(ids)]
+
+    return with_computed(docs, whole_text(), "ids array<int>, decoded string", there_and_back)

@@ -7,7 +7,7 @@ checksums, so that two runs are easy to compare. Vocabularies come from the fold
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.llm.bpe import ByteBpe, decode_documents, encode_documents
+from tillcast.llm.bpe import ByteBpe, round_trip_documents
 from tillcast.llm.corpus import DOCUMENTS, PAGES, whole_text
 from tillcast.llm.html_text import extract_main_text
 from tillcast.llm.language import fit_languages, identify_languages
@@ -78,9 +78,7 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each document and decode it again, with digests of the ids and of the decoded text."""
-    vocabulary = ByteBpe(tokenizer_file(BYTE_BPE))
-    encoded = encode_documents(DOCUMENTS.load(spark, data_dir), vocabulary)
-    return decode_documents(encoded, vocabulary).select(
+    return round_trip_documents(DOCUMENTS.load(spark, data_dir), ByteBpe(tokenizer_file(BYTE_BPE))).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
