@@ -3,6 +3,7 @@
 import heapq
 import json
 import re
+from array import array
 from functools import cached_property
 from itertools import pairwise
 from pathlib import Path
@@ -22,6 +23,7 @@ from tillcast.llm.tokenizing import BREAKS, ID_LIST, PUNCTUATION, WordEncoder, c
 Ranks = dict[tuple[str, str], int]
 
 NO_MERGE = 1 << 29
+DELETED = -1
 
 # Scanning for the lowest rank is quadratic in a word's length, so longer words keep their ranks in a heap.
 SHORT_WORD_BYTES = 256
@@ -47,28 +49,33 @@ def merge_short(word: str, ranks: Ranks) -> list[str]:
 
 
 def merge_long(word: str, ranks: Ranks) -> list[str]:
-    """The same tokens as `merge_short`, in time proportional to n log n."""
-    end_of = {start: start + 1 for start in range(len(word))}
-    start_of = {end: start for start, end in end_of.items()}
-    offers: list[tuple[int, int, int, int]] = []
-
-    def offer(bound: int) -> None:
-        if bound in start_of and bound in end_of:
-            start, end = start_of[bound], end_of[bound]
-            rank = ranks.get((word[start:bound], word[bound:end]))
-            if rank is not None:
-                heapq.heappush(offers, (rank, start, bound, end))
-
-    for bound in range(1, len(word)):
-        offer(bound)
+    """The same tokens as `merge_short`, in time proportional to n log n.
+
+    The boundaries form a linked list. A heap entry is a rank and a boundary in one number, and is stale
+    once that boundary has another rank.
+    """
+    size = len(word)
+    before, after = array("i", range(-1, size)), array("i", range(1, size + 2))
+    adjacent = array("i", [NO_MERGE]) * size
+    offers: list[int] = []
+
+    def refresh(bound: int) -> None:
+        if 0 < bound < size:
+            adjacent[bound] = ranks.get((word[before[bound] : bound], word[bound : after[bound]]), NO_MERGE)
+            if adjacent[bound] < NO_MERGE:
+                heapq.heappush(offers, adjacent[bound] * size + bound)
+
+    for bound in range(size):
+        refresh(bound)
     while offers:
-        _, start, bound, end = heapq.heappop(offers)
-        if start_of.get(bound) == start and end_of.get(bound) == end:
-            del start_of[bound], end_of[bound]
-            end_of[start], start_of[end] = end, start
-            offer(start)
-            offer(end)
-    return [word[start:end] for start, end in end_of.items()]
+        rank, bound = divmod(heapq.heappop(offers), size)
+        if adjacent[bound] == rank:
+            start, end = before[bound], after[bound]
+            after[start], before[end], adjacent[bound] = end, start, DELETED
+            refresh(start)
+            refresh(end)
+    bounds = [bound for bound in range(size) if adjacent[bound] != DELETED]
+    return [word[start:end] for start, end in pairwise([*bounds, size])]
 
 
 def byte_alphabet() -> dict[str, int]:
