@@ -32,6 +32,9 @@ STARTS = ("medians", "mean")
 SHELLS_PER_LOG = 16
 SHELL_RANGE = (1e-6, 1e6)
 
+# The starting quartiles are exact to this fraction of a least spread.
+GRID_STEPS = 4
+
 # The interquartile range of the standard normal distribution.
 NORMAL_IQR = 1.349
 
@@ -107,10 +110,22 @@ class Mcd:
         terms = ["1D", *(f"x[{n}]" for n in range(self.width)), *(f"x[{i}] * x[{j}]" for i, j in self._pairs)]
         return F.array(*(F.sum(F.expr(term)) for term in terms))
 
+    def _quartiles(self, points: DataFrame) -> DataFrame:
+        """Each group's ``quartiles`` of every coordinate, from counts on a grid that is finer than its least spread."""
+        step = F.lit([spread / GRID_STEPS for spread in self.least_spreads])[F.col("coordinate")]
+        return (
+            points.select("group", F.posexplode("x").alias("coordinate", "value"))
+            .groupBy("group", "coordinate", (F.rint(F.col("value") / step) * step).alias("value"))
+            .count()
+            .groupBy("group", "coordinate")
+            .agg(F.percentile("value", [0.25, 0.5, 0.75], F.col("count")).alias("quartiles"))
+            .groupBy("group")
+            .agg(F.sort_array(F.collect_list(F.struct("coordinate", "quartiles")))["quartiles"].alias("quartiles"))
+        )
+
     def _starts(self, points: DataFrame) -> DataFrame:
         """Per group, one estimate from medians and quartiles, and one from the plain mean and covariance."""
-        quartiles = F.array(*(F.percentile_approx(F.col("x")[n], [0.25, 0.5, 0.75], 1000) for n in range(self.width)))
-        groups = points.groupBy("group").agg(quartiles.alias("quartiles"), self._moments.alias("moments"))
+        groups = points.groupBy("group").agg(self._moments.alias("moments")).join(self._quartiles(points), "group")
         spread = F.transform("quartiles", lambda of: (of[2] - of[0]) / NORMAL_IQR)
         by_medians = record(
             start=F.lit("medians"),
