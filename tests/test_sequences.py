@@ -11,7 +11,7 @@ from tests.support import EXTREME_SEQUENCES, amounts, column, day, history
 from tillcast.columns import CALENDAR_FEATURES, SEQUENCE_FEATURES
 from tillcast.forecasting.lines import default_inputs
 from tillcast.operators import features, movement
-from tillcast.operators.ordering import latest_rows, number_rows
+from tillcast.operators.ordering import close_gaps, latest_rows, number_rows
 
 ID_PATTERNS = {
     "dense": list(range(-200, 200)),
@@ -50,6 +50,11 @@ def test_groups_are_numbered_apart_even_when_nothing_may_be_broadcast(spark, mon
         assert actual == list(enumerate(expected))
 
 
+def test_gaps_are_closed_across_cells(spark):
+    sparse = spark.range(50).selectExpr("id", "id * id * 997 AS seq")
+    assert column(close_gaps(sparse), "seq", "id") == list(range(50))
+
+
 def test_latest_rows_reach_back_over_as_many_dates_as_needed(spark):
     lines = crowded_lines(ID_PATTERNS["dense"])
     latest = latest_rows(history(spark, lines), 150, "line_id")

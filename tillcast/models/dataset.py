@@ -14,7 +14,7 @@ from tillcast.errors import EmptySplitError
 from tillcast.functions.arrays import record
 from tillcast.models.layout import FeatureLayout, indicator_name, measure_labels
 from tillcast.operators.features import daily_features, with_features
-from tillcast.operators.ordering import first_ids, number_rows
+from tillcast.operators.ordering import close_gaps, first_ids, number_rows
 from tillcast.operators.revenue import daily_revenue
 from tillcast.sources.scratch import store
 
@@ -77,7 +77,7 @@ def time_split(lines: DataFrame, split_date: date = SPLIT_DATE) -> DataFrame:
 
 def held_out(rows: DataFrame, split_date: date = SPLIT_DATE) -> DataFrame:
     """The test rows among model rows, numbered from 0 by ``test_index``."""
-    return number_rows(rows.where(~is_training(split_date)), "seq", start=0).withColumnRenamed("seq", "test_index")
+    return close_gaps(rows.where(~is_training(split_date))).withColumnRenamed("seq", "test_index")
 
 
 def input_usage(rows: DataFrame, layout: FeatureLayout, split_date: date = SPLIT_DATE) -> DataFrame:

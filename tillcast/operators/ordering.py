@@ -81,6 +81,16 @@ def _cut_cells(
     return join_null_safe(placed, shifts, keys, "left").withColumn("_cell", F.coalesce(range_start, "_cell"))
 
 
+def close_gaps(numbered: DataFrame) -> DataFrame:
+    """Renumber ``seq`` from 0 after rows were removed. Ranges of the old numbers are cells that cannot be crowded."""
+    placed = numbered.withColumn("_cell", F.expr(f"seq div {CELL_ROWS}"))
+    earlier = Window.orderBy("_cell").rowsBetween(Window.unboundedPreceding, -1)
+    offset = F.zeroifnull(F.sum("count").over(earlier))
+    offsets = placed.groupBy("_cell").count().select("_cell", offset.alias("_offset"))
+    in_cell = F.row_number().over(Window.partitionBy("_cell").orderBy("seq"))
+    return placed.join(offsets, "_cell").withColumn("seq", F.col("_offset") + in_cell - 1).drop("_cell", "_offset")
+
+
 def first_ids(lines: DataFrame, count: int, tie_break: str) -> list[int]:
     """The tie-break values of the first ``count`` rows."""
     first = lines.select("order_date", tie_break).orderBy("order_date", tie_break).limit(count)

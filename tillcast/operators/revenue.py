@@ -5,7 +5,7 @@ Every window here runs after an aggregation, on one row per date or per label.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions.dates import is_weekend, year_month, year_quarter
@@ -138,16 +138,19 @@ def sales_kpis(sales: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def daily_profile(sales: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per date: revenue, mean quantity, and the category and the state on most lines."""
     keys, contested = ["order_date", *by], [label for label in LEADERS if label not in by]
-    days = totals_by(sales, [*keys, *contested])
-    if contested:
-        days = days.repartition(*keys)
-    for label in contested:
-        lines = F.sum("orders").over(Window.partitionBy(*keys, label))
-        days = days.withColumn(f"_{label}", F.when(F.isnotnull(label), F.struct(-lines, label)))
-    return days.groupBy(*keys).agg(
-        money_sum(F.col("revenue")).alias("revenue"),
-        F.try_divide(F.sum("units"), F.sum("orders_with_qty")).alias("qty"),
-        *(F.min(f"_{label}")[label].alias(label) for label in contested),
+    dimension, label = F.col("dimension"), F.col("label")
+    totals = label_totals(sales, contested, keys) if contested else totals_by(sales, keys)
+
+    def once(measure: str) -> Column:
+        return F.when(dimension == contested[0], F.col(measure)) if contested else F.col(measure)
+
+    def commonest(name: str) -> Column:
+        return leader(F.when(dimension == name, label), F.col("orders")).alias(name)
+
+    return totals.groupBy(*keys).agg(
+        money_sum(once("revenue")).alias("revenue"),
+        F.try_divide(F.sum(once("units")), F.sum(once("orders_with_qty"))).alias("qty"),
+        *map(commonest, contested),
         F.weekday("order_date").alias("day_of_week"),
         F.month("order_date").alias("month"),
     )
