@@ -123,6 +123,7 @@ class Dataset:
     def of_lines(cls, lines: DataFrame, split_date: date = SPLIT_DATE, include_current: bool = True) -> "Dataset":
         """For predicting the amount of an order line from its `line_features`. Fails if either side is empty."""
         facts = _measure(lines, _is_model_line(lines), _numeric_inputs(lines), "amount", ["line_id"], split_date)
+        # The same lines give other features without their own amount.
         facts["checksum"] += include_current
         return cls(cache(lambda: store(model_rows(lines, include_current).drop("status"), "model-rows")), **facts)
 

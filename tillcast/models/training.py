@@ -4,7 +4,7 @@ import hashlib
 import json
 import logging
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -124,13 +124,13 @@ def _fingerprint(data: Dataset, estimator: Estimator) -> str:
     return hashlib.sha256(json.dumps(facts, sort_keys=True).encode()).hexdigest()
 
 
-def train_models(
+def planned_fits(
     data: Dataset,
     store: ModelStore,
     names: Sequence[str] = ALL_MODELS,
     settings: ModelSettings = DEFAULT_SETTINGS,
-) -> dict[str, FittedModel]:
-    """Fit the named models side by side on the training rows, and keep them in the store."""
+) -> dict[str, Callable[[], FittedModel]]:
+    """For each named model, an action that fits it to the training rows and keeps it in the store."""
     estimators = {name: settings.estimator(name) for name in names}
     matrix = None if set(names) == {LINEAR} else _arrange_for_trees(data)
 
@@ -140,7 +140,17 @@ def train_models(
         regressor = fit_least_squares(data, settings) if name == LINEAR else estimator.fit(matrix)
         return store.save(name, regressor, data.layout, _fingerprint(data, estimator))
 
-    return run_together(data.rows.sparkSession, {name: partial(fit, name) for name in names})
+    return {name: partial(fit, name) for name in names}
+
+
+def train_models(
+    data: Dataset,
+    store: ModelStore,
+    names: Sequence[str] = ALL_MODELS,
+    settings: ModelSettings = DEFAULT_SETTINGS,
+) -> dict[str, FittedModel]:
+    """Run the `planned_fits` side by side."""
+    return run_together(data.rows.sparkSession, planned_fits(data, store, names, settings))
 
 
 def load_or_train(
