@@ -1,9 +1,13 @@
 """The input tables, and what all operators mean by a document's text and identity."""
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.arrays import record
+from tillcast.operators.movement import look_up
+from tillcast.sources.scratch import checkpoint
 from tillcast.sources.tables import Table
 
 DOCUMENTS = Table("documents", "doc_id bigint, text string, lang string, source string, n_chars bigint")
@@ -22,3 +26,22 @@ def row_key(*columns: str) -> Column:
     """
     content = F.xxhash64(*(F.xxhash64(column) for column in columns))
     return record(unnamed=F.col("doc_id").isNull(), doc_id=F.col("doc_id"), content=content).alias("key")
+
+
+def apply_verdicts(docs: DataFrame, columns: Sequence[str], verdicts: DataFrame, once: bool = False) -> DataFrame:
+    """The documents that are ``kept`` by ``verdicts``, which has each one's `row_key` over ``columns``.
+
+    With ``once``, only one of several rows with the same key stays. Distinct rows take a single join.
+    """
+    by_key = verdicts.groupBy("key").agg(F.min("kept").alias("kept"), F.count("*").alias("rows"))
+    notable = checkpoint(by_key.where(~F.col("kept") | (F.col("rows") > 1)))
+    count, repeated = notable.agg(F.count("*"), F.count_if(F.col("rows") > 1)).first()
+    rows = docs.select(row_key(*columns), F.struct("*").alias("row"))
+    if not repeated:
+        return rows.join(notable, "key", "anti").select("row.*")
+
+    # Only a repeated key can be hot.
+    marked = look_up(rows, notable, ["key"], "rows", count).where("kept IS NOT false")
+    if once:
+        marked = marked.where("kept IS NULL").union(marked.where("kept").dropDuplicates(["key"]))
+    return marked.select("row.*")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.arrays import bind, record
-from tillcast.llm.corpus import row_key, whole_text
+from tillcast.llm.corpus import apply_verdicts, row_key, whole_text
 from tillcast.llm.robust import Mcd, chi_square_quantile
 from tillcast.operators.movement import look_up
 from tillcast.sources.scratch import checkpoint, store
@@ -125,10 +125,7 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
 
 def keep_good_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The rows that `judge_quality` keeps, with their columns unchanged."""
-    verdicts = _verdicts(docs, rules).groupBy("key").agg(F.min("kept").alias("kept"), F.count("*").alias("rows"))
-    notable = checkpoint(verdicts.where(~F.col("kept") | (F.col("rows") > 1)))
-    rows = docs.select(row_key(*JUDGED_COLUMNS), F.struct("*").alias("row"))
-    return look_up(rows, notable, ["key"], "rows", notable.count()).where("kept IS NOT false").select("row.*")
+    return apply_verdicts(docs, JUDGED_COLUMNS, _verdicts(docs, rules))
 
 
 def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillcast.errors import InputError
 from tillcast.llm.batches import with_computed
 from tillcast.llm.components import component_roots
-from tillcast.llm.corpus import row_key, whole_text
+from tillcast.llm.corpus import apply_verdicts, row_key, whole_text
 from tillcast.llm.hamming import near_pairs
 from tillcast.operators.movement import look_up
 from tillcast.sources.scratch import checkpoint, store
@@ -78,9 +78,8 @@ def drop_near_duplicates(
     the text decides, and of rows that agree in both, one is left.
     """
     coded = store(add_simhash(docs.select(row_key("text"), "text"), shingle_words).drop("text"), "simhash")
-    leaders = _with_leaders(coded, "key", max_distance).select(F.col("leader").alias("key")).distinct()
-    rows = docs.select(row_key("text"), F.struct("*").alias("row")).dropDuplicates(["key"])
-    return rows.join(leaders, "key", "semi").select("row.*")
+    verdicts = _with_leaders(coded, "key", max_distance).withColumn("kept", F.col("leader") == F.col("key"))
+    return apply_verdicts(docs, ["text"], verdicts, once=True)
 
 
 def _with_leaders(coded: DataFrame, name: str, max_distance: int) -> DataFrame:
