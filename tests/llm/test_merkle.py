@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import bag, documents, odd_rows, plan_of
 from tests.support import frame
-from tillcast.llm.merkle import fingerprint_documents, first_edit, likeness, locate_edits, merkle_tree
+from tillcast.llm.merkle import edit_start, fingerprint_documents, first_edit, likeness, locate_edits, merkle_tree
 
 LINES = [f"paragraph number {n}" for n in range(60)]
+SENTENCES = [f"Sentence nº {n:02}{end}" for n, end in enumerate([". ", "! ", "? ", "x。"] * 10)]
 
 
 def plain_root(text):
@@ -54,6 +55,22 @@ def test_likeness_follows_the_share_of_common_paragraphs(spark):
     assert (equal, unrelated, empty) == (1, 0, 1) and 0.9 < reordered < 1 and half == pytest.approx(0.5, abs=0.02)
 
 
+def test_likeness_sees_what_an_edit_leaves_of_a_single_paragraph(spark):
+    pairs = [(["".join(SENTENCES)], ["".join(SENTENCES[:kept]) + "Other."]) for kept in (0, 10, 30)]
+    scores = versions(spark, pairs).orderBy("doc_id").select(likeness(F.col("old_tree"), F.col("new_tree")))
+    assert [row[0] for row in scores.collect()] == pytest.approx([0, 0.25, 0.75], abs=0.02)
+
+
+def test_an_edit_starts_with_the_first_sentence_that_differs(spark):
+    lead = [*LINES, ""]
+    old, lead_chars = [*lead, "".join(SENTENCES)], len("\n".join(lead)) + 1
+    changed = [(old, [*lead, "".join([*SENTENCES[:n], "Now ", *SENTENCES[n:]])]) for n in range(40)]
+    pairs = [*changed, (old, lead), (lead, old), (old, [""]), (old, old), (None, old)]
+    found = versions(spark, pairs).orderBy("doc_id").select(edit_start(F.col("old_tree"), F.col("new_tree")))
+    starts = [lead_chars + len("".join(SENTENCES[:n])) for n in range(40)]
+    assert [row[0] for row in found.collect()] == [*starts, lead_chars, lead_chars, 0, None, None]
+
+
 def test_an_insertion_changes_only_its_own_section(spark):
     row = versions(spark, [(LINES, [*LINES[:5], "new", *LINES[5:]])]).first()
     old, new = ({section.digest for section in tree.sections} for tree in (row.old_tree, row.new_tree))

@@ -6,18 +6,22 @@ find the paragraphs that were edited.
 A paragraph is what lies between line feeds. A section ends after a blank paragraph, or after one whose
 digest happens to be divisible by `SECTION_PARAGRAPHS`. Because the content sets these bounds, an
 inserted paragraph changes its own section and leaves all others as they were.
+
+Many texts are a single paragraph. So a paragraph also carries a short hash of each of its sentences,
+which tells how much of it an edit has left alone. Equality never rests on these short hashes.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillcast.functions.arrays import bind, record
+from tillcast.functions.arrays import array_sum, bind, record
 from tillcast.llm.corpus import whole_text
 
 # The mean number of paragraphs in a section of a text without blank lines.
 SECTION_PARAGRAPHS = 4
 
-DIGEST_DIGITS = 64
+# The places between sentences. Nothing is consumed, so a paragraph's sentences add up to all of it.
+SENTENCE_BREAK = "(?<=[.!?] |[。！？])"
 
 
 def _digest(level: str, content: Column) -> Column:
@@ -29,11 +33,20 @@ def merkle_tree(text: Column) -> Column:
     """The tree of a non-null text: a struct of its ``root`` and its ``sections``.
 
     A section has a ``digest``, its ``number`` from 0, and its ``paragraphs``. A paragraph has a
-    ``digest``, its ``number`` in the whole text from 0, and its length ``n_chars``.
+    ``digest``, its ``number`` in the whole text from 0, its length ``n_chars``, and its ``sentences``,
+    each with a 64-bit ``digest`` and its ``n_chars``.
     """
 
+    def sentence(content: Column) -> Column:
+        return record(digest=F.xxhash64(content), n_chars=F.length(content))
+
     def leaf(paragraph: Column, number: Column) -> Column:
-        return record(digest=_digest("paragraph", paragraph), number=number, n_chars=F.length(paragraph))
+        return record(
+            digest=_digest("paragraph", paragraph),
+            number=number,
+            n_chars=F.length(paragraph),
+            sentences=F.transform(F.split(paragraph, SENTENCE_BREAK), sentence),
+        )
 
     def sections(leaves: Column) -> Column:
         def ends_section(paragraph: Column) -> Column:
@@ -66,23 +79,22 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
 def likeness(first: Column, second: Column) -> Column:
     """How alike two trees are: the weight of the nodes in both over the weight of the nodes in either.
 
-    A paragraph weighs its length plus 1, a section or a root 1. The result is 1 only for equal texts,
-    and 0 for texts without a common paragraph.
+    A sentence weighs its length, and a paragraph, a section or a root 1. Repeats count once. The result
+    is 1 only for equal texts, and 0 for texts without a common sentence.
     """
 
     def nodes(tree: Column) -> Column:
-        # Weights ride behind the digests, because set operations are linear on strings but not on structs.
-        leaves = F.flatten(tree["sections"]["paragraphs"])
-        inner = F.concat(tree["sections"]["digest"], F.array(tree["root"]))
+        # Weights ride in front of the digests, because set operations are linear on strings but not on structs.
+        paragraphs = _paragraphs(tree)
+        branches = F.concat(paragraphs["digest"], tree["sections"]["digest"], F.array(tree["root"]))
+        sentences = F.flatten(paragraphs["sentences"])
         return F.concat(
-            F.transform(leaves, lambda leaf: F.concat(leaf["digest"], (leaf["n_chars"] + 1).cast("string"))),
-            F.transform(inner, lambda digest: F.concat(digest, F.lit("1"))),
+            F.transform(sentences, lambda own: F.concat_ws(":", own["n_chars"].cast("string"), F.hex(own["digest"]))),
+            F.transform(branches, lambda digest: F.concat(F.lit("1:"), digest)),
         )
 
     def weight(chosen: Column) -> Column:
-        return F.aggregate(
-            chosen, F.lit(0.0), lambda total, node: total + F.substr(node, F.lit(DIGEST_DIGITS + 1)).cast("int")
-        )
+        return array_sum(F.transform(chosen, lambda node: F.substring_index(node, ":", 1).cast("int")))
 
     return bind(
         F.transform(F.array(first, second), nodes),
@@ -96,14 +108,37 @@ def first_edit(old: Column, new: Column) -> Column:
     Only the first differing section is opened.
     """
 
-    def first_difference(these: Column, those: Column) -> Column:
-        return F.array_position(F.zip_with(these["digest"], those["digest"], F.equal_null), False).cast("int") - 1
-
     def descend(section: Column) -> Column:
         these, those = (F.get(tree["sections"], section)["paragraphs"] for tree in (old, new))
-        return F.coalesce(these, those)[0]["number"] + F.zeroifnull(first_difference(these, those))
+        return F.coalesce(these, those)[0]["number"] + F.zeroifnull(_first_difference(these, those))
+
+    return F.when(old["root"] != new["root"], bind(_first_difference(old["sections"], new["sections"]), descend))
+
+
+def edit_start(old: Column, new: Column) -> Column:
+    """The code points before the first sentence in which two trees differ, or null if they are equal.
+
+    Only the paragraph of the `first_edit` is opened.
+    """
+
+    def length_of_first(nodes: Column, count: Column) -> Column:
+        return F.zeroifnull(array_sum(F.slice(nodes, 1, count)["n_chars"])).cast("long")
+
+    def descend(number: Column) -> Column:
+        these, those = (F.get(_paragraphs(tree), number)["sentences"] for tree in (old, new))
+        equal_sentences = F.greatest(_first_difference(these, those), F.lit(0))
+        return length_of_first(_paragraphs(old), number) + number + length_of_first(these, equal_sentences)
+
+    return bind(first_edit(old, new), descend)
+
+
+def _paragraphs(tree: Column) -> Column:
+    return F.flatten(tree["sections"]["paragraphs"])
+
 
-    return F.when(old["root"] != new["root"], bind(first_difference(old["sections"], new["sections"]), descend))
+def _first_difference(these: Column, those: Column) -> Column:
+    """The first place at which two lists of nodes differ, or -1."""
+    return F.array_position(F.zip_with(these["digest"], those["digest"], F.equal_null), False).cast("int") - 1
 
 
 def locate_edits(versions: DataFrame, old: str = "old_tree", new: str = "new_tree") -> DataFrame:
