@@ -18,6 +18,7 @@ SENTENCE = "The keeper of the light went down to the shore, and it was there tha
 FIRST, SECOND, REMARK = (" ".join([SENTENCE] * 3) + f" {end}" for end in ("First.", "Second.", "Remark."))
 LINKS = "<ul>" + "".join(f'<li><a href="/{name}">{name}</a></li>' for name in ("Home", "News", "Contact")) + "</ul>"
 KEYWORDS = " ".join(["cheap boats lanterns rope anchors sails"] * 6)
+SCRAPS = "<p> </p> <div> </div> <a href> <li> <td> <svg> <br> <!-- <![ < & &#x0; word <h1> <h2> </h2> <form> Comments"
 
 
 @pytest.mark.parametrize(
@@ -74,12 +75,55 @@ def test_a_marked_article_keeps_its_title_and_odd_paragraphs_and_excludes_the_re
     assert main_text(page).split("\n") == ["Title", KEYWORDS, "x = 1"]
 
 
+@pytest.mark.parametrize(("tag", "attributes"), [("form", 'id="page"'), ("div", 'class="content-sidebar-wrap"')])
+def test_a_wrapper_that_looks_like_furniture_keeps_its_unmarked_article(tag, attributes):
+    story = f'<h1>Title</h1><p>{FIRST}</p><p>{SECOND}</p><div class="sidebar"><p>{REMARK}</p></div>'
+    page = f'<body><div id="header"><h1>Site</h1>{SENTENCE}</div><{tag} {attributes}>{LINKS}{story}</{tag}></body>'
+    assert main_text(page).split("\n") == ["Title", FIRST, SECOND]
+
+
+def test_a_long_discussion_is_no_wrapper():
+    page = f'<body><h1>Title</h1><p>{FIRST}</p><div id="comments">{f"<p>{REMARK}</p>" * 9}</div></body>'
+    assert main_text(page).split("\n") == ["Title", FIRST]
+
+
+def test_unnamed_columns_beside_the_element_with_the_title_and_most_text_go():
+    column = f"<div><h3>About</h3><p>{REMARK}</p></div>"
+    story = f"<div><div><h1>Title</h1></div><div><p>{FIRST}</p><p>{SECOND}</p><p>{FIRST}</p></div></div>"
+    assert main_text(f"<body><div>{column}{story}{column}</div></body>").split("\n") == ["Title", FIRST, SECOND, FIRST]
+
+
+@pytest.mark.parametrize(
+    "story",
+    [
+        f"<section><h1>Title</h1><p>{FIRST}</p><p>{SECOND}</p></section><section><p>{FIRST}</p></section>",
+        f"<div><h1>Title</h1><p>{FIRST}</p></div><div><p>{SECOND}</p><p>{FIRST}</p></div>",
+    ],
+)
+def test_an_article_may_go_on_after_the_element_with_its_title(story):
+    assert main_text(f"<body>{story}</body>").split("\n") == ["Title", FIRST, SECOND, FIRST]
+
+
+@pytest.mark.parametrize("heading", ["Comments", "12 comments", "Kommentare (3)", "Leave a reply"])
+@pytest.mark.parametrize("container", ["article", "div"])
+def test_comments_are_known_by_their_heading(heading, container):
+    discussion = f"<h2>{heading}</h2>" + f"<div><h4>Someone</h4><p>{REMARK}</p></div>" * 5
+    page = f"<body><{container}><h1>Title</h1><p>{FIRST}</p><p>The end.</p>{discussion}</{container}></body>"
+    assert main_text(page).split("\n") == ["Title", FIRST, "The end."]
+
+
+def test_a_chapter_about_comments_stays():
+    lines = [("h1", "Syntax"), ("p", FIRST), ("h2", "Comments"), ("p", SECOND), ("h2", "Strings"), ("p", FIRST)]
+    page = "".join(f"<{tag}>{text}</{tag}>" for tag, text in lines)
+    assert main_text(f"<article>{page}</article>").split("\n") == [text for _, text in lines]
+
+
 def test_references_white_space_and_unclosed_tags():
     page = "<article><p><b>A &amp;amp; B&#33;\n  &lt;i&gt;<br><p>un<i>brok</i>en<br>line&nbsp;<br> <br>next<![odd]>"
     assert main_text(page) == "A &amp; B! <i>\nunbroken line\nnext"
 
 
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <a href> <li> <td> <svg> <br> <!-- <![ < & &#x0; word".split())))
+@given(st.lists(st.sampled_from([*SCRAPS.split(), FIRST])))
 def test_any_markup_gives_trimmed_blocks(parts):
     text = main_text(" ".join(parts))
     assert not text or all(line and line == " ".join(line.split()) for line in text.split("\n"))

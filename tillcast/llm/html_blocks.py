@@ -56,6 +56,8 @@ class Furniture:
     may_wrap_page: bool
     spares_headings: bool
     wraps_page: bool = False
+    holds_title: bool = False
+    body_chars: float = 0
 
 
 class Element(NamedTuple):
@@ -66,6 +68,7 @@ class Element(NamedTuple):
     block_depth: int = 0
     in_link: bool = False
     in_article: bool = False
+    in_section: bool = False
     unseen: bool = False
     furniture: Furniture | None = None
 
@@ -77,10 +80,16 @@ class Block(NamedTuple):
     link_density: float
     tag: str
     in_article: bool
+    in_section: bool
     depth: int
     shared_depth: int
     in_furniture: bool = False
 
+    @property
+    def body_chars(self) -> float:
+        """The length of the text that is neither a heading nor a link."""
+        return 0 if self.tag in HEADING_TAGS else len(self.text) * (1 - self.link_density)
+
 
 def page_blocks(html: str) -> list[Block]:
     """The non-empty blocks of a page in order, with references decoded and white space collapsed."""
@@ -89,9 +98,25 @@ def page_blocks(html: str) -> list[Block]:
     parser.feed(html.replace("<![", "<! ["))
     parser.close()
     parser.end_block()
+    if not any(block.in_article and not _is_furniture(around, block.tag) for block, around in parser.blocks):
+        _find_wrappers(parser.furniture, parser.blocks)
     return [block._replace(in_furniture=_is_furniture(around, block.tag)) for block, around in parser.blocks]
 
 
+def _find_wrappers(furniture: list[Furniture], blocks: list[tuple[Block, Furniture | None]]) -> None:
+    """On a page that marks no article, an element with a title and most of the text is a wrapper."""
+    for block, around in blocks:
+        if around:
+            around.body_chars += block.body_chars
+            around.holds_title |= block.tag == "h1"
+    page_chars = sum(block.body_chars for block, _ in blocks)
+    for inner in reversed(furniture):
+        inner.wraps_page |= inner.may_wrap_page and inner.holds_title and 2 * inner.body_chars > page_chars
+        if inner.outer:
+            inner.outer.body_chars += inner.body_chars
+            inner.outer.holds_title |= inner.holds_title
+
+
 def _is_furniture(around: Furniture | None, tag: str) -> bool:
     while around and (around.wraps_page or (around.spares_headings and tag in HEADING_TAGS)):
         around = around.outer
@@ -102,6 +127,7 @@ class _BlockParser(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         self.blocks: list[tuple[Block, Furniture | None]] = []
+        self.furniture: list[Furniture] = []
         self._open = [Element()]
         self._open_tags: Counter[str] = Counter()
         self._parts: list[str] = []
@@ -124,7 +150,10 @@ class _BlockParser(HTMLParser):
         elif tag == "a":
             self.handle_endtag(tag)
         if tag not in VOID_TAGS:
-            self._open.append(_enter(self._open[-1], tag, {name: value or "" for name, value in attrs}))
+            element = _enter(self._open[-1], tag, {name: value or "" for name, value in attrs})
+            if element.furniture is not self._open[-1].furniture:
+                self.furniture.append(element.furniture)
+            self._open.append(element)
             self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -154,8 +183,8 @@ class _BlockParser(HTMLParser):
         if words:
             text, at = " ".join(words), self._open[-1]
             link_density = self._link_chars / (len(text) - len(words) + 1)
-            block = Block(text, link_density, at.block_tag, at.in_article, at.block_depth, self._shared_depth)
-            self.blocks.append((block, at.furniture))
+            place = at.block_tag, at.in_article, at.in_section, at.block_depth, self._shared_depth
+            self.blocks.append((Block(text, link_density, *place), at.furniture))
             self._shared_depth = at.block_depth
         self._parts, self._link_chars = [], 0
 
@@ -187,6 +216,7 @@ def _enter(parent: Element, tag: str, attributes: dict[str, str]) -> Element:
         block_depth=parent.block_depth + is_block,
         in_link=parent.in_link or (tag == "a" and "href" in attributes),
         in_article=parent.in_article or is_main or "article" in (tag, role),
+        in_section=parent.in_section or tag == "section",
         unseen=parent.unseen or hidden or tag in UNSEEN_TAGS,
         furniture=furniture,
     )

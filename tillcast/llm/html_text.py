@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tillcast.llm.batches import with_computed
 from tillcast.llm.corpus import whole_text
 from tillcast.llm.html_blocks import HEADING_TAGS, PROSE_TAGS, Block, page_blocks
+from tillcast.llm.html_outline import article_members, discussions
 
 # The commonest function words of English, German, French and Spanish.
 STOP_WORDS = frozenset(
@@ -77,14 +78,14 @@ def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
 def label_blocks(blocks: list[Block], rules: BlockRules) -> list[str]:
     """The first pass.
 
-    Where the page marks an article that has its title or most of its text, all else is bad. Where no
-    block is good, as in a brief note or a language without known stop words, the likeliest one becomes so.
+    Reader comments, and whatever lies outside the article's element, are bad. Where no block is good, as
+    in a brief note or a language without known stop words, the likeliest one becomes so.
     """
     labels = [rules.label(block) for block in blocks]
-    remaining = [block for block, label in zip(blocks, labels) if label != BAD]
-    balance = sum(len(block.text) if block.in_article else -len(block.text) for block in remaining)
-    if balance > 0 or any(block.in_article and block.tag == "h1" for block in remaining):
-        labels = [label if block.in_article else BAD for block, label in zip(blocks, labels)]
+    for run in discussions(blocks):
+        labels[run.start : run.stop] = [BAD] * len(run)
+    weights = [0 if label == BAD else len(block.text) for block, label in zip(blocks, labels)]
+    labels = [label if is_member else BAD for label, is_member in zip(labels, article_members(blocks, weights))]
     candidates = [n for n, label in enumerate(labels) if label != BAD]
     if candidates and GOOD not in labels:
         labels[max(candidates, key=lambda n: (blocks[n].tag in PROSE_TAGS, len(blocks[n].text)))] = GOOD
