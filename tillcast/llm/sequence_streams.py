@@ -17,6 +17,15 @@ from tillcast.llm.tokenizing import ID_TYPE
 
 PAD_ID = 0
 
+# Hadoop's names for file systems that Arrow knows by another.
+ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
+
+def arrow_address(address: str) -> str:
+    """A file's address as Spark writes it, in the spelling that Arrow opens."""
+    scheme, colon, rest = address.partition(":")
+    return ARROW_SCHEMES.get(scheme, scheme) + colon + rest
+
 
 class _Tokens:
     """A queue of token ``ids``, with a flag where one ``opens`` a document, and the ``doc_ids`` of those."""
@@ -83,7 +92,7 @@ class SequenceWriter:
         columns["doc_ids"] = pa.ListArray.from_arrays(pa.array(np.append(0, opened), pa.int32()), tokens.doc_ids)
         batch = pa.record_batch(columns)
         if self._writer is None:
-            file_system, path = FileSystem.from_uri(self._address)
+            file_system, path = FileSystem.from_uri(arrow_address(self._address))
             file_system.create_dir(path.rpartition("/")[0])
             self._stream = file_system.open_output_stream(path)
             self._writer = pa.ipc.new_stream(self._stream, batch.schema)
@@ -92,7 +101,7 @@ class SequenceWriter:
 
 def stream_documents(address: str) -> Iterator[tuple[pa.Array, Ragged]]:
     """A file's documents and their ids, a batch at a time. A batch's last one waits, as it may go on in the next."""
-    file_system, path = FileSystem.from_uri(address)
+    file_system, path = FileSystem.from_uri(arrow_address(address))
     held = _Tokens(ID_TYPE)
     with file_system.open_input_stream(path) as stream:
         for batch in pa.ipc.open_stream(stream):

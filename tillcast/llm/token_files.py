@@ -7,10 +7,13 @@ is never read.
 """
 
 import uuid
+from bisect import bisect_right
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +22,7 @@ from tillcast.errors import InputError
 from tillcast.llm.batches import chunk_slices
 from tillcast.llm.corpus import whole_text
 from tillcast.llm.numbering import total_before
-from tillcast.llm.sequence_streams import SequenceWriter, stream_documents
+from tillcast.llm.sequence_streams import SequenceWriter, TokenFile, stream_documents
 from tillcast.llm.tokenizing import END_ID, LibraryEncoder
 from tillcast.sources.files import Folder
 from tillcast.sources.scratch import ship_package
@@ -27,6 +30,9 @@ from tillcast.sources.scratch import ship_package
 SEQUENCE_TOKENS = 1024
 BATCH_SEQUENCES = 1024
 
+# A reading process keeps this many files mapped, which stays below the usual limit on open files.
+MAPPED_FILES = 256
+
 MANIFEST = "manifest"
 FILE_DDL = "part bigint, name string, documents bigint, tokens bigint, sequences bigint"
 DOCUMENT_DDL = "doc_id bigint, start bigint, n_tokens bigint, token_ids binary"
@@ -105,3 +111,30 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
                 start += len(ids.values)
 
     return files.repartition(max(files.count(), 1)).mapInArrow(read_files, DOCUMENT_DDL)
+
+
+@lru_cache(maxsize=MAPPED_FILES)
+def _mapped(path: str) -> TokenFile:
+    return TokenFile(path)
+
+
+class TokenFolder:
+    """Zero-copy random access to all sequences of a local or mounted folder, for a data loader.
+
+    It needs no Spark session, maps a file only when that is asked for, and can be sent to worker processes.
+    """
+
+    def __init__(self, folder: str):
+        files = pq.read_table(f"{folder}/{MANIFEST}").sort_by("first_sequence").to_pydict()
+        self._paths = [f"{folder}/{name}" for name in files["name"]]
+        self._starts = files["first_sequence"]
+        self._length = sum(files["sequences"])
+
+    def __len__(self) -> int:
+        return self._length
+
+    def __getitem__(self, sequence: int) -> dict[str, pa.Array]:
+        """The columns of a sequence by name."""
+        sequence = range(self._length)[sequence]
+        file = bisect_right(self._starts, sequence) - 1
+        return _mapped(self._paths[file])[sequence - self._starts[file]]
