@@ -28,10 +28,13 @@ BOOSTED = "boosted_trees"
 ALL_MODELS = (LINEAR, TREE, FOREST, BOOSTED)
 ENSEMBLES = (FOREST, BOOSTED)
 
-# Every task sends one histogram per tree node, which costs about as much as reading this many rows.
-TASK_OVERHEAD_ROWS = 12_000
+# Every further task sends one more histogram per tree node, which delays a fit about as much as this many rows.
+TASK_OVERHEAD_ROWS = 3_000
 MAX_ROWS_PER_TASK = 1_000_000
 
+# The search for splits is shared among as many tasks as hold rows, and is costly even if the rows are few.
+MIN_TASKS = 4
+
 # MLlib solves the normal equations for at most this many inputs.
 MAX_LINEAR_INPUTS = 4096
 
@@ -67,6 +70,7 @@ class ModelSettings:
                 maxDepth=self.forest_depth,
                 minInstancesPerNode=self.forest_leaf_rows,
                 featureSubsetStrategy="all",
+                cacheNodeIds=True,
                 seed=self.seed,
             )
         if name == BOOSTED:
@@ -99,7 +103,7 @@ def _arrange_for_trees(data: Dataset) -> DataFrame:
     """
     needed = math.ceil(data.train_rows / MAX_ROWS_PER_TASK)
     worthwhile = math.ceil(math.sqrt(data.train_rows / TASK_OVERHEAD_ROWS))
-    tasks = design_matrix(data).repartition(max(needed, worthwhile), *data.keys)
+    tasks = design_matrix(data).repartition(max(needed, worthwhile, MIN_TASKS), *data.keys)
     return checkpoint(tasks.sortWithinPartitions(*data.keys).drop(*data.keys))
 
 
