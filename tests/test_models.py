@@ -2,6 +2,7 @@
 
 import random
 from dataclasses import replace
+from unittest.mock import Mock
 
 import numpy as np
 import pandas as pd
@@ -181,6 +182,17 @@ def test_stepping_with_a_trained_model_equals_the_fold_over_its_weights(spark, l
     assert_same_rows(*(blended_forecast(days, own, [LINEAR], ForecastOptions(horizon=7)) for own in (models, saved)))
 
 
+def test_a_tree_forecast_is_exact_after_fewer_rounds_than_steps(lines, models, monkeypatch):
+    score = Mock(wraps=models[FOREST].score)
+    monkeypatch.setattr(models[FOREST], "score", score)
+    steps = recursive_forecast(lines, models, FOREST, ["ship_state"])
+    assert score.call_count < 30
+
+    rescored = score(steps).orderBy("series", "step").toPandas()
+    assert len(rescored) == 4 * 30 and list(rescored.prediction) == list(rescored.forecast)
+    assert list(rescored.lag_1[rescored.step > 1]) == list(rescored.forecast[rescored.step < 30])
+
+
 def test_the_holdout_curve_ends_at_the_error_of_the_whole_model(data, models, predictions):
     curve = holdout_curve(data, models[BOOSTED]).orderBy("round_no").toPandas()
     boosted = predictions[predictions.model_name == BOOSTED]
