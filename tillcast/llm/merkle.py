@@ -11,6 +11,8 @@ Many texts are a single paragraph. So a paragraph also carries a short hash of e
 which tells how much of it an edit has left alone. Equality never rests on these short hashes.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,8 +22,11 @@ from tillcast.llm.corpus import whole_text
 # The mean number of paragraphs in a section of a text without blank lines.
 SECTION_PARAGRAPHS = 4
 
-# The places between sentences. Nothing is consumed, so a paragraph's sentences add up to all of it.
-SENTENCE_BREAK = "(?<=[.!?] |[。！？])"
+# What ends a sentence in Latin scripts, and in Chinese and Japanese.
+SENTENCE_ENDS = (". ", "! ", "? ", "。")
+
+# To compare trees, a node is one integer: this many low bits hold its weight, and the others a part of its hash.
+WEIGHT_BITS = 31
 
 
 def _digest(level: str, content: Column) -> Column:
@@ -29,6 +34,12 @@ def _digest(level: str, content: Column) -> Column:
     return F.sha2(F.concat_ws("", F.lit(f"{level}:"), content), 256)
 
 
+def _sentences(paragraph: Column) -> Column:
+    """Parts that add up to the whole paragraph. Marking their ends is much faster than a look-behind pattern."""
+    marked = reduce(lambda text, end: F.replace(text, F.lit(end), F.lit(f"{end}\n")), SENTENCE_ENDS, paragraph)
+    return F.split(marked, "\n")
+
+
 def merkle_tree(text: Column) -> Column:
     """The tree of a non-null text: a struct of its ``root`` and its ``sections``.
 
@@ -45,7 +56,7 @@ def merkle_tree(text: Column) -> Column:
             digest=_digest("paragraph", paragraph),
             number=number,
             n_chars=F.length(paragraph),
-            sentences=F.transform(F.split(paragraph, SENTENCE_BREAK), sentence),
+            sentences=F.transform(_sentences(paragraph), sentence),
         )
 
     def sections(leaves: Column) -> Column:
@@ -79,22 +90,24 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
 def likeness(first: Column, second: Column) -> Column:
     """How alike two trees are: the weight of the nodes in both over the weight of the nodes in either.
 
-    A sentence weighs its length, and a paragraph, a section or a root 1. Repeats count once. The result
-    is 1 only for equal texts, and 0 for texts without a common sentence.
+    A sentence weighs its length, and a paragraph, a section or a root 1. Repeats count once. Short of a
+    hash collision, the result is 1 only for equal texts, and 0 for texts without a common sentence.
     """
 
+    def node(digest: Column, own_weight: Column) -> Column:
+        # Set operations are linear on integers, but not on structs.
+        return F.shiftleft(digest, WEIGHT_BITS).bitwiseOR(own_weight)
+
     def nodes(tree: Column) -> Column:
-        # Weights ride in front of the digests, because set operations are linear on strings but not on structs.
         paragraphs = _paragraphs(tree)
         branches = F.concat(paragraphs["digest"], tree["sections"]["digest"], F.array(tree["root"]))
-        sentences = F.flatten(paragraphs["sentences"])
         return F.concat(
-            F.transform(sentences, lambda own: F.concat_ws(":", own["n_chars"].cast("string"), F.hex(own["digest"]))),
-            F.transform(branches, lambda digest: F.concat(F.lit("1:"), digest)),
+            F.transform(F.flatten(paragraphs["sentences"]), lambda own: node(own["digest"], own["n_chars"])),
+            F.transform(branches, lambda digest: node(F.xxhash64(digest), F.lit(1))),
         )
 
     def weight(chosen: Column) -> Column:
-        return array_sum(F.transform(chosen, lambda node: F.substring_index(node, ":", 1).cast("int")))
+        return F.aggregate(chosen, F.lit(0.0), lambda total, own: total + own.bitwiseAND((1 << WEIGHT_BITS) - 1))
 
     return bind(
         F.transform(F.array(first, second), nodes),
