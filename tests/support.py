@@ -1,6 +1,8 @@
 """Building small tables and comparing results."""
 
 import math
+import random
+from dataclasses import replace
 from datetime import date, timedelta
 from pathlib import Path
 
@@ -8,12 +10,12 @@ import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillcast.columns import LABEL_COLUMNS, NUMERIC_INPUTS
-from tillcast.models.dataset import SPLIT_DATE
+from tillcast.models.dataset import SPLIT_DATE, Dataset
 from tillcast.models.training import ModelSettings
 from tillcast.sources.tables import ORDER_EXPORT, ORDER_HISTORY
 
@@ -127,3 +129,15 @@ def assert_matches_sql(actual, sql, data_dir):
     types = [SPARK_TYPE_OF.get(str(kind), str(kind).lower()) for kind in expected.types]
     assert actual.dtypes == list(zip(expected.columns, types))
     assert_same_rows(actual, expected.fetchall())
+
+
+def few_valued_dataset(spark: SparkSession) -> Dataset:
+    """Lines with distinct amounts, whose inputs have so few values that trees can try every threshold."""
+    rng, made, prices = random.Random(1), [], {"Socks": 90, "Scarf": 170, "Coat": 300, None: 130}
+    for _ in range(800):
+        category, qty = rng.choice(list(prices)), rng.randint(1, 6)
+        amount = qty * prices[category] + 99 * rng.random()
+        labels = {"category": category, "ship_state": rng.choice(["NORTH", "SOUTH", "EAST", None])}
+        made.append({"order_date": day(rng.randrange(200)), "qty": qty, "amount": amount} | labels)
+    data = Dataset.of_lines(history(spark, made))
+    return replace(data, layout=replace(data.layout, numeric=["qty", "day_of_week"]))

@@ -16,6 +16,8 @@ from tillcast.sources.files import Journal
 # A model holds a weight or split candidates for every input, so its width has to be bounded.
 MAX_INDICATORS = 100_000
 
+COMPACT = "_compact_inputs"
+
 
 def indicator_name(column: str, label: Column | str) -> Column:
     """The name of the input that a label switches on, like ``category_Socks``; null for a null label."""
@@ -97,6 +99,12 @@ class FeatureLayout:
         assembler = VectorAssembler(inputCols=[*numbers, *blocks], outputCol="features")
         return assembler.transform(indexed.withColumns(numbers)).drop(*numbers, *places.values(), *blocks)
 
+    def compact(self, rows: DataFrame) -> DataFrame:
+        """Add the array ``COMPACT``: the numbers, then each label's place in its block instead of the whole block."""
+        indexed, places = self._index_labels(rows)
+        inputs = F.array(*(number.cast("double") for number in self._numbers(rows)), *places.values())
+        return indexed.withColumn(COMPACT, inputs).drop(*places.values())
+
     def describe(self, rows: DataFrame) -> DataFrame:
         """Add the encoding in plain columns: each label's slot, ``nonzero_inputs`` and ``width``."""
         indexed, places = self._index_labels(rows)

@@ -9,27 +9,29 @@ from pyspark.ml import Model, regression
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.models.layout import FeatureLayout
+from tillcast.models.trees import TreeEnsemble
 from tillcast.sources.files import Journal
 
 
 @dataclass
 class FittedModel:
-    """A stored MLlib regressor of some ``kind``. ``fingerprint`` stands for its training rows and settings."""
+    """A stored regressor of some ``kind``. ``fingerprint`` stands for its training rows and settings."""
 
     name: str
     kind: str
     path: str
     layout: FeatureLayout
     fingerprint: str
-    loaded: Model | None = field(default=None, repr=False, compare=False)
+    loaded: Model | TreeEnsemble | None = field(default=None, repr=False, compare=False)
     _loading: Lock = field(default_factory=Lock, repr=False, compare=False)
 
     @property
-    def regressor(self) -> Model:
-        """The MLlib model, read on first use."""
+    def regressor(self) -> Model | TreeEnsemble:
+        """The model itself, read on first use."""
         with self._loading:
             if self.loaded is None:
-                self.loaded = getattr(regression, self.kind).load(self.path)
+                kind = TreeEnsemble if self.kind == TreeEnsemble.__name__ else getattr(regression, self.kind)
+                self.loaded = kind.load(self.path)
         return self.loaded
 
     def add_prediction(self, encoded: DataFrame, column: str) -> DataFrame:
@@ -38,6 +40,8 @@ class FittedModel:
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction``. Absent inputs and unknown labels count as 0."""
+        if isinstance(self.regressor, TreeEnsemble):
+            return self.regressor.transform(rows)
         return self.add_prediction(self.layout.encode(rows), "prediction").drop("features")
 
 
@@ -69,7 +73,7 @@ class ModelStore:
     def _versions(self, name: str) -> Journal:
         return Journal(self._spark, f"{self._path}/{name}/_versions")
 
-    def save(self, name: str, regressor: Model, layout: FeatureLayout, fingerprint: str) -> FittedModel:
+    def save(self, name: str, regressor: Model | TreeEnsemble, layout: FeatureLayout, fingerprint: str) -> FittedModel:
         """Store a model. It becomes visible only once it is complete."""
         folder = uuid.uuid4().hex
         regressor.save(f"{self._path}/{name}/{folder}")

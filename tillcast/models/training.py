@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillcast.errors import InputError
 from tillcast.models.dataset import Dataset
+from tillcast.models.forest import grow_forest
 from tillcast.models.store import FittedModel, ModelStore
 from tillcast.session import run_together
 from tillcast.sources.scratch import checkpoint
@@ -56,7 +57,7 @@ class ModelSettings:
     boosting_input_share: float = 0.8
 
     def estimator(self, name: str) -> Estimator:
-        """The MLlib estimator of one of ``ALL_MODELS``."""
+        """The MLlib estimator of one of ``ALL_MODELS``. The forest's holds the settings for `grow_forest`."""
         if name == LINEAR:
             # Full blocks of indicators are collinear. A trace of ridge picks one of the equal fits.
             return LinearRegression(solver="normal", regParam=1e-6)
@@ -70,7 +71,6 @@ class ModelSettings:
                 maxDepth=self.forest_depth,
                 minInstancesPerNode=self.forest_leaf_rows,
                 featureSubsetStrategy="all",
-                cacheNodeIds=True,
                 seed=self.seed,
             )
         if name == BOOSTED:
@@ -95,15 +95,19 @@ def design_matrix(data: Dataset) -> DataFrame:
     return data.layout.encode(data.train).select(*data.keys, "features", F.col(data.target).alias("label"))
 
 
+def _task_count(data: Dataset) -> int:
+    needed = math.ceil(data.train_rows / MAX_ROWS_PER_TASK)
+    worthwhile = math.ceil(math.sqrt(data.train_rows / TASK_OVERHEAD_ROWS))
+    return max(needed, worthwhile)
+
+
 def _arrange_for_trees(data: Dataset) -> DataFrame:
     """The design matrix, stored in evenly sized tasks.
 
     Seeded draws are made per task and in row order. Both follow from the rows alone, so the same rows
     give the same trees on any cluster.
     """
-    needed = math.ceil(data.train_rows / MAX_ROWS_PER_TASK)
-    worthwhile = math.ceil(math.sqrt(data.train_rows / TASK_OVERHEAD_ROWS))
-    tasks = design_matrix(data).repartition(max(needed, worthwhile, MIN_TASKS), *data.keys)
+    tasks = design_matrix(data).repartition(max(_task_count(data), MIN_TASKS), *data.keys)
     return checkpoint(tasks.sortWithinPartitions(*data.keys).drop(*data.keys))
 
 
@@ -136,12 +140,17 @@ def planned_fits(
 ) -> dict[str, Callable[[], FittedModel]]:
     """For each named model, an action that fits it to the training rows and keeps it in the store."""
     estimators = {name: settings.estimator(name) for name in names}
-    matrix = None if set(names) == {LINEAR} else _arrange_for_trees(data)
+    matrix = _arrange_for_trees(data) if {TREE, BOOSTED} & set(names) else None
 
     def fit(name: str) -> FittedModel:
         log.info("fitting %s to %s rows", name, f"{data.train_rows:,}")
         estimator = estimators[name]
-        regressor = fit_least_squares(data, settings) if name == LINEAR else estimator.fit(matrix)
+        if name == LINEAR:
+            regressor = fit_least_squares(data, settings)
+        elif name == FOREST:
+            regressor = grow_forest(data, estimator, _task_count(data))
+        else:
+            regressor = estimator.fit(matrix)
         return store.save(name, regressor, data.layout, _fingerprint(data, estimator))
 
     return {name: partial(fit, name) for name in names}
