@@ -2,11 +2,14 @@
 
 from dataclasses import replace
 
+import numpy as np
 import pytest
 from pyspark import SparkContext
+from pyspark.sql import functions as F
 
 from tests.support import SMALL_ENSEMBLES, assert_same_rows, few_valued_dataset
 from tillcast.models import boosting, trees
+from tillcast.models.ensembles import holdout_curve
 from tillcast.models.layout import FeatureLayout
 from tillcast.models.store import ModelStore
 from tillcast.models.training import BOOSTED, design_matrix, train_models
@@ -50,3 +53,12 @@ def test_a_node_splits_only_on_the_inputs_that_it_drew(data):
         fitted = boosting.boost_trees(data, replace(stumps, boosting_input_share=share).estimator(BOOSTED), 1)
         roots[share] = {tree.cell[0] for tree in fitted.trees[1:]}
     assert len(roots[1.0]) == 1 < len(roots[0.3])
+
+
+def test_the_curve_is_mllibs_without_spelling_out_indicators(spark, tmp_path, data, by_mllib, monkeypatch):
+    sides = (data.layout.encode(rows).withColumn("label", F.col("amount")) for rows in (data.train, data.test))
+    expected = np.sqrt([by_mllib.evaluateEachIteration(rows, "squared")[1:] for rows in sides])
+    monkeypatch.delattr(FeatureLayout, "encode")
+    fitted = train_models(data, ModelStore(spark, str(tmp_path)), [BOOSTED], WITHOUT_DRAWS)[BOOSTED]
+    curve = holdout_curve(data, fitted).orderBy("round_no").toPandas()
+    np.testing.assert_allclose([curve.train_rmse, curve.test_rmse], expected)
