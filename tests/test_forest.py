@@ -1,6 +1,7 @@
 """The forest, against a search of every possible split on the very rows that each tree drew."""
 
 from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -80,3 +81,17 @@ def test_an_input_that_is_not_a_number_is_refused(data):
     broken = replace(data, stored_rows=lambda: data.rows.withColumn("qty", F.lit(float("nan"))))
     with pytest.raises(InputError, match="finite"):
         forest.grow_forest(broken, SETTINGS.estimator(FOREST), tasks=1)
+
+
+def test_a_larger_forest_leaves_no_more_on_disk(spark, tmp_path, data):
+    blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffle_files():
+        return {path for folder in blocks.localDirsString() for path in Path(folder).rglob("shuffle_*.data")}
+
+    def bytes_left(settings):
+        before = shuffle_files()
+        train_models(data, ModelStore(spark, str(tmp_path)), [FOREST], settings)
+        return sum(path.stat().st_size for path in shuffle_files() - before)
+
+    assert bytes_left(replace(SETTINGS, forest_trees=100, forest_depth=8)) < bytes_left(SETTINGS) + 200_000
