@@ -94,8 +94,8 @@ def _mark_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def _pieces(batches: Iterator[pa.RecordBatch], file: str) -> Iterator[pa.Table]:
-    """The lines of each piece as one table. A piece is at most ``spark.sql.files.maxPartitionBytes`` of a file."""
+def _pieces(batches: Iterator[pa.RecordBatch], file: str) -> Iterator[Iterator[pa.Table]]:
+    """The lines of each piece in runs of at most one batch, so that memory does not depend on a piece's size."""
 
     def runs(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         differs = pc.or_(*(pc.not_equal(batch[name][1:], batch[name][:-1]) for name in (file, "piece")))
@@ -104,7 +104,7 @@ def _pieces(batches: Iterator[pa.RecordBatch], file: str) -> Iterator[pa.Table]:
 
     every_run = (run for batch in batches for run in runs(batch))
     for _, own in groupby(every_run, lambda run: (run[file][0].as_py(), run["piece"][0].as_py())):
-        yield pa.Table.from_batches(own)
+        yield (pa.Table.from_batches([run]) for run in own)
 
 
 def _record_bounds(piece: pa.Table, quoted: bool) -> tuple[np.ndarray, np.ndarray, bool]:
@@ -129,32 +129,55 @@ def _join_lines(piece: pa.Table, filled: np.ndarray, starts: np.ndarray) -> pa.A
 
 
 def _describe_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for piece in _pieces(batches, "file_name"):
-        (filled, starts, ends_quoted), (_, other_starts, other_end) = (_record_bounds(piece, q) for q in (False, True))
-        stop = np.append(np.flatnonzero(starts), [len(piece)] * 2)[1]
-        first = b"".join(_join_lines(piece[:stop], filled[:stop], starts[:stop]).to_pylist())
+    for runs in _pieces(batches, "file_name"):
+        ends_quoted, records, line_bytes, first = [False, True], [0, 0], 0, []
+        for run in runs:
+            (filled, starts, end), (_, other_starts, other_end) = (_record_bounds(run, q) for q in ends_quoted)
+            if records[0] <= 1:
+                in_first = filled & (records[0] + np.cumsum(starts) == 1)
+                first += _join_lines(run, in_first, starts).to_pylist()
+            ends_quoted = [end, other_end]
+            records = [records[0] + np.count_nonzero(starts), records[1] + np.count_nonzero(other_starts)]
+            line_bytes += pc.sum(pc.binary_length(run["line"])).as_py() + len(run)
         row = {
-            **piece.select(["file_name", "piece"])[:1].to_pylist()[0],
-            "bytes": pc.sum(pc.binary_length(piece["line"])).as_py() + len(piece),
-            "size": piece["size"][0].as_py(),
-            "first_record": first.removesuffix(b"\r").decode(errors="replace"),
-            "ends_quoted": [ends_quoted, other_end],
-            "records": [np.count_nonzero(starts), np.count_nonzero(other_starts)],
+            **run.select(["file_name", "piece"])[:1].to_pylist()[0],
+            "bytes": line_bytes,
+            "size": run["size"][0].as_py(),
+            "first_record": b"\n".join(first).removesuffix(b"\r").decode(errors="replace"),
+            "ends_quoted": ends_quoted,
+            "records": records,
         }
         yield pa.RecordBatch.from_pylist([row])
 
 
 def _glue_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for piece in _pieces(batches, "file_id"):
-        quoted, earlier, bare_end = (piece[name][0].as_py() for name in ("quoted", "earlier", "bare_end"))
-        filled, starts, ends_quoted = _record_bounds(piece, quoted)
-        texts = _join_lines(piece, filled, starts)
-        number = np.arange(len(texts))
-        is_last = number == len(texts) - 1
-        ends_with_line_end = pc.and_(pc.ends_with(texts, "\r"), ~(is_last & (ends_quoted or bare_end)))
-        texts = pc.if_else(ends_with_line_end, pc.binary_slice(texts, 0, -1), texts)
-        records = piece.select(["file_id", "positions", "piece"])[:1].take(np.zeros_like(number))
-        records = records.append_column("record_no", [earlier - quoted + number])
-        records = records.append_column("record", texts.view(pa.large_string()))
-        records = records.append_column("whole", [~((number == 0) & quoted | is_last & ends_quoted)])
-        yield from records.to_batches()
+    """Lines are held only until a later run starts a record, which shows that theirs are complete."""
+    for runs in _pieces(batches, "file_id"):
+        held = [next(runs)]
+        quoted, earlier, bare_end = (held[0][name][0].as_py() for name in ("quoted", "earlier", "bare_end"))
+        _, starts, ends_quoted = _record_bounds(held[0], quoted)
+        held_records = np.count_nonzero(starts)
+        for run in runs:
+            _, starts, ends_quoted = _record_bounds(run, ends_quoted)
+            if starts.any():
+                cut = int(starts.argmax())
+                yield from _glue_lines(pa.concat_tables([*held, run[:cut]]), quoted, earlier, bare_end=False)
+                quoted, earlier = False, earlier + held_records
+                held, held_records = [run[cut:]], np.count_nonzero(starts)
+            else:
+                held.append(run)
+        yield from _glue_lines(pa.concat_tables(held), quoted, earlier, bare_end)
+
+
+def _glue_lines(lines: pa.Table, quoted: bool, earlier: int, bare_end: bool) -> list[pa.RecordBatch]:
+    filled, starts, ends_quoted = _record_bounds(lines, quoted)
+    texts = _join_lines(lines, filled, starts)
+    number = np.arange(len(texts))
+    is_last = number == len(texts) - 1
+    ends_with_line_end = pc.and_(pc.ends_with(texts, "\r"), ~(is_last & (ends_quoted or bare_end)))
+    texts = pc.if_else(ends_with_line_end, pc.binary_slice(texts, 0, -1), texts)
+    records = lines.select(["file_id", "positions", "piece"])[:1].take(np.zeros_like(number))
+    records = records.append_column("record_no", [earlier - quoted + number])
+    records = records.append_column("record", texts.view(pa.large_string()))
+    records = records.append_column("whole", [~((number == 0) & quoted | is_last & ends_quoted)])
+    return records.to_batches()
