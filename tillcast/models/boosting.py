@@ -5,7 +5,7 @@ siblings only the smaller is tallied, as the other is the rest of their parent.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from contextlib import closing
 from functools import partial
 from operator import add
@@ -15,7 +15,18 @@ from pyspark import RDD, StorageLevel
 from pyspark.ml.regression import GBTRegressor
 
 from tillcast.models.dataset import Dataset
-from tillcast.models.splits import Cells, Draw, Frontier, Splits, Tree, best_splits, subtract_trees
+from tillcast.models.splits import (
+    Cells,
+    Draw,
+    Frontier,
+    SparseTally,
+    Splits,
+    Tree,
+    best_splits,
+    in_batches,
+    subtract_trees,
+    tally_task,
+)
 from tillcast.models.trees import TALLY_CELLS, TrainingRows, TreeEnsemble, gain_shares
 
 # After this many trees, the residuals are derived again in one step, which keeps their lineage short.
@@ -31,9 +42,9 @@ SUM_BITS = 50
 class Residuals:
     """The cached training rows, with what the trees so far leave unexplained. Spark can recompute lost ones."""
 
-    def __init__(self, blocks: RDD, cells: Cells, depth: int):
+    def __init__(self, batches: RDD, cells: Cells, depth: int):
         self.cells, self.depth = cells, depth
-        self._current = self._anchor = blocks.persist(StorageLevel.MEMORY_AND_DISK)
+        self._current = self._anchor = batches.persist(StorageLevel.MEMORY_AND_DISK_DESER)
         self._cached = {self._current}
 
     def advance(self, trees: Sequence[Tree]) -> None:
@@ -41,14 +52,27 @@ class Residuals:
         anchors = len(trees) % STRIDE == 0
         source, recent = (self._anchor, trees[-STRIDE:]) if anchors else (self._current, trees[-1:])
         self._current = source.map(partial(subtract_trees, recent, self.cells, self.depth))
-        self._cached.add(self._current.persist(StorageLevel.MEMORY_AND_DISK))
+        self._cached.add(self._current.persist(StorageLevel.MEMORY_AND_DISK_DESER))
         if anchors:
             self._anchor = self._current
 
     def tally(self, frontier: Frontier) -> np.ndarray:
         """The tally of all rows. It fills the cache, so earlier residuals are released afterwards."""
-        tallies = self._current.mapPartitions(partial(frontier.tally, self.cells))
-        total = tallies.reduce(add) if tallies.getNumPartitions() <= DIRECT_TASKS else tallies.treeReduce(add)
+        cells, shape = self.cells, (len(frontier.nodes), self.cells.count)
+
+        def add_up(parts: Iterable[SparseTally]) -> np.ndarray:
+            total = np.zeros(shape, complex)
+            for part in parts:
+                part.add_to(total)
+            return total
+
+        # If the nodes are few, room for all their codes costs less than tallying each batch in two ways.
+        crowd = 1 if len(frontier.nodes) * cells.codes.count <= TALLY_CELLS else cells.crowd
+        tallies = self._current.mapPartitions(partial(tally_task, frontier, cells, crowd))
+        if tallies.getNumPartitions() <= DIRECT_TASKS:
+            total = add_up(tallies.collect())
+        else:
+            total = tallies.glom().map(add_up).treeReduce(add)
         self._keep({self._current, self._anchor})
         return total
 
@@ -57,8 +81,8 @@ class Residuals:
         self._keep(set())
 
     def _keep(self, needed: set[RDD]) -> None:
-        for blocks in self._cached - needed:
-            blocks.unpersist()
+        for batches in self._cached - needed:
+            batches.unpersist()
         self._cached = needed
 
 
@@ -79,8 +103,9 @@ def boost_trees(data: Dataset, settings: GBTRegressor, tasks: int) -> TreeEnsemb
     # A job is short, so a second wave of tasks would cost more than it shares out.
     cores = min(tasks, rows.blocks.context.defaultParallelism)
     numbered = rows.blocks.map(lambda block: (block.number, block._replace(targets=in_units(block.targets))))
+    batches = numbered.partitionBy(cores, int).values().mapPartitions(partial(in_batches, rows.cells))
     trees, found = [], []
-    with closing(Residuals(numbered.partitionBy(cores, int).values(), rows.cells, depth)) as residuals:
+    with closing(Residuals(batches, rows.cells, depth)) as residuals:
         for number in range(settings.getMaxIter()):
             tree = Tree.root(rows.cells, 0.0 if trees else rows.mean)
             found.append(_grow(tree, residuals, Draw(seed, number, settings.getSubsamplingRate()), settings))

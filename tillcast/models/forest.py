@@ -7,14 +7,25 @@ nodes share a task, and only filled cells travel. The driver holds the trees and
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import replace
-from typing import NamedTuple
 
 import numpy as np
 from pyspark import RDD, StorageLevel
 from pyspark.ml.regression import RandomForestRegressor
 
 from tillcast.models.dataset import Dataset
-from tillcast.models.splits import LOTS, Block, Draw, Frontier, Splits, Tree, best_splits
+from tillcast.models.splits import (
+    LOTS,
+    Block,
+    Draw,
+    Frontier,
+    SparseTally,
+    Splits,
+    Tree,
+    best_splits,
+    in_batches,
+    prepare_worker,
+    with_sets,
+)
 from tillcast.models.trees import TALLY_CELLS, TrainingRows, TreeEnsemble, gain_shares, in_blocks
 
 # One Spark job tallies about this many cells. A larger level of the forest takes several jobs.
@@ -24,32 +35,6 @@ JOB_CELLS = 2**24
 GUIDE_DEPTH = 8
 
 
-class SparseTally(NamedTuple):
-    """The ``filled`` cells of those ``nodes`` of a tally that have any rows."""
-
-    nodes: np.ndarray
-    filled: np.ndarray
-    rows: np.ndarray
-    sums: np.ndarray
-
-    @classmethod
-    def of(cls, tally: np.ndarray, first_column_cells: int) -> "SparseTally":
-        """Every row is in one cell of the first column, so these tell which nodes have rows."""
-        nodes = np.flatnonzero(tally[:, :first_column_cells].real.any(axis=1))
-        reached = tally[nodes].ravel()
-        filled = reached.real > 0
-        found = reached[np.flatnonzero(filled)]
-        rows = found.real.astype(np.min_scalar_type(int(found.real.max(initial=0))))
-        return cls(nodes, np.packbits(filled), rows, found.imag.copy())
-
-    def add_to(self, tally: np.ndarray) -> None:
-        """Add these cells to a full tally."""
-        own = np.zeros((len(self.nodes), tally.shape[1]), complex)
-        filled = np.unpackbits(self.filled, count=own.size).view(bool)
-        own.ravel()[np.flatnonzero(filled)] = self.rows + 1j * self.sums
-        tally[self.nodes] += own
-
-
 def grow_forest(data: Dataset, settings: RandomForestRegressor, tasks: int) -> TreeEnsemble:
     """Fit a forest with the trees, depth, leaf size, bins and seed of ``settings`` to all training rows.
 
@@ -128,12 +113,13 @@ def _find_splits(rows: TrainingRows, job: Sequence[Frontier], leaf_rows: int) ->
     frontiers = context.broadcast(job)
 
     def tally_each(task: int, own: Iterator[Block]) -> Iterator[tuple]:
-        blocks = list(own)
+        prepare_worker()
+        batches = list(with_sets(cells, in_batches(cells, own)))
         for number, frontier in enumerate(frontiers.value):
-            (tally,) = frontier.tally(cells, blocks)
-            yield number, (task, SparseTally.of(tally, cells.edges[1]))
+            yield number, (task, frontier.tally(cells, batches, cells.crowd))
 
     def choose(group: tuple[int, Iterable[tuple[int, SparseTally]]]) -> tuple[int, Splits]:
+        prepare_worker()
         number, parts = group
         tally = np.zeros((sizes[number], cells.count), complex)
         for part in _in_order(parts):

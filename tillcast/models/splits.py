@@ -1,9 +1,11 @@
 """What one task does for a growing tree: tally its rows by node and cell, or choose splits from added tallies."""
 
+import gc
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from functools import cache, cached_property, lru_cache, partial
+from itertools import batched, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -17,6 +19,74 @@ LOTS = 2**16
 # How often a bootstrap draws a row with each lot: the Poisson distribution with mean 1.
 _POISSON = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(12)])
 _BOOTSTRAP = np.searchsorted(_POISSON, (np.arange(LOTS) + 0.5) / LOTS).astype(np.uint8)
+_BLANK_LOTS = int(np.count_nonzero(_BOOTSTRAP == 0))
+
+# Columns share a code as long as their places fit into this many bits.
+CODE_BITS = 11
+
+# This many blocks are led through a tree together, and this many of their rows are added up at once.
+BATCH_BLOCKS = 4
+ADDED_ROWS = 2**14
+
+# Down to this depth, trees have few enough nodes for a set of rows each, even if the rows have nothing in common.
+SET_DEPTH = 6
+
+# The rows that a split sends right are remembered for this many splits.
+KEPT_SETS = 2**10
+
+
+@cache
+def prepare_worker() -> None:
+    """Make a Python worker quick at short tasks, once.
+
+    It collects garbage after each task, which takes longer than a tally unless all that it has imported is set
+    aside. And once a large array has been freed, the allocator reuses the memory of smaller ones.
+    """
+    gc.collect()
+    gc.freeze()
+    np.empty(2**24, np.uint8)
+
+
+class Codes:
+    """Packs the places of several columns into one number, so that one addition tallies a row in all of them."""
+
+    def __init__(self, sizes: Sequence[int]):
+        self.sizes, self.bits = sizes, [(size - 1).bit_length() for size in sizes]
+        self.groups, used, fields = [], [], [None] * len(sizes)
+        for column in sorted(range(len(sizes)), key=sizes.__getitem__, reverse=True):
+            bits = self.bits[column]
+            group = next((group for group, taken in enumerate(used) if taken + bits <= CODE_BITS), len(used))
+            if group == len(used):
+                self.groups.append([])
+                used.append(0)
+            self.groups[group].insert(0, column)
+            fields[column] = group, used[group], 2**bits - 1
+            used[group] += bits
+        self.edges = np.append(0, np.cumsum([2**bits for bits in used]))
+        self.count, self.dtype = int(self.edges[-1]), np.min_scalar_type(2 ** max(CODE_BITS, *used) - 1)
+        self.group, self.shift, self.mask = np.array(fields, self.dtype).T
+
+    def pack(self, rows: np.ndarray) -> np.ndarray:
+        """From places by row and column to codes by group and row."""
+        codes = np.zeros((len(self.groups), len(rows)), self.dtype)
+        for group, shift, places in zip(self.group, self.shift, rows.T):
+            codes[group] |= places.astype(self.dtype) << shift
+        return codes
+
+    def unpack(self, codes: np.ndarray) -> np.ndarray:
+        """The reverse of `pack`."""
+        return ((codes[self.group] >> self.shift[:, None]) & self.mask[:, None]).T
+
+    def by_cell(self, tally: np.ndarray) -> np.ndarray:
+        """Turn a tally by node and code into one by node and cell."""
+        parts = {}
+        for (*others, last), (start, stop) in zip(self.groups, pairwise(self.edges)):
+            rest = tally[:, start:stop]
+            for column in others:
+                grid = rest.reshape(len(tally), 2 ** self.bits[column], -1)
+                parts[column], rest = grid.sum(axis=2), grid.sum(axis=1)
+            parts[last] = rest
+        return np.concatenate([parts[column][:, :size] for column, size in enumerate(self.sizes)], axis=1)
 
 
 class Cells:
@@ -45,6 +115,16 @@ class Cells:
     def __reduce__(self) -> tuple:
         return Cells, (self.thresholds, self.label_counts)
 
+    @cached_property
+    def codes(self) -> Codes:
+        """How a row's places are packed."""
+        return Codes(np.diff(self.edges).tolist())
+
+    @property
+    def crowd(self) -> int:
+        """From about this many rows on, a node is faster to tally by code, although codes outnumber cells."""
+        return max(self.codes.count, 2**CODE_BITS) // 8
+
     def places(self, inputs: np.ndarray) -> np.ndarray:
         """For rows that are laid out by `FeatureLayout.compact`, the place of their cell within each column."""
         places = inputs.copy()
@@ -60,6 +140,26 @@ class Block(NamedTuple):
     targets: np.ndarray
     rows: np.ndarray
 
+    @property
+    def sizes(self) -> Mapping[int, int]:
+        """As for a `Batch` of this block alone."""
+        return {self.number: len(self.targets)}
+
+
+class Batch(NamedTuple):
+    """The rows of some blocks as their `Codes`. ``sizes`` has each block's number of rows under its own number."""
+
+    sizes: Mapping[int, int]
+    targets: np.ndarray
+    codes: np.ndarray
+
+
+def in_batches(cells: Cells, blocks: Iterable[Block]) -> Iterator[Batch]:
+    """Join a task's blocks. Draws still go by block, so they do not depend on which blocks meet."""
+    for joined in batched(blocks, BATCH_BLOCKS):
+        numbers, targets, rows = zip(*joined)
+        yield Batch(dict(zip(numbers, map(len, targets))), np.hstack(targets), cells.codes.pack(np.vstack(rows)))
+
 
 class Draw(NamedTuple):
     """The rows that one tree learns from: a ``share`` of all, or without one a bootstrap sample."""
@@ -68,15 +168,25 @@ class Draw(NamedTuple):
     tree: int
     share: float | None = None
 
-    def lots(self, block: Block) -> np.ndarray:
+    def lots(self, rows: Block | Batch) -> np.ndarray:
         """The random lot of each row. Drawing it again is cheaper than storing it."""
-        random = np.random.default_rng([self.seed % 2**64, self.tree, block.number])
-        return random.integers(LOTS, size=len(block.targets), dtype=np.uint16)
+        return np.concatenate([self._block_lots(number, size) for number, size in rows.sizes.items()])
+
+    def _block_lots(self, number: int, size: int) -> np.ndarray:
+        words = np.random.PCG64([self.seed % 2**64, self.tree, number]).random_raw(math.ceil(size / 4))
+        return words.astype("<u8", copy=False).view("<u2")[:size]
+
+    def takes(self, lots: np.ndarray) -> np.ndarray:
+        """Whether a row with each lot is drawn at all."""
+        return lots >= _BLANK_LOTS if self.share is None else lots < math.ceil(self.share * LOTS)
+
+    def repeats(self, lots: np.ndarray) -> np.ndarray:
+        """How often a row with each lot is drawn."""
+        return _at(_BOOTSTRAP, lots) if self.share is None else self.takes(lots)
 
     def counts(self, block: Block) -> np.ndarray:
         """How often each row is drawn."""
-        lots = self.lots(block)
-        return _BOOTSTRAP.take(lots) if self.share is None else lots < math.ceil(self.share * LOTS)
+        return self.repeats(self.lots(block))
 
 
 class Splits(NamedTuple):
@@ -106,20 +216,23 @@ class Tree:
         """A single leaf. It keeps ``value`` only if no row at all is drawn for it."""
         return cls(np.full(1, cells.count, np.int32), np.zeros(1, np.int32), np.full(1, value, float))
 
-    def leaves(self, rows: np.ndarray, cells: Cells, depth: int) -> np.ndarray:
-        """The node at which each row arrives after ``depth`` steps."""
-        column, place, reach = cells.column[self.cell], cells.place[self.cell], cells.reach[self.cell]
-        left, flat = self.left.astype(np.intp), rows.ravel()
-        row_starts, nodes = np.arange(0, rows.size, rows.shape[1]), np.zeros(len(rows), np.intp)
+    def leaves(self, rows: np.ndarray, cells: Cells, depth: int, start: np.ndarray | None = None) -> np.ndarray:
+        """The node at which each row arrives after ``depth`` steps from its ``start``, by default the root."""
+        nodes = np.zeros(len(rows), np.intp) if start is None else start
+        if not depth:
+            return nodes
+        place, reach = _at(cells.place, self.cell), _at(cells.reach, self.cell)
+        column_start, left = _at(cells.column, self.cell) * len(rows), self.left.astype(np.intp)
+        flat, numbers = rows.ravel("F"), np.arange(len(rows))
         for _ in range(depth):
             # Places are unsigned, so one below the split's wraps around and is out of reach.
-            goes_right = flat[row_starts + column[nodes]] - place[nodes] <= reach[nodes]
-            nodes = left[nodes] + goes_right
+            goes_right = _at(flat, _at(column_start, nodes) + numbers) - _at(place, nodes) <= _at(reach, nodes)
+            nodes = _at(left, nodes) + goes_right
         return nodes
 
-    def predict(self, rows: np.ndarray, cells: Cells, depth: int) -> np.ndarray:
+    def predict(self, rows: np.ndarray, cells: Cells, depth: int, start: np.ndarray | None = None) -> np.ndarray:
         """The value of each row's leaf."""
-        return self.value[self.leaves(rows, cells, depth)]
+        return _at(self.value, self.leaves(rows, cells, depth, start))
 
     def extend(self, nodes: np.ndarray, splits: Splits, cells: Cells) -> np.ndarray:
         """Apply the splits that were found for some leaves, and return the new pairs of children."""
@@ -133,6 +246,117 @@ class Tree:
         return children.reshape(-1, 2)
 
 
+def _at(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """``values[places]`` for places that are known to be valid; checking them would take as long as reading."""
+    return values.take(places, mode="clip")
+
+
+def _as_set(flags: np.ndarray) -> np.ndarray:
+    bits = np.packbits(flags).tobytes()
+    return np.frombuffer(bits + bytes(-len(bits) % 8), np.uint64)
+
+
+def _sent_right(codes: np.ndarray, cells: Cells, cell: int) -> np.ndarray:
+    column = cells.column[cell]
+    shift = int(cells.codes.shift[column])
+    places = codes[cells.codes.group[column]] & (int(cells.codes.mask[column]) << shift)
+    place = int(cells.place[cell]) << shift
+    return _as_set(places >= place if cells.reach[cell] else places == place)
+
+
+class RowSets:
+    """Leads rows through trees as sets of one bit per row, so a split moves 64 at once and serves every tree."""
+
+    def __init__(self, codes: np.ndarray, cells: Cells):
+        self.codes, self.cells, self.count = codes, cells, codes.shape[1]
+        self._sent_right = lru_cache(KEPT_SETS)(partial(_sent_right, codes, cells))
+
+    @cached_property
+    def _places(self) -> np.ndarray:
+        return self.cells.codes.unpack(self.codes).astype(self.cells.dtype)
+
+    def walk(self, tree: Tree, depth: int, flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The nodes at which the flagged rows arrive after ``depth`` steps, and the set of rows at each."""
+        nodes, sets = np.zeros(1, np.intp), _as_set(flags)[None]
+        for _ in range(depth if sets.any() else 0):
+            left, right = both = np.empty((2, *sets.shape), sets.dtype)
+            np.concatenate([self._sent_right(cell) for cell in tree.cell[nodes].tolist()], out=right.ravel())
+            right &= sets
+            np.bitwise_xor(sets, right, out=left)
+            nodes, sets = np.append(tree.left[nodes], tree.left[nodes] + 1), both.reshape(-1, sets.shape[1])
+            reached = np.flatnonzero(np.bitwise_or.reduce(sets, axis=1))
+            if len(reached) < len(nodes):
+                nodes, sets = nodes[reached], sets[reached]
+        return nodes, sets
+
+    def members(self, sets: np.ndarray) -> np.ndarray:
+        """Whether each row is in any of the sets."""
+        return np.unpackbits(np.bitwise_or.reduce(sets).view(np.uint8), count=self.count).view(bool)
+
+    def owners(self, sets: np.ndarray) -> np.ndarray:
+        """Which of some disjoint sets each row is in, or 0 if in none. Each halving of the sets gives one bit of it."""
+        owners = np.zeros(self.count, np.min_scalar_type(len(sets)))
+        for bit in reversed(range((len(sets) - 1).bit_length())):
+            sets, upper = sets[: 2**bit].copy(), sets[2**bit :]
+            owners += owners
+            owners += self.members(upper).view(np.uint8)
+            sets[: len(upper)] |= upper
+        return owners
+
+    def predict(self, tree: Tree, depth: int) -> np.ndarray:
+        """The value of each row's leaf."""
+        shallow = min(depth, SET_DEPTH)
+        nodes, sets = self.walk(tree, shallow, np.ones(self.count, bool))
+        if shallow == depth:
+            return _at(tree.value[nodes], self.owners(sets))
+        return tree.predict(self._places, self.cells, depth - shallow, _at(nodes.astype(np.intp), self.owners(sets)))
+
+
+class _Totals:
+    """A tally by cell or by code, as the ``edges`` say. It has room only for those ``nodes`` that have had rows."""
+
+    def __init__(self, edges: np.ndarray, node_count: int):
+        self.nodes, self.tally = np.zeros(0, int), np.zeros((0, edges[-1]), complex)
+        self._edges, self._starts = edges, np.full(node_count, -1)
+
+    def starts(self, nodes: np.ndarray) -> np.ndarray:
+        new = nodes[self._starts[nodes] < 0]
+        if len(new):
+            earlier, self.nodes = self.tally, np.append(self.nodes, new)
+            self._starts[new] = earlier.size + np.arange(len(new)) * self._edges[-1]
+            self.tally = np.zeros((len(self.nodes), self._edges[-1]), complex)
+            self.tally[: len(earlier)] = earlier
+        return self._starts[nodes]
+
+    def add(self, starts: np.ndarray, columns: Iterable[np.ndarray], terms: np.ndarray) -> None:
+        for edge, places in zip(self._edges, columns):
+            np.add.at(self.tally.ravel()[edge:], starts + places, terms)
+
+
+class SparseTally(NamedTuple):
+    """The ``filled`` cells of those ``nodes`` of a tally that have any rows."""
+
+    nodes: np.ndarray
+    filled: np.ndarray
+    rows: np.ndarray
+    sums: np.ndarray
+
+    @classmethod
+    def of(cls, nodes: np.ndarray, tally: np.ndarray) -> "SparseTally":
+        """From all cells of these nodes."""
+        filled = tally.real > 0
+        found = tally.ravel()[np.flatnonzero(filled)]
+        rows = found.real.astype(np.min_scalar_type(int(found.real.max(initial=0))))
+        return cls(nodes, np.packbits(filled), rows, found.imag.copy())
+
+    def add_to(self, tally: np.ndarray) -> None:
+        """Add these cells to a full tally."""
+        own = np.zeros((len(self.nodes), tally.shape[1]), complex)
+        filled = np.unpackbits(self.filled, count=own.size).view(bool)
+        own.ravel()[np.flatnonzero(filled)] = self.rows + 1j * self.sums
+        tally[self.nodes] += own
+
+
 class Frontier(NamedTuple):
     """Leaves on one level of a tree that are tallied together.
 
@@ -144,29 +368,54 @@ class Frontier(NamedTuple):
     nodes: np.ndarray
     level: int
 
-    def tally(self, cells: Cells, blocks: Iterable[Block]) -> Iterator[np.ndarray]:
-        """The one tally of a task's drawn rows. A label costs one addition, however many indicators it has."""
-        totals = np.zeros(len(self.nodes) * cells.count, complex)
-        node_starts = np.full(len(self.tree.left), -1)
-        node_starts[self.nodes] = np.arange(len(self.nodes)) * cells.count
-        for block in blocks:
-            counts = self.draw.counts(block)
-            drawn = np.flatnonzero(counts > 0)
-            rows = block.rows.take(drawn, axis=0)
-            starts = node_starts[self.tree.leaves(rows, cells, self.level)]
-            wanted = np.flatnonzero(starts >= 0)
-            if len(wanted) < len(drawn):
-                drawn, rows, starts = drawn[wanted], rows.take(wanted, axis=0), starts[wanted]
-            terms = counts[drawn].astype(complex)
-            terms.imag = terms.real * block.targets[drawn]
-            for edge, places in zip(cells.edges, np.ascontiguousarray(rows.T)):
-                np.add.at(totals[edge:], starts + places, terms)
-        yield totals.reshape(-1, cells.count)
-
-
-def subtract_trees(trees: Sequence[Tree], cells: Cells, depth: int, block: Block) -> Block:
-    """The block with what the trees leave unexplained as its targets."""
-    return block._replace(targets=block.targets - sum(tree.predict(block.rows, cells, depth) for tree in trees))
+    def tally(self, cells: Cells, batches: Iterable[tuple[Batch, RowSets]], crowd: int) -> SparseTally:
+        """The tally of a task's drawn rows. A label costs one addition, however many indicators it has.
+
+        Where a batch has a ``crowd`` of rows in one node, the columns of a code share that addition.
+        """
+        numbers = np.full(len(self.tree.left), -1)
+        numbers[self.nodes] = np.arange(len(self.nodes))
+        by_cell, by_code = _Totals(cells.edges, len(self.nodes)), _Totals(cells.codes.edges, len(self.nodes))
+        for batch, rows in batches:
+            lots = self.draw.lots(batch)
+            nodes, sets = rows.walk(self.tree, self.level, self.draw.takes(lots))
+            sizes = np.bitwise_count(sets).sum(axis=1, dtype=np.uint32) * (numbers[nodes] >= 0)
+            for totals, chosen in ((by_cell, (sizes > 0) & (sizes < crowd)), (by_code, sizes >= crowd)):
+                if not chosen.any():
+                    continue
+                own = sets[chosen]
+                members, owners = np.flatnonzero(rows.members(own)), rows.owners(own)
+                starts = totals.starts(numbers[nodes[chosen]])
+                for first in range(0, len(members), ADDED_ROWS):
+                    picked = members[first : first + ADDED_ROWS]
+                    terms = self.draw.repeats(_at(lots, picked)).astype(complex)
+                    np.multiply(terms.real, _at(batch.targets, picked), out=terms.imag)
+                    codes = [_at(group, picked) for group in batch.codes]
+                    columns = codes if totals is by_code else cells.codes.unpack(np.array(codes)).T
+                    totals.add(_at(starts, _at(owners, picked)), columns, terms)
+        reached = np.union1d(by_cell.nodes, by_code.nodes)
+        tally = np.zeros((len(reached), cells.count), complex)
+        tally[np.searchsorted(reached, by_cell.nodes)] = by_cell.tally
+        if len(by_code.nodes):
+            tally[np.searchsorted(reached, by_code.nodes)] += cells.codes.by_cell(by_code.tally)
+        return SparseTally.of(reached, tally)
+
+
+def with_sets(cells: Cells, batches: Iterable[Batch]) -> Iterator[tuple[Batch, RowSets]]:
+    """Batches as `Frontier.tally` takes them."""
+    return ((batch, RowSets(batch.codes, cells)) for batch in batches)
+
+
+def tally_task(frontier: Frontier, cells: Cells, crowd: int, batches: Iterable[Batch]) -> list[SparseTally]:
+    """A task that tallies one frontier. It holds one batch at a time."""
+    prepare_worker()
+    return [frontier.tally(cells, with_sets(cells, batches), crowd)]
+
+
+def subtract_trees(trees: Sequence[Tree], cells: Cells, depth: int, batch: Batch) -> Batch:
+    """The batch with what the trees leave unexplained as its targets."""
+    rows = RowSets(batch.codes, cells)
+    return batch._replace(targets=batch.targets - sum(rows.predict(tree, depth) for tree in trees))
 
 
 def best_splits(tally: np.ndarray, cells: Cells, leaf_rows: int, usable: np.ndarray | None = None) -> Splits:

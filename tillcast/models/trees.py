@@ -4,6 +4,7 @@ import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass
 from functools import cached_property
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from tillcast.errors import InputError
 from tillcast.models.dataset import Dataset
 from tillcast.models.layout import COMPACT, FeatureLayout
-from tillcast.models.splits import Block, Cells, Splits, Tree
+from tillcast.models.splits import Block, Cells, RowSets, Splits, Tree
 from tillcast.sources.files import Journal
 from tillcast.sources.scratch import ship_package
 
@@ -28,6 +29,9 @@ TALLY_CELLS = 2**20
 # Thresholds lie among about this many evenly spaced values of each input's sorted rows.
 RANKED_VALUES = 2**14
 
+# This many of Spark's Arrow batches are scored together, as a single one is too short to be worth a tree's setup.
+SCORED_BATCHES = 6
+
 
 @dataclass(frozen=True)
 class TrainingRows:
@@ -117,11 +121,11 @@ def gain_shares(splits_by_tree: Sequence[Sequence[Splits]], cells: Cells, per_tr
     return (shares / (shares.sum() or 1)).tolist()
 
 
-def _places(inputs: pa.Array, cells: Cells) -> np.ndarray:
+def _row_sets(inputs: pa.Array, cells: Cells) -> RowSets:
     values = inputs.flatten().to_numpy().reshape(len(inputs), len(cells.edges) - 1)
     if np.isnan(values).any():
         raise InputError("trees cannot score an input that is NaN")
-    return cells.places(values)
+    return RowSets(cells.codes.pack(cells.places(values)), cells)
 
 
 @dataclass
@@ -165,8 +169,8 @@ class TreeEnsemble:
 
         @F.arrow_udf("double")
         def predict(inputs: pa.Array) -> pa.Array:
-            places = _places(inputs, cells)
-            total = sum(tree.predict(places, cells, depth) for tree in trees.value)
+            sets = _row_sets(inputs, cells)
+            total = sum(sets.predict(tree, depth) for tree in trees.value)
             # Only rounding can take a mean of targets out of their range.
             return pa.array(np.clip(total / len(trees.value), *mean_range) if mean_range else total)
 
@@ -178,11 +182,11 @@ class TreeEnsemble:
 
         def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             count, squares = 0, np.zeros(len(trees.value))
-            for batch in batches:
-                places, misses = _places(batch[COMPACT], cells), batch[target].to_numpy(zero_copy_only=False)
+            for batch in map(pa.concat_batches, batched(batches, SCORED_BATCHES)):
+                sets, misses = _row_sets(batch[COMPACT], cells), batch[target].to_numpy(zero_copy_only=False)
                 count += len(batch)
                 for number, tree in enumerate(trees.value):
-                    misses = misses - tree.predict(places, cells, depth)
+                    misses = misses - sets.predict(tree, depth)
                     squares[number] += np.square(misses).sum()
             yield pa.record_batch({"tree": np.arange(len(squares)), "rows": [count] * len(squares), "squares": squares})
 
