@@ -46,6 +46,24 @@ def test_the_cores_change_no_bit_and_nothing_stays_cached(spark, data, monkeypat
     assert values[0] == values[1] and set(spark._jsc.getPersistentRDDs()) <= cached
 
 
+def test_deeper_trees_define_no_more_rdds(spark, data):
+    context, rows, defined = spark.sparkContext, trees.TrainingRows.of(data, 1, 32), []
+    for depth in (1, 4):
+        before = context.emptyRDD().id()
+        boosting.boost_trees(data, replace(SETTINGS, boosting_depth=depth).estimator(BOOSTED), 1, rows)
+        defined.append(context.emptyRDD().id() - before)
+    assert defined[0] == defined[1]
+    assert context.getLocalProperty(boosting.REQUEST) is None
+
+
+def test_adding_up_in_two_stages_changes_no_bit(data, monkeypatch):
+    settings, rows = replace(SETTINGS, boosting_rounds=1).estimator(BOOSTED), trees.TrainingRows.of(data, 6, 32)
+    direct = boosting.boost_trees(data, settings, 6, rows)
+    monkeypatch.setattr(boosting, "DIRECT_TASKS", 0)
+    staged = boosting.boost_trees(data, settings, 6, rows)
+    assert [list(tree.value) for tree in staged.trees] == [list(tree.value) for tree in direct.trees]
+
+
 def test_a_node_splits_only_on_the_inputs_that_it_drew(data):
     stumps = replace(WITHOUT_DRAWS, boosting_rounds=12, boosting_depth=1, learning_rate=1e-6)
     roots = {}

@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -54,6 +55,31 @@ def test_every_tree_takes_the_best_splits_however_the_work_is_cut(data, monkeypa
         np.testing.assert_allclose(tree.predict(rows[drawn], fitted.cells, 4), expected)
 
 
+@pytest.mark.parametrize("outlier", [0.0, 1e40])
+def test_the_largest_nodes_are_not_tallied_which_changes_no_tree(data, outlier, monkeypatch):
+    # The outlier is made up, to drown the other amounts in any sum. Both inputs have the same splits, which all tie.
+    amount = F.col("amount") + F.when(F.col("qty") == 6, outlier).otherwise(0)
+    changed = data.rows.withColumns({"amount": amount, "lag_1": -F.col("qty")})
+    layout = replace(data.layout, numeric=["qty", "lag_1"])
+    rows = trees.TrainingRows.of(replace(data, stored_rows=lambda: changed, layout=layout), 1, 32)
+    sizes = np.diff(rows.cells.edges)
+    unseen = np.random.default_rng(1).integers(sizes, size=(2000, len(sizes))).astype(rows.cells.dtype)
+    monkeypatch.setattr(forest, "_find_splits", jobs := Mock(wraps=forest._find_splits))
+
+    def fit():
+        jobs.reset_mock()
+        fitted = forest.grow_forest(data, SETTINGS.estimator(FOREST), 1, rows)
+        tallied = sum(len(frontier.nodes) for call in jobs.call_args_list for frontier in call.args[1])
+        return tallied, [tree.predict(unseen, rows.cells, 4) for tree in fitted.trees], fitted.importances
+
+    tallied, predictions, importances = fit()
+    monkeypatch.setattr(forest, "PARENT_CELLS", 0, raising=False)
+    all_nodes, expected_predictions, expected_importances = fit()
+    assert tallied < all_nodes or outlier
+    np.testing.assert_allclose(predictions, expected_predictions, rtol=1e-10)
+    np.testing.assert_allclose(importances, expected_importances, rtol=1e-10)
+
+
 def test_trees_draw_their_rows_independently():
     block = Block(0, np.zeros(100_000), None)
     first, second = (Draw(42, tree).counts(block) for tree in range(2))

@@ -5,17 +5,20 @@ siblings only the smaller is tallied, as the other is the rest of their parent.
 """
 
 import math
+import pickle
+from base64 import b64decode, b64encode
 from collections.abc import Iterable, Sequence
 from contextlib import closing
 from functools import partial
 from operator import add
 
 import numpy as np
-from pyspark import RDD, StorageLevel
+from pyspark import RDD, StorageLevel, TaskContext
 from pyspark.ml.regression import GBTRegressor
 
 from tillcast.models.dataset import Dataset
 from tillcast.models.splits import (
+    Batch,
     Cells,
     Draw,
     Frontier,
@@ -24,14 +27,18 @@ from tillcast.models.splits import (
     Tree,
     best_splits,
     in_batches,
+    prepare_worker,
     subtract_trees,
-    tally_task,
+    with_sets,
 )
 from tillcast.models.trees import TALLY_CELLS, TrainingRows, TreeEnsemble, gain_shares
 
 # After this many trees, the residuals are derived again in one step, which keeps their lineage short.
 STRIDE = 16
 
+# The job property that tells tasks what to tally.
+REQUEST = "tillcast.boosting.request"
+
 # The tallies of more tasks than this are added up in two stages.
 DIRECT_TASKS = 64
 
@@ -39,26 +46,40 @@ DIRECT_TASKS = 64
 SUM_BITS = 50
 
 
+def _tally_task(cells: Cells, batches: Iterable[Batch]) -> list[SparseTally]:
+    """A task that tallies the requested frontier. It holds one batch at a time."""
+    prepare_worker()
+    frontier = pickle.loads(b64decode(TaskContext.get().getLocalProperty(REQUEST)))
+    # If the nodes are few, room for all their codes costs less than tallying each batch in two ways.
+    crowd = 1 if len(frontier.nodes) * cells.codes.count <= TALLY_CELLS else cells.crowd
+    return [frontier.tally(cells, with_sets(cells, batches), crowd)]
+
+
 class Residuals:
-    """The cached training rows, with what the trees so far leave unexplained. Spark can recompute lost ones."""
+    """The cached training rows, with what the trees so far leave unexplained. Spark can recompute lost ones.
+
+    Defining an RDD takes about as long as a tally, so one serves all jobs of a tree, which differ in their `REQUEST`.
+    """
 
     def __init__(self, batches: RDD, cells: Cells, depth: int):
         self.cells, self.depth = cells, depth
-        self._current = self._anchor = batches.persist(StorageLevel.MEMORY_AND_DISK_DESER)
-        self._cached = {self._current}
+        self._anchor, self._cached = batches, set()
+        self._context, self._tasks = batches.context, batches.getNumPartitions()
+        self._switch_to(batches)
 
     def advance(self, trees: Sequence[Tree]) -> None:
         """Take the newest of the trees into account."""
-        anchors = len(trees) % STRIDE == 0
-        source, recent = (self._anchor, trees[-STRIDE:]) if anchors else (self._current, trees[-1:])
-        self._current = source.map(partial(subtract_trees, recent, self.cells, self.depth))
-        self._cached.add(self._current.persist(StorageLevel.MEMORY_AND_DISK_DESER))
-        if anchors:
-            self._anchor = self._current
+        if len(trees) % STRIDE:
+            self._switch_to(self._current.map(partial(subtract_trees, trees[-1:], self.cells, self.depth)))
+        else:
+            # Anchors stay in the lineage, which every later task receives, so they only refer to their trees.
+            shared = self._context.broadcast((trees[-STRIDE:], self.cells, self.depth))
+            self._anchor = self._anchor.map(lambda batch: subtract_trees(*shared.value, batch))
+            self._switch_to(self._anchor)
 
     def tally(self, frontier: Frontier) -> np.ndarray:
         """The tally of all rows. It fills the cache, so earlier residuals are released afterwards."""
-        cells, shape = self.cells, (len(frontier.nodes), self.cells.count)
+        shape = len(frontier.nodes), self.cells.count
 
         def add_up(parts: Iterable[SparseTally]) -> np.ndarray:
             total = np.zeros(shape, complex)
@@ -66,20 +87,24 @@ class Residuals:
                 part.add_to(total)
             return total
 
-        # If the nodes are few, room for all their codes costs less than tallying each batch in two ways.
-        crowd = 1 if len(frontier.nodes) * cells.codes.count <= TALLY_CELLS else cells.crowd
-        tallies = self._current.mapPartitions(partial(tally_task, frontier, cells, crowd))
-        if tallies.getNumPartitions() <= DIRECT_TASKS:
-            total = add_up(tallies.collect())
+        self._context.setLocalProperty(REQUEST, b64encode(pickle.dumps(frontier)).decode())
+        if self._tasks <= DIRECT_TASKS:
+            total = add_up(self._tallies.collect())
         else:
-            total = tallies.glom().map(add_up).treeReduce(add)
+            total = self._tallies.glom().map(add_up).treeReduce(add)
         self._keep({self._current, self._anchor})
         return total
 
     def close(self) -> None:
         """Release all that is cached."""
+        self._context.setLocalProperty(REQUEST, None)
         self._keep(set())
 
+    def _switch_to(self, batches: RDD) -> None:
+        self._current = batches.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+        self._cached.add(batches)
+        self._tallies = batches.mapPartitions(partial(_tally_task, self.cells))
+
     def _keep(self, needed: set[RDD]) -> None:
         for batches in self._cached - needed:
             batches.unpersist()

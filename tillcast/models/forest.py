@@ -2,11 +2,13 @@
 
 MLlib's forest adds every row to every label indicator, and every task ships full histograms of all nodes. For deep
 trees over many labels, that is most of the time and disk of a fit. Here a label counts once, rows that tend to share
-nodes share a task, and only filled cells travel. The driver holds the trees and never the rows.
+nodes share a task, and only filled cells travel. The largest nodes are not tallied, as each is what its sibling leaves
+of their parent. The driver holds the trees and a bounded number of tallies, and never the rows.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import replace
+from typing import NamedTuple
 
 import numpy as np
 from pyspark import RDD, StorageLevel
@@ -15,13 +17,16 @@ from pyspark.ml.regression import RandomForestRegressor
 from tillcast.models.dataset import Dataset
 from tillcast.models.splits import (
     LOTS,
+    ROUNDING,
     Block,
+    Cells,
     Draw,
     Frontier,
     SparseTally,
     Splits,
     Tree,
     best_splits,
+    close_calls,
     in_batches,
     prepare_worker,
     with_sets,
@@ -31,6 +36,9 @@ from tillcast.models.trees import TALLY_CELLS, TrainingRows, TreeEnsemble, gain_
 # One Spark job tallies about this many cells. A larger level of the forest takes several jobs.
 JOB_CELLS = 2**24
 
+# All trees together hand at most this many cells of their parents' tallies on to the next level.
+PARENT_CELLS = 2**19
+
 # The depth of the tree whose leaves decide which rows share a task.
 GUIDE_DEPTH = 8
 
@@ -71,7 +79,7 @@ def _gather_neighbours(rows: TrainingRows, seed: int, leaf_rows: int) -> RDD:
     draw, cells, tasks = Draw(seed, 0, share=1.0), rows.cells, rows.blocks.getNumPartitions()
     (guide,), (found,) = _grow(rows, [draw], GUIDE_DEPTH, leaf_rows)
     starts, widths = np.zeros(len(guide.left)), np.full(len(guide.left), float(tasks))
-    parents = np.flatnonzero(guide.cell < cells.count)
+    parents = sorted(np.flatnonzero(guide.cell < cells.count), key=guide.left.__getitem__)
     for parent, side_rows in zip(parents, np.concatenate([splits.side_rows for splits in found])):
         left = guide.left[parent]
         widths[left : left + 2] = widths[parent] * side_rows / side_rows.sum()
@@ -86,33 +94,106 @@ def _gather_neighbours(rows: TrainingRows, seed: int, leaf_rows: int) -> RDD:
     return in_blocks(rows.blocks.flatMap(deal).partitionBy(tasks, int).values().mapPartitions(_in_order))
 
 
+class _Search(NamedTuple):
+    """The search for splits in a frontier, and in the larger siblings of its first nodes, which have ``parents``.
+
+    ``fertile`` says for all of these whether their children may split too. Of those, ``room`` hand on their tally.
+    """
+
+    parents: np.ndarray
+    fertile: np.ndarray
+    room: int
+
+    def run(self, parts: Iterable[SparseTally], cells: Cells, leaf_rows: int, error: float) -> "_Outcome":
+        """Subtracting rounds otherwise than adding, by up to ``error``. Where that may matter, a node is put off."""
+        tally, counted = np.zeros((len(self.fertile), cells.count), complex), len(self.fertile) - len(self.parents)
+        for part in parts:
+            part.add_to(tally)
+        rest = self.parents - tally[: len(self.parents)]
+        tally[counted:] = np.where(rest.real > 0, rest, 0)
+        put_off = counted + close_calls(tally[counted:], cells, leaf_rows, error)
+        splits = best_splits(tally, cells, leaf_rows).without(put_off)
+        saved_rows = splits.side_rows.max(axis=1) * self.fertile[splits.chosen]
+        largest = np.argsort(-saved_rows, stable=True)[: min(self.room, np.count_nonzero(saved_rows > cells.count))]
+        return _Outcome(splits, put_off, largest, tally[splits.chosen[largest]])
+
+
+class _Outcome(NamedTuple):
+    """The splits of a search, the places of the nodes that it ``put_off``, and the ``largest`` splits' tallies."""
+
+    splits: Splits
+    put_off: np.ndarray
+    largest: np.ndarray
+    tallies: np.ndarray
+
+
+class _Sapling:
+    """A growing tree. Its open leaves are single, or pairs of a smaller and a larger one with their parent's tally."""
+
+    def __init__(self, rows: TrainingRows, draw: Draw, depth: int, room: int):
+        self.tree, self.found = Tree.root(rows.cells, rows.mean), []
+        self._cells, self._draw, self._depth = rows.cells, draw, depth
+        self._step = max(TALLY_CELLS // rows.cells.count, 1)
+        self._room, self._levels = min(room, self._step), np.zeros(1, np.min_scalar_type(depth))
+        self._singles, self._pairs = [np.zeros(1, int)], []
+
+    def take_open(self) -> list[tuple[np.ndarray, Frontier, _Search]]:
+        """The open leaves in groups, each with what to tally and how to search. Each has to be `settle`d."""
+        smaller, larger = np.array([pair for _, pair, _ in self._pairs], int).reshape(-1, 2).T
+        parents = np.array([tally for _, _, tally in self._pairs], complex).reshape(-1, self._cells.count)
+        counted, groups = np.concatenate([smaller, *self._singles]), []
+        self._singles, self._pairs = [], []
+        for first in range(0, len(counted), self._step):
+            own = slice(first, first + self._step)
+            nodes = np.append(counted[own], larger[own])
+            levels = self._levels[nodes]
+            frontier = Frontier(self._draw, self.tree, counted[own], int(levels.max()))
+            groups.append((nodes, frontier, _Search(parents[own], levels + 1 < self._depth, self._room)))
+        return groups
+
+    def settle(self, nodes: np.ndarray, outcome: _Outcome) -> None:
+        """Split these leaves, and open their children."""
+        splits, put_off, largest, tallies = outcome
+        # A whole forest's splits outweigh its trees, so what the tree has already is not kept twice.
+        self.found.append(splits._replace(means=None, chosen=None, side_means=None))
+        children = self.tree.extend(nodes, splits, self._cells)
+        self._levels = np.append(self._levels, np.repeat(self._levels[nodes[splits.chosen]] + 1, 2))
+        singles = np.delete(children, largest, axis=0).ravel()
+        self._singles += [nodes[put_off], singles[self._levels[singles] < self._depth]]
+        sizes = splits.side_rows[largest]
+        pairs = zip(sizes.max(axis=1), np.take_along_axis(children[largest], sizes.argsort(stable=True), 1), tallies)
+        ranked = sorted([*self._pairs, *pairs], key=lambda entry: -entry[0])
+        self._pairs = ranked[: self._room]
+        self._singles += [pair for _, pair, _ in ranked[self._room :]]
+
+
 def _grow(
     rows: TrainingRows, draws: Sequence[Draw], depth: int, leaf_rows: int
 ) -> tuple[list[Tree], list[list[Splits]]]:
-    """One tree per draw, and the splits of each in the order of its nodes."""
-    cells = rows.cells
-    trees = [Tree.root(cells, rows.mean) for _ in draws]
-    found, settled = [[] for _ in draws], [0] * len(draws)
-    step = max(TALLY_CELLS // cells.count, 1)
-    for level in range(max(depth, 1)):
+    """One tree per draw, and the cells, strengths and side rows of its splits, in the order of their children."""
+    saplings = [_Sapling(rows, draw, depth, PARENT_CELLS // (len(draws) * rows.cells.count)) for draw in draws]
+    while True:
         jobs, planned = {}, 0
-        for draw, tree in zip(draws, trees):
-            for first in range(settled[draw.tree], len(tree.left), step):
-                nodes = np.arange(first, min(first + step, len(tree.left)))
-                jobs.setdefault(planned // JOB_CELLS, []).append(Frontier(draw, tree, nodes, level))
-                planned += len(nodes) * cells.count
-            settled[draw.tree] = len(tree.left)
+        for sapling in saplings:
+            for nodes, frontier, search in sapling.take_open():
+                jobs.setdefault(planned // JOB_CELLS, []).append((sapling, nodes, frontier, search))
+                planned += len(nodes) * rows.cells.count
+        if not jobs:
+            return [sapling.tree for sapling in saplings], [sapling.found for sapling in saplings]
         for job in jobs.values():
-            for frontier, splits in zip(job, _find_splits(rows, job, leaf_rows)):
-                frontier.tree.extend(frontier.nodes, splits, cells)
-                found[frontier.draw.tree].append(splits)
-    return trees, found
+            owners, leaves, frontiers, searches = zip(*job)
+            for sapling, nodes, outcome in zip(owners, leaves, _find_splits(rows, frontiers, searches, leaf_rows)):
+                sapling.settle(nodes, outcome)
 
 
-def _find_splits(rows: TrainingRows, job: Sequence[Frontier], leaf_rows: int) -> list[Splits]:
+def _find_splits(
+    rows: TrainingRows, job: Sequence[Frontier], searches: Sequence[_Search], leaf_rows: int
+) -> list[_Outcome]:
     """One Spark job. Its shuffle is released at once, so disk use does not add up over the levels and trees."""
-    context, cells, sizes = rows.blocks.context, rows.cells, [len(frontier.nodes) for frontier in job]
-    frontiers = context.broadcast(job)
+    context, cells, error = rows.blocks.context, rows.cells, ROUNDING * rows.magnitude
+    frontiers, searchers = context.broadcast(job), min(len(job), context.defaultParallelism)
+    # A worker reads only the share of the searches that it runs.
+    shares = [context.broadcast(searches[first::searchers]) for first in range(searchers)]
 
     def tally_each(task: int, own: Iterator[Block]) -> Iterator[tuple]:
         prepare_worker()
@@ -120,17 +201,15 @@ def _find_splits(rows: TrainingRows, job: Sequence[Frontier], leaf_rows: int) ->
         for number, frontier in enumerate(frontiers.value):
             yield number, (task, frontier.tally(cells, batches, cells.crowd))
 
-    def choose(group: tuple[int, Iterable[tuple[int, SparseTally]]]) -> tuple[int, Splits]:
+    def choose(group: tuple[int, Iterable[tuple[int, SparseTally]]]) -> tuple[int, _Outcome]:
         prepare_worker()
         number, parts = group
-        tally = np.zeros((sizes[number], cells.count), complex)
-        for part in _in_order(parts):
-            part.add_to(tally)
-        return number, best_splits(tally, cells, leaf_rows)
-
-    tallies = rows.blocks.mapPartitionsWithIndex(tally_each)
-    splits = tallies.groupByKey(min(len(job), context.defaultParallelism), int).map(choose)
-    found = _in_order(splits.collect())
-    splits.cleanShuffleDependencies()
-    frontiers.destroy()
+        search = shares[number % searchers].value[number // searchers]
+        return number, search.run(_in_order(parts), cells, leaf_rows, error)
+
+    outcomes = rows.blocks.mapPartitionsWithIndex(tally_each).groupByKey(searchers, int).map(choose)
+    found = _in_order(outcomes.collect())
+    outcomes.cleanShuffleDependencies()
+    for shared in (frontiers, *shares):
+        shared.destroy()
     return found

@@ -2,10 +2,12 @@
 
 import gc
 import math
+import socket
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 from functools import cache, cached_property, lru_cache, partial
-from itertools import batched, pairwise
+from itertools import batched, pairwise, product
 from typing import NamedTuple
 
 import numpy as np
@@ -34,17 +36,35 @@ SET_DEPTH = 6
 # The rows that a split sends right are remembered for this many splits.
 KEPT_SETS = 2**10
 
+# Splits are sought in about this many cells at once, which stay within a processor's cache.
+SEARCHED_CELLS = 2**14
+
+_PROMPT_TCP = [getattr(socket, name) for name in ("TCP_NODELAY", "TCP_QUICKACK") if hasattr(socket, name)]
+
 
 @cache
-def prepare_worker() -> None:
-    """Make a Python worker quick at short tasks, once.
+def _settle_worker() -> list[socket.socket]:
+    """Tune a Python worker's memory, once, and return the connections that it has.
 
     It collects garbage after each task, which takes longer than a tally unless all that it has imported is set
     aside. And once a large array has been freed, the allocator reuses the memory of smaller ones.
     """
     gc.collect()
+    connections = [found for found in gc.get_objects() if type(found) is socket.socket]
     gc.freeze()
     np.empty(2**24, np.uint8)
+    return connections
+
+
+def prepare_worker() -> None:
+    """Make a Python worker quick at a short task.
+
+    By default, TCP holds back the end of a task's input and output until a delayed acknowledgement arrives, some
+    40 ms later. The system resumes delaying them whenever the worker replies, so each task has to ask again.
+    """
+    for connection, option in product(_settle_worker(), _PROMPT_TCP):
+        with suppress(OSError):
+            connection.setsockopt(socket.IPPROTO_TCP, option, 1)
 
 
 class Codes:
@@ -199,6 +219,11 @@ class Splits(NamedTuple):
     side_rows: np.ndarray
     side_means: np.ndarray
 
+    def without(self, places: np.ndarray) -> "Splits":
+        """As if the nodes at these places were not to split."""
+        kept = ~np.isin(self.chosen, places)
+        return Splits(self.means, *(field[kept] for field in self[1:]))
+
 
 @dataclass
 class Tree:
@@ -234,6 +259,16 @@ class Tree:
         """The value of each row's leaf."""
         return _at(self.value, self.leaves(rows, cells, depth, start))
 
+    def leads_to(self, nodes: np.ndarray, depth: int) -> np.ndarray:
+        """Whether each node is one of these, or at most ``depth`` steps above one."""
+        found, parents = np.zeros(len(self.left), bool), np.zeros(len(self.left), np.intp)
+        inner = np.flatnonzero(self.left != np.arange(len(self.left)))
+        parents[self.left[inner]] = parents[self.left[inner] + 1] = inner
+        for _ in range(depth + 1):
+            found[nodes] = True
+            nodes = parents[nodes]
+        return found
+
     def extend(self, nodes: np.ndarray, splits: Splits, cells: Cells) -> np.ndarray:
         """Apply the splits that were found for some leaves, and return the new pairs of children."""
         children = len(self.left) + np.arange(2 * len(splits.chosen), dtype=np.int32)
@@ -275,17 +310,24 @@ class RowSets:
     def _places(self) -> np.ndarray:
         return self.cells.codes.unpack(self.codes).astype(self.cells.dtype)
 
-    def walk(self, tree: Tree, depth: int, flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The nodes at which the flagged rows arrive after ``depth`` steps, and the set of rows at each."""
-        nodes, sets = np.zeros(1, np.intp), _as_set(flags)[None]
-        for _ in range(depth if sets.any() else 0):
+    @cached_property
+    def _everyone(self) -> np.ndarray:
+        return _as_set(np.ones(self.count, bool))
+
+    def walk(self, tree: Tree, depth: int, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """The nodes at which rows arrive after ``depth`` steps through ``wanted`` ones, and the set of rows at each."""
+        nodes, sets = np.zeros(1, np.intp), self._everyone[None]
+        for _ in range(depth):
+            if not sets.size:
+                break
             left, right = both = np.empty((2, *sets.shape), sets.dtype)
             np.concatenate([self._sent_right(cell) for cell in tree.cell[nodes].tolist()], out=right.ravel())
             right &= sets
             np.bitwise_xor(sets, right, out=left)
-            nodes, sets = np.append(tree.left[nodes], tree.left[nodes] + 1), both.reshape(-1, sets.shape[1])
-            reached = np.flatnonzero(np.bitwise_or.reduce(sets, axis=1))
-            if len(reached) < len(nodes):
+            children = tree.left[nodes]
+            nodes, sets = np.concatenate([children, children + 1], dtype=np.intp), both.reshape(-1, sets.shape[1])
+            reached = np.logical_and(np.bitwise_or.reduce(sets, axis=1), wanted is None or _at(wanted, nodes))
+            if not reached.all():
                 nodes, sets = nodes[reached], sets[reached]
         return nodes, sets
 
@@ -306,10 +348,10 @@ class RowSets:
     def predict(self, tree: Tree, depth: int) -> np.ndarray:
         """The value of each row's leaf."""
         shallow = min(depth, SET_DEPTH)
-        nodes, sets = self.walk(tree, shallow, np.ones(self.count, bool))
+        nodes, sets = self.walk(tree, shallow)
         if shallow == depth:
             return _at(tree.value[nodes], self.owners(sets))
-        return tree.predict(self._places, self.cells, depth - shallow, _at(nodes.astype(np.intp), self.owners(sets)))
+        return tree.predict(self._places, self.cells, depth - shallow, _at(nodes, self.owners(sets)))
 
 
 class _Totals:
@@ -358,7 +400,7 @@ class SparseTally(NamedTuple):
 
 
 class Frontier(NamedTuple):
-    """Leaves on one level of a tree that are tallied together.
+    """Leaves of a tree that are tallied together. None lies below ``level``.
 
     A tally has a complex number per node and cell, so that one addition both counts a row and adds its target.
     """
@@ -376,10 +418,14 @@ class Frontier(NamedTuple):
         numbers = np.full(len(self.tree.left), -1)
         numbers[self.nodes] = np.arange(len(self.nodes))
         by_cell, by_code = _Totals(cells.edges, len(self.nodes)), _Totals(cells.codes.edges, len(self.nodes))
+        wanted = self.tree.leads_to(self.nodes, self.level)
         for batch, rows in batches:
+            nodes, sets = rows.walk(self.tree, self.level, wanted)
+            if not len(nodes):
+                continue
             lots = self.draw.lots(batch)
-            nodes, sets = rows.walk(self.tree, self.level, self.draw.takes(lots))
-            sizes = np.bitwise_count(sets).sum(axis=1, dtype=np.uint32) * (numbers[nodes] >= 0)
+            sets = sets & _as_set(self.draw.takes(lots))
+            sizes = np.bitwise_count(sets).sum(axis=1, dtype=np.uint32)
             for totals, chosen in ((by_cell, (sizes > 0) & (sizes < crowd)), (by_code, sizes >= crowd)):
                 if not chosen.any():
                     continue
@@ -406,36 +452,58 @@ def with_sets(cells: Cells, batches: Iterable[Batch]) -> Iterator[tuple[Batch, R
     return ((batch, RowSets(batch.codes, cells)) for batch in batches)
 
 
-def tally_task(frontier: Frontier, cells: Cells, crowd: int, batches: Iterable[Batch]) -> list[SparseTally]:
-    """A task that tallies one frontier. It holds one batch at a time."""
-    prepare_worker()
-    return [frontier.tally(cells, with_sets(cells, batches), crowd)]
-
-
 def subtract_trees(trees: Sequence[Tree], cells: Cells, depth: int, batch: Batch) -> Batch:
     """The batch with what the trees leave unexplained as its targets."""
+    prepare_worker()
     rows = RowSets(batch.codes, cells)
     return batch._replace(targets=batch.targets - sum(rows.predict(tree, depth) for tree in trees))
 
 
+def _right_sides(tally: np.ndarray, cells: Cells) -> tuple[np.ndarray, np.ndarray]:
+    """The total of each node, and the part of it that each split sends right."""
+    right = tally.copy()
+    for start, stop in pairwise(cells.edges[: len(cells.thresholds) + 1]):
+        tally[:, start:stop][:, ::-1].cumsum(axis=1, out=right[:, start:stop][:, ::-1])
+    return tally[:, : cells.edges[1]].sum(axis=1, keepdims=True), right
+
+
+def _means(totals: np.ndarray) -> np.ndarray:
+    return totals.imag / np.maximum(totals.real, 1)
+
+
+def _strengths(whole: np.ndarray, right: np.ndarray, cells: Cells, leaf_rows: int) -> np.ndarray:
+    """The root of each split's gain, or 0 if it is not allowed."""
+    strengths, step = np.empty(right.shape), max(SEARCHED_CELLS // cells.count, 1)
+    for first in range(0, len(right), step):
+        own = slice(first, first + step)
+        right_rows, right_sums = right[own].real.copy(), right[own].imag.copy()
+        left_rows, left_sums = whole[own].real - right_rows, whole[own].imag - right_sums
+        gaps = np.abs(left_sums / np.maximum(left_rows, 1) - right_sums / np.maximum(right_rows, 1))
+        allowed = cells.may_split & (np.minimum(left_rows, right_rows) >= leaf_rows)
+        allowed &= gaps > ROUNDING * np.abs(_means(whole[own]))
+        strengths[own] = np.sqrt(left_rows * right_rows / np.maximum(whole[own].real, 1)) * gaps * allowed
+    return strengths
+
+
 def best_splits(tally: np.ndarray, cells: Cells, leaf_rows: int, usable: np.ndarray | None = None) -> Splits:
     """For each node, the split that lowers the squared error most and leaves ``leaf_rows`` on both sides.
 
     ``usable`` says for each node and input whether it may be split on; by default all may.
     """
-    right = tally.copy()
-    for start, stop in pairwise(cells.edges[: len(cells.thresholds) + 1]):
-        right[:, start:stop] = tally[:, start:stop][:, ::-1].cumsum(axis=1)[:, ::-1]
-    whole = tally[:, : cells.edges[1]].sum(axis=1, keepdims=True)
-    left = whole - right
-    means, left_means, right_means = (side.imag / np.maximum(side.real, 1) for side in (whole, left, right))
-    gaps = np.abs(left_means - right_means)
-    allowed = cells.may_split & (np.minimum(left.real, right.real) >= leaf_rows) & (gaps > ROUNDING * np.abs(means))
+    whole, right = _right_sides(tally, cells)
+    strengths = _strengths(whole, right, cells, leaf_rows)
     if usable is not None:
-        allowed &= usable[:, cells.slot]
-    strengths = np.sqrt(left.real * right.real / np.maximum(whole.real, 1)) * gaps * allowed
-    chosen = np.flatnonzero(allowed.any(axis=1))
+        strengths *= usable[:, cells.slot]
+    chosen = np.flatnonzero(strengths.max(axis=1) > 0)
     best = chosen, strengths.argmax(axis=1)[chosen]
-    side_rows = np.column_stack([left.real[best], right.real[best]])
-    side_means = np.column_stack([left_means[best], right_means[best]])
-    return Splits(np.where(whole.real > 0, means, np.nan)[:, 0], *best, strengths[best], side_rows, side_means)
+    sides = np.column_stack([whole[chosen, 0] - right[best], right[best]])
+    means = np.where(whole.real > 0, _means(whole), np.nan)[:, 0]
+    return Splits(means, *best, strengths[best], sides.real.copy(), _means(sides))
+
+
+def close_calls(tally: np.ndarray, cells: Cells, leaf_rows: int, error: float) -> np.ndarray:
+    """The places of the nodes that might split otherwise if their sums were off by ``error``."""
+    strengths = _strengths(*_right_sides(tally, cells), cells, leaf_rows)
+    # An empty interval repeats the split of the next one, to the last bit.
+    rivals = (strengths >= strengths.max(axis=1, keepdims=True) - 2 * error) & (tally.real > 0)
+    return np.flatnonzero(rivals.sum(axis=1) > 1)
