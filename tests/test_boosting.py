@@ -1,10 +1,11 @@
 """Boosted trees, against MLlib's where neither draws at random."""
 
 from dataclasses import replace
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
-from pyspark import SparkContext
+from pyspark import RDD, SparkContext
 from pyspark.sql import functions as F
 
 from tests.support import SMALL_ENSEMBLES, assert_same_rows, few_valued_dataset
@@ -80,3 +81,26 @@ def test_the_curve_is_mllibs_without_spelling_out_indicators(spark, tmp_path, da
     fitted = train_models(data, ModelStore(spark, str(tmp_path)), [BOOSTED], WITHOUT_DRAWS)[BOOSTED]
     curve = holdout_curve(data, fitted).orderBy("round_no").toPandas()
     np.testing.assert_allclose([curve.train_rmse, curve.test_rmse], expected)
+
+
+def fitted_nodes(data, rows, settings=SETTINGS):
+    fitted = boosting.boost_trees(data, settings.estimator(BOOSTED), 2, rows)
+    return [(list(tree.cell), list(tree.value)) for tree in fitted.trees]
+
+
+def test_guessing_the_roots_split_saves_jobs_and_changes_no_bit(data, monkeypatch):
+    rows, slow = trees.TrainingRows.of(data, 2, 32), replace(SETTINGS, learning_rate=0.05)
+    monkeypatch.setattr(boosting, "Frontier", requests := Mock(wraps=boosting.Frontier))
+    guessed = fitted_nodes(data, rows, slow)
+    assert requests.call_count <= len(guessed) * slow.boosting_depth - 2
+    monkeypatch.setattr(boosting, "GUESSED_SPLITS", 0)
+    assert fitted_nodes(data, rows, slow) == guessed
+
+
+def test_tallies_are_collected_only_if_a_tasks_report_is_lost(data, monkeypatch):
+    rows = trees.TrainingRows.of(data, 2, 32)
+    with monkeypatch.context() as strict:
+        strict.delattr(RDD, "collect")
+        reported = fitted_nodes(data, rows)
+    monkeypatch.setattr(boosting._ByTask, "addInPlace", lambda _, earlier, newest: newest)
+    assert fitted_nodes(data, rows) == reported

@@ -13,7 +13,7 @@ from functools import partial
 from operator import add
 
 import numpy as np
-from pyspark import RDD, StorageLevel, TaskContext
+from pyspark import RDD, Accumulator, AccumulatorParam, StorageLevel, TaskContext
 from pyspark.ml.regression import GBTRegressor
 
 from tillcast.models.dataset import Dataset
@@ -28,6 +28,7 @@ from tillcast.models.splits import (
     best_splits,
     in_batches,
     prepare_worker,
+    ranked_splits,
     subtract_trees,
     with_sets,
 )
@@ -42,6 +43,9 @@ REQUEST = "tillcast.boosting.request"
 # The tallies of more tasks than this are added up in two stages.
 DIRECT_TASKS = 64
 
+# The job for a tree's root also tallies both sides of this many likely splits of it.
+GUESSED_SPLITS = 3
+
 # Leaves three of a double's 53 bits for residuals that outgrow their targets.
 SUM_BITS = 50
 
@@ -55,6 +59,21 @@ def _tally_task(cells: Cells, batches: Iterable[Batch]) -> list[SparseTally]:
     return [frontier.tally(cells, with_sets(cells, batches), crowd)]
 
 
+class _ByTask(AccumulatorParam):
+    """Gathers one value per task, however often the task is run."""
+
+    def zero(self, value: dict) -> dict:
+        return {}
+
+    def addInPlace(self, value1: dict, value2: dict) -> dict:
+        return value1 | value2
+
+
+def _report_task(cells: Cells, reports: Accumulator, task: int, batches: Iterable[Batch]) -> list:
+    reports.add({task: _tally_task(cells, batches)})
+    return []
+
+
 class Residuals:
     """The cached training rows, with what the trees so far leave unexplained. Spark can recompute lost ones.
 
@@ -65,6 +84,7 @@ class Residuals:
         self.cells, self.depth = cells, depth
         self._anchor, self._cached = batches, set()
         self._context, self._tasks = batches.context, batches.getNumPartitions()
+        self._reports = self._context.accumulator({}, _ByTask())
         self._switch_to(batches)
 
     def advance(self, trees: Sequence[Tree]) -> None:
@@ -89,9 +109,9 @@ class Residuals:
 
         self._context.setLocalProperty(REQUEST, b64encode(pickle.dumps(frontier)).decode())
         if self._tasks <= DIRECT_TASKS:
-            total = add_up(self._tallies.collect())
+            total = add_up(self._gather())
         else:
-            total = self._tallies.glom().map(add_up).treeReduce(add)
+            total = self._tallies().glom().map(add_up).treeReduce(add)
         self._keep({self._current, self._anchor})
         return total
 
@@ -100,10 +120,25 @@ class Residuals:
         self._context.setLocalProperty(REQUEST, None)
         self._keep(set())
 
+    def _tallies(self) -> RDD:
+        return self._current.mapPartitions(partial(_tally_task, self.cells))
+
+    def _gather(self) -> list[SparseTally]:
+        """Every task's tally. ``collect`` takes about as long to set up as the job to run, so it is only the fallback.
+
+        Spark's asynchronous actions start much faster, but PySpark does not wrap them.
+        """
+        self._reporting._jrdd.countAsync().get()
+        reports, self._reports.value = self._reports.value, {}
+        # Spark only logs an accumulator update that fails.
+        if len(reports) < self._tasks:
+            return self._tallies().collect()
+        return [part for parts in reports.values() for part in parts]
+
     def _switch_to(self, batches: RDD) -> None:
         self._current = batches.persist(StorageLevel.MEMORY_AND_DISK_DESER)
         self._cached.add(batches)
-        self._tallies = batches.mapPartitions(partial(_tally_task, self.cells))
+        self._reporting = batches.mapPartitionsWithIndex(partial(_report_task, self.cells, self._reports))
 
     def _keep(self, needed: set[RDD]) -> None:
         for batches in self._cached - needed:
@@ -129,36 +164,74 @@ def boost_trees(data: Dataset, settings: GBTRegressor, tasks: int, rows: Trainin
     cores = min(tasks, rows.blocks.context.defaultParallelism)
     numbered = rows.blocks.map(lambda block: (block.number, block._replace(targets=in_units(block.targets))))
     batches = numbered.partitionBy(cores, int).values().mapPartitions(partial(in_batches, rows.cells))
-    trees, found = [], []
+    trees, found, expected = [], [], np.zeros(rows.cells.count, complex)
     with closing(Residuals(batches, rows.cells, depth)) as residuals:
         for number in range(settings.getMaxIter()):
             tree = Tree.root(rows.cells, 0.0 if trees else rows.mean)
-            found.append(_grow(tree, residuals, Draw(seed, number, settings.getSubsamplingRate()), settings))
-            tree.value = in_units(tree.value * (2 * settings.getStepSize() if trees else 1))
+            draw, rate = Draw(seed, number, settings.getSubsamplingRate()), 2 * settings.getStepSize() if trees else 1
+            splits, expected = _grow(tree, residuals, draw, settings, expected, rate)
+            tree.value = in_units(tree.value * rate)
+            found.append(splits)
             trees.append(tree)
             residuals.advance(trees)
     return TreeEnsemble(data.layout, rows.cells, trees, depth, seed, gain_shares(found, rows.cells, per_tree=False))
 
 
-def _grow(tree: Tree, residuals: Residuals, draw: Draw, settings: GBTRegressor) -> list[Splits]:
-    """Fit a tree to the residuals, and return its splits."""
-    cells, root, found = residuals.cells, np.zeros(1, int), []
+class _Survey:
+    """The tally of a tree's root, kept apart by the sides of some ``guessed`` splits. Each row still counts once.
+
+    If the root takes one of those splits, its children need no job of their own. Guesses never change a tree.
+    """
+
+    def __init__(self, residuals: Residuals, draw: Draw, guessed: Sequence[int]):
+        self.guessed, leaves = guessed, 2 ** len(guessed)
+        inner, outer = np.arange(leaves - 1), np.arange(leaves - 1, 2 * leaves - 1)
+        cell = np.repeat([*guessed, residuals.cells.count], 2 ** np.arange(len(guessed) + 1))
+        grid = Tree(cell, np.append(2 * inner + 1, outer), np.zeros(len(cell)))
+        self._parts = residuals.tally(Frontier(draw, grid, outer, len(guessed)))
+        self.root = self._parts.sum(axis=0, keepdims=True)
+
+    def sides(self, cell: int) -> np.ndarray:
+        """The tallies of the rows that a guessed split sends left and right."""
+        return self._parts.reshape(2 ** self.guessed.index(cell), 2, -1, self._parts.shape[1]).sum(axis=(0, 2))
+
+
+def _grow(
+    tree: Tree, residuals: Residuals, draw: Draw, settings: GBTRegressor, expected: np.ndarray, rate: float
+) -> tuple[list[Splits], np.ndarray]:
+    """Fit a tree to the residuals, whose tally is roughly as ``expected``.
+
+    Returns its splits, and the tally to expect once the tree is subtracted at this ``rate``.
+    """
+    cells, leaf_rows = residuals.cells, settings.getMinInstancesPerNode()
     (random,) = np.random.default_rng([draw.seed % 2**64, draw.tree]).spawn(1)
     drawn_inputs = np.arange(cells.inputs) < float(settings.getFeatureSubsetStrategy()) * cells.inputs
     step = max(TALLY_CELLS // (2 * cells.count), 1)
-    pending = [(root, residuals.tally(Frontier(draw, tree, root, 0)), 0)]
+
+    def draw_inputs(nodes: int) -> np.ndarray:
+        return random.permuted(np.tile(drawn_inputs, (nodes, 1)), axis=1)
+
+    root_inputs = draw_inputs(1)
+    guesses = ranked_splits(expected, cells, leaf_rows, root_inputs[0])
+    survey = _Survey(residuals, draw, guesses[: min(GUESSED_SPLITS, step.bit_length())].tolist())
+    pending, found, remaining = [(np.zeros(1, int), survey.root, 0)], [], survey.root[0].copy()
     while pending:
         nodes, tally, level = pending.pop()
-        usable = random.permuted(np.tile(drawn_inputs, (len(nodes), 1)), axis=1)
-        splits = best_splits(tally, cells, settings.getMinInstancesPerNode(), usable)
+        splits = best_splits(tally, cells, leaf_rows, draw_inputs(len(nodes)) if level else root_inputs)
         found.append(splits)
         children = tree.extend(nodes, splits, cells)
-        if level + 1 >= residuals.depth:
+        last = (tree.left[nodes] == nodes) | (level + 1 >= residuals.depth)
+        remaining.imag -= rate * tree.value[nodes[last]] @ tally.real[last]
+        if last.all():
+            continue
+        order = splits.side_rows.argsort(axis=1, stable=True)
+        by_size = np.take_along_axis(children, order, axis=1)
+        if not level and splits.cells[0] in survey.guessed:
+            pending.append((by_size[0], survey.sides(splits.cells[0])[order[0]], 1))
             continue
-        by_size = np.take_along_axis(children, splits.side_rows.argsort(axis=1, stable=True), axis=1)
         for first in range(0, len(children), step):
             smaller, larger = by_size[first : first + step].T
             counted = residuals.tally(Frontier(draw, tree, smaller, level + 1))
             rest = tally[splits.chosen[first : first + step]] - counted
             pending.append((np.append(smaller, larger), np.vstack([counted, rest]), level + 1))
-    return found
+    return found, remaining

@@ -501,6 +501,12 @@ def best_splits(tally: np.ndarray, cells: Cells, leaf_rows: int, usable: np.ndar
     return Splits(means, *best, strengths[best], sides.real.copy(), _means(sides))
 
 
+def ranked_splits(tally: np.ndarray, cells: Cells, leaf_rows: int, usable: np.ndarray) -> np.ndarray:
+    """The cells of the splits that a single node may take on its ``usable`` inputs, best first."""
+    (strengths,) = _strengths(*_right_sides(tally[None], cells), cells, leaf_rows) * usable[cells.slot]
+    return np.argsort(-strengths, stable=True)[: np.count_nonzero(strengths > 0)]
+
+
 def close_calls(tally: np.ndarray, cells: Cells, leaf_rows: int, error: float) -> np.ndarray:
     """The places of the nodes that might split otherwise if their sums were off by ``error``."""
     strengths = _strengths(*_right_sides(tally, cells), cells, leaf_rows)
