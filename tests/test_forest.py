@@ -13,7 +13,7 @@ from tests.support import SMALL_ENSEMBLES, assert_same_rows, few_valued_dataset
 from tillcast.errors import InputError
 from tillcast.models import forest, trees
 from tillcast.models.layout import FeatureLayout
-from tillcast.models.splits import Block, Draw
+from tillcast.models.splits import Block, Draw, in_batches, with_sets
 from tillcast.models.store import ModelStore
 from tillcast.models.training import FOREST, train_models
 
@@ -121,3 +121,26 @@ def test_a_larger_forest_leaves_no_more_on_disk(spark, tmp_path, data):
         return sum(path.stat().st_size for path in shuffle_files() - before)
 
     assert bytes_left(replace(SETTINGS, forest_trees=100, forest_depth=8)) < bytes_left(SETTINGS) + 200_000
+
+
+def test_nodes_that_one_task_holds_are_split_there_which_changes_no_tree(data, monkeypatch):
+    rows, settings = trees.TrainingRows.of(data, 2, 32), replace(SETTINGS, forest_depth=7).estimator(FOREST)
+    monkeypatch.setattr(forest, "GUIDE_DEPTH", 2)
+    find_splits, decided = forest._find_splits, []
+
+    def watch(own, job, searches, leaf_rows):
+        for blocks in own.blocks.glom().collect():
+            tally = job[0].full_tally(own.cells, with_sets(own.cells, in_batches(own.cells, blocks)), 1)
+            part = forest._Part.of(*tally, searches[0].sizes, own.cells, leaf_rows)
+            decided.append(len(tally[0]) - len(part.tally.nodes))
+        return find_splits(own, job, searches, leaf_rows)
+
+    def send_all(own, job, searches, leaf_rows):
+        return find_splits(own, job, [search._replace(sizes=0 * search.sizes) for search in searches], leaf_rows)
+
+    fits = []
+    for finder in (watch, send_all):
+        monkeypatch.setattr(forest, "_find_splits", finder)
+        fitted = forest.grow_forest(data, settings, 2, rows)
+        fits.append(([(list(tree.cell), list(tree.value)) for tree in fitted.trees], fitted.importances))
+    assert any(decided) and fits[0] == fits[1]

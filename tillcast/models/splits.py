@@ -219,6 +219,15 @@ class Splits(NamedTuple):
     side_rows: np.ndarray
     side_means: np.ndarray
 
+    @classmethod
+    def joined(cls, parts: Sequence[tuple[np.ndarray, "Splits"]]) -> "Splits":
+        """The splits of all nodes, from the places and splits of each part of them."""
+        places = np.concatenate([own for own, _ in parts])
+        renumbered = (splits._replace(chosen=own[splits.chosen]) for own, splits in parts)
+        means, chosen, *others = map(np.concatenate, zip(*renumbered))
+        order = chosen.argsort()
+        return cls(means[places.argsort()], *(field[order] for field in (chosen, *others)))
+
     def without(self, places: np.ndarray) -> "Splits":
         """As if the nodes at these places were not to split."""
         kept = ~np.isin(self.chosen, places)
@@ -411,9 +420,16 @@ class Frontier(NamedTuple):
     level: int
 
     def tally(self, cells: Cells, batches: Iterable[tuple[Batch, RowSets]], crowd: int) -> SparseTally:
-        """The tally of a task's drawn rows. A label costs one addition, however many indicators it has.
+        """The filled cells of the `full_tally`."""
+        return SparseTally.of(*self.full_tally(cells, batches, crowd))
+
+    def full_tally(
+        self, cells: Cells, batches: Iterable[tuple[Batch, RowSets]], crowd: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The places of the nodes that a task's drawn rows reach, and their tally.
 
-        Where a batch has a ``crowd`` of rows in one node, the columns of a code share that addition.
+        A label costs one addition, however many indicators it has. Where a batch has a ``crowd`` of rows in one
+        node, the columns of a code share that addition.
         """
         numbers = np.full(len(self.tree.left), -1)
         numbers[self.nodes] = np.arange(len(self.nodes))
@@ -444,7 +460,7 @@ class Frontier(NamedTuple):
         tally[np.searchsorted(reached, by_cell.nodes)] = by_cell.tally
         if len(by_code.nodes):
             tally[np.searchsorted(reached, by_code.nodes)] += cells.codes.by_cell(by_code.tally)
-        return SparseTally.of(reached, tally)
+        return reached, tally
 
 
 def with_sets(cells: Cells, batches: Iterable[Batch]) -> Iterator[tuple[Batch, RowSets]]:

@@ -24,12 +24,14 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def run_together(spark: SparkSession, actions: Mapping[str, Callable[[], Result]]) -> dict[str, Result]:
-    """Run independent Spark actions at once, so that short stages do not leave the cluster idle.
+def run_together(
+    spark: SparkSession, actions: Mapping[str, Callable[[], Result]], at_most: int | None = None
+) -> dict[str, Result]:
+    """Run independent Spark actions at once, or ``at_most`` so many, so that short stages leave no cores idle.
 
     Waits for all of them, then returns their results by name or raises the first failure.
     """
-    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=at_most or max(len(actions), 1)) as pool:
         futures = {
             name: pool.submit(inheritable_thread_target(spark)(action)) for name, action in actions.items()
         }
