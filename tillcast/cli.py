@@ -23,7 +23,7 @@ from tillcast.plans.upserts import DailyTotalsTable, FeatureTable
 from tillcast.session import build_session
 from tillcast.sources import tables
 from tillcast.sources.export_folder import read_export_files
-from tillcast.sources.inputs import read_history
+from tillcast.sources.inputs import parsed_history, read_history
 from tillcast.streaming import history, orders, predictions, preparation
 from tillcast.streaming.ingest import ingest_folder
 from tillcast.streaming.sinks import RunningJob, StreamOutput
@@ -140,7 +140,7 @@ def _what_if(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _compare_answers(spark: SparkSession, args: Namespace) -> DataFrame:
     """Answer what-if requests with each of several models, training those that are not stored yet."""
-    requests, lines = tables.WHATIF_REQUESTS.read(spark, args.requests), read_history(spark, args.history)
+    requests, lines = tables.WHATIF_REQUESTS.read(spark, args.requests), parsed_history(spark, args.history)
     store = ModelStore(spark, f"{args.output}/models")
     return explore.compare_answers(requests, lines, args.output, store, args.models, args.split_date, _settings(args))
 
@@ -153,7 +153,7 @@ def _dashboard(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _model_panels(spark: SparkSession, args: Namespace) -> DataFrame:
     """Publish the next-day predictions, the forecast and the leaderboard."""
-    lines, views = read_history(spark, args.history), tables.SAVED_VIEWS.read(spark, args.views)
+    lines, views = parsed_history(spark, args.history), tables.SAVED_VIEWS.read(spark, args.views)
     store, options = ModelStore(spark, f"{args.output}/models"), ForecastOptions(args.horizon, args.jitter)
     return dashboard.refresh_model_panels(lines, views, args.output, store, options, args.split_date, _settings(args))
 

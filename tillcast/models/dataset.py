@@ -121,11 +121,20 @@ class Dataset:
 
     @classmethod
     def of_lines(cls, lines: DataFrame, split_date: date = SPLIT_DATE, include_current: bool = True) -> "Dataset":
-        """For predicting the amount of an order line from its `line_features`. Fails if either side is empty."""
+        """For predicting the amount of an order line from its `line_features`. Fails if either side is empty.
+
+        A prepared table has its features already and is read where it is, so it should be quick to scan.
+        """
         facts = _measure(lines, _is_model_line(lines), _numeric_inputs(lines), "amount", ["line_id"], split_date)
         # The same lines give other features without their own amount.
         facts["checksum"] += include_current
-        return cls(cache(lambda: store(model_rows(lines, include_current).drop("status"), "model-rows")), **facts)
+
+        @cache
+        def stored_rows() -> DataFrame:
+            rows = model_rows(lines, include_current).drop("status")
+            return rows if "seq" in lines.columns else store(rows, "model-rows")
+
+        return cls(stored_rows, **facts)
 
     @classmethod
     def of_category_days(cls, sales: DataFrame, split_date: date = SPLIT_DATE) -> "Dataset":

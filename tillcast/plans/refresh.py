@@ -17,8 +17,7 @@ from tillcast.plans import analysis, dashboard, ingest, modelling, prepare
 from tillcast.plans.summary import control_totals
 from tillcast.sources.export_files import ExportFiles, as_export
 from tillcast.sources.files import Journal
-from tillcast.sources.inputs import read_history
-from tillcast.sources.scratch import checkpoint
+from tillcast.sources.inputs import parsed_history
 
 log = logging.getLogger(__name__)
 
@@ -89,7 +88,7 @@ class Refresh:
     @cached_property
     def _lines(self) -> DataFrame:
         """The stored prepared table, parsed once for all later stages."""
-        return checkpoint(read_history(self.spark, self._path("prepared")))
+        return parsed_history(self.spark, self._path("prepared"))
 
     @cached_property
     def _store(self) -> ModelStore:
