Speed up ingest_export_folder: fewer rescans and tiny tasks

Symptom: Loading a folder scanned every parsed record two extra times, to find the few that cross a file split and to count them for the load log, and it spent most of its time starting tasks for four small files each.
Evidence: On 7,901 files with 3.68 million records, each of those two scans read all 3.68 million rows, and each of the two text passes ran 1,966 tasks.
Fix: The load log takes its counts from the first text pass, crossing records are found by a flag that Parquet can skip pages on, and the folder is read with a lower open cost so that small files share tasks.
Effect: at 1 GB of input CPU 3071 -> 2103 s, shuffle 2.04 -> 2.03 GB, spill 0.00 -> 0.00 GB, read 7.41 -> 7.25 GB, longest task 47 -> 35 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 15466 -> 10595 s, shuffle 12.22 -> 12.14 GB, spill 0.00 -> 0.00 GB, read 44.43 -> 43.78 GB, longest task 46 -> 50 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 2585 -> 2573 s, shuffle 2.01 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 7.46 -> 7.30 GB, longest task 37 -> 56 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -19,7 +19,7 @@ def ingest(files: ExportFiles, output_dir: str) -> DataFrame:
     adds nothing twice.
     """
     records = write_table(files.records, f"{output_dir}/records")
-    counts = records.groupBy("file_id").agg(F.count("*").alias("records"))
+    counts = records.groupBy("file_id").agg(F.count("*").alias("records")) if files.counts is None else files.counts
     tables = {"load_log": files.checks.join(counts, "file_id", "left").fillna(0), "set_aside": files.set_aside()}
     stored = write_tables(records.sparkSession, tables, output_dir)
     if failing := stored["set_aside"].count():

@@ -37,7 +37,8 @@ _RECORD_DDL = "file_id bigint, positions array<int>, piece bigint, record_no big
 def describe_files(lines: DataFrame) -> DataFrame:
     """The first pass: each non-empty file's ``file_name``, its ``header`` text, and how its ``pieces`` start.
 
-    A header with quoted line breaks has to end within the piece in which it starts.
+    ``records`` counts those after the header. A header with quoted line breaks has to end within the piece
+    in which it starts.
     """
     ship_package(lines.sparkSession)
     by_piece = _mark_lines(lines).mapInArrow(_describe_pieces, _PIECE_DDL)
@@ -60,8 +61,10 @@ def describe_files(lines: DataFrame) -> DataFrame:
         return start.withField("piece", piece["piece"]).withField("bare_end", is_last & F.col("lacks_line_feed"))
 
     starts = F.aggregate("pieces", F.array(record(quoted=F.lit(False), earlier=F.lit(0).cast("long"))), chain)
-    pieces = F.zip_with("pieces", F.slice(starts, 1, F.size("pieces")), start_of)
-    return files.select("file_name", "header", pieces.alias("pieces"))
+    pieces = F.zip_with("pieces", F.slice("starts", 1, F.size("pieces")), start_of)
+    records = F.greatest(F.element_at("starts", -1)["earlier"] - 1, F.lit(0))
+    chained = files.withColumn("starts", starts)
+    return chained.select("file_name", "header", pieces.alias("pieces"), records.alias("records"))
 
 
 def glue_records(lines: DataFrame, files: DataFrame) -> DataFrame:

@@ -29,11 +29,13 @@ class ExportFiles:
 
     ``checks`` has one row per file: ``file_id``, ``file_name``, ``header_columns``, ``missing_columns``
     and ``accepted``. ``records`` has the seven raw fields of the accepted files, by ``file_id`` and
-    ``record_no``. Missing markers are null, and nothing is trimmed.
+    ``record_no``. Missing markers are null, and nothing is trimmed. A reader that has counted each
+    accepted file's ``records`` already passes that on in ``counts``.
     """
 
     checks: DataFrame
     records: DataFrame
+    counts: DataFrame | None = None
 
     def set_aside(self) -> DataFrame:
         """The files that fail the header check, with every column they lack."""

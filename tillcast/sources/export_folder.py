@@ -8,6 +8,10 @@ from tillcast.sources.export_files import ExportFiles, check_headers, header_nam
 from tillcast.sources.files import file_listing
 from tillcast.sources.scratch import checkpoint, store
 
+# What a file weighs besides its bytes when files are dealt to tasks. At Spark's own 4 MB, a task gets so few
+# small exports that starting it, its Python call and its Parquet file cost more than reading them.
+FILE_OPEN_BYTES = 256 * 1024
+
 
 def read_export_files(spark: SparkSession, paths: str | list[str], first_file_id: int = 1) -> ExportFiles:
     """Read CSV files, folders or globs. File ids count up from ``first_file_id`` in name order.
@@ -15,13 +19,27 @@ def read_export_files(spark: SparkSession, paths: str | list[str], first_file_id
     Headers are read first, so the records of rejected files are never parsed. Only the seven required
     fields are stored.
     """
-    lines = spark.read.text(paths, lineSep="\n")
+    lines = _reading_session(spark).read.text(paths, lineSep="\n")
     # The listing has one row per file, as Spark itself holds for any read, so one task can number it.
     file_id = F.row_number().over(Window.orderBy("file_name")).cast("long") + (first_file_id - 1)
     files = file_listing(lines).withColumn("file_id", file_id).join(describe_files(lines), "file_name", "left")
     files = checkpoint(files.withColumn("names", header_names(F.col("header"))).drop("header"))
-    records = glue_records(lines, locate_fields(files)).where(F.col("record_no") > 0)
-    return ExportFiles(check_headers(files), _parse(records))
+    accepted = locate_fields(files)
+    records = glue_records(lines, accepted).where(F.col("record_no") > 0)
+    return ExportFiles(check_headers(files), _parse(records), accepted.select("file_id", "records"))
+
+
+def _reading_session(spark: SparkSession) -> SparkSession:
+    """A copy of the session in which small files share tasks. Settings that the caller has made stay."""
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    defaults = {
+        "spark.sql.files.openCostInBytes": FILE_OPEN_BYTES,
+        # Both passes must cut the files into the same pieces, even if executors come or go in between.
+        "spark.sql.files.minPartitionNum": spark.sparkContext.defaultParallelism,
+    }
+    for name, default in defaults.items():
+        session.conf.set(name, spark.conf.get(name, None) or default)
+    return session
 
 
 def _parse(records: DataFrame) -> DataFrame:
@@ -29,11 +47,12 @@ def _parse(records: DataFrame) -> DataFrame:
     whole = F.col("whole")
     fragment = F.when(~whole, F.struct("piece", "record", "positions"))
     sorted_out = records.withColumns({"fragment": fragment, "record": F.when(whole, F.col("record"))})
-    stored = store(read_values(sorted_out.drop("piece", "whole")), "records")
+    # Parquet has statistics for the plain flag, so the search for fragments skips all pages that have none.
+    stored = store(read_values(sorted_out.drop("piece")), "records")
     parts = F.sort_array(F.collect_list("fragment"))
     mended = (
-        stored.where(F.isnotnull("fragment"))
+        stored.where(~whole)
         .groupBy("file_id", "record_no")
         .agg(parts[0]["positions"].alias("positions"), F.array_join(parts["record"], "\n").alias("record"))
     )
-    return stored.where(F.isnull("fragment")).drop("fragment").unionByName(read_values(mended))
+    return stored.where(whole).drop("fragment", "whole").unionByName(read_values(mended))
